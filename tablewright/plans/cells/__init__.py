@@ -1,0 +1 @@
+"""Tissue samples with a diagnosis: exploration, classifiers and their comparison."""

@@ -1,0 +1,116 @@
+"""Each classifier as a query of its own, on all features, unscaled.
+
+Test predictions go to ``predictions`` in the output folder, and their quality to ``metrics``.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.learning.boosting import BoostedStumps, fit_adaboost
+from tablewright.learning.forest import RandomForest, fit_random_forest
+from tablewright.learning.margins import MarginClassifier, fit_logistic, fit_svm
+from tablewright.learning.newton import Penalty
+from tablewright.learning.training import TrainingSet, training_set
+from tablewright.operators.splits import SPLIT, Split
+from tablewright.plans.cells.evaluation import report_predictions
+from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split, split_samples
+from tablewright.sources.catalog import CELL_SAMPLES
+from tablewright.sources.frames import small_frame
+from tablewright.sources.outputs import OutputFolder
+
+Classifier = MarginClassifier | BoostedStumps | RandomForest
+
+FITS: dict[str, Callable[[TrainingSet], Classifier]] = {
+    "adaboost": fit_adaboost,
+    "random_forest": fit_random_forest,
+    "svm_rbf": partial(fit_svm, kernel="rbf"),
+    "svm_polynomial": partial(fit_svm, kernel="polynomial"),
+    "svm_linear": partial(fit_svm, kernel="linear"),
+    "logistic_l1": partial(fit_logistic, penalty=Penalty.L1),
+    "logistic_l2": partial(fit_logistic, penalty=Penalty.L2),
+}
+
+
+def score(model: Classifier, samples: DataFrame) -> DataFrame:
+    """Add a model's ``probability`` and ``predicted`` class."""
+    return model.score(samples, KEY) if isinstance(model, RandomForest) else model.score(samples)
+
+
+def _fit(split: Split, name: str) -> Classifier:
+    with training_set(split, F.col("features"), LABEL) as training:
+        return FITS[name](training)
+
+
+def _fit_and_report(split: Split, name: str, output_dir: str | None) -> tuple[Classifier, DataFrame]:
+    model = _fit(split, name)
+    scored = score(model, split.test.select(KEY, LABEL, "features")).drop("features").withColumn("model", F.lit(name))
+    return model, report_predictions(scored, OutputFolder(scored.sparkSession, output_dir))
+
+
+def _linear_weights(split: Split, name: str, output_dir: str | None) -> DataFrame:
+    model, _ = _fit_and_report(split, name, output_dir)
+    rows = [(term_no, weight, model.objective) for term_no, weight in enumerate(model.weights)]
+    return small_frame(split.rows.sparkSession, rows, "term_no int, weight double, objective double")
+
+
+def logistic_l1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the intercept (term 0) and weights of a sparse logistic model; the intercept is penalised too."""
+    return _linear_weights(load_split(spark, data_dir), "logistic_l1", output_dir)
+
+
+def logistic_l2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the intercept (term 0) and weights of a logistic model with an L2 penalty."""
+    return _linear_weights(load_split(spark, data_dir), "logistic_l2", output_dir)
+
+
+def svm_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the intercept (term 0) and weights of a linear support vector classifier."""
+    return _linear_weights(load_split(spark, data_dir, N_FOLDS), "svm_linear", output_dir)
+
+
+def svm_polynomial(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the test samples with a support vector classifier that has a cubic kernel."""
+    _, scored = _fit_and_report(load_split(spark, data_dir, N_FOLDS), "svm_polynomial", output_dir)
+    return scored.select(KEY, LABEL, "margin", "predicted", "probability")
+
+
+def svm_rbf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the test samples with a support vector classifier that has a radial kernel."""
+    _, scored = _fit_and_report(load_split(spark, data_dir, N_FOLDS), "svm_rbf", output_dir)
+    return scored.select(KEY, LABEL, "margin", "predicted", "probability")
+
+
+def adaboost_stumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return up to a hundred boosted stumps in the order they were fitted, with features counted from 1."""
+    model, _ = _fit_and_report(load_split(spark, data_dir), "adaboost", output_dir)
+    rows = [(no, *stump._replace(feature=stump.feature + 1)) for no, stump in enumerate(model.stumps, start=1)]
+    schema = "round_no int, feature_no int, threshold double, class_low int, class_high int, weighted_error double, vote double"
+    return small_frame(spark, rows, schema)
+
+
+def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the test samples with a forest of a hundred unpruned trees."""
+    _, scored = _fit_and_report(load_split(spark, data_dir), "random_forest", output_dir)
+    return scored.select(KEY, LABEL, "probability", "predicted")
+
+
+def train_classifier(spark: SparkSession, input_path: str, model_path: str) -> None:
+    """Fit the L2 logistic model on the training samples and store it."""
+    _fit(split_samples(CELL_SAMPLES.read(spark, input_path)), "logistic_l2").save(spark, model_path)
+
+
+def score_samples(spark: SparkSession, input_path: str, model_path: str, output_dir: str | None = None) -> DataFrame:
+    """Score any table with ``sample_id`` and ``features`` from a stored model, into the table ``scores``."""
+    scored = MarginClassifier.load(spark, model_path).score(spark.read.parquet(input_path))
+    return OutputFolder(spark, output_dir).write("scores", scored.select(KEY, "probability", "predicted"))
+
+
+def score_with_saved_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a logistic model as ``model``, load it again, and score the samples of both splits into ``scores``."""
+    split, output = load_split(spark, data_dir), OutputFolder(spark, output_dir)
+    _fit(split, "logistic_l2").save(spark, output.path("model"))
+    scored = MarginClassifier.load(spark, output.path("model")).score(split.rows)
+    return output.write("scores", scored.select(KEY, SPLIT, "probability", "predicted"))

@@ -1,0 +1,20 @@
+"""Judge classifiers by their predictions: rows of model, target, predicted and probability."""
+
+from pyspark.sql import DataFrame
+
+from tablewright.operators.metrics import CONFUSION_COUNTS, confusion_metrics
+from tablewright.operators.roc import area_under_roc
+from tablewright.sources.outputs import OutputFolder
+
+
+def classifier_quality(predictions: DataFrame) -> DataFrame:
+    """Return accuracy, precision, recall, f1 and roc_auc per model."""
+    areas = area_under_roc(predictions, ["model"], "probability").select("model", "roc_auc")
+    return confusion_metrics(predictions, ["model"]).drop(*CONFUSION_COUNTS).join(areas, "model", "left")
+
+
+def report_predictions(predictions: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write ``predictions`` and their ``metrics``, and return the predictions as stored."""
+    stored = output.write("predictions", predictions)
+    output.write("metrics", classifier_quality(stored))
+    return stored

@@ -1,0 +1,73 @@
+"""Nearest-neighbour queries on the samples: classification, its tuning, and approximate search."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.learning.distances import METRICS
+from tablewright.learning.knn import KnnTuning, tune_k, vote
+from tablewright.learning.neighbours import nearest_neighbours
+from tablewright.learning.training import NO_FOLD, labelled_points
+from tablewright.operators.splits import Split
+from tablewright.plans.cells.evaluation import report_predictions
+from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split
+from tablewright.sources.frames import small_frame
+from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import staged_table
+
+DEFAULT_K = 5
+MAX_K = 40
+# The approximate search visits only the cells within half of a query's radius.
+APPROXIMATE_SLACK = 1.0
+
+
+def _test_and_train(split: Split) -> tuple[DataFrame, DataFrame]:
+    points = labelled_points(split, F.col("features"), LABEL)
+    return points.where(F.col("fold") == NO_FOLD), points.where(F.col("fold") != NO_FOLD)
+
+
+def _as_samples(votes: DataFrame) -> DataFrame:
+    return votes.select("metric", F.col("id").alias(KEY), F.col("label").alias(LABEL), "probability", "predicted")
+
+
+def tuned_neighbour_models(split: Split) -> tuple[KnnTuning, DataFrame]:
+    """Tune k per metric and classify the test samples with it, as models named ``knn_<metric>``.
+
+    One search serves both: a training sample looks outside its fold, and a test sample has none.
+    """
+    points = labelled_points(split, F.col("features"), LABEL)
+    is_training = F.col("fold") != NO_FOLD
+    found = staged_table(nearest_neighbours(points, points.where(is_training), MAX_K, list(METRICS)))
+    tuning = tune_k(found.where(is_training), MAX_K)
+    votes = _as_samples(tuning.classify(found.where(~is_training)))
+    return tuning, votes.withColumn("model", F.concat(F.lit("knn_"), "metric")).drop("metric")
+
+
+def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the test samples by their five nearest training samples under each metric."""
+    found = nearest_neighbours(*_test_and_train(load_split(spark, data_dir)), DEFAULT_K, list(METRICS))
+    return _as_samples(vote(found, DEFAULT_K))
+
+
+def knn_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Return the five-fold accuracy of every k from 1 to 40 per metric; the best are evaluated on test."""
+    tuning, predictions = tuned_neighbour_models(load_split(spark, data_dir, N_FOLDS))
+    report_predictions(predictions, OutputFolder(spark, output_dir))
+    best_k = tuning.best_k
+    rows = [
+        (metric, k, float(accuracy), k == best_k[metric])
+        for metric, by_k in tuning.accuracies.items()
+        for k, accuracy in by_k.items()
+    ]
+    return small_frame(spark, rows, "metric string, k int, cv_accuracy double, is_best boolean")
+
+
+def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find five near training samples for every test sample, nearly all of them among its five nearest."""
+    found = nearest_neighbours(*_test_and_train(load_split(spark, data_dir)), DEFAULT_K, ["euclidean"], APPROXIMATE_SLACK)
+    return found.select("id", F.posexplode("neighbours").alias("place", "neighbour")).select(
+        F.col("id").alias(KEY),
+        (F.col("place") + 1).alias("rank_no"),
+        "neighbour.neighbour_id",
+        F.col("neighbour.neighbour_label").alias("neighbour_target"),
+        "neighbour.distance",
+    )

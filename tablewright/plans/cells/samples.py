@@ -1,0 +1,83 @@
+"""The features of the samples, their splits, and the charts that introduce them."""
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.operators.distributions import density_curves
+from tablewright.operators.encoding import vector_elements
+from tablewright.operators.scatter import POINT_COLUMNS, scatter_points
+from tablewright.operators.splits import FOLD, SPLIT, Split, split_rows
+from tablewright.sources.catalog import CELL_SAMPLES
+
+KEY = CELL_SAMPLES.key
+LABEL = "target"
+N_FOLDS = 5
+
+# What is measured of each cell nucleus. A vector holds the means, then the errors, then the worst values.
+MEASUREMENTS = (
+    "radius",
+    "texture",
+    "perimeter",
+    "area",
+    "smoothness",
+    "compactness",
+    "concavity",
+    "concave_points",
+    "symmetry",
+    "fractal_dimension",
+)
+FEATURE_NAMES = tuple(form.format(name) for form in ("mean_{}", "{}_error", "worst_{}") for name in MEASUREMENTS)
+EXPLORED_FEATURES = ("mean_radius", "mean_texture", "mean_smoothness", "mean_symmetry")
+
+
+def named_features(samples: DataFrame, names: tuple[str, ...] = FEATURE_NAMES) -> DataFrame:
+    """Replace the feature vector by one column per name."""
+    return samples.select(KEY, *vector_elements("features", {name: FEATURE_NAMES.index(name) for name in names}), LABEL)
+
+
+def pair_points(samples: DataFrame) -> DataFrame:
+    """Return every sample's point, marked by class, for each pair of explored features."""
+    pairs = list(combinations(EXPLORED_FEATURES, 2))
+    points = scatter_points(named_features(samples, EXPLORED_FEATURES), pairs, keep=[KEY, LABEL])
+    return points.select(KEY, *POINT_COLUMNS, LABEL)
+
+
+def densities(samples: DataFrame) -> DataFrame:
+    """Return a density curve per class for each explored feature."""
+    return density_curves(named_features(samples, EXPLORED_FEATURES), EXPLORED_FEATURES, LABEL)
+
+
+def split_samples(samples: DataFrame, n_folds: int = 0) -> Split:
+    """Split samples 80/20 into train and test; folds keep the class balance."""
+    return split_rows(samples, KEY, test_share=0.2, n_folds=n_folds, stratify_folds_by=LABEL if n_folds else None)
+
+
+def load_split(spark: SparkSession, data_dir: str, n_folds: int = 0) -> Split:
+    """Split the samples of a data folder."""
+    return split_samples(CELL_SAMPLES.load(spark, data_dir), n_folds)
+
+
+def labelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the samples with one named column per feature."""
+    return named_features(CELL_SAMPLES.load(spark, data_dir))
+
+
+def class_pair_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the points of a pair plot of four features."""
+    return pair_points(CELL_SAMPLES.load(spark, data_dir))
+
+
+def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the density curves on the diagonal of that pair plot."""
+    return densities(CELL_SAMPLES.load(spark, data_dir))
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every sample to train or test."""
+    return load_split(spark, data_dir).rows.select(KEY, LABEL, SPLIT)
+
+
+def stratified_fold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every training sample to one of five folds that keep the class balance."""
+    return load_split(spark, data_dir, N_FOLDS).train.select(KEY, LABEL, FOLD)

@@ -1,0 +1,87 @@
+"""Train, tune and compare ten classifiers on one split."""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.learning.knn import KnnTuning
+from tablewright.learning.training import training_set
+from tablewright.operators.profile import describe_columns
+from tablewright.operators.roc import roc_curve
+from tablewright.operators.splits import TEST, TRAIN, Split
+from tablewright.plans.cells.classifiers import FITS, score
+from tablewright.plans.cells.evaluation import classifier_quality
+from tablewright.plans.cells.neighbours import tuned_neighbour_models
+from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, densities, named_features, pair_points, split_samples
+from tablewright.session import run_concurrently
+from tablewright.sources.catalog import CELL_SAMPLES
+from tablewright.sources.frames import small_frame
+from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import staged_table
+
+# On equal figures the later one wins.
+ENSEMBLES = ("adaboost", "random_forest")
+
+
+def _describe(samples: DataFrame, split: Split, output: OutputFolder) -> None:
+    sizes = [(name, split.sizes[name]) for name in (TRAIN, TEST)]
+    output.write_all(
+        {
+            "class_densities": lambda: densities(samples),
+            "pair_points": lambda: pair_points(samples),
+            "table_profile": lambda: describe_columns(named_features(samples)),
+            "split_sizes": lambda: small_frame(output.spark, sizes, "split_name string, n_rows bigint"),
+        }
+    )
+
+
+def _metrics(predictions: DataFrame, split: Split, tuning: KnnTuning) -> DataFrame:
+    chosen = [(f"knn_{metric}", k, float(tuning.accuracies[metric][k])) for metric, k in tuning.best_k.items()]
+    tuned = small_frame(predictions.sparkSession, chosen, "model string, best_k int, cv_accuracy double")
+    sizes = (F.lit(split.sizes[name]).cast("bigint").alias(f"n_{name}") for name in (TRAIN, TEST))
+    quality = classifier_quality(predictions)
+    return quality.join(tuned, "model", "left").select("model", *sizes, "best_k", "cv_accuracy", *quality.columns[1:])
+
+
+def better_ensemble(metrics: DataFrame) -> DataFrame:
+    """Name the better ensemble by accuracy and by area under the ROC curve."""
+    figures = metrics.where(F.col("model").isin(*ENSEMBLES)).unpivot("model", ["accuracy", "roc_auc"], "metric", "figure")
+    standing = F.struct("figure", F.array_position(F.lit(list(ENSEMBLES)), F.col("model")))
+    return figures.groupBy("metric").agg(F.max_by("model", standing).alias("winner"), F.max("figure").alias("figure"))
+
+
+def compare_classifiers(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Fit all classifiers side by side on one cached copy of the training rows, and return their test metrics.
+
+    Writes ``metrics``, ``predictions``, ``roc_curves`` and ``better_ensemble``, and about the table itself
+    ``table_profile``, ``split_sizes``, ``pair_points`` and ``class_densities``.
+    """
+    samples, output = CELL_SAMPLES.read(spark, input_path), OutputFolder(spark, output_dir)
+    split = split_samples(samples, N_FOLDS)
+    test = staged_table(split.test.select(KEY, LABEL, "features"))
+    with training_set(split, F.col("features"), LABEL) as training:
+
+        def fit_and_score(name: str) -> DataFrame:
+            scored = score(FITS[name](training), test)
+            return scored.select(KEY, LABEL, "probability", "predicted", F.lit(name).alias("model"))
+
+        jobs = {"neighbours": partial(tuned_neighbour_models, split)}
+        jobs |= {name: partial(fit_and_score, name) for name in FITS}
+        results = run_concurrently(spark, jobs | {"description": partial(_describe, samples, split, output)})
+
+    tuning, neighbour_votes = results["neighbours"]
+    predictions = output.write("predictions", reduce(DataFrame.unionByName, map(results.get, FITS), neighbour_votes))
+    tables = output.write_all(
+        {
+            "metrics": lambda: _metrics(predictions, split, tuning),
+            "roc_curves": lambda: roc_curve(predictions, ["model"], "probability"),
+        }
+    )
+    output.write("better_ensemble", better_ensemble(tables["metrics"]))
+    return tables["metrics"]
+
+
+def classifier_comparison_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``compare_classifiers`` on a data folder."""
+    return compare_classifiers(spark, CELL_SAMPLES.path_in(data_dir), output_dir)
