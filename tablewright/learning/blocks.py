@@ -24,10 +24,10 @@ def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
         values = values.combine_chunks()
     if not (pa.types.is_list(values.type) or pa.types.is_large_list(values.type)):
         return values.to_numpy(zero_copy_only=False)
-    lengths, elements = values.value_lengths().unique().to_pylist(), values.flatten()
-    if len(lengths) > 1 or values.null_count or elements.null_count:
-        raise ValueError("Feature vectors must have the same length and no nulls; impute or drop such rows first")
-    return elements.to_numpy().reshape(len(values), lengths[0] if lengths else 0)
+    lengths, elements = values.value_lengths().unique().to_pylist(), to_numpy(values.flatten())
+    if len(lengths) > 1 or values.null_count or not np.isfinite(elements).all():
+        raise ValueError("Feature vectors must have the same length and no gaps; impute or drop such rows first")
+    return elements.reshape(len(values), lengths[0] if lengths else 0)
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -22,7 +22,7 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SPLIT, FOLD = "split_name", "fold_no"
 MAX_STRATA = 100
 
-_DIGITS_PER_PASS = 3
+DIGITS_PER_PASS = 3
 _DIGEST_LENGTH = 32
 _AFTER_ALL_DIGESTS = "g"
 
@@ -86,10 +86,10 @@ class _DigestCounts:
     def _refine(self, prefixes: set[str]) -> None:
         digest = F.col("digest")
         longer = F.coalesce(
-            *(F.when(digest.startswith(prefix), digest.substr(1, len(prefix) + _DIGITS_PER_PASS)) for prefix in prefixes)
+            *(F.when(digest.startswith(prefix), digest.substr(1, len(prefix) + DIGITS_PER_PASS)) for prefix in prefixes)
         )
         counts = self._digests.select(longer.alias("prefix"), "stratum").dropna(subset=["prefix"])
-        most = len(prefixes) * 16**_DIGITS_PER_PASS * MAX_STRATA
+        most = len(prefixes) * 16**DIGITS_PER_PASS * MAX_STRATA
         table = counts.groupBy("prefix", "stratum").count().limit(most + 1).toArrow()
         if len(table["stratum"].unique()) > MAX_STRATA:
             raise ValueError(f"Folds can be stratified by at most {MAX_STRATA} classes")

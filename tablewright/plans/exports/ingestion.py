@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.csv_lines import ACCEPTED, REJECTED, infer_line_types, parse_lines
+from tablewright.functions.columns import numeric_columns
+from tablewright.operators.correlation import correlations
+from tablewright.operators.csv_lines import ACCEPTED, REJECTED, infer_line_types, parse_lines, with_inferred_types
 from tablewright.operators.partitioning import spread
+from tablewright.operators.profile import describe_columns, missing_values, summary_statistics
 from tablewright.sources.catalog import LISTINGS, REGISTRATION_LINES, REGISTRATIONS
-from tablewright.sources.csv_files import missing_tokens_to_null
+from tablewright.sources.csv_files import missing_tokens_to_null, read_csv_text
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import staged_table
 
@@ -61,6 +64,21 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_line_types(REGISTRATION_LINES.load(spark, data_dir), "line_text", _is_header())
 
 
+def profile_csv(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Take a first look at any CSV files with a header, and return the description of their columns.
+
+    Writes the rows with inferred types to ``typed``, and about them ``columns``, ``missing_values``,
+    ``summary`` and ``correlation``.
+    """
+    output = OutputFolder(spark, output_dir)
+    typed = output.write("typed", with_inferred_types(read_csv_text(spark, input_path)))
+    reports = {"columns": lambda: describe_columns(typed), "missing_values": lambda: missing_values(typed)}
+    if numbers := numeric_columns(typed):
+        reports["summary"] = lambda: summary_statistics(typed, numbers)
+        reports["correlation"] = lambda: correlations(typed, numbers)
+    return output.write_all(reports)["columns"]
+
+
 def listings_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw listings to ``listings.csv`` and load them again; only missing-value tokens change, to null."""
     return missing_tokens_to_null(OutputFolder(spark, output_dir).write_csv("listings.csv", LISTINGS.load(spark, data_dir)))

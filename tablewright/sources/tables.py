@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tablewright.functions.columns import column, require_columns
 from tablewright.functions.csv_fields import parse_as
+from tablewright.functions.numbers import parse_whole_number
 from tablewright.sources.csv_files import read_csv_text
 
 # monotonically_increasing_id keeps a row's place within its task in this many low bits.
@@ -80,8 +81,10 @@ def _place_in_files(scan: DataFrame) -> Column:
 
 
 def _typed_or_fail(declared: StructField) -> Column:
-    text = column(declared.name)
-    if isinstance(declared.dataType, StringType):
+    text, kind = column(declared.name), declared.dataType
+    if isinstance(kind, StringType):
         return text
-    complaint = F.concat(F.lit(f"Column {declared.name} holds a value that is no {declared.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse_as(text, declared.dataType), F.raise_error(complaint)))
+    # Many programs write an integer column that has gaps as 2021.0.
+    value = parse_whole_number(text).try_cast(kind) if isinstance(kind, IntegralType) else parse_as(text, kind)
+    complaint = F.concat(F.lit(f"Column {declared.name} holds a value that is no {kind.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
