@@ -55,6 +55,14 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns whose expressions are dear, so that each is evaluated exactly once per row.
+
+    Catalyst gives every later filter its own copy of a projected expression. It moves nothing past a generator.
+    """
+    return df.select("*", stack_rows([columns]))
+
+
 def stack_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Return a generator that turns one input row into one row per mapping of names to values."""
     structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]

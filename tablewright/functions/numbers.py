@@ -1,37 +1,41 @@
 """Read numbers out of text, and round them. Bad input gives null, also in ANSI mode."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also accepts '4d', 'nan' and padding, so the text is matched first.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_INTEGER_WITH_ZERO_DECIMALS = r"\A([+-]?+[0-9]++)(?:\.0*+)?+\z"
+# Spark's own cast also accepts '4d', 'nan' and control characters, so the text is matched first.
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_INTEGER = r"[+-]?+[0-9]++"
 _LONG_LIMIT = 2.0**63
 # From here on, neighbouring doubles are more than a tenth apart.
 _NO_DECIMALS_LEFT = 2.0**49
 
 
-def parse_number(text: Column) -> Column:
-    """Read a finite decimal number: a sign, ASCII digits, a point and an exponent, nothing else."""
-    number = text.try_cast("double")
-    # Adding zero times the value turns an overflow to infinity into NaN, and that into null.
-    return F.when(text.rlike(_DECIMAL), F.nanvl(number + number * 0.0, F.lit(None)))
+def _whole_text(pattern: str, padded: bool) -> str:
+    return rf"\A\s*+{pattern}\s*+\z" if padded else rf"\A{pattern}\z"
+
+
+def parse_number(text: Column, padded: bool = False) -> Column:
+    """Read a finite decimal number: sign, ASCII digits, point and exponent; if ``padded``, amid ASCII white space."""
+    # The remainder leaves a finite number as it is, and turns an overflow to infinity into NaN.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_whole_text(_DECIMAL, padded)), finite)
 
 
 def parse_integer(text: Column) -> Column:
     """Read a 64-bit integer that is written in digits only."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(_whole_text(_INTEGER, padded=False)), text.try_cast("bigint"))
 
 
-def parse_whole_number(text: Column) -> Column:
-    """Read any decimal number whose value is a 64-bit integer, such as '4', '4.0' or '4e2'."""
-    digits = F.regexp_extract(text, _INTEGER_WITH_ZERO_DECIMALS, 1)
+def parse_whole_number(text: Column, padded: bool = False) -> Column:
+    """Read any number of ``parse_number`` whose value is a 64-bit integer, such as '4', '4.0' or '4e2'."""
+    is_plain = text.rlike(_whole_text(rf"{_INTEGER}(?:\.0*+)?+", padded))
     number = text.try_cast("double")
-    is_whole = text.rlike(_DECIMAL) & (number == F.rint(number)) & (F.abs(number) < _LONG_LIMIT)
-    return F.when(digits != "", digits.try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
+    is_whole = text.rlike(_whole_text(_DECIMAL, padded)) & (number % 1 == 0) & (F.abs(number) < _LONG_LIMIT)
+    return F.when(is_plain, F.substring_index(text, ".", 1).try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
 
 
 def round_to_tenth(value: Column) -> Column:

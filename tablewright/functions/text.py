@@ -5,40 +5,34 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import parse_integer, parse_number
-
-# Unicode white space, tabs and no-break spaces included.
-_SPACE = r"\p{IsWhite_Space}"
-_NOT_SPACE = r"\P{IsWhite_Space}"
-_ASCII_SPACE = " \t\n\r\f\v"
+# The characters that Unicode counts as white space.
+_SPACES = r"\s\x85\xA0  -     　"
+# Naming the printable ASCII characters first lets most text skip that list.
+_SPACE, _NOT_SPACE = f"[{_SPACES}]", f"[!-~[^{_SPACES}]]"
 _MONEY = rf"\A{_SPACE}*+({_NOT_SPACE}{{3}}){_SPACE}++({_NOT_SPACE}++){_SPACE}*+\z"
-_COORDINATE = rf"{_SPACE}++[()]*+([^(){_SPACE}]++)[()]*+"
+_COORDINATE = rf"{_SPACE}++[()]*+([-+.0-9eE]++)[()]*+"
 _POINT = rf"\A{_SPACE}*+{_NOT_SPACE}++{_COORDINATE}{_COORDINATE}(?:{_SPACE}|\z)"
 
 
-def strip_ascii_space(text: Column) -> Column:
-    """Remove ASCII white space from both ends; plain ``trim`` leaves tabs and line breaks."""
-    return F.btrim(text, F.lit(_ASCII_SPACE))
-
-
-def money_amount(text: Column) -> Column:
-    """Read the amount of a price like 'SAR 61,900': exactly a three-character code and a number."""
-    return parse_number(F.replace(F.regexp_extract(text, _MONEY, 2), F.lit(",")))
+def money_tokens(text: Column) -> tuple[Column, Column]:
+    """Split a price like 'SAR 61,900' into its three-character code and its amount without commas.
 
-
-def money_currency(text: Column, amount: Column) -> Column:
-    """Read the code of a price whose ``money_amount`` is ``amount``; without one there is no code."""
-    return F.when(amount.isNotNull(), F.regexp_extract(text, _MONEY, 1))
+    Both are empty unless the text consists of exactly two such tokens.
+    """
+    return F.regexp_extract(text, _MONEY, 1), F.replace(F.regexp_extract(text, _MONEY, 2), F.lit(","))
 
 
 def count_of_unit(text: Column, unit: str) -> Column:
     """Read the integer of a text that is exactly digits, one space and ``unit``, like '5 Seater'."""
-    return parse_integer(F.regexp_extract(text, rf"\A([0-9]++) {re.escape(unit)}\z", 1))
+    return F.when(text.rlike(rf"\A[0-9]++ {re.escape(unit)}\z"), F.substring_index(text, " ", 1).try_cast("bigint"))
+
 
+def coordinate_tokens(text: Column) -> tuple[Column, Column]:
+    """Return the second and third tokens of a text like 'POINT (-122.3 47.6)', parentheses stripped.
 
-def point_coordinates(text: Column) -> tuple[Column, Column]:
-    """Read the second and third tokens of a text like 'POINT (-122.3 47.6)', parentheses stripped."""
-    return parse_number(F.regexp_extract(text, _POINT, 1)), parse_number(F.regexp_extract(text, _POINT, 2))
+    Both are empty unless both consist of the characters of numbers.
+    """
+    return F.regexp_extract(text, _POINT, 1), F.regexp_extract(text, _POINT, 2)
 
 
 def number_label(value: Column) -> Column:

@@ -5,21 +5,28 @@ coordinates of the absolute difference raised to the metric's ``power``.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 import numpy as np
 
-# Bounds are loosened by this much, so that rounding never discards a true neighbour.
+Pairs = tuple[np.ndarray, np.ndarray]
+
+# Bounds are loosened by this share, so that rounding never discards a true neighbour.
 _SAFETY = 1e-10
-_SPREAD_COVERED = 0.9
+_SINGLE_PRECISION_SAFETY = 1e-5
+_SPREAD_COVERED = 0.95
+_PAIRS_AT_ONCE = 2**15
 
 
-def _pair_sums(combine: np.ufunc, left: np.ndarray, right: np.ndarray, pairs: tuple, power: int = 0) -> np.ndarray:
+def _pair_sums(term: Callable, left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     """Sum a term over the features in their order, so that equal vectors always get equal distances."""
-    total = np.zeros(np.broadcast(*pairs).shape)
-    for ours, theirs in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
-        term = combine(ours[pairs[0]], theirs[pairs[1]])
-        total += np.abs(term) ** power if power else term
-    return total
+    totals = np.zeros(len(pairs[0]))
+    features = list(zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)))
+    for start in range(0, len(totals), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        for ours, theirs in features:
+            totals[part] += term(ours.take(pairs[0][part]), theirs.take(pairs[1][part]))
+    return totals
 
 
 class Metric(ABC):
@@ -35,25 +42,24 @@ class Metric(ABC):
         """Return the greatest separation that vectors at this distance can have."""
         return distance**self.power * (1 + _SAFETY)
 
-    def least_separations(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Return a matrix of lower bounds on the separation of embedded vectors."""
+    def least_separations(self, left: np.ndarray, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """For embedded vectors, return a function from row numbers of ``left`` to lower bounds for all of ``right``."""
         centre = right.mean(axis=0)
         left, right = left - centre, right - centre
-        bounds = left @ (-2 * right.T)
-        bounds += (1 - _SAFETY) * np.square(left).sum(axis=1)[:, None]
-        bounds += (1 - _SAFETY) * np.square(right).sum(axis=1)
-        return bounds
+        left = np.column_stack([left, (1 - _SAFETY) * np.square(left).sum(axis=1), np.ones(len(left))])
+        right = np.column_stack([-2 * right, np.ones(len(right)), (1 - _SAFETY) * np.square(right).sum(axis=1)])
+        return lambda rows: left[rows] @ right.T
 
     @abstractmethod
-    def distances(self, left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    def distances(self, left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
         """Return the exact distance for pairs of row numbers of the original vectors."""
 
 
 class Euclidean(Metric):
     """The straight-line distance."""
 
-    def distances(self, left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return np.sqrt(_pair_sums(np.subtract, left, right, pairs, power=2))
+    def distances(self, left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
+        return np.sqrt(_pair_sums(lambda ours, theirs: np.square(ours - theirs), left, right, pairs))
 
 
 class Manhattan(Metric):
@@ -61,19 +67,29 @@ class Manhattan(Metric):
 
     power = 1
 
-    def least_separations(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Sum only the features that hold most of the spread."""
+    def least_separations(self, left: np.ndarray, right: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Sum only the features that hold most of the spread, and in single precision."""
         spread = right.std(axis=0)
         widest = np.argsort(-spread)
-        n_used = np.searchsorted(np.cumsum(spread[widest]), _SPREAD_COVERED * spread.sum()) + 1
-        bounds, gaps = np.zeros((len(left), len(right))), np.empty((len(left), len(right)))
-        for feature in widest[:n_used]:
-            np.subtract(left[:, feature, None], right[:, feature].copy(), out=gaps)
-            bounds += np.abs(gaps, out=gaps)
+        widest = widest[: np.searchsorted(np.cumsum(spread[widest]), _SPREAD_COVERED * spread.sum()) + 1]
+        # Clipping only brings values closer together, and keeps their sums finite.
+        left, right = (
+            np.ascontiguousarray(np.clip(side[:, widest] - right[0, widest], -1e30, 1e30).T, np.float32)
+            for side in (left, right)
+        )
+        allowance = _SINGLE_PRECISION_SAFETY * np.abs(left).sum(axis=0) + np.finfo(np.float32).tiny
+
+        def bounds(rows: np.ndarray) -> np.ndarray:
+            total, gaps = np.empty((2, len(rows), right.shape[1]), np.float32)
+            total[:] = -allowance[rows, None]
+            for ours, theirs in zip(left, right):
+                total += np.abs(np.subtract(ours[rows, None], theirs, out=gaps), out=gaps)
+            return total * np.float32(1 - _SINGLE_PRECISION_SAFETY * len(widest))
+
         return bounds
 
-    def distances(self, left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        return _pair_sums(np.subtract, left, right, pairs, power=1)
+    def distances(self, left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
+        return _pair_sums(lambda ours, theirs: np.abs(ours - theirs), left, right, pairs)
 
 
 class Cosine(Metric):
@@ -91,7 +107,7 @@ class Cosine(Metric):
     def separation(self, distance: np.ndarray) -> np.ndarray:
         return 2 * distance + _SAFETY / 100
 
-    def distances(self, left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    def distances(self, left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
         lengths = self._lengths(left)[pairs[0]] * self._lengths(right)[pairs[1]]
         return 1 - _pair_sums(np.multiply, left, right, pairs) / np.where(lengths > 0, lengths, 1.0)
 

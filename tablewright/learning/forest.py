@@ -30,7 +30,7 @@ from tablewright.operators.partitioning import shuffle_width, spread
 from tablewright.sources.scratch import checkpoint
 
 # A node is left to one task once it holds a 64th of the rows, but never more or fewer than this.
-MIN_TASK_ROWS = 50_000
+MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 1_000_000
 # Trees are grown in groups whose tops have about this many nodes together, which bounds the broadcast.
 MAX_TOP_NODES = 2_000_000
@@ -46,14 +46,14 @@ _DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(times) for times in rang
 def _bootstrap(nodes: np.ndarray, tree: int, labelled_bins: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the tree's sample as (bins, label, weight) rows, and the leaf that each has reached so far."""
     weights = np.searchsorted(_DRAW_LIMITS, scramble(hashes ^ nodes["seed"][tree]).astype(np.float64)).astype(np.uint8)
-    rows = np.column_stack([labelled_bins, weights])[weights > 0]
+    rows = np.column_stack([labelled_bins, weights]).take(np.flatnonzero(weights), axis=0)
     return rows, descend(nodes, rows, tree)
 
 
 def _parcels(places: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """Pack byte rows by the node they go to, so that the shuffle moves few values."""
     order = np.argsort(places, kind="stable")
-    places, rows = places[order], rows[order]
+    places, rows = places[order], rows.take(order, axis=0)
     starts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.arange(len(places)) % ROWS_PER_PARCEL == 0))
     offsets = (np.append(starts, len(rows)) * rows.shape[1]).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
@@ -73,8 +73,8 @@ def _top_weights(
     for tree in np.unique(trees):
         own = trees == tree
         rows, places = _bootstrap(nodes, tree, labelled_bins, hashes)
-        is_wanted = np.isin(places, parents[own])
-        sums[:, own] = growth.class_weights(drawn[own], np.searchsorted(parents[own], places[is_wanted]), rows[is_wanted])
+        members = np.flatnonzero(np.isin(places, parents[own]))
+        sums[:, own] = growth.class_weights(drawn[own], rows, members, np.searchsorted(parents[own], places[members]))
     return sums
 
 

@@ -12,20 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import ratio_or_zero
+from tablewright.operators.frequencies import value_counts
+
+
+def neighbour_labels(found: DataFrame) -> DataFrame:
+    """Reduce the result of ``nearest_neighbours`` to what voting needs: the ``labels`` from nearest to farthest."""
+    return found.withColumn("labels", F.col("neighbours.neighbour_label")).drop("neighbours")
 
 
 def vote(found: DataFrame, k: Column | int) -> DataFrame:
-    """Add ``probability``, the share of class 1 among the first k neighbours, and ``predicted``; a tie gives 0."""
-    labels = F.slice(F.col("neighbours.neighbour_label"), 1, k)
+    """Add ``probability``, the share of class 1 among the first k ``labels``, and ``predicted``; a tie gives 0."""
+    labels = F.slice("labels", 1, k)
     voted = found.withColumn("probability", ratio_or_zero(F.size(F.array_remove(labels, 0)), F.size(labels)))
     return voted.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
 def fold_scores(found: DataFrame, max_k: int) -> DataFrame:
     """Count rows and correct votes per metric, fold and k from 1 to ``max_k``."""
-    votes = vote(found.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k)))), F.col("k"))
-    n_correct = F.count_if(F.col("predicted") == F.col("label"))
-    return votes.groupBy("metric", "k", "fold").agg(F.count("*").alias("n_rows"), n_correct.alias("n_correct"))
+    # Most rows are surrounded by their own class, so there are far fewer patterns of labels than rows.
+    patterns = value_counts(found, ["metric", "fold", "label", "labels"])
+    votes = vote(patterns.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k)))), F.col("k"))
+    n_correct = F.sum(F.when(F.col("predicted") == F.col("label"), F.col("n_rows")).otherwise(0))
+    return votes.groupBy("metric", "k", "fold").agg(F.sum("n_rows").alias("n_rows"), n_correct.alias("n_correct"))
 
 
 @dataclass(frozen=True)

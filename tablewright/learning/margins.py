@@ -1,7 +1,7 @@
 """Classifiers that decide by the sign of a weighted sum: logistic regression and support vector machines."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -77,7 +77,7 @@ def _plain_features(features: np.ndarray) -> np.ndarray:
 
 def fit_logistic(training: TrainingSet, penalty: Penalty = Penalty.L2, cost: float = 1.0) -> MarginClassifier:
     """Minimise the penalty plus ``cost`` times the summed log-loss, on the features' own scale."""
-    [fit] = minimise(training.blocks, _plain_features, training.n_features, LogLoss(), penalty, [Problem(cost)])
+    [fit] = minimise(training, _plain_features, LogLoss(), penalty, [Problem(cost)])
     return MarginClassifier(fit.weights.tolist(), fit.objective)
 
 
@@ -94,7 +94,8 @@ def _calibrate(training: TrainingSet, design: Design, fold_fits: Sequence[Fit])
 
     with training.blocks.map(to_margins).cached() as margins:
         loss = LogLoss(*softened_targets(*margins.sum(class_sizes, (2,))))
-        [fit] = minimise(margins, _plain_features, 1, loss, Penalty.NONE, [Problem()])
+        on_margins = replace(training, blocks=margins, sample=np.zeros((1, 1)))
+        [fit] = minimise(on_margins, _plain_features, loss, Penalty.NONE, [Problem()])
     intercept, slope = fit.weights.tolist()
     return slope, intercept
 
@@ -110,11 +111,10 @@ def fit_svm(
         raise ValueError(f"Unknown kernel {kernel!r}; choose one of {('linear', *KERNELS)}")
     if training.n_folds < 2:
         raise ValueError("Calibrating probabilities needs a split with at least two folds")
-    mapping, design, n_inputs = None, _plain_features, training.n_features
+    mapping = None
     if kernel in KERNELS:
         mapping = KernelFeatures.fit(KERNELS[kernel](default_gamma(training)), training.sample, max_landmarks)
-        design, n_inputs = mapping, mapping.size
-
+    design = mapping or _plain_features
     problems = [Problem(cost), *(Problem(cost, fold) for fold in range(training.n_folds))]
-    fit, *fold_fits = minimise(training.blocks, design, n_inputs, HingeLoss(), Penalty.L2, problems)
+    fit, *fold_fits = minimise(training, design, HingeLoss(), Penalty.L2, problems)
     return MarginClassifier(fit.weights.tolist(), fit.objective, *_calibrate(training, design, fold_fits), mapping)

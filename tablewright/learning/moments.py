@@ -70,8 +70,8 @@ def grouped_moments(df: DataFrame, by: Sequence[str], variables: Sequence[str])
     require_columns(df, variables)
     upper = np.triu_indices(len(variables))
     values = [f"double({quoted(name)})" for name in variables]
-    aggregates = [[f"{function}({value})" for value in values] for function in ("avg", "min", "max")]
-    aggregates.append([f"covar_pop({values[a]}, {values[b]})" for a, b in zip(*upper)])
+    aggregates = [[form.format(value) for value in values] for form in ("sum({}) / count(*)", "min({})", "max({})")]
+    aggregates.append([f"covar_pop({values[a]}, {values[b]})" if a < b else f"var_pop({values[a]})" for a, b in zip(*upper)])
     arrays = [F.expr(f"array({', '.join(parts)})") for parts in aggregates]
     moments = {}
     for *key, n_rows, mean, low, high, entries in drop_incomplete(df, variables).groupBy(*by).agg(F.count("*"), *arrays).collect():

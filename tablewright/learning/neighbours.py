@@ -8,7 +8,8 @@ Both sides are tables of ``labelled_points``: (features, label, fold, id).
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +18,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.learning.blocks import map_vectors, to_lists, to_numpy
-from tablewright.learning.cells import Cells
-from tablewright.learning.distances import METRICS, Metric
+from tablewright.learning.cells import SAMPLES_PER_CELL, Cells
+from tablewright.learning.distances import METRICS
+from tablewright.learning.tiles import Tile
 from tablewright.operators.joins import cogroup_in_shards
 from tablewright.operators.sampling import hash_sample
+from tablewright.session import run_concurrently
 from tablewright.sources.scratch import staged_table
 
-ROWS_PER_CELL = 1_024
+# Large cells mean few visits per query, so cells are only as small as it takes to occupy the cluster.
+CELLS_PER_CORE = 2
+ROWS_PER_CELL = 65_536
+MIN_ROWS_PER_CELL = 1_024
 MAX_DEPTH = 16
-SAMPLES_PER_CELL = 32
 MAX_SAMPLE = 500_000
 # A task holds one block of a cell's candidates and one shard of its visitors, however crowded the cell is.
-ROWS_PER_BLOCK = 32_768
-QUERIES_PER_SHARD = 16_384
-_PAIRS_AT_ONCE = 2**17
+ROWS_PER_BLOCK = 524_288
+QUERIES_PER_SHARD = 32_768
 
 _QUERY = ["metric", "id", "label", "fold"]
 _TILE = ["metric", "cell", "block"]
@@ -38,65 +42,40 @@ _QUERY_TYPES = "metric string, id bigint, label int, fold int"
 _NEIGHBOURS_TYPE = "array<struct<distance: double, neighbour_id: bigint, neighbour_label: int>>"
 
 
-def _bounds_in_chunks(metric: Metric, queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield lower bounds on the separation of some queries from all candidates; infinite within its own fold."""
-    left, right = (metric.embed(to_numpy(side["features"])) for side in (queries, candidates))
-    query_folds, candidate_folds = to_numpy(queries["fold"]), to_numpy(candidates["fold"])
-    size = max(64, _PAIRS_AT_ONCE // len(right))
-    for start in range(0, len(left), size):
-        chunk = slice(start, start + size)
-        bounds = metric.least_separations(left[chunk], right)
-        bounds[query_folds[chunk, None] == candidate_folds] = np.inf
-        yield chunk, bounds
-
-
-def _scout(cells: Broadcast, k: int, slack: float, key: tuple, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _scout(cells: Broadcast, k: int, slack: float, name: str, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """Give each query a ``radius`` that holds k of these candidates, and the ``cells`` that reach into it."""
-    name = key[0].as_py()
     metric, radius = METRICS[name], np.full(queries.num_rows, np.inf)
-    vectors, others = to_numpy(queries["features"]), to_numpy(candidates["features"])
     visitors = visited = np.zeros(0, np.int32)
-    if queries.num_rows and candidates.num_rows >= k:
-        for chunk, bounds in _bounds_in_chunks(metric, queries, candidates):
-            pairs = np.arange(len(bounds))[:, None], np.argpartition(bounds, k - 1, axis=1)[:, :k]
-            distances = np.where(bounds[pairs] < np.inf, metric.distances(vectors[chunk], others, pairs), np.inf)
-            radius[chunk] = distances.max(axis=1)
     if queries.num_rows:
-        limits = metric.separation(radius / (1 + slack))
-        visitors, visited = Cells(**cells.value[name]).within(metric.embed(vectors), limits, metric.power)
+        if candidates.num_rows >= k:
+            radius = Tile(metric, queries, candidates).radius(k)
+        points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius / (1 + slack))
+        visitors, visited = Cells(**cells.value[name]).within(points, limits, metric.power)
     found = queries.select([*_QUERY, "features"]).append_column("radius", [radius])
     return found.append_column("cells", to_lists(visited, np.bincount(visitors, minlength=len(radius))))
 
 
-def _search(k: int, key: tuple, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Return each query's k closest of these candidates within its radius, as ``neighbours``."""
-    metric, radius = METRICS[key[0].as_py()], to_numpy(queries["radius"])
+def _search(k: int, name: str, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Return the queries that have any of these candidates within their radius, with the k closest as ``neighbours``."""
     candidates = candidates.sort_by("id")
-    vectors, others = to_numpy(queries["features"]), to_numpy(candidates["features"])
-    limits = np.minimum(metric.separation(radius), np.finfo(float).max)
-    finds = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))]
-    for chunk, bounds in _bounds_in_chunks(metric, queries, candidates) if len(vectors) and len(others) else ():
-        rows, partners = np.nonzero(bounds <= limits[chunk, None])
-        distances = metric.distances(vectors[chunk], others, (rows, partners))
-        near = np.flatnonzero(distances <= radius[chunk][rows])
-        near = near[np.lexsort((distances[near], rows[near]))]
-        best = near[np.arange(len(near)) - np.searchsorted(rows[near], rows[near]) < k]
-        finds.append((rows[best] + chunk.start, partners[best], distances[best]))
-    rows, partners, distances = map(np.concatenate, zip(*finds))
+    rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
+    if queries.num_rows and candidates.num_rows:
+        rows, partners, distances = Tile(METRICS[name], queries, candidates).closest(k, to_numpy(queries["radius"]))
     fields = [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]]
     neighbours = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "neighbour_label"])
-    n_found = np.bincount(rows, minlength=len(radius))
+    n_found = np.bincount(rows, minlength=queries.num_rows)
     return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
 
 
 def _fit_cells(candidates: DataFrame, metrics: Sequence[str]) -> Broadcast:
     """Broadcast the fields of each metric's ``Cells``, of at most 2 ** MAX_DEPTH nodes."""
-    n_rows = candidates.count()
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(2, n_rows / ROWS_PER_CELL))))
+    n_rows, context = candidates.count(), candidates.sparkSession.sparkContext
+    n_cells = max(2, n_rows / ROWS_PER_CELL, min(n_rows / MIN_ROWS_PER_CELL, CELLS_PER_CORE * context.defaultParallelism))
+    depth = min(MAX_DEPTH, math.floor(math.log2(n_cells)))
     drawn = hash_sample(candidates, "id", min(MAX_SAMPLE, SAMPLES_PER_CELL << depth), n_rows)
     sample = to_numpy(drawn.select("features").toArrow()["features"]) if n_rows else np.zeros((0, 1))
     fitted = {name: vars(Cells.fit(METRICS[name].embed(sample), depth)) for name in metrics}
-    return candidates.sparkSession.sparkContext.broadcast(fitted)
+    return context.broadcast(fitted)
 
 
 def _in_home_cells(points: DataFrame, cells: Broadcast, metrics: Sequence[str]) -> DataFrame:
@@ -135,8 +114,9 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metric
     queries, candidates = (side.withColumn("label", F.col("label").cast("int")) for side in (queries, candidates))
     cells = _fit_cells(candidates, metrics)
     # Of many copies of a vector, only the first k of each fold can ever be chosen.
-    residents = _in_home_cells(_first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k), cells, metrics)
-    visitors = _in_home_cells(queries, cells, metrics)
+    eligible = _first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k)
+    placings = {name: partial(_in_home_cells, side, cells, metrics) for name, side in enumerate((eligible, queries))}
+    residents, visitors = run_concurrently(queries.sparkSession, placings).values()
 
     # One row per metric and cell, which MAX_DEPTH bounds.
     n_blocks = F.broadcast(residents.groupBy("metric", "cell").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
@@ -145,7 +125,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metric
     has_no_direction = (F.col("metric") == "cosine") & (F.array_min("features") == 0) & (F.array_max("features") == 0)
     at_home = visitors.where(~has_no_direction).withColumn("block", F.lit(0).cast("bigint"))
     scouted = cogroup_in_shards(at_home, tiles.where(F.col("block") == 0), _TILE, QUERIES_PER_SHARD).applyInArrow(
-        lambda key, left, right: _scout(cells, k, slack, key, left, right),
+        lambda key, left, right: _scout(cells, k, slack, key[0].as_py(), left, right),
         f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>",
     )
     visits = (
@@ -156,7 +136,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metric
         .drop("cells", "n_blocks")
     )
     finds = cogroup_in_shards(visits, tiles, _TILE, QUERIES_PER_SHARD).applyInArrow(
-        lambda key, left, right: _search(k, key, left, right), f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}"
+        lambda key, left, right: _search(k, key[0].as_py(), left, right), f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}"
     )
     finds = finds.union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
     if "cosine" in metrics and not visitors.where(has_no_direction).isEmpty():

@@ -12,10 +12,9 @@ from enum import Enum
 
 import numpy as np
 
-from tablewright.learning.blocks import RowBlocks
 from tablewright.learning.losses import Loss
 from tablewright.learning.quadratics import balanced_solution, l1_solution
-from tablewright.learning.training import NO_FOLD
+from tablewright.learning.training import NO_FOLD, TrainingSet
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +22,7 @@ logger = logging.getLogger(__name__)
 Design = Callable[[np.ndarray], np.ndarray]
 
 MAX_PASSES = 300
+_ROWS_IN_CACHE = 1_024
 _WIDTH_SHRINK = 3.0
 _SUFFICIENT_DECREASE = 1e-4
 # An objective that tends to zero, as on a single class, is measured against this instead.
@@ -92,7 +92,9 @@ class _Search:
     def advance(self, sums: np.ndarray) -> None:
         """Judge the trial point by the sums of a pass, laid out as in ``_pass_statistic``, and plan the next."""
         sums, weights = self.problem.cost * sums, self.trial
-        hessian, gradient, (loss, excess) = sums[:-1, :-1], sums[:-1, -1], sums[-1, :2]
+        (loss, excess), gradient, upper_half = np.split(sums, [2, 2 + len(weights)])
+        hessian, upper = np.zeros((len(weights), len(weights))), np.triu_indices(len(weights))
+        hessian[upper] = hessian.T[upper] = upper_half
         objective = loss + self.penalty.at(weights)
         overshoot = objective + excess - self.to_beat
         if not overshoot <= -_SUFFICIENT_DECREASE * self.promised:
@@ -112,39 +114,47 @@ class _Search:
             self.width /= _WIDTH_SHRINK
 
 
+def _hessian(inputs: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    bending = np.flatnonzero(curvature)
+    weighted = inputs.take(bending, axis=0)
+    weighted *= np.sqrt(curvature[bending])[:, None]
+    return weighted.T @ weighted
+
+
 def _pass_statistic(design: Design, loss: Loss, searches: Sequence[_Search]) -> Callable[..., np.ndarray]:
-    """Return what a block adds per model: the Hessian, bordered by the gradient and, below, loss and excess."""
+    """Return what a block adds per model: loss, excess, the gradient and the upper half of the Hessian."""
     points = list(zip(*(search.path for search in searches)))
     weights = [np.array([own for own, _ in point]) for point in points]
     widths = [np.array([[own] for _, own in point]) for point in points]
     held_out = np.array([[search.problem.held_out_fold] for search in searches])
+    n_models, n_weights = weights[0].shape
 
     def statistic(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        inputs = np.column_stack([np.ones(len(labels)), design(features)])
-        is_used = folds != held_out
-        terms = loss([point @ inputs.T for point in weights], widths, labels)
-        sums = np.zeros((len(held_out), inputs.shape[1] + 1, inputs.shape[1] + 1))
-        sums[:, :-1, -1] = (terms.slope * is_used) @ inputs
-        sums[:, -1, 0], sums[:, -1, 1] = (terms.loss * is_used).sum(axis=1), (terms.excess * is_used).sum(axis=1)
-        for no, used in enumerate(is_used):
-            weighted = inputs[used]
-            weighted *= np.sqrt(terms.curvature[no, used])[:, None]
-            sums[no, :-1, :-1] = weighted.T @ weighted
-        return sums
+        sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((n_models, n_weights, n_weights))
+        for start in range(0, len(labels), _ROWS_IN_CACHE):
+            part = slice(start, start + _ROWS_IN_CACHE)
+            inputs = np.column_stack([np.ones(len(labels[part])), design(features[part])])
+            is_used = folds[part] != held_out
+            terms = loss([point @ inputs.T for point in weights], widths, labels[part])
+            losses, excesses, slopes, curvatures = (term * is_used for term in terms)
+            sums += np.column_stack([losses.sum(axis=1), excesses.sum(axis=1), slopes @ inputs])
+            for hessian, curvature in zip(hessians, curvatures):
+                hessian += _hessian(inputs, curvature)
+        return np.hstack([sums, hessians[:, *np.triu_indices(n_weights)]])
 
     return statistic
 
 
-def minimise(
-    blocks: RowBlocks, design: Design, n_inputs: int, loss: Loss, penalty: Penalty, problems: Sequence[Problem]
-) -> list[Fit]:
-    """Minimise penalty + cost * summed loss for each problem over the blocks of a ``TrainingSet``."""
-    searches = [_Search(problem, n_inputs + 1, loss, penalty) for problem in problems]
+def minimise(training: TrainingSet, design: Design, loss: Loss, penalty: Penalty, problems: Sequence[Problem]) -> list[Fit]:
+    """Minimise penalty + cost * summed loss for each problem."""
+    n_weights = 1 + design(training.sample[:1]).shape[1]
+    n_sums = 2 + n_weights + n_weights * (n_weights + 1) // 2
+    searches = [_Search(problem, n_weights, loss, penalty) for problem in problems]
     for _ in range(MAX_PASSES):
         unfinished = [search for search in searches if not search.is_done]
         if not unfinished:
             break
-        totals = blocks.sum(_pass_statistic(design, loss, unfinished), (len(unfinished), n_inputs + 2, n_inputs + 2))
+        totals = training.blocks.sum(_pass_statistic(design, loss, unfinished), (len(unfinished), n_sums))
         for search, sums in zip(unfinished, totals):
             search.advance(sums)
     else:

@@ -53,7 +53,7 @@ def _cross_validate(
     """Fit every cost and fold for one kernel in shared passes, and score each on the fold it left out."""
     start = np.append(label_mean, np.zeros(mapping.size))
     problems = [Problem(cost, fold, start) for cost in costs for fold in range(training.n_folds)]
-    weights = np.array([fit.weights for fit in minimise(training.blocks, mapping, mapping.size, loss, Penalty.L2, problems)])
+    weights = np.array([fit.weights for fit in minimise(training, mapping, loss, Penalty.L2, problems)])
     held_out = np.array([problem.held_out_fold for problem in problems])
 
     def squared_errors(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
@@ -90,5 +90,5 @@ def tune_svr(
     cost, gamma = min(cv_errors, key=cv_errors.get)
     best = by_gamma[gamma][cost]
     refit = Problem(cost, start=best.mean_weights)
-    [fit] = minimise(training.blocks, best.mapping, best.mapping.size, loss, Penalty.L2, [refit])
+    [fit] = minimise(training, best.mapping, loss, Penalty.L2, [refit])
     return TunedSvr(cv_errors, cost, gamma, best.mapping, fit.weights)

@@ -16,7 +16,6 @@ from tablewright.operators.splits import FOLD, SPLIT, TRAIN, Split
 
 NO_FOLD = -1
 SAMPLE_ROWS = 8_192
-MIN_ROWS_PER_TASK = 2_000
 
 
 def labelled_points(split: Split, features: Column, label: str) -> DataFrame:
@@ -56,5 +55,5 @@ def training_set(split: Split, features: Column, label: str) -> Iterator[Trainin
         raise ValueError("There are no training rows to fit a model on")
     rows = labelled_points(split, features, label).where(F.col("fold") != NO_FOLD)
     sample = to_numpy(hash_sample(rows, "id", SAMPLE_ROWS, n_rows).select("features").toArrow()["features"])
-    with RowBlocks.of(spread(rows, n_rows / MIN_ROWS_PER_TASK)).cached() as blocks:
+    with RowBlocks.of(spread(rows, n_rows)).cached() as blocks:
         yield TrainingSet(rows.sparkSession, blocks, sample, n_rows, split.n_folds)

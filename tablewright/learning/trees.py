@@ -28,16 +28,22 @@ def new_nodes(seeds: np.ndarray, weight: np.ndarray | float, share: np.ndarray |
     return nodes
 
 
-def descend(nodes: np.ndarray, bins: np.ndarray, start: np.ndarray | int) -> np.ndarray:
-    """Return the leaf that each row of ``bins`` reaches from the node, or nodes, ``start``."""
-    places = np.full(len(bins), start, np.int32)
-    low_child, feature, last_low_bin = nodes["low_child"], nodes["feature"], nodes["last_low_bin"]
-    moving = np.flatnonzero(low_child[places] != LEAF)
+def descend(nodes: np.ndarray, bins: np.ndarray, root: int) -> np.ndarray:
+    """Return the leaf that each row of ``bins`` reaches from the node ``root``."""
+    leaves, flat_bins = np.empty(len(bins), np.int32), bins.ravel()
+    moving, places = np.arange(len(bins)), np.full(len(bins), root)
     while moving.size:
-        here = places[moving]
-        places[moving] = low_child[here] + (bins[moving, feature[here]] > last_low_bin[here])
-        moving = moving[low_child[places[moving]] != LEAF]
-    return places
+        leaves[moving] = places
+        goes_on = np.flatnonzero(nodes["low_child"][places] != LEAF)
+        moving, places = moving.take(goes_on), places.take(goes_on)
+        places = _children(nodes, places, flat_bins, moving * bins.shape[1])
+    return leaves
+
+
+def _children(nodes: np.ndarray, places: np.ndarray, flat_bins: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+    """Send rows one level down from the split nodes at ``places``."""
+    is_high = flat_bins.take(row_starts + nodes["feature"][places]) > nodes["last_low_bin"][places]
+    return nodes["low_child"][places].astype(np.intp) + is_high
 
 
 @dataclass(frozen=True)
@@ -58,13 +64,20 @@ class Growth:
         draws = scramble(nodes["seed"][:, None] ^ scramble(np.arange(self.n_features, dtype=np.uint64)))
         return np.argsort(draws, axis=1)[:, : self.features_per_split]
 
-    def class_weights(self, drawn: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Sum weights by (class, node, drawn feature, bin). A row is its bins, label and weight, and belongs to node ``owners``."""
-        shape = (2, len(drawn), self.features_per_split, self.n_bins)
-        lines = (rows[:, -2].astype(np.intp) * len(drawn) + owners) * self.features_per_split
-        cells = (lines[:, None] + np.arange(self.features_per_split)) * self.n_bins
-        cells += np.take_along_axis(rows, drawn[owners], axis=1)
-        return np.bincount(cells.ravel(), np.repeat(rows[:, -1], self.features_per_split), np.prod(shape)).reshape(shape)
+    def class_weights(self, drawn: np.ndarray, rows: np.ndarray, members: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Sum weights by (class, node, drawn feature, bin) over the rows ``members``, which lie in the nodes ``owners``.
+
+        Each of ``rows`` holds bins, then its label, then its weight.
+        """
+        flat, width, n_cells = rows.ravel(), rows.shape[1], len(drawn) * self.n_bins
+        starts = members * width
+        first_cells = flat.take(starts + (width - 2)) * np.intp(n_cells) + owners * self.n_bins
+        weights = flat.take(starts + (width - 1)).astype(np.float64)
+        sums = np.empty((2, len(drawn), self.features_per_split, self.n_bins))
+        for place, features in enumerate(np.ascontiguousarray(drawn.T)):
+            cells = first_cells + flat.take(starts + features.take(owners))
+            sums[:, :, place] = np.bincount(cells, weights, 2 * n_cells).reshape(2, -1, self.n_bins)
+        return sums
 
     def split(self, nodes: np.ndarray, parents: np.ndarray, drawn: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
         """Return ``nodes`` with two children appended for each of ``parents`` that can be divided."""
@@ -85,14 +98,17 @@ class Growth:
         return grown
 
     def grow(self, root: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Grow the whole subtree of one node from all of its rows."""
-        nodes, places, level_start = root, np.zeros(len(rows), np.int32), 0
-        while (parents := level_start + np.flatnonzero(self.may_split(nodes[level_start:]))).size:
-            owners = np.full(len(nodes), LEAF)
-            owners[parents] = np.arange(len(parents))
-            is_open = owners[places] != LEAF
-            rows, places, level_start = rows[is_open], places[is_open], len(nodes)
-            drawn = self.drawn_features(nodes[parents])
-            nodes = self.split(nodes, parents, drawn, self.class_weights(drawn, owners[places], rows))
-            places = descend(nodes, rows, places)
+        """Grow the whole subtree of a node that may split from all of its rows."""
+        nodes, parents = root, np.zeros(1, np.intp)
+        members, owners = np.arange(len(rows)), np.zeros(len(rows), np.intp)
+        while parents.size:
+            known, drawn = len(nodes), self.drawn_features(nodes[parents])
+            nodes = self.split(nodes, parents, drawn, self.class_weights(drawn, rows, members, owners))
+            level, parents = nodes[parents], known + np.flatnonzero(self.may_split(nodes[known:]))
+            # Rows of an undivided node land on place LEAF or 0, and neither has an owner.
+            owner_at = np.full(len(nodes) + 1, LEAF)
+            owner_at[parents] = np.arange(len(parents))
+            owners = owner_at.take(_children(level, owners, rows.ravel(), members * rows.shape[1]))
+            staying = np.flatnonzero(owners != LEAF)
+            members, owners = members.take(staying), owners.take(staying)
         return nodes

@@ -11,10 +11,10 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, quoted
 from tablewright.functions.numbers import sigmoid, softplus
 from tablewright.operators.imputation import drop_incomplete
-from tablewright.operators.joins import join_lookup
+from tablewright.operators.joins import fits_broadcast, join_lookup
 from tablewright.operators.roc import scored_rows
 from tablewright.sources.scratch import checkpoint
 
@@ -27,6 +27,26 @@ MAX_PASSES = 100
 GAIN_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-13
 
+_CONSTANTS = ("n_rows", "centre", "unit", "high", "low")
+# The loss at the trial point, its gradient and its Hessian, as means over a model's scores.
+_MEANS = {
+    "trial_loss": "softplus - wanted * logit",
+    "g_slope": "(chance - wanted) * z",
+    "g_intercept": "chance - wanted",
+    "h_slope": "chance * (1 - chance) * z * z",
+    "h_mixed": "chance * (1 - chance) * z",
+    "h_intercept": "chance * (1 - chance)",
+}
+# A search's next state if its step is taken, and if it is refused.
+_UPDATES = {
+    "slope": ("slope + slope_step", "slope"),
+    "intercept": ("intercept + intercept_step", "intercept"),
+    "slope_step": ("next_slope_step", "slope_step / 4"),
+    "intercept_step": ("next_intercept_step", "intercept_step / 4"),
+    "loss": ("trial_loss", "loss"),
+    "is_done": (f"-(g_slope * next_slope_step + g_intercept * next_intercept_step) / 2 < {GAIN_TOLERANCE}", "false"),
+}
+
 
 def softened_targets(n_positive: Count, n_negative: Count) -> tuple[Count, Count]:
     """Return Platt's targets for class 1 and class 0, which keep the slope finite on separable scores."""
@@ -34,13 +54,14 @@ def softened_targets(n_positive: Count, n_negative: Count) -> tuple[Count, Count
 
 
 def _start(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Start from the best constant, on standardised scores; the first step follows from one covariance."""
+    """Start from the best constant, on standardised scores, with the step that would suit normal classes."""
     n_rows, n_positive = F.count("*"), F.sum("target")
     high, low = softened_targets(n_positive, n_rows - n_positive)
     prior = low + (high - low) * n_positive / n_rows
     unit = F.stddev_pop("score")
     is_flat = (F.min("score") == F.max("score")) | (F.min("target") == F.max("target")) | (unit == 0)
-    first_step = F.try_divide((high - low) * F.covar_pop("score", "target"), unit * prior * (1 - prior))
+    covariance, variance = F.try_divide((high - low) * F.covar_pop("score", "target"), unit), prior * (1 - prior)
+    first_step = covariance / F.greatest(variance - covariance * covariance, variance / 3)
     return rows.groupBy(*map(column, by)).agg(
         n_rows.alias("n_rows"),
         F.avg("score").alias("centre"),
@@ -56,47 +77,27 @@ def _start(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _advance(rows: DataFrame, searches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Try each search's step. Where the loss fell, take it and plan the next; elsewhere shorten it."""
-    slope, intercept = F.col("slope") + F.col("slope_step"), F.col("intercept") + F.col("intercept_step")
-    z, logit, chance = F.col("z"), F.col("logit"), F.col("chance")
-    wanted = F.when(F.col("target") == 1, F.col("high")).otherwise(F.col("low"))
-    curvature = chance * (1 - chance)
+def _advance(trials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Try each search's step on its scores. Where the loss fell, take it and plan the next; elsewhere shorten it."""
     sums = (
-        join_lookup(rows, searches, by)
-        .withColumn("z", (F.col("score") - F.col("centre")) / F.col("unit"))
-        .withColumn("logit", slope * z + intercept)
-        .withColumn("chance", sigmoid(logit))
+        trials.selectExpr("*", "(score - centre) / unit AS z", "IF(target = 1, high, low) AS wanted")
+        .selectExpr("*", "(slope + slope_step) * z + intercept + intercept_step AS logit")
+        .withColumns({"chance": sigmoid(F.col("logit")), "softplus": softplus(F.col("logit"))})
         .groupBy(*map(column, by))
         .agg(
-            *(F.first(name).alias(name) for name in searches.columns if name not in by),
-            F.avg(softplus(logit) - wanted * logit).alias("trial_loss"),
-            F.avg((chance - wanted) * z).alias("g_slope"),
-            F.avg(chance - wanted).alias("g_intercept"),
-            F.avg(curvature * z * z).alias("h_slope"),
-            F.avg(curvature * z).alias("h_mixed"),
-            F.avg(curvature).alias("h_intercept"),
+            *(F.expr(f"first({name}) AS {name}") for name in (*_CONSTANTS, *_UPDATES) if name != "is_done"),
+            *(F.expr(f"avg({term}) AS {name}") for name, term in _MEANS.items()),
         )
     )
     determinant = "nullif(greatest(h_slope * h_intercept - h_mixed * h_mixed, 0), 0)"
-    planned = sums.withColumns(
-        {
-            "next_slope_step": F.expr(f"(h_mixed * g_intercept - h_intercept * g_slope) / {determinant}"),
-            "next_intercept_step": F.expr(f"(h_mixed * g_slope - h_slope * g_intercept) / {determinant}"),
-        }
+    planned = sums.selectExpr(
+        "*",
+        f"(h_mixed * g_intercept - h_intercept * g_slope) / {determinant} AS next_slope_step",
+        f"(h_mixed * g_slope - h_slope * g_intercept) / {determinant} AS next_intercept_step",
     )
-    gain = F.expr("-(g_slope * next_slope_step + g_intercept * next_intercept_step) / 2")
-    is_taken = (F.col("trial_loss") <= F.col("loss") + _LOSS_NOISE) & gain.isNotNull()
-    outcomes = {
-        "slope": (slope, F.col("slope")),
-        "intercept": (intercept, F.col("intercept")),
-        "slope_step": (F.col("next_slope_step"), F.col("slope_step") / 4),
-        "intercept_step": (F.col("next_intercept_step"), F.col("intercept_step") / 4),
-        "loss": (F.col("trial_loss"), F.col("loss")),
-        "is_done": (gain < GAIN_TOLERANCE, F.lit(False)),
-    }
-    updates = {name: F.when(is_taken, taken).otherwise(refused) for name, (taken, refused) in outcomes.items()}
-    return planned.withColumns(updates).select(*map(column, searches.columns))
+    is_taken = f"trial_loss <= loss + {_LOSS_NOISE} AND next_slope_step IS NOT NULL"
+    updates = (f"IF({is_taken}, {taken}, {refused}) AS {name}" for name, (taken, refused) in _UPDATES.items())
+    return planned.selectExpr(*map(quoted, by), *_CONSTANTS, *updates)
 
 
 def fit_sigmoids(predictions: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
@@ -106,11 +107,13 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str], score: str = "score"
     """
     rows = scored_rows(predictions, by, score)
     searches = checkpoint(_start(rows, by))
+    fits = fits_broadcast(searches)
     for _ in range(MAX_PASSES):
         unfinished = searches.where(~F.col("is_done"))
         if unfinished.isEmpty():
             break
-        searches = checkpoint(searches.where("is_done").unionByName(_advance(rows, unfinished, by)))
+        advanced = _advance(join_lookup(rows, unfinished, by, fits=fits), by)
+        searches = checkpoint(searches.where("is_done").unionByName(advanced))
     else:
         logger.warning("Some sigmoids were still improving after %d passes", MAX_PASSES)
     slope = (F.col("slope") + F.col("slope_step")) / F.col("unit")

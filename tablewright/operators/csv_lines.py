@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tablewright.functions.columns import column, text_columns
+from tablewright.functions.columns import column, stack_rows, text_columns, with_columns_once
 from tablewright.functions.csv_fields import null_if_missing, parse_as, split_record, unquote
 from tablewright.functions.numbers import parse_integer, parse_number
 from tablewright.sources.frames import small_frame
@@ -14,16 +14,6 @@ from tablewright.sources.frames import small_frame
 SKIPPED, REJECTED, ACCEPTED = "skipped", "rejected", "accepted"
 
 
-def _field_values(line: Column) -> Column:
-    """Return a line's unquoted fields with missing values as null, or null if its quoting is broken."""
-    return F.transform(F.transform(split_record(line), unquote), null_if_missing)
-
-
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
-    # Filters do not pass a generator. Through a plain projection each would get its own copy of the parser.
-    return lines.withColumn("_fields", F.explode_outer(F.array(fields)))
-
-
 def parse_lines(lines: DataFrame, text: str, is_header: Column, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema``, a ``status`` and, for rejected lines, a ``reason``.
 
@@ -32,9 +22,12 @@ def parse_lines(lines: DataFrame, text: str, is_header: Column, schema: StructTy
     """
     is_skipped = is_header | (column(text) == "")
     fields = F.col("_fields")
-    texts = {field.name: F.get(fields, place) for place, field in enumerate(schema)}
-    typed = _with_fields(lines, F.when(~is_skipped, _field_values(column(text)))).withColumns(
-        {field.name: parse_as(texts[field.name], field.dataType) for field in schema}
+    texts = {field.name: f"_text_{place}" for place, field in enumerate(schema)}
+    typed = (
+        with_columns_once(lines, {"_fields": F.when(~is_skipped, split_record(column(text)))})
+        .withColumns({name: unquote(F.get(fields, place)) for place, name in enumerate(texts.values())})
+        .withColumns({name: null_if_missing(F.col(name)) for name in texts.values()})
+        .withColumns({field.name: parse_as(F.col(texts[field.name]), field.dataType) for field in schema})
     )
     reason = (
         F.when(is_skipped, None)
@@ -43,16 +36,14 @@ def parse_lines(lines: DataFrame, text: str, is_header: Column, schema: StructTy
     )
     for field in schema:
         if not isinstance(field.dataType, StringType):
-            is_unreadable = texts[field.name].isNotNull() & column(field.name).isNull()
+            is_unreadable = F.col(texts[field.name]).isNotNull() & column(field.name).isNull()
             reason = reason.when(is_unreadable, f"{field.name} is no {field.dataType.simpleString()}")
     status = F.when(is_skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    return typed.withColumn("reason", reason).withColumn("status", status).drop("_fields")
+    return with_columns_once(typed, {"reason": reason}).withColumn("status", status).drop("_fields", *texts.values())
 
 
-def _type_report(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Classify the text in the ``_fields`` arrays, which may be shorter than ``names``, column by column."""
-    ordinals = records.withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))
-    values = ordinals.select("ordinal", F.try_element_at("_fields", "ordinal").alias("value"))
+def _type_report(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Classify the text of (ordinal, value) rows column by column."""
     value = F.col("value")
     n_numbers = F.count(parse_number(value))
     n_text = F.count(value) - n_numbers
@@ -63,7 +54,7 @@ def _type_report(records: DataFrame, names: Sequence[str]) -> DataFrame:
         n_numbers.alias("n_numbers"),
         n_text.alias("n_text"),
     )
-    headings = small_frame(records.sparkSession, enumerate(names, start=1), "ordinal int, column_name string")
+    headings = small_frame(values.sparkSession, enumerate(names, start=1), "ordinal int, column_name string")
     return headings.join(counts, "ordinal", "left").fillna(0).fillna({"inferred_type": "bigint"})
 
 
@@ -75,8 +66,13 @@ def infer_line_types(lines: DataFrame, text: str, is_header: Column) -> DataFram
     line = column(text)
     header = lines.where(is_header).select(F.transform(split_record(line), unquote)).first()
     names = header[0] if header else []
-    records = _with_fields(lines.where(~is_header & (line != "")), _field_values(line))
-    return _type_report(records.where(F.array_size("_fields") <= len(names)), names)
+    records = with_columns_once(lines.where(~is_header & (line != "")), {"_fields": split_record(line)})
+    values = (
+        records.where(F.array_size("_fields") <= len(names))
+        .withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))
+        .select("ordinal", unquote(F.try_element_at("_fields", "ordinal")).alias("value"))
+    )
+    return _type_report(values.withColumn("value", null_if_missing(F.col("value"))), names)
 
 
 def with_inferred_types(df: DataFrame) -> DataFrame:
@@ -84,5 +80,6 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
     names = text_columns(df)
     if not names:
         return df
-    report = _type_report(df.select(F.array(*map(column, names)).alias("_fields")), names)
+    values = stack_rows({"ordinal": F.lit(no), "value": column(name)} for no, name in enumerate(names, start=1))
+    report = _type_report(df.select(values), names)
     return df.withColumns({row.column_name: column(row.column_name).cast(row.inferred_type) for row in report.collect()})

@@ -56,13 +56,16 @@ def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_salt
     return with_salt(rows, F.pmod(row_hash, salts)), with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", fits: bool | None = None
+) -> DataFrame:
     """Inner- or left-join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
     A small lookup is broadcast; any other is shuffled with the hot keys salted. It is read once to
-    be measured and once to be joined, so checkpoint it first if it is costly.
+    be measured and once to be joined, so checkpoint it first if it is costly. A caller that has
+    already asked ``fits_broadcast`` passes the answer as ``fits``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return rows.join(F.broadcast(lookup), list(on), how)
     salted_rows, salted_lookup = _salted(rows, lookup, on, ROWS_PER_SALT)
     return salted_rows.join(salted_lookup.hint("merge"), [*on, _SALT], how).drop(_SALT)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double, column
+from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import checkpoint
 
 ROWS_PER_RANGE = 1_000_000
@@ -26,12 +27,11 @@ SAMPLES_PER_RANGE = 32
 RANGE = "_range"
 
 
-def sample_cuts(df: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
+def sample_cuts(df: DataFrame, columns: Sequence[str], n_rows: int) -> list[np.ndarray]:
     """Return, for each numeric column, ascending values that cut it into ranges of about equal size.
 
     The cuts only balance work; no result depends on where they fall.
     """
-    n_rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(MAX_RANGES, max(RANGES_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_RANGE)))
     share = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(n_rows, 1))
@@ -65,12 +65,20 @@ class OrderedRows:
     keys: Sequence[str]
     by: Sequence[str] = ()
     descending: bool = False
+    n_partitions: int | None = None
 
     @classmethod
-    def by_number(cls, df: DataFrame, key: str, by: Sequence[str] = (), descending: bool = False) -> Self:
-        """Order by one numeric column. The ranges come from a sample and cost no shuffle."""
-        [cuts] = sample_cuts(df, [key])
-        return cls(with_range_numbers(df, {key: cuts}, [RANGE]), [key], by, descending)
+    def by_number(
+        cls, df: DataFrame, key: str, by: Sequence[str] = (), descending: bool = False, source: DataFrame | None = None
+    ) -> Self:
+        """Order by one numeric column. The ranges come from a sample and cost no shuffle.
+
+        If ``df`` is an aggregate, sampling its ``source`` instead saves computing it for the sample.
+        """
+        sampled = df if source is None else source
+        n_rows = sampled.count()
+        [cuts] = sample_cuts(sampled, [key], n_rows)
+        return cls(with_range_numbers(df, {key: cuts}, [RANGE]), [key], by, descending, shuffle_width(df, n_rows))
 
     @classmethod
     def by_sorting(cls, df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), descending: bool = False) -> Self:
@@ -151,4 +159,5 @@ class OrderedRows:
         """Join ``values``, computed over the per-range ``summary``, on the keys that the windows share."""
         on = [*self.by, RANGE]
         carried = summary.select(*map(column, on), *(value.alias(name) for name, value in values.items()))
-        return self.rows.join(carried, on, "left").select(*map(column, [*self.rows.columns, *values]))
+        rows = self.rows.repartition(self.n_partitions, *map(column, on)) if self.n_partitions else self.rows
+        return rows.join(carried, on, "left").select(*map(column, [*self.rows.columns, *values]))

@@ -6,20 +6,29 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+# With fewer rows a task is all overhead; with more it starts to spill.
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 4_000_000
 
-def spread(df: DataFrame, worthwhile_tasks: float = math.inf) -> DataFrame:
-    """Repartition a scan that is too small to occupy the cluster, ahead of costly work per row.
 
-    A large input already has enough partitions and is not shuffled.
+def spread(df: DataFrame, n_rows: float = math.inf) -> DataFrame:
+    """Deal a small scan evenly over the cores, ahead of costly work per row.
+
+    A scan of few splits leaves cores idle, the more so as a split without a row group of its own is empty.
+    A large one has enough partitions and is not shuffled.
     """
-    wanted = math.ceil(min(df.sparkSession.sparkContext.defaultParallelism, worthwhile_tasks))
-    return df.repartition(wanted) if wanted > 1 and 2 * df.rdd.getNumPartitions() <= wanted else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = math.ceil(min(cores, n_rows / MIN_ROWS_PER_TASK))
+    return df.repartition(wanted) if wanted > 1 and df.rdd.getNumPartitions() < 2 * cores else df
 
 
-def shuffle_width(df: DataFrame) -> int:
-    """Return a partition count for stages whose cost is computation, which their size in bytes understates."""
+def shuffle_width(df: DataFrame, n_rows: int | None = None) -> int:
+    """Return a partition count for a stage whose cost is computation, which its size in bytes understates."""
     spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if n_rows is None:
+        return width
+    return max(1, min(width, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
 
 
 @contextmanager

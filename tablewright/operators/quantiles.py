@@ -17,8 +17,8 @@ from tablewright.operators.ordered import OrderedRows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Bounds on the values drawn from one bracket in one pass.
-MIN_SAMPLE = 25_000
+# Bounds on the values drawn from one bracket in one pass. A bracket of four least samples is read in full.
+MIN_SAMPLE = 20_000
 MAX_SAMPLE = 250_000
 # Half the width of the next bracket, in units of the square root of the sample: five standard deviations.
 MARGIN = 2.5
@@ -35,7 +35,9 @@ class _Bracket:
 
     @property
     def sampled_share(self) -> float:
-        return min(1.0, min(MAX_SAMPLE, max(MIN_SAMPLE, self.size // 20)) / max(self.size, 1))
+        if self.size <= 4 * MIN_SAMPLE:
+            return 1.0
+        return min(MAX_SAMPLE, max(MIN_SAMPLE, self.size // 40)) / self.size
 
     def summary_value(self) -> Column:
         """Keep the ends and a sample of the inside; all else collapses to -inf, NaN (inside) or inf."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import as_double, column, double_literal
 from tablewright.operators.imputation import drop_incomplete
 from tablewright.operators.ordered import OrderedRows
-from tablewright.sources.scratch import checkpoint, staged_table
+from tablewright.sources.scratch import checkpoint
 
 _CLASSES = ("negatives", "positives")
 
@@ -24,13 +24,11 @@ def scored_rows(predictions: DataFrame, by: Sequence[str], score: str) -> DataFr
 
 
 def _thresholds(predictions: DataFrame, by: Sequence[str], score: str) -> OrderedRows:
-    """Count both classes at each distinct score, highest first; ties collapse before the shuffle."""
-    steps = (
-        scored_rows(predictions, by, score)
-        .groupBy(*map(column, by), "score")
-        .agg(*(F.count_if(F.col("target") == target).alias(name) for target, name in enumerate(_CLASSES)))
-    )
-    return OrderedRows.by_number(staged_table(steps), "score", by, descending=True)
+    """Count both classes at each distinct score, highest first, and so far; ties collapse before the shuffle."""
+    rows = scored_rows(predictions, by, score)
+    counts = [F.count_if(F.col("target") == target).alias(name) for target, name in enumerate(_CLASSES)]
+    steps = rows.groupBy(*map(column, by), "score").agg(*counts)
+    return OrderedRows.by_number(steps, "score", by, descending=True, source=rows).with_running_totals(_CLASSES)
 
 
 def _area() -> Column:
@@ -46,8 +44,8 @@ def area_under_roc(predictions: DataFrame, by: Sequence[str], score: str = "scor
 
     Equal scores count half. The area is null for a group that lacks a class.
     """
-    totals = _thresholds(predictions, by, score).with_running_totals(["positives"]).result()
-    sizes = F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative")
+    totals = _thresholds(predictions, by, score).result()
+    sizes = F.max("positives_total").alias("n_positive"), F.max("negatives_total").alias("n_negative")
     return totals.groupBy(*map(column, by)).agg(*sizes, _area())
 
 
@@ -89,7 +87,7 @@ def roc_curve(predictions: DataFrame, by: Sequence[str], score: str = "score") -
     A threshold whose class counts equal those of the next lower one lies on a straight stretch and is
     dropped, unless it is the first. A group that lacks a class has no curve.
     """
-    thresholds = _thresholds(predictions, by, score).with_running_totals(_CLASSES).with_next_values(_CLASSES)
+    thresholds = _thresholds(predictions, by, score).with_next_values(_CLASSES)
     corners = thresholds.rows.where(
         """negatives_total > 0 AND positives_total > 0 AND (
             negatives_running + positives_running = negatives + positives

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column
-from tablewright.functions.text import point_coordinates
+from tablewright.functions.columns import column, with_columns_once
+from tablewright.functions.numbers import parse_number
+from tablewright.functions.text import coordinate_tokens
 from tablewright.operators.joins import join_lookup
 from tablewright.sources.scratch import checkpoint
 
@@ -25,10 +26,11 @@ _CELL = ["cell_row", "cell_column"]
 
 def with_coordinates(df: DataFrame, location: str) -> DataFrame:
     """Add ``longitude`` and ``latitude`` from a point text; both are null unless both can be read."""
-    longitude, latitude = point_coordinates(column(location))
-    read = df.withColumns({"longitude": longitude, "latitude": latitude})
-    both = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    return read.withColumns({name: F.when(both, F.col(name)) for name in ("longitude", "latitude")})
+    tokens = dict(zip(("_x_text", "_y_text"), coordinate_tokens(column(location))))
+    numbers = {name: parse_number(F.col(token)) for name, token in zip(("longitude", "latitude"), tokens)}
+    read = with_columns_once(df.withColumns(tokens), numbers).drop(*tokens)
+    has_both = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    return read.withColumns({name: F.when(has_both, F.col(name)) for name in numbers})
 
 
 def _edges(regions: DataFrame, key: str, boundary: str) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, require_columns
+from tablewright.functions.columns import column, require_columns, with_columns_once
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SPLIT, FOLD = "split_name", "fold_no"
@@ -107,14 +107,15 @@ def _stretch(digest: Column, cuts: Sequence[str], labels: Sequence) -> Column:
     return chosen.otherwise(labels[-1])
 
 
+def _fold_starts(n_rows: int, n_train: int, n_folds: int) -> list[int]:
+    """Return the rank at which each fold but the first starts; earlier folds are one row longer when uneven."""
+    return [n_rows - n_train + fold * (n_train // n_folds) + min(fold, n_train % n_folds) for fold in range(1, n_folds)]
+
+
 def _fold_numbers(counts: _DigestCounts, digest: Column, stratum: Column, train_start: str, n_folds: int) -> Column:
-    """Cut each stratum's training rows into consecutive folds, the earlier ones one row longer when uneven."""
+    """Cut each stratum's training rows into consecutive folds."""
     sizes, train_sizes = counts.sizes(), counts.sizes(train_start)
-    wanted = [
-        ([value], sizes[value] - size + fold * (size // n_folds) + min(fold, size % n_folds))
-        for value, size in train_sizes.items()
-        for fold in range(1, n_folds)
-    ]
+    wanted = [([value], rank) for value, size in train_sizes.items() for rank in _fold_starts(sizes[value], size, n_folds)]
     cuts = iter(counts.cuts(wanted))
     fold_no = F.when(digest < train_start, F.lit(None).cast("int"))
     for value in train_sizes:
@@ -140,7 +141,7 @@ def split_rows(
     require_columns(df, [key, *([stratify_folds_by] if stratify_folds_by else [])])
     if not (0 <= test_share <= 1 and 0 <= validation_share <= 1) or n_folds < 0:
         raise ValueError("Shares must lie between 0 and 1, and the number of folds cannot be negative")
-    hashed = df.withColumn("_digest", F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string"))))
+    hashed = with_columns_once(df, {"_digest": F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))})
     digest, stratum = F.col("_digest"), column(stratify_folds_by) if stratify_folds_by else F.lit(0)
     counts = _DigestCounts(hashed.select(digest.alias("digest"), stratum.alias("stratum")))
 
@@ -148,9 +149,11 @@ def split_rows(
     n_rows = strata.total()
     n_test = math.ceil(n_rows * Fraction(test_share).limit_denominator())
     n_validation = math.ceil((n_rows - n_test) * Fraction(validation_share).limit_denominator())
-    cuts = counts.cuts([(list(strata), n_test), (list(strata), n_test + n_validation)])
+    sizes = {TRAIN: n_rows - n_test - n_validation, VALIDATION: n_validation, TEST: n_test}
+    # Without strata the folds' ranks are known already, and can share the passes that find the splits.
+    known_ranks = [n_test, n_test + n_validation, *_fold_starts(n_rows, sizes[TRAIN], n_folds * (len(strata) == 1))]
+    cuts = counts.cuts([(list(strata), rank) for rank in known_ranks])[:2]
     assigned = {SPLIT: _stretch(digest, cuts, [TEST, VALIDATION, TRAIN])}
     if n_folds:
         assigned[FOLD] = _fold_numbers(counts, digest, stratum, cuts[-1], n_folds)
-    sizes = {TRAIN: n_rows - n_test - n_validation, VALIDATION: n_validation, TEST: n_test}
     return Split(hashed.withColumns(assigned).drop("_digest"), key, sizes, n_folds)

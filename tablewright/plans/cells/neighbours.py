@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.learning.distances import METRICS
-from tablewright.learning.knn import KnnTuning, tune_k, vote
+from tablewright.learning.knn import KnnTuning, neighbour_labels, tune_k, vote
 from tablewright.learning.neighbours import nearest_neighbours
 from tablewright.learning.training import NO_FOLD, labelled_points
 from tablewright.operators.splits import Split
@@ -36,7 +36,7 @@ def tuned_neighbour_models(split: Split) -> tuple[KnnTuning, DataFrame]:
     """
     points = labelled_points(split, F.col("features"), LABEL)
     is_training = F.col("fold") != NO_FOLD
-    found = staged_table(nearest_neighbours(points, points.where(is_training), MAX_K, list(METRICS)))
+    found = staged_table(neighbour_labels(nearest_neighbours(points, points.where(is_training), MAX_K, list(METRICS))))
     tuning = tune_k(found.where(is_training), MAX_K)
     votes = _as_samples(tuning.classify(found.where(~is_training)))
     return tuning, votes.withColumn("model", F.concat(F.lit("knn_"), "metric")).drop("metric")
@@ -45,7 +45,7 @@ def tuned_neighbour_models(split: Split) -> tuple[KnnTuning, DataFrame]:
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test samples by their five nearest training samples under each metric."""
     found = nearest_neighbours(*_test_and_train(load_split(spark, data_dir)), DEFAULT_K, list(METRICS))
-    return _as_samples(vote(found, DEFAULT_K))
+    return _as_samples(vote(neighbour_labels(found), DEFAULT_K))
 
 
 def knn_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

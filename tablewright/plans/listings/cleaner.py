@@ -9,8 +9,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import with_columns_once
 from tablewright.functions.numbers import parse_number, parse_whole_number, round_to_tenth
-from tablewright.functions.text import count_of_unit, money_amount, money_currency, strip_ascii_space
+from tablewright.functions.text import count_of_unit, money_tokens
 from tablewright.operators.imputation import fill_constants
 from tablewright.operators.outliers import Fences, chained_fences, keep_within
 from tablewright.operators.scaling import Scaler, fit_scaler
@@ -36,8 +37,8 @@ DOLLAR_RATES = {
 
 def parse_specifications(listings: DataFrame) -> DataFrame:
     """Turn the specification text into numbers, with engine sizes in litres; unreadable text gives null."""
-    numbers = {name: parse_whole_number(strip_ascii_space(F.col(name))) for name in ("cylinder", "horse_power", "top_speed")}
-    numbers["engine_capacity"] = parse_number(strip_ascii_space(F.col("engine_capacity")))
+    numbers = {name: parse_whole_number(F.col(name), padded=True) for name in ("cylinder", "horse_power", "top_speed")}
+    numbers["engine_capacity"] = parse_number(F.col("engine_capacity"), padded=True)
     numbers["num_seats"] = count_of_unit(F.col("seats"), "Seater")
     size = F.col("engine_capacity")
     return (
@@ -51,11 +52,12 @@ def parse_specifications(listings: DataFrame) -> DataFrame:
 def parse_prices(listings: DataFrame) -> DataFrame:
     """Split the price text into ``currency`` and ``amount``, and add ``price_usd`` where the currency is known."""
     rates = F.map_from_arrays(F.lit(list(DOLLAR_RATES)), F.lit(list(DOLLAR_RATES.values())))
+    code, amount_text = money_tokens(F.col("price"))
     return (
-        listings.withColumn("amount", money_amount(F.col("price")))
-        .withColumn("currency", money_currency(F.col("price"), F.col("amount")))
+        with_columns_once(listings.withColumn("amount_text", amount_text), {"amount": parse_number(F.col("amount_text"))})
+        .withColumn("currency", F.when(F.col("amount").isNotNull(), code))
         .withColumn("price_usd", F.col("amount") * rates[F.col("currency")])
-        .drop("price")
+        .drop("price", "amount_text")
     )
 
 

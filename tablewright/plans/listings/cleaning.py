@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import nearest_level, parse_number
-from tablewright.functions.text import strip_ascii_space
 from tablewright.operators.imputation import fill_constants
 from tablewright.operators.outliers import audit_chain
 from tablewright.operators.profile import describe_columns
@@ -94,7 +93,7 @@ def impute_listing_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snap_cylinders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap each listing's cylinder count to the nearest standard one."""
-    counts = LISTINGS.load(spark, data_dir).select(KEY, parse_number(strip_ascii_space(F.col("cylinder"))).alias("cylinder"))
+    counts = LISTINGS.load(spark, data_dir).select(KEY, parse_number(F.col("cylinder"), padded=True).alias("cylinder"))
     return counts.withColumn("snapped", nearest_level(F.col("cylinder"), STANDARD_CYLINDERS))
 
 

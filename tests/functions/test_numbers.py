@@ -3,11 +3,7 @@ import math
 import pytest
 
 from tablewright.functions import numbers
-from tests.support import evaluate
-
-
-def check(spark, function, cases, value_type="string"):
-    assert dict(zip(cases, evaluate(spark, function, cases, value_type))) == cases
+from tests.support import check, evaluate
 
 
 def test_numbers_are_finite_ascii_decimals(spark):
@@ -26,6 +22,12 @@ def test_whole_numbers_may_have_any_decimal_form(spark):
     check(spark, numbers.parse_whole_number, readable | dict.fromkeys(["4.5", "1e19", "9223372036854775808", "4d", "nan"]))
 
 
+@pytest.mark.parametrize("parse", [numbers.parse_number, numbers.parse_whole_number])
+def test_only_ascii_space_counts_as_padding(spark, parse):
+    cases = {"\t\v 4 \f\r\n": 4, " 4.0 ": 4, " 4e0\t": 4, " 4": None, "\x014": None, "4 4": None, " ": None}
+    check(spark, lambda text: parse(text, padded=True), cases)
+
+
 def test_tenths_follow_the_binary_value(spark):
     values = [thousandths / 1000 for thousandths in range(-3000, 20001)] + [1e15 + 0.25, 1.7e305, -1.7e308]
     assert evaluate(spark, numbers.round_to_tenth, values, "double") == [round(value, 1) for value in values]

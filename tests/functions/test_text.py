@@ -1,15 +1,11 @@
 """The malformed prices, seats and locations here are made up for the tests."""
 
-from pyspark.sql import functions as F
-
 from tablewright.functions import text
-from tests.functions.test_numbers import check
+from tablewright.plans.listings.cleaner import parse_prices
+from tests.support import check, frame
 
 
 def test_a_price_is_a_three_character_code_and_a_number(spark):
-    def both(value):
-        return F.struct(text.money_currency(value, text.money_amount(value)), text.money_amount(value))
-
     valid = {
         "SAR 45,000": ("SAR", 45000.0),
         " USD\t\t12.5\n": ("USD", 12.5),
@@ -17,7 +13,9 @@ def test_a_price_is_a_three_character_code_and_a_number(spark):
         "€😀$ 0": ("€😀$", 0.0),
     }
     invalid = ["Ask dealer", "US 10", "USDT 10", "AED 1 - 2", "AED nan", "QAR 95f", "AED ,", "AED", "", None]
-    check(spark, both, valid | dict.fromkeys(invalid, (None, None)))
+    cases = valid | dict.fromkeys(invalid, (None, None))
+    prices = parse_prices(frame(spark, [(price, price) for price in cases], "text string, price string"))
+    assert {row.text: (row.currency, row.amount) for row in prices.collect()} == cases
 
 
 def test_a_count_must_be_the_whole_text(spark):
@@ -25,9 +23,5 @@ def test_a_count_must_be_the_whole_text(spark):
     check(spark, lambda value: text.count_of_unit(value, "Seater"), {"12 Seater": 12} | dict.fromkeys(invalid))
 
 
-def test_only_ascii_space_is_stripped(spark):
-    check(spark, text.strip_ascii_space, {"\t 4 \r\n": "4", " 4": " 4", " ": ""})
-
-
 def test_whole_labels_have_no_decimals(spark):
     check(spark, text.number_label, {43.0: "43", -0.0: "0", 83001104800.0: "83001104800", 1.5: "1.5"}, "double")

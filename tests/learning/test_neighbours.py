@@ -1,10 +1,10 @@
 import numpy as np
 import pytest
 
-from tablewright.learning import neighbours
+from tablewright.learning import neighbours, tiles
 from tablewright.learning.cells import Cells
 from tablewright.learning.distances import METRICS
-from tablewright.learning.knn import vote
+from tablewright.learning.knn import neighbour_labels, vote
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -12,8 +12,9 @@ POINTS = "features array<double>, label int, fold int, id bigint"
 
 
 def test_the_join_is_exact_with_copies_zeros_and_outliers(spark, monkeypatch):
-    for name, value in {"ROWS_PER_CELL": 40, "ROWS_PER_BLOCK": 16, "QUERIES_PER_SHARD": 50}.items():
+    for name, value in {"ROWS_PER_CELL": 100, "ROWS_PER_BLOCK": 70, "QUERIES_PER_SHARD": 50}.items():
         monkeypatch.setattr(neighbours, name, value)
+    monkeypatch.setattr(tiles, "ROWS_PER_PATCH", 20)
     generator = np.random.default_rng(8)
     features = generator.normal(size=(600, 3)) * [10, 1, 0.1]
     features[:200], features[200:230], features[230] = features[0], 0, 1e9
@@ -31,7 +32,7 @@ def test_the_join_is_exact_with_copies_zeros_and_outliers(spark, monkeypatch):
 def test_too_few_candidates_all_vote_and_a_tie_gives_class_zero(spark):
     candidates = frame(spark, [([1.0], 0, 0, 1), ([2.0], 1, 0, 2)], POINTS)
     queries = frame(spark, [([9.0], 1, -1, 3), ([9.0], 1, 0, 4)], POINTS)
-    votes = vote(neighbours.nearest_neighbours(queries, candidates, 5, ["manhattan"]), 5)
+    votes = vote(neighbour_labels(neighbours.nearest_neighbours(queries, candidates, 5, ["manhattan"])), 5)
     assert rows_of(votes.select("id", "probability", "predicted")) == [(3, 0.5, 0), (4, 0.0, 0)]
 
 

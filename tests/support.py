@@ -28,6 +28,11 @@ def evaluate(spark, expression, values, value_type="string"):
     return [value for _, value in sorted(df.select("no", expression(df["value"])).collect())]
 
 
+def check(spark, expression, cases, value_type="string"):
+    """Assert that a function of a column maps each key of ``cases`` to its value."""
+    assert dict(zip(cases, evaluate(spark, expression, cases, value_type))) == cases
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
