@@ -54,11 +54,16 @@ class Penalty(Enum):
 
 @dataclass(frozen=True)
 class Problem:
-    """One model to fit: the weight of its losses, the fold it leaves out, and where its search starts."""
+    """One model to fit: the weight of its losses, the fold it leaves out, and where its search starts.
+
+    Models of one ``family`` aim their steps with the mean of their Hessians, which costs as much as a single
+    one. That suits models that are nearly equal; each still has its own gradient and so its own optimum.
+    """
 
     cost: float = 1.0
     held_out_fold: int = NO_FOLD
     start: np.ndarray | None = None
+    family: str | None = None
 
 
 @dataclass(frozen=True)
@@ -89,12 +94,9 @@ class _Search:
     def path(self) -> list[tuple[np.ndarray, float]]:
         return [*self.past, (self.trial, self.width)]
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Judge the trial point by the sums of a pass, laid out as in ``_pass_statistic``, and plan the next."""
-        sums, weights = self.problem.cost * sums, self.trial
-        (loss, excess), gradient, upper_half = np.split(sums, [2, 2 + len(weights)])
-        hessian, upper = np.zeros((len(weights), len(weights))), np.triu_indices(len(weights))
-        hessian[upper] = hessian.T[upper] = upper_half
+    def advance(self, loss: float, excess: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Judge the trial point by the cost-weighted sums of its ``LossTerms``, and plan the next."""
+        weights = self.trial
         objective = loss + self.penalty.at(weights)
         overshoot = objective + excess - self.to_beat
         if not overshoot <= -_SUFFICIENT_DECREASE * self.promised:
@@ -121,42 +123,50 @@ def _hessian(inputs: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     return weighted.T @ weighted
 
 
-def _pass_statistic(design: Design, loss: Loss, searches: Sequence[_Search]) -> Callable[..., np.ndarray]:
-    """Return what a block adds per model: loss, excess, the gradient and the upper half of the Hessian."""
+def _run_pass(training: TrainingSet, design: Design, loss: Loss, searches: Sequence[_Search]) -> None:
+    """Sum loss, excess, gradient and Hessian at every search's trial point, and advance the searches."""
     points = list(zip(*(search.path for search in searches)))
     weights = [np.array([own for own, _ in point]) for point in points]
     widths = [np.array([[own] for _, own in point]) for point in points]
     held_out = np.array([[search.problem.held_out_fold] for search in searches])
+    family_names = [search.problem.family or f"only {no}" for no, search in enumerate(searches)]
+    families, family_of = np.unique(family_names, return_inverse=True)
     n_models, n_weights = weights[0].shape
+    upper = np.triu_indices(n_weights)
 
     def statistic(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((n_models, n_weights, n_weights))
+        sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((len(families), n_weights, n_weights))
         for start in range(0, len(labels), _ROWS_IN_CACHE):
             part = slice(start, start + _ROWS_IN_CACHE)
             inputs = np.column_stack([np.ones(len(labels[part])), design(features[part])])
-            is_used = folds[part] != held_out
             terms = loss([point @ inputs.T for point in weights], widths, labels[part])
-            losses, excesses, slopes, curvatures = (term * is_used for term in terms)
+            losses, excesses, slopes, curvatures = np.multiply(terms, folds[part] != held_out)
             sums += np.column_stack([losses.sum(axis=1), excesses.sum(axis=1), slopes @ inputs])
-            for hessian, curvature in zip(hessians, curvatures):
-                hessian += _hessian(inputs, curvature)
-        return np.hstack([sums, hessians[:, *np.triu_indices(n_weights)]])
-
-    return statistic
-
-
-def minimise(training: TrainingSet, design: Design, loss: Loss, penalty: Penalty, problems: Sequence[Problem]) -> list[Fit]:
+            for family, hessian in enumerate(hessians):
+                hessian += _hessian(inputs, curvatures[family_of == family].mean(axis=0))
+        return np.append(sums, hessians[:, *np.triu_indices(n_weights)])
+
+    n_sums = n_models * (2 + n_weights)
+    totals = training.blocks.sum(statistic, (n_sums + len(families) * len(upper[0]),))
+    upper_halves = totals[n_sums:].reshape(len(families), -1)
+    for search, own_sums, family in zip(searches, totals[:n_sums].reshape(n_models, -1), family_of):
+        hessian = np.zeros((n_weights, n_weights))
+        hessian[upper] = hessian.T[upper] = upper_halves[family]
+        cost = search.problem.cost
+        search.advance(cost * own_sums[0], cost * own_sums[1], cost * own_sums[2:], cost * hessian)
+
+
+def minimise(
+    training: TrainingSet, design: Design, loss: Loss, penalty: Penalty, problems: Sequence[Problem]
+) -> list[Fit]:
     """Minimise penalty + cost * summed loss for each problem."""
     n_weights = 1 + design(training.sample[:1]).shape[1]
-    n_sums = 2 + n_weights + n_weights * (n_weights + 1) // 2
     searches = [_Search(problem, n_weights, loss, penalty) for problem in problems]
     for _ in range(MAX_PASSES):
         unfinished = [search for search in searches if not search.is_done]
         if not unfinished:
             break
-        totals = training.blocks.sum(_pass_statistic(design, loss, unfinished), (len(unfinished), n_sums))
-        for search, sums in zip(unfinished, totals):
-            search.advance(sums)
+        _run_pass(training, design, loss, unfinished)
     else:
         logger.warning("Some models were still improving after %d passes", MAX_PASSES)
     return [search.best for search in searches]

@@ -16,6 +16,8 @@ from tablewright.session import run_concurrently
 
 COST_GRID = (0.1, 1.0, 10.0, 100.0)
 GAMMA_GRID = (0.01, 0.1, 1.0, 10.0)
+# With this many rows, leaving out a fold hardly moves a model.
+_ROWS_PER_WEIGHT_TO_AGREE = 150
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,12 @@ def _cross_validate(
 ) -> dict[float, _Trial]:
     """Fit every cost and fold for one kernel in shared passes, and score each on the fold it left out."""
     start = np.append(label_mean, np.zeros(mapping.size))
-    problems = [Problem(cost, fold, start) for cost in costs for fold in range(training.n_folds)]
+    folds_agree = training.n_rows >= _ROWS_PER_WEIGHT_TO_AGREE * len(start)
+    problems = [
+        Problem(cost, fold, start, family=f"cost {cost}" if folds_agree else None)
+        for cost in costs
+        for fold in range(training.n_folds)
+    ]
     weights = np.array([fit.weights for fit in minimise(training, mapping, loss, Penalty.L2, problems)])
     held_out = np.array([problem.held_out_fold for problem in problems])
 

@@ -20,9 +20,11 @@ def _in_pieces(rows: np.ndarray, n_partners: int, n_pairs: int) -> list[np.ndarr
 
 
 def _closest_per_row(k: int, rows: np.ndarray, partners: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
-    order = np.lexsort((partners, distances, rows))
-    kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return [rows[kept], partners[kept], distances[kept]]
+    """Drop all but the k closest finds of each row, sorting only the rows that have more."""
+    crowded = np.flatnonzero(np.bincount(rows)[rows] > k)
+    order = crowded[np.lexsort((partners[crowded], distances[crowded], rows[crowded]))]
+    surplus = order[k:][rows[order[k:]] == rows[order[:-k]]]
+    return [np.delete(field, surplus) for field in (rows, partners, distances)]
 
 
 class Tile:
@@ -68,8 +70,11 @@ class Tile:
             pairs = np.divmod(np.flatnonzero(is_possible), len(residents))
             distances = self._distances(rows, residents, pairs)
             is_near = (distances <= radius[rows[pairs[0]]]) & (distances < np.inf)
-            finds.append(_closest_per_row(k, rows[pairs[0][is_near]], residents[pairs[1][is_near]], distances[is_near]))
-        return _closest_per_row(k, *map(np.concatenate, zip(*finds)))
+            found = [rows[pairs[0][is_near]], residents[pairs[1][is_near]], distances[is_near]]
+            finds.append(_closest_per_row(k, *found) if is_near.sum() > 2 * k * len(rows) else found)
+        closest = _closest_per_row(k, *map(np.concatenate, zip(*finds)))
+        by_query = np.argsort(closest[0], kind="stable")
+        return [field[by_query] for field in closest]
 
     def _meetings(self, visitors: np.ndarray, visited: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the row numbers of a batch of one patch's visitors, and of the candidates in that patch."""
