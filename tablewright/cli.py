@@ -51,7 +51,7 @@ OPTIONS = {
     "encoded_column": ("--encode", {"help": "the column to one-hot encode"}),
     "scaled_columns": ("--scale", {"nargs": "+", "help": "the columns to scale"}),
     "scaling_method": ("--scaling-method", {"choices": SCALING_METHODS}),
-    "pace": ("--every", {"type": Pace, "help": "keep running at this interval, such as '1 minute'; else catch up and end"}),
+    "pace": ("--every", {"type": Pace, "help": "keep running, with a batch per interval such as '1 minute'"}),
 }
 
 

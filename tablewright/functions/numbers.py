@@ -35,7 +35,9 @@ def parse_whole_number(text: Column, padded: bool = False) -> Column:
     is_plain = text.rlike(_whole_text(rf"{_INTEGER}(?:\.0*+)?+", padded))
     number = text.try_cast("double")
     is_whole = text.rlike(_whole_text(_DECIMAL, padded)) & (number % 1 == 0) & (F.abs(number) < _LONG_LIMIT)
-    return F.when(is_plain, F.substring_index(text, ".", 1).try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
+    # Plain digits bypass the double, which would round the largest integers.
+    digits = F.substring_index(text, ".", 1)
+    return F.when(is_plain, digits.try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
 
 
 def round_to_tenth(value: Column) -> Column:

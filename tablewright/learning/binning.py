@@ -54,5 +54,6 @@ def best_splits(weights: np.ndarray) -> Splits:
     impurity = np.where(np.isnan(impurity), np.inf, impurity).reshape(len(impurity), -1)
     # The margin keeps the choice from turning on the order in which the weights were added.
     choice = np.argmax(impurity <= impurity.min(axis=1, keepdims=True) * (1 + 1e-12), axis=1)
-    nodes, (feature, last_low_bin) = np.arange(len(choice)), np.divmod(choice, low.shape[-1])
-    return Splits(feature, last_low_bin, low[:, nodes, feature, last_low_bin].T, high[:, nodes, feature, last_low_bin].T)
+    feature, last_low_bin = np.divmod(choice, low.shape[-1])
+    chosen = np.s_[:, np.arange(len(choice)), feature, last_low_bin]
+    return Splits(feature, last_low_bin, low[chosen].T, high[chosen].T)

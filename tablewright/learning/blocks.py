@@ -16,6 +16,7 @@ from tablewright.operators.partitioning import cached
 FAN_IN = 64
 COLLECTED_BYTES = 128 * 2**20
 COLLECTED_PARTS = 1_024
+_ROWS_IN_CACHE = 1_024
 
 
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,6 +36,11 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def cache_sized_parts(n_rows: int) -> Iterator[slice]:
+    """Cut a block into parts whose wide intermediate results stay in the processor's cache."""
+    return (slice(start, start + _ROWS_IN_CACHE) for start in range(0, n_rows, _ROWS_IN_CACHE))
+
+
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column | str, return_type: str) -> Column:
     """Apply a function of a matrix to an array column, batch by batch; it returns a number or a row per row."""
 

@@ -55,8 +55,9 @@ class BoostedStumps:
 def _class_weights(leads: np.ndarray, log_scale: float, cells: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Sum the row weights by (feature, class, bin). ``leads`` holds the votes for class 1 by (feature, bin)."""
     n_features, n_bins = leads.shape
-    by_cell = np.tile(leads, 2)
-    lead = sum((by_cell[feature].take(cells[feature]) for feature in np.flatnonzero(leads.any(axis=1))), np.zeros(len(signs)))
+    by_cell, lead = np.tile(leads, 2), np.zeros(len(signs))
+    for feature in np.flatnonzero(leads.any(axis=1)):
+        lead += by_cell[feature].take(cells[feature])
     weights = np.exp(-signs * lead / 2 - log_scale)
     return np.array([np.bincount(line, weights, 2 * n_bins) for line in cells]).reshape(n_features, 2, n_bins)
 
@@ -66,6 +67,7 @@ def fit_adaboost(training: TrainingSet, n_stumps: int = 100, n_bins: int = MAX_B
     bins = Bins.at_quantiles(training.sample, n_bins)
 
     def to_cells(features: np.ndarray, labels: np.ndarray, *_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number each value's (class, bin), one line per feature, and give each row the sign of its class."""
         cells = bins(features).T + n_bins * (labels == 1)
         return np.ascontiguousarray(cells, np.uint16), np.where(labels == 1, 1, -1).astype(np.int8)
 
@@ -84,7 +86,8 @@ def fit_adaboost(training: TrainingSet, n_stumps: int = 100, n_bins: int = MAX_B
             stumps.append(stump)
             if not error:
                 break
-            leads[feature] += vote * (2 * np.where(np.arange(n_bins) <= last_low_bin, stump.class_low, stump.class_high) - 1)
+            class_by_bin = np.where(np.arange(n_bins) <= last_low_bin, stump.class_low, stump.class_high)
+            leads[feature] += np.where(class_by_bin == 1, vote, -vote)
             # Each stump shrinks the total weight by this known factor; undoing it keeps the weights near 1.
             log_scale += math.log(2 * math.sqrt(error * (1 - error)))
     return BoostedStumps(stumps)

@@ -6,7 +6,7 @@ whose passes return one number per term. Both give the solution with the smalles
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,8 @@ from tablewright.learning.linear import LinearModel
 from tablewright.learning.quadratics import minimum_norm_solution
 from tablewright.operators.encoding import category_levels
 from tablewright.operators.imputation import drop_incomplete
-from tablewright.operators.joins import join_lookup
-from tablewright.operators.scaling import fit_scaler
+from tablewright.operators.joins import left_join_lookups
+from tablewright.operators.scaling import Scaler, fit_scaler
 from tablewright.operators.splits import Split
 from tablewright.sources.frames import small_frame
 from tablewright.sources.scratch import checkpoint
@@ -34,6 +34,15 @@ MAX_PASSES = 1_000
 _RESIDUAL_TOLERANCE = 1e-10
 
 
+def _with_level_field(df: DataFrame, levels: DataFrame, field: str, outputs: Mapping[str, str]) -> DataFrame:
+    """For each category column in ``outputs``, add one field of the row's level under the name given there."""
+    lookups = {}
+    for name, output in outputs.items():
+        own_levels = levels.where(F.col("column_name") == name)
+        lookups[name] = own_levels.select(F.col("category").alias(name), F.col(field).alias(output))
+    return left_join_lookups(df, lookups)
+
+
 @dataclass(frozen=True)
 class CategoricalModel:
     """A linear model whose indicators are standardised like its numeric features.
@@ -49,23 +58,74 @@ class CategoricalModel:
 
     def coefficients(self) -> DataFrame:
         """Return (term, weight) for the intercept, the numeric features and every indicator."""
-        indicators = self.levels.select(F.concat_ws("_", "column_name", "category").alias("term"), "weight")
-        return small_frame(self.levels.sparkSession, self.numeric.terms(), "term string, weight double").union(indicators)
+        numeric = small_frame(self.levels.sparkSession, self.numeric.terms(), "term string, weight double")
+        return numeric.union(self.levels.select(F.concat_ws("_", "column_name", "category"), "weight"))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the estimate as ``predicted``."""
-        joined, effects = _join_levels(df, self.levels, self.categories, "effect")
-        estimate = sum((F.coalesce(name, F.lit(0.0)) for name in effects), self.numeric.prediction() + self.baseline)
-        return joined.select(*map(column, df.columns), estimate.alias("predicted"))
+        outputs = {name: f"_effect_{no}" for no, name in enumerate(self.categories)}
+        effects = [F.coalesce(output, F.lit(0.0)) for output in outputs.values()]
+        estimate = sum(effects, self.numeric.prediction() + self.baseline).alias("predicted")
+        return _with_level_field(df, self.levels, "effect", outputs).select(*map(column, df.columns), estimate)
+
+
+class _NormalEquations:
+    """Least squares on standardised terms, over blocks of (term numbers, their values, labels).
+
+    ``scale`` is 1 / deviation per term, and 0 for a term that is constant.
+    """
+
+    def __init__(self, blocks: RowBlocks, n_terms: int):
+        self._blocks = blocks
+
+        def first_sums(terms: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            amounts = (values, values**2, values * labels[:, None])
+            per_term = [np.bincount(terms.ravel(), amount.ravel(), n_terms) for amount in amounts]
+            return np.concatenate([[len(labels), labels.sum()], *per_term])
+
+        totals = blocks.sum(first_sums, (2 + 3 * n_terms,))
+        self._n_rows = max(totals[0], 1.0)
+        self.label_mean = float(totals[1] / self._n_rows)
+        self.means, squares, with_label = totals[2:].reshape(3, n_terms) / self._n_rows
+        deviations = np.sqrt(np.maximum(squares - self.means**2, 0))
+        self.scale = np.divide(1, deviations, out=np.zeros(n_terms), where=deviations > 0)
+        self._right_side = self.scale * (with_label - self.means * self.label_mean)
+
+    def solve_directly(self) -> np.ndarray:
+        """Sum the whole correlation matrix in one pass, and solve."""
+        n_terms = len(self.means)
+
+        def product_sums(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
+            cells, products = terms[:, :, None] * n_terms + terms[:, None, :], values[:, :, None] * values[:, None, :]
+            return np.bincount(cells.ravel(), products.ravel(), n_terms**2).reshape(n_terms, n_terms)
+
+        mean_products = self._blocks.sum(product_sums, (n_terms, n_terms)) / self._n_rows
+        covariance = mean_products - np.outer(self.means, self.means)
+        return minimum_norm_solution(covariance * np.outer(self.scale, self.scale), self._right_side)
+
+    def solve_iteratively(self) -> np.ndarray:
+        """Run conjugate gradients from zero, one pass per step."""
+        solution, residual, direction = np.zeros(len(self.means)), self._right_side, self._right_side
+        for _ in range(MAX_PASSES):
+            if np.linalg.norm(residual) <= _RESIDUAL_TOLERANCE * np.linalg.norm(self._right_side):
+                break
+            product, before = self._correlations_times(direction), residual @ residual
+            length = before / (direction @ product)
+            solution, residual = solution + length * direction, residual - length * product
+            direction = residual + (residual @ residual) / before * direction
+        else:
+            logger.warning("Least squares was still improving after %d passes", MAX_PASSES)
+        return solution
+
+    def _correlations_times(self, vector: np.ndarray) -> np.ndarray:
+        effects = self.scale * vector
 
+        def statistic(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
+            estimates = (values * effects[terms]).sum(axis=1, keepdims=True)
+            return np.bincount(terms.ravel(), (values * estimates).ravel(), len(effects))
 
-def _join_levels(df: DataFrame, levels: DataFrame, categories: Sequence[str], field: str) -> tuple[DataFrame, list[str]]:
-    """Look up one field of the row's level in each category column, and name the added columns."""
-    added = [f"_{field}_{no}" for no in range(len(categories))]
-    for name, output in zip(categories, added):
-        lookup = levels.where(F.col("column_name") == name).select(F.col("category").alias(name), F.col(field).alias(output))
-        df = join_lookup(df, lookup, [name], "left")
-    return df, added
+        mean_products = self._blocks.sum(statistic, effects.shape) / self._n_rows
+        return self.scale * (mean_products - self.means * (self.means @ effects))
 
 
 def _numbered_indicators(df: DataFrame, categories: Sequence[str], first_term: int) -> tuple[DataFrame, int]:
@@ -81,72 +141,29 @@ def _numbered_indicators(df: DataFrame, categories: Sequence[str], first_term: i
     return levels.select("column_name", "category", (start + F.col("level_no") - 1).alias("term_no")), n_terms
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], vector: np.ndarray) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(vector), vector, vector
-    for _ in range(MAX_PASSES):
-        if np.linalg.norm(residual) <= _RESIDUAL_TOLERANCE * np.linalg.norm(vector):
-            break
-        product, before = multiply(direction), residual @ residual
-        length = before / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        direction = residual + (residual @ residual) / before * direction
-    else:
-        logger.warning("Least squares was still improving after %d passes", MAX_PASSES)
-    return solution
-
-
-def _solve(blocks: RowBlocks, n_terms: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """Return the label's mean and, per term, its mean, 1 / deviation (0 if constant) and standardised weight."""
+def _sparse_rows(train: DataFrame, scaler: Scaler, indicators: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add the arrays ``_terms`` and ``_values``. A category without an indicator adds the value 0 to term 0."""
+    outputs = {name: f"_term_{no}" for no, name in enumerate(categories)}
+    term_numbers = [F.col(output) for output in outputs.values()]
+    terms = F.array(*map(F.lit, range(len(scaler.offsets))), *(F.coalesce(no, F.lit(0)) for no in term_numbers))
+    values = F.concat(scaler.vector(), F.array(*(no.isNotNull().cast("double") for no in term_numbers)))
+    return _with_level_field(train, indicators, "term_no", outputs).withColumns({"_terms": terms, "_values": values})
 
-    def per_term(terms: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(terms.ravel(), amounts.ravel(), n_terms)
 
-    def first_sums(terms: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        sums = [per_term(terms, amounts) for amounts in (values, values**2, values * labels[:, None])]
-        return np.concatenate([[len(labels), labels.sum()], *sums])
-
-    def product_sums(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-        cells, products = terms[:, :, None] * n_terms + terms[:, None, :], values[:, :, None] * values[:, None, :]
-        return np.bincount(cells.ravel(), products.ravel(), n_terms**2).reshape(n_terms, n_terms)
-
-    totals = blocks.sum(first_sums, (2 + 3 * n_terms,))
-    n_rows = max(totals[0], 1.0)
-    label_mean, (means, squares, with_label) = totals[1] / n_rows, totals[2:].reshape(3, n_terms) / n_rows
-    variances = squares - means**2
-    scale = np.divide(1, np.sqrt(np.abs(variances)), out=np.zeros(n_terms), where=variances > 0)
-    right_side = scale * (with_label - means * label_mean)
-
-    def correlations_times(vector: np.ndarray) -> np.ndarray:
-        effects = scale * vector
-
-        def statistic(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-            return per_term(terms, values * (values * effects[terms]).sum(axis=1, keepdims=True))
-
-        return scale * (blocks.sum(statistic, (n_terms,)) / n_rows - means * (means @ effects))
-
-    if n_terms > MAX_DENSE_TERMS:
-        weights = _conjugate_gradients(correlations_times, right_side)
-    else:
-        covariance = blocks.sum(product_sums, (n_terms, n_terms)) / n_rows - np.outer(means, means)
-        weights = minimum_norm_solution(covariance * np.outer(scale, scale), right_side)
-    return float(label_mean), means, scale, weights
-
-
-def fit_with_categories(split: Split, features: Sequence[str], categories: Sequence[str], label: str) -> CategoricalModel:
+def fit_with_categories(
+    split: Split, features: Sequence[str], categories: Sequence[str], label: str
+) -> CategoricalModel:
     """Fit on the training rows, with levels from the whole table; a level unseen in training weighs 0."""
     train = drop_incomplete(split.train, [*features, label])
     scaler = fit_scaler(train, features, "z-score")
     indicators, n_terms = _numbered_indicators(split.rows, categories, len(features))
-    numbered, term_columns = _join_levels(train, indicators, categories, "term_no")
-    entries = numbered.select(
-        F.array(*map(F.lit, range(len(features))), *(F.coalesce(name, F.lit(0)) for name in term_columns)),
-        F.concat(scaler.vector(), F.array(*(F.col(name).isNotNull().cast("double") for name in term_columns))),
-        column(label).cast("double"),
-    )
-    with RowBlocks.of(entries).cached() as blocks:
-        intercept, means, scale, weights = _solve(blocks, n_terms)
-
-    fitted = pa.table({"term_no": np.arange(n_terms, dtype=np.int32), "weight": weights, "effect": weights * scale})
+    rows = _sparse_rows(train, scaler, indicators, categories)
+    with RowBlocks.of(rows.select("_terms", "_values", column(label).cast("double"))).cached() as blocks:
+        equations = _NormalEquations(blocks, n_terms)
+        weights = equations.solve_directly() if n_terms <= MAX_DENSE_TERMS else equations.solve_iteratively()
+
+    effects = weights * equations.scale
+    fitted = pa.table({"term_no": np.arange(n_terms, dtype=np.int32), "weight": weights, "effect": effects})
     levels = indicators.join(train.sparkSession.createDataFrame(fitted), "term_no").drop("term_no")
-    numeric = LinearModel(intercept, dict(zip(features, weights.tolist())), scaler)
-    return CategoricalModel(numeric, categories, checkpoint(levels), -float(means @ (weights * scale)))
+    numeric = LinearModel(equations.label_mean, dict(zip(features, weights.tolist())), scaler)
+    return CategoricalModel(numeric, categories, checkpoint(levels), -float(equations.means @ effects))

@@ -8,6 +8,15 @@ import numpy as np
 SAMPLES_PER_CELL = 32
 
 
+def _halving_cut(points: np.ndarray) -> tuple[int, float]:
+    """Return the axis on which distinct points spread most, and the middle of its gap nearest to their median."""
+    axis = int(np.argmax(np.abs(points - np.median(points, axis=0)).sum(axis=0)))
+    values = np.sort(points[:, axis])
+    gaps = np.flatnonzero(np.diff(values))
+    gap = gaps[np.argmin(np.abs(gaps + 1 - len(values) / 2))]
+    return axis, values[gap] / 2 + values[gap + 1] / 2
+
+
 @dataclass(frozen=True)
 class Cells:
     """A complete binary tree of cuts in heap order; its leaves, numbered from 0, are the cells.
@@ -23,19 +32,17 @@ class Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> Self:
-        """Halve the distinct points of ``sample`` again and again, along the axis on which they spread most."""
+        """Halve the distinct points of ``sample`` ``depth`` times over."""
         n_nodes = 2**depth - 1
-        axes, cuts, extents = np.zeros(n_nodes, np.int32), np.full(n_nodes, np.inf), np.tile([-np.inf, np.inf], (n_nodes, 1))
-        pending = [(0, np.unique(sample, axis=0), np.tile([-np.inf, np.inf], (sample.shape[1], 1)))]
+        unbounded = [-np.inf, np.inf]
+        axes, cuts, extents = np.zeros(n_nodes, np.int32), np.full(n_nodes, np.inf), np.tile(unbounded, (n_nodes, 1))
+        pending = [(0, np.unique(sample, axis=0), np.tile(unbounded, (sample.shape[1], 1)))]
         while pending:
             node, points, box = pending.pop()
             if node >= n_nodes or len(points) < 2:
                 continue
-            axis = np.argmax(np.abs(points - np.median(points, axis=0)).sum(axis=0))
-            values = np.sort(points[:, axis])
-            gaps = np.flatnonzero(np.diff(values))
-            gap = gaps[np.argmin(np.abs(gaps + 1 - len(values) / 2))]
-            axes[node], cuts[node], extents[node] = axis, values[gap] / 2 + values[gap + 1] / 2, box[axis]
+            axis, cuts[node] = _halving_cut(points)
+            axes[node], extents[node] = axis, box[axis]
             is_high = points[:, axis] > cuts[node]
             for side, members in enumerate((~is_high, is_high)):
                 child_box = box.copy()
@@ -57,7 +64,8 @@ class Cells:
             values, cuts, (low, high) = points[rows, self.axes[nodes]], self.cuts[nodes], self.extents[nodes].T
             is_high = values > cuts
             # Crossing the cut replaces this axis's share of the separation and leaves the others.
-            beyond = separations + (np.abs(values - cuts) ** power - np.abs(values - np.clip(values, low, high)) ** power)
+            gap_to_box, gap_to_cut = np.abs(values - np.clip(values, low, high)), np.abs(values - cuts)
+            beyond = separations + (gap_to_cut**power - gap_to_box**power)
             crosses = (beyond <= limits[rows]) & np.isfinite(cuts)
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([2 * nodes + 1 + is_high, (2 * nodes + 2 - is_high)[crosses]])

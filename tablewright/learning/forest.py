@@ -38,15 +38,17 @@ NODES_PER_PASS = 8_192
 ROWS_PER_PARCEL = 1_024
 PARCELS_PER_SHARD = 1_024
 
+# Shares travel as integers, which add up alike in any order, so equal vectors get equal probabilities.
+_WHOLE_SHARE = 2**44
 _PARCELS = "node int, rows binary"
 # The Poisson(1) distribution function on the scale of a 64-bit hash: how often a bootstrap draws a row.
 _DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]) * 2.0**64
 
 
-def _bootstrap(nodes: np.ndarray, tree: int, labelled_bins: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bootstrap(nodes: np.ndarray, tree: int, labelled: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the tree's sample as (bins, label, weight) rows, and the leaf that each has reached so far."""
     weights = np.searchsorted(_DRAW_LIMITS, scramble(hashes ^ nodes["seed"][tree]).astype(np.float64)).astype(np.uint8)
-    rows = np.column_stack([labelled_bins, weights]).take(np.flatnonzero(weights), axis=0)
+    rows = np.column_stack([labelled, weights]).take(np.flatnonzero(weights), axis=0)
     return rows, descend(nodes, rows, tree)
 
 
@@ -56,8 +58,8 @@ def _parcels(places: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     places, rows = places[order], rows.take(order, axis=0)
     starts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.arange(len(places)) % ROWS_PER_PARCEL == 0))
     offsets = (np.append(starts, len(rows)) * rows.shape[1]).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
-    return pa.record_batch({"node": places[starts], "rows": packed})
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.record_batch({"node": places[starts], "rows": pa.Array.from_buffers(pa.binary(), len(starts), buffers)})
 
 
 def _unpacked(parcels: pa.Table, width: int) -> np.ndarray:
@@ -65,14 +67,14 @@ def _unpacked(parcels: pa.Table, width: int) -> np.ndarray:
 
 
 def _top_weights(
-    growth: Growth, nodes: np.ndarray, parents: np.ndarray, trees: np.ndarray, labelled_bins: np.ndarray, hashes: np.ndarray
+    growth: Growth, nodes: np.ndarray, parents: np.ndarray, trees: np.ndarray, labelled: np.ndarray, hashes: np.ndarray
 ) -> np.ndarray:
     """Sum one block's class weights for ``parents``, which are ascending and lie in ``trees``."""
     drawn = growth.drawn_features(nodes[parents])
     sums = np.zeros((2, len(parents), growth.features_per_split, growth.n_bins))
     for tree in np.unique(trees):
         own = trees == tree
-        rows, places = _bootstrap(nodes, tree, labelled_bins, hashes)
+        rows, places = _bootstrap(nodes, tree, labelled, hashes)
         members = np.flatnonzero(np.isin(places, parents[own]))
         sums[:, own] = growth.class_weights(drawn[own], rows, members, np.searchsorted(parents[own], places[members]))
     return sums
@@ -116,19 +118,22 @@ class _Grove:
             else:
                 nodes = tops.value[[parcels["node"][0].as_py()]]
             ids = np.frombuffer(rows[:, n_features:].tobytes(), np.int64)
-            return pa.table({"id": ids, "share": pa.array(nodes["share"][descend(nodes, rows, 0)], from_pandas=True)})
+            shares = nodes["share"][descend(nodes, rows, 0)]
+            # A tree whose bootstrap drew no row has no share and abstains.
+            votes = ~np.isnan(shares)
+            return pa.table({"id": ids[votes], "share": (shares[votes] * _WHOLE_SHARE).astype(np.int64)})
 
-        meetings = cogroup_in_shards(checkpoint(blocks.to_frame(route, _PARCELS)), self.subtrees, ["node"], PARCELS_PER_SHARD)
-        return meetings.applyInArrow(finish, "id bigint, share double")
+        meetings = cogroup_in_shards(blocks.to_frame(route, _PARCELS), self.subtrees, ["node"], PARCELS_PER_SHARD)
+        return meetings.applyInArrow(finish, "id bigint, share bigint")
 
 
 def _grow_grove(training: TrainingSet, blocks: RowBlocks, growth: Growth, seeds: np.ndarray, task_rows: int) -> _Grove:
     roots = new_nodes(seeds, training.n_rows, np.nan, 0)
     tops = training.spark.sparkContext.broadcast(_grow_tops(blocks, growth, roots, task_rows))
 
-    def route(labelled_bins: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def route(labelled: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         for tree in range(len(roots)):
-            rows, places = _bootstrap(tops.value, tree, labelled_bins, hashes)
+            rows, places = _bootstrap(tops.value, tree, labelled, hashes)
             # A large node that could not be divided, such as a heap of copies, stays a leaf and gets no rows.
             leaves, leaf_of_row = np.unique(places, return_inverse=True)
             goes_on = (growth.may_split(tops.value[leaves]) & (tops.value["weight"][leaves] <= task_rows))[leaf_of_row]
@@ -152,7 +157,7 @@ class RandomForest:
     groves: Sequence[_Grove]
 
     def score(self, df: DataFrame, key: str, features: str = "features") -> DataFrame:
-        """Add ``probability``, the mean share of class 1 in the leaves reached, and ``predicted``; ``key`` is unique."""
+        """Add ``probability``, the leaves' mean share of class 1, and ``predicted``; ``key`` is unique."""
         bins = self.bins
 
         def to_bytes(vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray]:
@@ -160,9 +165,8 @@ class RandomForest:
 
         blocks = RowBlocks.of(spread(df.select(column(features), column(key).cast("bigint")))).map(to_bytes)
         shares = reduce(DataFrame.union, (grove.leaf_shares(blocks, len(bins.thresholds)) for grove in self.groves))
-        # Decimals add up to the same in any order, so equal vectors get equal probabilities.
-        probability = F.sum(F.col("share").cast("decimal(18,17)")).cast("double") / F.count("share")
-        probabilities = shares.dropna().groupBy(F.col("id").alias(key)).agg(probability.alias("probability"))
+        probability = F.sum("share") / F.count("share") / _WHOLE_SHARE
+        probabilities = shares.groupBy(F.col("id").alias(key)).agg(probability.alias("probability"))
         return df.join(probabilities, key).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 

@@ -6,7 +6,7 @@ a kernel machine into a linear model, which can be fitted on all rows in linear
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 
@@ -47,6 +47,9 @@ class CubicKernel:
         return products * products * products
 
 
+KERNELS = {"polynomial": CubicKernel, "rbf": RadialKernel}
+
+
 def default_gamma(training: TrainingSet) -> float:
     """Return 1 / (number of features * variance of all training values pooled), or 1 if they are constant."""
     origin = float(np.median(training.sample))
@@ -86,6 +89,21 @@ class KernelFeatures:
             pivots.append(pivot)
         return cls(kernel, candidates[pivots], np.linalg.inv(factor[: len(pivots), pivots]))
 
+    @classmethod
+    def from_parameters(cls, parameters: dict[str, Any]) -> Self:
+        """Rebuild the map from the result of ``to_parameters``."""
+        kernel = KERNELS[parameters["kernel"]](parameters["gamma"])
+        return cls(kernel, np.array(parameters["landmarks"]), np.array(parameters["whitening"]))
+
+    def to_parameters(self) -> dict[str, Any]:
+        """Describe a map with one of ``KERNELS`` in plain values."""
+        return {
+            "kernel": next(name for name, kind in KERNELS.items() if isinstance(self.kernel, kind)),
+            "gamma": self.kernel.gamma,
+            "landmarks": self.landmarks.tolist(),
+            "whitening": self.whitening.tolist(),
+        }
+
     @property
     def size(self) -> int:
         return len(self.landmarks)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,4 +59,4 @@ def tune_k(found: DataFrame, max_k: int) -> KnnTuning:
     by_fold = defaultdict(lambda: defaultdict(list))
     for score in fold_scores(found, max_k).collect():
         by_fold[score.metric][score.k].append(Fraction(score.n_correct, score.n_rows))
-    return KnnTuning({metric: {k: sum(by_k[k]) / len(by_k[k]) for k in sorted(by_k)} for metric, by_k in by_fold.items()})
+    return KnnTuning({metric: {k: mean(by_k[k]) for k in sorted(by_k)} for metric, by_k in by_fold.items()})

@@ -145,6 +145,7 @@ def forward_selection(moments: SplitMoments, max_features: int = 4) -> Selection
         if addition is None:
             break
         chosen.append(addition)
-        reached[moments.features[addition]] = moments.validation.r_squared(best_weights, train.best_intercept(best_weights))
+        intercept = train.best_intercept(best_weights)
+        reached[moments.features[addition]] = moments.validation.r_squared(best_weights, intercept)
     model = _model(moments, best_weights)
     return Selection(reached, moments.test.r_squared(best_weights, model.intercept), model)

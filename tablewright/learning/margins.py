@@ -1,7 +1,7 @@
 """Classifiers that decide by the sign of a weighted sum: logistic regression and support vector machines."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column, quoted
 from tablewright.functions.numbers import sigmoid
 from tablewright.learning.blocks import map_vectors
-from tablewright.learning.kernels import MAX_LANDMARKS, CubicKernel, KernelFeatures, RadialKernel, default_gamma
+from tablewright.learning.kernels import KERNELS, MAX_LANDMARKS, KernelFeatures, default_gamma
 from tablewright.learning.losses import HingeLoss, LogLoss
 from tablewright.learning.newton import Design, Fit, Penalty, Problem, minimise
 from tablewright.learning.training import TrainingSet
 from tablewright.operators.calibration import softened_targets
 from tablewright.sources.outputs import load_parameters, save_parameters
 
-KERNELS = {"polynomial": CubicKernel, "rbf": RadialKernel}
-
 
 @dataclass(frozen=True)
 class MarginClassifier:
@@ -51,24 +49,15 @@ class MarginClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model; loading it gives exactly the same scores."""
-        parameters = asdict(self)
-        if mapping := self.kernel_features:
-            parameters["kernel_features"] = {
-                "kernel": next(name for name, kind in KERNELS.items() if isinstance(mapping.kernel, kind)),
-                "gamma": mapping.kernel.gamma,
-                "landmarks": mapping.landmarks.tolist(),
-                "whitening": mapping.whitening.tolist(),
-            }
-        save_parameters(spark, parameters, path)
+        mapping = self.kernel_features and self.kernel_features.to_parameters()
+        save_parameters(spark, vars(self) | {"kernel_features": mapping}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
         parameters = load_parameters(spark, path)
-        if stored := parameters["kernel_features"]:
-            kernel = KERNELS[stored["kernel"]](stored["gamma"])
-            parameters["kernel_features"] = KernelFeatures(kernel, np.array(stored["landmarks"]), np.array(stored["whitening"]))
-        return cls(**parameters)
+        mapping = parameters.pop("kernel_features")
+        return cls(**parameters, kernel_features=mapping and KernelFeatures.from_parameters(mapping))
 
 
 def _plain_features(features: np.ndarray) -> np.ndarray:

@@ -65,16 +65,17 @@ class Moments:
         return 1 - self.mean_squared_error(weights, intercept) / variance if variance else None
 
 
-def grouped_moments(df: DataFrame, by: Sequence[str], variables: Sequence[str]) -> dict[tuple, Moments]:
-    """Aggregate the moments of a few groups in one pass; rows that lack a variable are left out."""
+def _grouped_moments(df: DataFrame, by: Sequence[str], variables: Sequence[str]) -> dict[tuple, Moments]:
+    """Aggregate the moments per split or fold in one pass; rows that lack a variable are left out."""
     require_columns(df, variables)
     upper = np.triu_indices(len(variables))
     values = [f"double({quoted(name)})" for name in variables]
-    aggregates = [[form.format(value) for value in values] for form in ("sum({}) / count(*)", "min({})", "max({})")]
-    aggregates.append([f"covar_pop({values[a]}, {values[b]})" if a < b else f"var_pop({values[a]})" for a, b in zip(*upper)])
-    arrays = [F.expr(f"array({', '.join(parts)})") for parts in aggregates]
+    per_variable = [[form.format(value) for value in values] for form in ("sum({}) / count(*)", "min({})", "max({})")]
+    per_pair = [f"covar_pop({values[a]}, {values[b]})" if a < b else f"var_pop({values[a]})" for a, b in zip(*upper)]
+    arrays = [F.expr(f"array({', '.join(aggregates)})") for aggregates in (*per_variable, per_pair)]
+    groups = drop_incomplete(df, variables).groupBy(*by).agg(F.count("*"), *arrays)
     moments = {}
-    for *key, n_rows, mean, low, high, entries in drop_incomplete(df, variables).groupBy(*by).agg(F.count("*"), *arrays).collect():
+    for *key, n_rows, mean, low, high, entries in groups.collect():
         covariance = np.zeros((len(variables), len(variables)))
         covariance[upper] = covariance.T[upper] = entries
         moments[tuple(key)] = Moments(n_rows, np.array(mean), covariance, np.array(low), np.array(high))
@@ -95,7 +96,7 @@ class SplitMoments:
     @classmethod
     def of(cls, split: Split, features: Sequence[str], label: str) -> Self:
         """Aggregate all of them, and learn the scaling, in a single pass."""
-        groups = grouped_moments(split.rows, [SPLIT, FOLD] if split.n_folds else [SPLIT], [*features, label])
+        groups = _grouped_moments(split.rows, [SPLIT, FOLD] if split.n_folds else [SPLIT], [*features, label])
         parts = {name: [part for key, part in groups.items() if key[0] == name] for name in (TRAIN, VALIDATION, TEST)}
         splits = [Moments.pooled(own, len(features) + 1) for own in parts.values()]
         deviation = np.sqrt(np.diag(splits[0].among_features))

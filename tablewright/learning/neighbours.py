@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.learning.blocks import map_vectors, to_lists, to_numpy
@@ -26,10 +26,10 @@ from tablewright.operators.sampling import hash_sample
 from tablewright.session import run_concurrently
 from tablewright.sources.scratch import staged_table
 
-# Large cells mean few visits per query, so cells are only as small as it takes to occupy the cluster.
-CELLS_PER_CORE = 2
+# Large cells mean few visits per query, so cells are smaller than this only to occupy the cluster.
 ROWS_PER_CELL = 65_536
 MIN_ROWS_PER_CELL = 1_024
+CELLS_PER_CORE = 2
 MAX_DEPTH = 16
 MAX_SAMPLE = 500_000
 # A task holds one block of a cell's candidates and one shard of its visitors, however crowded the cell is.
@@ -37,45 +37,20 @@ ROWS_PER_BLOCK = 524_288
 QUERIES_PER_SHARD = 32_768
 
 _QUERY = ["metric", "id", "label", "fold"]
-_TILE = ["metric", "cell", "block"]
+_CELL = ["metric", "cell"]
+_BLOCK = [*_CELL, "block"]
 _QUERY_TYPES = "metric string, id bigint, label int, fold int"
 _NEIGHBOURS_TYPE = "array<struct<distance: double, neighbour_id: bigint, neighbour_label: int>>"
 
 
-def _scout(cells: Broadcast, k: int, slack: float, name: str, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Give each query a ``radius`` that holds k of these candidates, and the ``cells`` that reach into it."""
-    metric, radius = METRICS[name], np.full(queries.num_rows, np.inf)
-    visitors = visited = np.zeros(0, np.int32)
-    if queries.num_rows:
-        if candidates.num_rows >= k:
-            radius = Tile(metric, queries, candidates).radius(k)
-        points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius / (1 + slack))
-        visitors, visited = Cells(**cells.value[name]).within(points, limits, metric.power)
-    found = queries.select([*_QUERY, "features"]).append_column("radius", [radius])
-    return found.append_column("cells", to_lists(visited, np.bincount(visitors, minlength=len(radius))))
-
-
-def _search(k: int, name: str, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Return the queries that have any of these candidates within their radius, with the k closest as ``neighbours``."""
-    candidates = candidates.sort_by("id")
-    rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
-    if queries.num_rows and candidates.num_rows:
-        rows, partners, distances = Tile(METRICS[name], queries, candidates).closest(k, to_numpy(queries["radius"]))
-    fields = [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]]
-    neighbours = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "neighbour_label"])
-    n_found = np.bincount(rows, minlength=queries.num_rows)
-    return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
-
-
 def _fit_cells(candidates: DataFrame, metrics: Sequence[str]) -> Broadcast:
     """Broadcast the fields of each metric's ``Cells``, of at most 2 ** MAX_DEPTH nodes."""
     n_rows, context = candidates.count(), candidates.sparkSession.sparkContext
-    n_cells = max(2, n_rows / ROWS_PER_CELL, min(n_rows / MIN_ROWS_PER_CELL, CELLS_PER_CORE * context.defaultParallelism))
-    depth = min(MAX_DEPTH, math.floor(math.log2(n_cells)))
+    n_to_occupy_cluster = min(n_rows / MIN_ROWS_PER_CELL, CELLS_PER_CORE * context.defaultParallelism)
+    depth = min(MAX_DEPTH, int(math.log2(max(2, n_to_occupy_cluster, n_rows / ROWS_PER_CELL))))
     drawn = hash_sample(candidates, "id", min(MAX_SAMPLE, SAMPLES_PER_CELL << depth), n_rows)
     sample = to_numpy(drawn.select("features").toArrow()["features"]) if n_rows else np.zeros((0, 1))
-    fitted = {name: vars(Cells.fit(METRICS[name].embed(sample), depth)) for name in metrics}
-    return context.broadcast(fitted)
+    return context.broadcast({name: vars(Cells.fit(METRICS[name].embed(sample), depth)) for name in metrics})
 
 
 def _in_home_cells(points: DataFrame, cells: Broadcast, metrics: Sequence[str]) -> DataFrame:
@@ -84,17 +59,57 @@ def _in_home_cells(points: DataFrame, cells: Broadcast, metrics: Sequence[str])
     def homes(vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([Cells(**cells.value[name]).home(METRICS[name].embed(vectors)) for name in metrics])
 
-    placed = staged_table(points.withColumn("homes", map_vectors(homes, "features", "array<int>")))
-    by_metric = F.explode(F.map_from_arrays(F.lit(list(metrics)), "homes")).alias("metric", "cell")
-    return placed.select(*points.columns, by_metric)
+    added = {"homes": map_vectors(homes, "features", "array<int>"), "label": F.col("label").cast("int")}
+    by_metric = F.explode(F.map_from_arrays(F.lit(list(metrics)), "homes")).alias(*_CELL)
+    return staged_table(points.withColumns(added)).select(*points.columns, by_metric)
 
 
-def _first_by_id(candidates: DataFrame, group: Sequence, k: int) -> DataFrame:
+def _first_by_id(candidates: DataFrame, group: Sequence[Column | str], k: int) -> DataFrame:
     """Keep the k smallest ids per group. Spark applies this limit before the shuffle as well."""
     numbered = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("id")))
     return numbered.where(F.col("place") <= k).drop("place")
 
 
+def _scout(visitors: DataFrame, blocks: DataFrame, cells: Broadcast, k: int, slack: float) -> DataFrame:
+    """Give each query a ``radius`` that holds k candidates of its own cell, and the ``cells`` that reach into it."""
+
+    def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        name = key[0].as_py()
+        metric, radius = METRICS[name], np.full(queries.num_rows, np.inf)
+        rows = reached = np.zeros(0, np.int32)
+        if queries.num_rows:
+            if candidates.num_rows >= k:
+                radius = Tile(metric, queries, candidates).radius(k)
+            points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius / (1 + slack))
+            rows, reached = Cells(**cells.value[name]).within(points, limits, metric.power)
+        scouted = queries.select([*_QUERY, "features"]).append_column("radius", [radius])
+        return scouted.append_column("cells", to_lists(reached, np.bincount(rows, minlength=queries.num_rows)))
+
+    at_first_block = visitors.withColumn("block", F.lit(0).cast("bigint"))
+    tiles = cogroup_in_shards(at_first_block, blocks.where(F.col("block") == 0), _BLOCK, QUERIES_PER_SHARD)
+    return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>")
+
+
+def _search(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Return, for each visit that finds any candidate within its radius, the k closest as ``neighbours``."""
+
+    def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("id")
+        rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
+        if queries.num_rows and candidates.num_rows:
+            tile = Tile(METRICS[key[0].as_py()], queries, candidates)
+            rows, partners, distances = tile.closest(k, to_numpy(queries["radius"]))
+        neighbours = pa.StructArray.from_arrays(
+            [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]],
+            ["distance", "neighbour_id", "neighbour_label"],
+        )
+        n_found = np.bincount(rows, minlength=queries.num_rows)
+        return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
+
+    tiles = cogroup_in_shards(visits, blocks, _BLOCK, QUERIES_PER_SHARD)
+    return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}")
+
+
 def _neighbours_of_zero(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Under the cosine every candidate is equally far from a zero vector, so the smallest ids win outright."""
     firsts = _first_by_id(candidates.select("id", "label", "fold"), ["fold"], k).collect()
@@ -103,42 +118,39 @@ def _neighbours_of_zero(queries: DataFrame, candidates: DataFrame, k: int) -> Da
     return queries.select(*_QUERY, neighbours.alias("neighbours"))
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str], slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str], slack: float = 0.0
+) -> DataFrame:
     """Return (metric, id, label, fold, neighbours): each query's k closest candidates outside its own fold.
 
-    Neighbours are ordered by distance, then id. With ``slack`` above 0 the search is approximate: it skips
-    the cells that only just reach into the radius, and so visits far fewer.
+    Neighbours are ordered by distance, then id. With ``slack`` above 0 the search is approximate: it visits
+    only the cells within 1 / (1 + slack) of the radius.
     """
     if unknown := set(metrics) - set(METRICS):
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {tuple(METRICS)}")
-    queries, candidates = (side.withColumn("label", F.col("label").cast("int")) for side in (queries, candidates))
     cells = _fit_cells(candidates, metrics)
     # Of many copies of a vector, only the first k of each fold can ever be chosen.
     eligible = _first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k)
-    placings = {name: partial(_in_home_cells, side, cells, metrics) for name, side in enumerate((eligible, queries))}
+    placings = {
+        "residents": partial(_in_home_cells, eligible, cells, metrics),
+        "visitors": partial(_in_home_cells, queries, cells, metrics),
+    }
     residents, visitors = run_concurrently(queries.sparkSession, placings).values()
 
-    # One row per metric and cell, which MAX_DEPTH bounds.
-    n_blocks = F.broadcast(residents.groupBy("metric", "cell").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
-    tiles = residents.join(n_blocks, ["metric", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
-
+    # This has one row per metric and cell, which MAX_DEPTH bounds.
+    n_blocks = F.broadcast(residents.groupBy(*_CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
+    blocks = residents.join(n_blocks, _CELL).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
     has_no_direction = (F.col("metric") == "cosine") & (F.array_min("features") == 0) & (F.array_max("features") == 0)
-    at_home = visitors.where(~has_no_direction).withColumn("block", F.lit(0).cast("bigint"))
-    scouted = cogroup_in_shards(at_home, tiles.where(F.col("block") == 0), _TILE, QUERIES_PER_SHARD).applyInArrow(
-        lambda key, left, right: _scout(cells, k, slack, key[0].as_py(), left, right),
-        f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>",
-    )
     visits = (
-        staged_table(scouted)
+        staged_table(_scout(visitors.where(~has_no_direction), blocks, cells, k, slack))
         .withColumn("cell", F.explode("cells"))
-        .join(n_blocks, ["metric", "cell"])
+        .join(n_blocks, _CELL)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .drop("cells", "n_blocks")
     )
-    finds = cogroup_in_shards(visits, tiles, _TILE, QUERIES_PER_SHARD).applyInArrow(
-        lambda key, left, right: _search(k, key[0].as_py(), left, right), f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}"
-    )
-    finds = finds.union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
+
+    # The empty finds keep a query in the result even if no candidate lies outside its fold.
+    finds = _search(visits, blocks, k).union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
     if "cosine" in metrics and not visitors.where(has_no_direction).isEmpty():
         finds = finds.union(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)

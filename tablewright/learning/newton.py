@@ -12,6 +12,7 @@ from enum import Enum
 
 import numpy as np
 
+from tablewright.learning.blocks import cache_sized_parts
 from tablewright.learning.losses import Loss
 from tablewright.learning.quadratics import balanced_solution, l1_solution
 from tablewright.learning.training import NO_FOLD, TrainingSet
@@ -22,7 +23,6 @@ logger = logging.getLogger(__name__)
 Design = Callable[[np.ndarray], np.ndarray]
 
 MAX_PASSES = 300
-_ROWS_IN_CACHE = 1_024
 _WIDTH_SHRINK = 3.0
 _SUFFICIENT_DECREASE = 1e-4
 # An objective that tends to zero, as on a single class, is measured against this instead.
@@ -136,8 +136,7 @@ def _run_pass(training: TrainingSet, design: Design, loss: Loss, searches: Seque
 
     def statistic(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
         sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((len(families), n_weights, n_weights))
-        for start in range(0, len(labels), _ROWS_IN_CACHE):
-            part = slice(start, start + _ROWS_IN_CACHE)
+        for part in cache_sized_parts(len(labels)):
             inputs = np.column_stack([np.ones(len(labels[part])), design(features[part])])
             terms = loss([point @ inputs.T for point in weights], widths, labels[part])
             losses, excesses, slopes, curvatures = np.multiply(terms, folds[part] != held_out)

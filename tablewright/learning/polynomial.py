@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.learning.blocks import RowBlocks, map_vectors
+from tablewright.learning.blocks import RowBlocks, cache_sized_parts, map_vectors
 from tablewright.learning.moments import SplitMoments
 from tablewright.learning.quadratics import RANK_TOLERANCE, balanced_solution
 from tablewright.operators.encoding import monomials
@@ -24,11 +24,15 @@ from tablewright.operators.partitioning import shuffle_width
 from tablewright.operators.scaling import Scaler
 
 MAX_TERMS = 5_000
-_ROWS_PER_PRODUCT = 1_024
 # Features with few levels make high powers exactly dependent; this much ridge picks a finite solution.
 _JITTER = 1e-12
 
 
+def count_terms(n_features: int, degree: int) -> int:
+    """Return the number of monomials up to ``degree``, the constant included."""
+    return math.comb(n_features + degree, degree)
+
+
 class _Monomials:
     """All monomials of some variables up to a degree, ordered by degree."""
 
@@ -49,43 +53,46 @@ class _Monomials:
             np.multiply(values[self.places[term[:-1]]], variables[term[-1]], out=values[place])
         return values
 
-    def product_places(self, degree: int) -> np.ndarray:
-        """Return the place of the product of any two monomials up to ``degree``."""
-        factors = self.terms[: self.count_up_to(degree)]
-        return np.array([[self.places[tuple(sorted(one + other))] for other in factors] for one in factors], np.int32)
+    def product_places(self, factors: np.ndarray) -> np.ndarray:
+        """Return the place of the product of every two of the monomials at the places ``factors``."""
+        terms = self.terms[: factors.max() + 1]
+        products = np.array([[self.places[tuple(sorted(one + other))] for other in terms] for one in terms], np.int32)
+        return products[factors][:, factors]
 
 
 class _Basis:
-    """The monomials of all variables, each as the product of one of the first half and one of the second."""
+    """The monomials of all variables, each as the product of one of the first half and one of the second.
+
+    A *table* holds one number per such pair.
+    """
 
     def __init__(self, n_variables: int, degree: int):
-        self.degree, self.cut = degree, n_variables // 2
-        self.first, self.second = _Monomials(self.cut, 2 * degree), _Monomials(n_variables - self.cut, 2 * degree)
+        self.degree, self.n_first = degree, n_variables // 2
+        self.first = _Monomials(self.n_first, 2 * degree)
+        self.second = _Monomials(n_variables - self.n_first, 2 * degree)
         degrees = self.first.degrees[:, None] + self.second.degrees
-        by_degree = np.argsort(degrees, axis=None, kind="stable")[: math.comb(n_variables + degree, degree)]
-        self.table_shape, self.cells = degrees.shape, np.unravel_index(by_degree, degrees.shape)
+        self.table_shape = degrees.shape
+        by_degree = np.argsort(degrees, axis=None, kind="stable")[: count_terms(n_variables, degree)]
+        self.first_factors, self.second_factors = np.unravel_index(by_degree, degrees.shape)
 
     def power_sums(self, rows: np.ndarray, counts: np.ndarray, label_sums: np.ndarray) -> np.ndarray:
-        """Return two tables over (first monomial, second monomial): sums of their product, and of it times the label."""
+        """Return the table of the monomials' sums, and the table of their sums times the label."""
         sums = np.zeros((2, *self.table_shape))
-        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
-            part = slice(start, start + _ROWS_PER_PRODUCT)
+        for part in cache_sized_parts(len(rows)):
             first, second = self._halves(rows[part], 2 * self.degree)
-            for table, weights, top in ((sums[0], counts[part], 2 * self.degree), (sums[1], label_sums[part], self.degree)):
-                for degree in range(top + 1):
-                    lines, width = self.first.degrees == degree, self.second.count_up_to(top - degree)
-                    table[lines, :width] += (first[lines] * weights) @ second[:width].T
+            self._add_products(sums[0], first * counts[part], second, 2 * self.degree)
+            self._add_products(sums[1], first * label_sums[part], second, self.degree)
         return sums
 
     def normal_equations(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spread the tables of ``power_sums`` out into the matrix and right-hand side of least squares."""
-        places = [half.product_places(self.degree)[own][:, own] for half, own in zip((self.first, self.second), self.cells)]
-        return sums[0][tuple(places)], sums[1][self.cells]
+        matrix = sums[0][self.first.product_places(self.first_factors), self.second.product_places(self.second_factors)]
+        return matrix, sums[1][self.first_factors, self.second_factors]
 
     def weight_table(self, weights: np.ndarray) -> np.ndarray:
-        """Arrange the weights of the leading monomials by (first monomial, second monomial)."""
+        """Arrange the weights of the leading monomials as a table."""
         table = np.zeros((self.first.count_up_to(self.degree), self.second.count_up_to(self.degree)))
-        table[tuple(own[: len(weights)] for own in self.cells)] = weights
+        table[self.first_factors[: len(weights)], self.second_factors[: len(weights)]] = weights
         return table
 
     def evaluate(self, rows: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
@@ -94,7 +101,12 @@ class _Basis:
         return np.column_stack([np.einsum("ij,ij->j", table @ second, first) for table in tables])
 
     def _halves(self, rows: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.first.at(rows[:, : self.cut], degree), self.second.at(rows[:, self.cut :], degree)
+        return self.first.at(rows[:, : self.n_first], degree), self.second.at(rows[:, self.n_first :], degree)
+
+    def _add_products(self, table: np.ndarray, first: np.ndarray, second: np.ndarray, max_degree: int) -> None:
+        for degree in range(max_degree + 1):
+            lines, width = self.first.degrees == degree, self.second.count_up_to(max_degree - degree)
+            table[lines, :width] += first[lines] @ second[:width].T
 
 
 @dataclass(frozen=True)
@@ -108,14 +120,23 @@ class PolynomialModels:
 
     def predictions(self) -> dict[int, Column]:
         """Return each degree's estimate from the unscaled features; Spark evaluates them in one call."""
-        whitening, basis, tables = self.whitening, self.basis, list(self.weight_tables.values())
-        estimates = map_vectors(lambda rows: basis.evaluate(rows @ whitening, tables), self.scaler.vector(), "array<double>")
+        estimates = map_vectors(self._evaluate, self.scaler.vector(), "array<double>")
         return {degree: estimates[place] for place, degree in enumerate(self.weight_tables)}
 
+    def _evaluate(self, rows: np.ndarray) -> np.ndarray:
+        return self.basis.evaluate(rows @ self.whitening, list(self.weight_tables.values()))
 
-def count_terms(n_features: int, degree: int) -> int:
-    """Return the number of monomials up to ``degree``, the constant included."""
-    return math.comb(n_features + degree, degree)
+
+def _distinct_rows(train: DataFrame, moments: SplitMoments, label: str) -> DataFrame:
+    """Return each scaled feature vector once, with its count and label sum: far cheaper than expanding every copy."""
+    features = [column(name) for name in moments.features]
+    return (
+        drop_incomplete(train, [*moments.features, label])
+        .groupBy(*features)
+        .agg(F.count("*").alias("_count"), F.sum(column(label)).cast("double").alias("_label_sum"))
+        .repartition(shuffle_width(train, moments.train.n_rows), *features)
+        .select(moments.scaler.vector(), "_count", "_label_sum")
+    )
 
 
 def fit_polynomials(train: DataFrame, moments: SplitMoments, label: str, degrees: Sequence[int]) -> PolynomialModels:
@@ -132,17 +153,10 @@ def fit_polynomials(train: DataFrame, moments: SplitMoments, label: str, degrees
     n_variables = whitening.shape[1]
     basis = _Basis(n_variables, max(degrees))
 
-    # Rows with equal features enter once, with their count: far cheaper than expanding each of them.
-    features = [column(name) for name in moments.features]
-    distinct = (
-        drop_incomplete(train, [*moments.features, label])
-        .groupBy(*features)
-        .agg(F.count("*").alias("_count"), F.sum(column(label)).cast("double").alias("_label_sum"))
-        .repartition(shuffle_width(train), *features)
-    )
-    sums = RowBlocks.of(distinct.select(moments.scaler.vector(), "_count", "_label_sum")).sum(
-        lambda rows, counts, label_sums: basis.power_sums(rows @ whitening, counts, label_sums), (2, *basis.table_shape)
-    )
+    def power_sums(rows: np.ndarray, counts: np.ndarray, label_sums: np.ndarray) -> np.ndarray:
+        return basis.power_sums(rows @ whitening, counts, label_sums)
+
+    sums = RowBlocks.of(_distinct_rows(train, moments, label)).sum(power_sums, (2, *basis.table_shape))
     matrix, vector = basis.normal_equations(sums)
     tables = {}
     for degree in degrees:

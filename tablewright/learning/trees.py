@@ -3,13 +3,21 @@
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from tablewright.learning.binning import best_splits
 
 LEAF = -1
-# ``seed`` fixes the features that a node may use; ``share`` is its weight of class 1, NaN until known.
 NODE = np.dtype(
-    [("seed", "u8"), ("weight", "f8"), ("share", "f8"), ("low_child", "i4"), ("feature", "i4"), ("last_low_bin", "u1"), ("depth", "u1")]
+    [
+        ("seed", "u8"),  # fixes the features that the node may split on
+        ("weight", "f8"),
+        ("share", "f8"),  # the share of class 1 in that weight, NaN until it is known
+        ("low_child", "i4"),  # the high child comes right after it
+        ("feature", "i4"),
+        ("last_low_bin", "u1"),
+        ("depth", "u1"),
+    ]
 )
 
 
@@ -21,10 +29,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def new_nodes(seeds: np.ndarray, weight: np.ndarray | float, share: np.ndarray | float, depth: np.ndarray | int) -> np.ndarray:
+def new_nodes(seeds: np.ndarray, weight: ArrayLike, share: ArrayLike, depth: ArrayLike) -> np.ndarray:
     """Return leaves with the given fields."""
     nodes = np.zeros(len(seeds), NODE)
-    nodes["seed"], nodes["weight"], nodes["share"], nodes["depth"], nodes["low_child"] = seeds, weight, share, depth, LEAF
+    nodes["seed"], nodes["weight"], nodes["share"], nodes["depth"] = seeds, weight, share, depth
+    nodes["low_child"] = LEAF
     return nodes
 
 
@@ -65,9 +74,9 @@ class Growth:
         return np.argsort(draws, axis=1)[:, : self.features_per_split]
 
     def class_weights(self, drawn: np.ndarray, rows: np.ndarray, members: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Sum weights by (class, node, drawn feature, bin) over the rows ``members``, which lie in the nodes ``owners``.
+        """Sum weights by (class, node, drawn feature, bin) over some of ``rows``.
 
-        Each of ``rows`` holds bins, then its label, then its weight.
+        A row holds its bins, then its label, then its weight. Row ``members[i]`` lies in node ``owners[i]``.
         """
         flat, width, n_cells = rows.ravel(), rows.shape[1], len(drawn) * self.n_bins
         starts = members * width
@@ -87,7 +96,8 @@ class Growth:
         sides = np.stack([best.low[divides], best.high[divides]], axis=1).reshape(-1, 2)
         divided = parents[divides]
         seeds = scramble(nodes["seed"][divided, None] + np.array([1, 2], np.uint64)).ravel()
-        children = new_nodes(seeds, sides.sum(axis=1), sides[:, 1] / sides.sum(axis=1), np.repeat(nodes["depth"][divided] + 1, 2))
+        weights = sides.sum(axis=1)
+        children = new_nodes(seeds, weights, sides[:, 1] / weights, np.repeat(nodes["depth"][divided] + 1, 2))
 
         grown = np.concatenate([nodes, children])
         with np.errstate(invalid="ignore"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column, quoted
 from tablewright.functions.numbers import sigmoid, softplus
 from tablewright.operators.imputation import drop_incomplete
-from tablewright.operators.joins import fits_broadcast, join_lookup
+from tablewright.operators.joins import LookupJoin, join_lookup
 from tablewright.operators.roc import scored_rows
 from tablewright.sources.scratch import checkpoint
 
@@ -107,12 +107,12 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str], score: str = "score"
     """
     rows = scored_rows(predictions, by, score)
     searches = checkpoint(_start(rows, by))
-    fits = fits_broadcast(searches)
+    lookup_join = LookupJoin.chosen_for(rows, searches, by)
     for _ in range(MAX_PASSES):
         unfinished = searches.where(~F.col("is_done"))
         if unfinished.isEmpty():
             break
-        advanced = _advance(join_lookup(rows, unfinished, by, fits=fits), by)
+        advanced = _advance(lookup_join.join(rows, unfinished), by)
         searches = checkpoint(searches.where("is_done").unionByName(advanced))
     else:
         logger.warning("Some sigmoids were still improving after %d passes", MAX_PASSES)
@@ -125,6 +125,7 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str], score: str = "score"
 
 def apply_sigmoids(predictions: DataFrame, sigmoids: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
     """Add the calibrated ``probability`` to every row that has a score and a fitted sigmoid."""
-    joined = join_lookup(drop_incomplete(predictions, [score]), sigmoids.select(*map(column, by), "slope", "intercept"), by)
+    parameters = sigmoids.select(*map(column, by), "slope", "intercept")
+    joined = join_lookup(drop_incomplete(predictions, [score]), parameters, by)
     probability = sigmoid(F.col("slope") * column(score) + F.col("intercept"))
     return joined.select(*map(column, predictions.columns), probability.alias("probability"))

@@ -81,5 +81,5 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
     if not names:
         return df
     values = stack_rows({"ordinal": F.lit(no), "value": column(name)} for no, name in enumerate(names, start=1))
-    report = _type_report(df.select(values), names)
-    return df.withColumns({row.column_name: column(row.column_name).cast(row.inferred_type) for row in report.collect()})
+    report = _type_report(df.select(values), names).collect()
+    return df.withColumns({row.column_name: column(row.column_name).cast(row.inferred_type) for row in report})

@@ -87,8 +87,8 @@ class BoxPlots:
     def of(cls, df: DataFrame, key: str, value: str, group_columns: Sequence[str]) -> Self:
         """Compute every group's quartiles and fences; rows without a group or a value are left out."""
         require_columns(df, [key, value, *group_columns])
-        groups = stack_rows({"group_column": F.lit(name), "group_value": _group_label(df, name)} for name in group_columns)
-        observations = df.select(column(key), groups, as_double(value).alias("_value"))
+        groups = [{"group_column": F.lit(name), "group_value": _group_label(df, name)} for name in group_columns]
+        observations = df.select(column(key), stack_rows(groups), as_double(value).alias("_value"))
         observations = observations.dropna(subset=["group_value", "_value"])
         counts = checkpoint(value_counts(observations, [*_BOX_GROUP, "_value"]))
         reach = FENCE_REACH * (F.col("q3") - F.col("q1"))

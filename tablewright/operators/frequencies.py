@@ -39,6 +39,7 @@ def _ranking(keys: Sequence[str]) -> list[Column]:
 def top_counts(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Return the ``k`` most frequent combinations of ``keys``, numbered from 1 in ``rank_no``."""
     leaders = roll_up(counts, keys).orderBy(*_ranking(keys)).limit(k)
+    # The window sees only the k rows that the limit leaves.
     return leaders.select(F.row_number().over(Window.orderBy(*_ranking(keys))).alias("rank_no"), "*")
 
 

@@ -93,7 +93,7 @@ def forecast_strategies(df: DataFrame, key: str) -> DataFrame:
     place = column(key)
     values = {name: as_double(name) for name in numbers} | {name: column(name) for name in texts}
     present_at = [F.when(value.isNotNull(), place) for value in values.values()]
-    spans = dict(zip(values, df.agg(F.count("*"), *(F.struct(F.min(at), F.max(at)) for at in present_at)).first()[1:]))
+    spans = dict(zip(values, df.agg(*(F.struct(F.min(at), F.max(at)) for at in present_at)).first()))
 
     n_empty = sum(first is None for first, _ in spans.values())
     text_spans = [spans[name] for name in texts if spans[name][0] is not None]

@@ -1,6 +1,9 @@
 """Joins that broadcast only what has been measured as small, and that split hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +12,16 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from tablewright.functions.columns import column
 from tablewright.operators.partitioning import shuffle_width
+from tablewright.session import run_concurrently
+from tablewright.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
+SAMPLES_PER_SALT = 100
 # A key that is not among this many most frequent ones holds less than this fraction of the rows.
 MAX_HOT_KEYS = 100_000
 
-_SALT, _SALTS, _KEY_HASH = "_salt", "_salts", "_key_hash"
+_SALT, _N_SALTS, _KEY_HASH = "_salt", "_n_salts", "_key_hash"
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -35,47 +41,74 @@ def fits_broadcast(df: DataFrame) -> bool:
     return n_rows * 8 * (len(fields) + 1) + sum(size or 0 for size in sizes) <= BROADCAST_BYTES
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_salt: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key over several salts, and repeat its lookup rows once per salt."""
-    key_hash = F.xxhash64(*map(column, on))
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias(_KEY_HASH))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias(_SALTS))
-        .where(F.col(_SALTS) > 1)
-        .orderBy(F.desc(_SALTS), _KEY_HASH)
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: float) -> DataFrame:
+    """Return the hashes of the keys that need several salts: at most ``MAX_HOT_KEYS`` pairs of numbers."""
+    return (
+        rows.groupBy(F.xxhash64(*map(column, on)).alias(_KEY_HASH))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
+        .where(F.col(_N_SALTS) > 1)
+        .orderBy(F.desc(_N_SALTS), _KEY_HASH)
         .limit(MAX_HOT_KEYS)
     )
 
+
+def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> list[DataFrame]:
+    """Deal the rows of each hot key over its salts, and repeat its lookup rows once per salt."""
+
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, key_hash).join(hot_keys, _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+        hashed = side.withColumn(_KEY_HASH, F.xxhash64(*map(column, on)))
+        return hashed.join(F.broadcast(hot_keys), _KEY_HASH, "left").withColumn(_SALT, salt).drop(_KEY_HASH, _N_SALTS)
 
-    salts = F.coalesce(F.col(_SALTS), F.lit(1))
+    n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
     # Unlike a random number, this is the same when a task runs again; the partition tells copies apart.
     row_hash = F.xxhash64(*map(column, rows.columns), F.spark_partition_id())
-    return with_salt(rows, F.pmod(row_hash, salts)), with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    one_salt = F.when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
+    return [with_salt(rows, one_salt), with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))]
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", fits: bool | None = None
-) -> DataFrame:
-    """Inner- or left-join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
+@dataclass(frozen=True)
+class LookupJoin:
+    """How to join rows whose keys may be skewed to a lookup with few rows per key.
 
-    A small lookup is broadcast; any other is shuffled with the hot keys salted. It is read once to
-    be measured and once to be joined, so checkpoint it first if it is costly. A caller that has
-    already asked ``fits_broadcast`` passes the answer as ``fits``.
+    A small lookup is broadcast. Any other is shuffled, with the ``hot_keys`` of the rows salted.
     """
-    if fits_broadcast(lookup) if fits is None else fits:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted_rows, salted_lookup = _salted(rows, lookup, on, ROWS_PER_SALT)
-    return salted_rows.join(salted_lookup.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+    on: Sequence[str]
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def chosen_for(cls, rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Self:
+        """Measure both sides. The choice holds for all rows with such keys, and any lookup that is no larger."""
+        if fits_broadcast(lookup):
+            return cls(on, None)
+        share = min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT)
+        return cls(on, checkpoint(_hot_keys(rows.sample(share, seed=0), on, ROWS_PER_SALT * share)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Run an 'inner' or 'left' join."""
+        if self.hot_keys is None:
+            return rows.join(F.broadcast(lookup), list(self.on), how)
+        salted_rows, salted_lookup = _salted(rows, lookup, self.on, self.hot_keys)
+        return salted_rows.join(salted_lookup.hint("merge"), [*self.on, _SALT], how).drop(_SALT)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Choose a ``LookupJoin`` and run it. The lookup is read twice, so checkpoint it first if it is costly."""
+    return LookupJoin.chosen_for(rows, lookup, on).join(rows, lookup, how)
+
+
+def left_join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join one lookup per key column. Those that shuffle go first, while the rows are still narrow."""
+    choices = {key: partial(LookupJoin.chosen_for, rows, lookup, [key]) for key, lookup in lookups.items()}
+    chosen = run_concurrently(rows.sparkSession, choices)
+    for key in sorted(lookups, key=lambda key: chosen[key].hot_keys is None):
+        rows = chosen[key].join(rows, lookups[key], "left")
+    return rows
 
 
 def cogroup_in_shards(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_shard: int) -> PandasCogroupedOps:
     """Cogroup about ``rows_per_shard`` of a key's ``rows`` at a time with all of the key's ``lookup`` rows."""
     keys = [*on, _SALT]
-    sharded_rows, sharded_lookup = (
-        side.repartition(shuffle_width(rows), *keys).groupBy(*keys)
-        for side in _salted(rows, lookup, on, rows_per_shard)
-    )
+    sides = _salted(rows, lookup, on, _hot_keys(rows, on, rows_per_shard))
+    sharded_rows, sharded_lookup = (side.repartition(shuffle_width(rows), *keys).groupBy(*keys) for side in sides)
     return sharded_rows.cogroup(sharded_lookup)

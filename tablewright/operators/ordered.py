@@ -144,6 +144,7 @@ class OrderedRows:
         return Window.partitionBy(*map(column, self.by), RANGE).orderBy(*self._directed(self.keys))
 
     def _across_ranges(self) -> WindowSpec:
+        """Return the window over summary rows, of which a group has only one per range."""
         return Window.partitionBy(*map(column, self.by)).orderBy(*self._directed([RANGE]))
 
     def _outermost(self, name: str, last: bool) -> Column:

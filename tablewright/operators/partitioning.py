@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 # With fewer rows a task is all overhead; with more it starts to spill.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 4_000_000
+TASKS_PER_CORE = 2
 
 
 def spread(df: DataFrame, n_rows: float = math.inf) -> DataFrame:
@@ -31,6 +32,11 @@ def shuffle_width(df: DataFrame, n_rows: int | None = None) -> int:
     return max(1, min(width, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
 
 
+def few_partitions(df: DataFrame) -> DataFrame:
+    """Merge partitions without a shuffle, so that a sketch per task means a few per core and not one per split."""
+    return df.coalesce(TASKS_PER_CORE * shuffle_width(df))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Persist ``df`` for the length of a ``with`` block. Lineage is kept, so lost blocks are recomputed."""

@@ -60,4 +60,5 @@ def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = df.agg(*(F.struct(F.count(value), F.avg(value), F.stddev_samp(value)) for value in values)).first()
     medians = exact_quantiles(df, columns, [0.5])
     rows = [(name, n_rows, mean, medians[name][0], stddev) for name, (n_rows, mean, stddev) in zip(columns, moments)]
-    return small_frame(df.sparkSession, rows, "column_name string, n_rows bigint, mean double, median double, stddev double")
+    schema = "column_name string, n_rows bigint, mean double, median double, stddev double"
+    return small_frame(df.sparkSession, rows, schema)

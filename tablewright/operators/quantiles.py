@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double, column, stack_rows
 from tablewright.operators.ordered import OrderedRows
+from tablewright.operators.partitioning import few_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -43,7 +44,8 @@ class _Bracket:
         """Keep the ends and a sample of the inside; all else collapses to -inf, NaN (inside) or inf."""
         value = as_double(self.name)
         kept = value.isNull() | value.isin(self.low, self.high) | (F.rand(0) < self.sampled_share)
-        return F.when(value < self.low, -math.inf).when(value > self.high, math.inf).when(kept, value).otherwise(math.nan)
+        outside = F.when(value < self.low, -math.inf).when(value > self.high, math.inf)
+        return outside.when(kept, value).otherwise(math.nan)
 
     def locate(self, rank: int, n_values: int, values: np.ndarray, counts: np.ndarray) -> "float | _Bracket":
         """Return the value at ``rank`` if the sorted summary settles it, else the bracket to search next."""
@@ -137,8 +139,8 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: flo
     accuracy = math.ceil(2 / rank_error)
     aggregates, rows = [], []
     for no, name in enumerate(columns):
-        aggregates.append(F.count(as_double(name)).alias(f"count_{no}"))
-        aggregates.append(F.percentile_approx(as_double(name), list(QUARTILES.values()), accuracy).alias(f"sketch_{no}"))
+        sketch = F.percentile_approx(as_double(name), list(QUARTILES.values()), accuracy)
+        aggregates += [F.count(as_double(name)).alias(f"count_{no}"), sketch.alias(f"sketch_{no}")]
         estimates = {quartile: F.col(f"sketch_{no}")[place] for place, quartile in enumerate(QUARTILES)}
         rows.append({"column_name": F.lit(name), "n_values": F.col(f"count_{no}"), **estimates})
-    return df.agg(*aggregates).select(stack_rows(rows))
+    return few_partitions(df).agg(*aggregates).select(stack_rows(rows))

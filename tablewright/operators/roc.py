@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import as_double, column, double_literal
 from tablewright.operators.imputation import drop_incomplete
 from tablewright.operators.ordered import OrderedRows
+from tablewright.operators.partitioning import few_partitions
 from tablewright.sources.scratch import checkpoint
 
 _CLASSES = ("negatives", "positives")
@@ -24,7 +25,7 @@ def scored_rows(predictions: DataFrame, by: Sequence[str], score: str) -> DataFr
 
 
 def _thresholds(predictions: DataFrame, by: Sequence[str], score: str) -> OrderedRows:
-    """Count both classes at each distinct score, highest first, and so far; ties collapse before the shuffle."""
+    """Count both classes at each distinct score, and at or above it. Ties collapse before the shuffle."""
     rows = scored_rows(predictions, by, score)
     counts = [F.count_if(F.col("target") == target).alias(name) for target, name in enumerate(_CLASSES)]
     steps = rows.groupBy(*map(column, by), "score").agg(*counts)
@@ -61,7 +62,7 @@ def approximate_area_under_roc(
     probabilities = F.expr(f"array({', '.join(f'{(no + 0.5) / n_points}D' for no in range(n_points))})")
     groups = [column(name) for name in by]
     sketches = (
-        scored_rows(predictions, by, score)
+        few_partitions(scored_rows(predictions, by, score))
         .groupBy(*groups, "target")
         .agg(F.count("*").alias("size"), F.percentile_approx("score", probabilities, accuracy).alias("points"))
     )
@@ -77,7 +78,8 @@ def approximate_area_under_roc(
         )
     )
     # A group has at most twice n_points rows here, so a plain window is safe.
-    totals = steps.withColumn("positives_running", F.sum("positives").over(Window.partitionBy(*groups).orderBy(F.desc("score"))))
+    from_highest = Window.partitionBy(*groups).orderBy(F.desc("score"))
+    totals = steps.withColumn("positives_running", F.sum("positives").over(from_highest))
     return totals.groupBy(*groups).agg(*(F.max(size).alias(size) for size in ("n_positive", "n_negative")), _area())
 
 

@@ -33,21 +33,28 @@ def with_coordinates(df: DataFrame, location: str) -> DataFrame:
     return read.withColumns({name: F.when(has_both, F.col(name)) for name in numbers})
 
 
+def _vertex(pair: Column) -> Column:
+    """Read 'x y' as a struct that sorts by y first."""
+    numbers = F.regexp_extract_all(pair, F.lit(r"\S++"), 0).cast("array<double>")
+    return F.struct(numbers[1].alias("y"), numbers[0].alias("x"))
+
+
+def _edge(start: Column, end: Column) -> Column:
+    """Point an edge upwards, so that two regions which share it judge every point alike."""
+    low, high = F.least(start, end), F.greatest(start, end)
+    return F.struct(low.x.alias("low_x"), low.y.alias("low_y"), high.x.alias("high_x"), high.y.alias("high_y"))
+
+
 def _edges(regions: DataFrame, key: str, boundary: str) -> DataFrame:
-    """Return one row per edge, from its lower to its upper end so that neighbours judge a shared edge alike."""
-    rings = regions.select(
-        column(key), F.explode(F.regexp_extract_all(column(boundary), F.lit(r"\(([^()]++)\)"), 1)).alias("ring")
-    )
-    numbers = F.transform(F.split("ring", ","), lambda pair: F.regexp_extract_all(pair, F.lit(r"\S++"), 0))
-    vertices = F.transform(numbers.cast("array<array<double>>"), lambda xy: F.struct(xy[1].alias("y"), xy[0].alias("x")))
+    """Return one row per edge of each ring, a ring being the text between innermost parentheses."""
+    rings = F.regexp_extract_all(column(boundary), F.lit(r"\(([^()]++)\)"), 1)
     n_edges = F.size("vertices") - 1
-    ends = F.zip_with(
-        F.slice("vertices", 1, n_edges),
-        F.slice("vertices", 2, n_edges),
-        lambda start, end: F.struct(F.least(start, end).alias("low"), F.greatest(start, end).alias("high")),
+    edges = F.zip_with(F.slice("vertices", 1, n_edges), F.slice("vertices", 2, n_edges), _edge)
+    return (
+        regions.withColumn("ring", F.explode(rings))
+        .withColumn("vertices", F.transform(F.split("ring", ","), _vertex))
+        .select(column(key), F.inline(edges))
     )
-    edges = rings.withColumn("vertices", vertices).select(column(key), F.inline(ends))
-    return edges.select(column(key), *(F.col(f"{end}.{axis}").alias(f"{end}_{axis}") for end in ("low", "high") for axis in "xy"))
 
 
 @dataclass(frozen=True)

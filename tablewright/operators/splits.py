@@ -115,8 +115,8 @@ def _fold_starts(n_rows: int, n_train: int, n_folds: int) -> list[int]:
 def _fold_numbers(counts: _DigestCounts, digest: Column, stratum: Column, train_start: str, n_folds: int) -> Column:
     """Cut each stratum's training rows into consecutive folds."""
     sizes, train_sizes = counts.sizes(), counts.sizes(train_start)
-    wanted = [([value], rank) for value, size in train_sizes.items() for rank in _fold_starts(sizes[value], size, n_folds)]
-    cuts = iter(counts.cuts(wanted))
+    starts = {value: _fold_starts(sizes[value], n_train, n_folds) for value, n_train in train_sizes.items()}
+    cuts = iter(counts.cuts([([value], rank) for value, ranks in starts.items() for rank in ranks]))
     fold_no = F.when(digest < train_start, F.lit(None).cast("int"))
     for value in train_sizes:
         own_cuts = [next(cuts) for _ in range(1, n_folds)]
@@ -150,9 +150,11 @@ def split_rows(
     n_test = math.ceil(n_rows * Fraction(test_share).limit_denominator())
     n_validation = math.ceil((n_rows - n_test) * Fraction(validation_share).limit_denominator())
     sizes = {TRAIN: n_rows - n_test - n_validation, VALIDATION: n_validation, TEST: n_test}
-    # Without strata the folds' ranks are known already, and can share the passes that find the splits.
-    known_ranks = [n_test, n_test + n_validation, *_fold_starts(n_rows, sizes[TRAIN], n_folds * (len(strata) == 1))]
-    cuts = counts.cuts([(list(strata), rank) for rank in known_ranks])[:2]
+    ranks = [n_test, n_test + n_validation]
+    if len(strata) == 1:
+        # The folds' ranks are known already, so they can share the passes that find the splits.
+        ranks += _fold_starts(n_rows, sizes[TRAIN], n_folds)
+    cuts = counts.cuts([(list(strata), rank) for rank in ranks])[:2]
     assigned = {SPLIT: _stretch(digest, cuts, [TEST, VALIDATION, TRAIN])}
     if n_folds:
         assigned[FOLD] = _fold_numbers(counts, digest, stratum, cuts[-1], n_folds)

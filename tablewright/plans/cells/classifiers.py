@@ -87,7 +87,8 @@ def adaboost_stumps(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Return up to a hundred boosted stumps in the order they were fitted, with features counted from 1."""
     model, _ = _fit_and_report(load_split(spark, data_dir), "adaboost", output_dir)
     rows = [(no, *stump._replace(feature=stump.feature + 1)) for no, stump in enumerate(model.stumps, start=1)]
-    schema = "round_no int, feature_no int, threshold double, class_low int, class_high int, weighted_error double, vote double"
+    schema = """round_no int, feature_no int, threshold double, class_low int, class_high int,
+        weighted_error double, vote double"""
     return small_frame(spark, rows, schema)
 
 

@@ -44,7 +44,8 @@ def tuned_neighbour_models(split: Split) -> tuple[KnnTuning, DataFrame]:
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the test samples by their five nearest training samples under each metric."""
-    found = nearest_neighbours(*_test_and_train(load_split(spark, data_dir)), DEFAULT_K, list(METRICS))
+    test, train = _test_and_train(load_split(spark, data_dir))
+    found = nearest_neighbours(test, train, DEFAULT_K, list(METRICS))
     return _as_samples(vote(neighbour_labels(found), DEFAULT_K))
 
 
@@ -63,7 +64,8 @@ def knn_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five near training samples for every test sample, nearly all of them among its five nearest."""
-    found = nearest_neighbours(*_test_and_train(load_split(spark, data_dir)), DEFAULT_K, ["euclidean"], APPROXIMATE_SLACK)
+    test, train = _test_and_train(load_split(spark, data_dir))
+    found = nearest_neighbours(test, train, DEFAULT_K, ["euclidean"], APPROXIMATE_SLACK)
     return found.select("id", F.posexplode("neighbours").alias("place", "neighbour")).select(
         F.col("id").alias(KEY),
         (F.col("place") + 1).alias("rank_no"),

@@ -17,9 +17,11 @@ FROM {_EXPLORED} a JOIN {_EXPLORED} b USING (sample_id) WHERE a.place < b.place
 """
 
 CLASS_DENSITY = f"""
-WITH curves AS (SELECT feature, target, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS lo, max(v) + 3 * h AS hi
+WITH curves AS (SELECT feature, target, stddev_samp(v) * pow(count(*), -0.2) AS h,
+                       min(v) - 3 * h AS lo, max(v) + 3 * h AS hi
                 FROM {_EXPLORED} GROUP BY feature, target HAVING min(v) < max(v)),
-     grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point_no FROM curves))
+     grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x
+              FROM (SELECT *, unnest(range(200)) AS point_no FROM curves))
 SELECT feature, target, point_no::INT AS point_no, x, h AS bandwidth,
        sum(exp(-pow((x - v) / h, 2) / 2)) / (h * sqrt(2 * pi())) / (SELECT count(*) FROM cell_samples) AS density
 FROM grid JOIN {_EXPLORED} USING (feature, target) GROUP BY feature, target, point_no, x, h
@@ -27,8 +29,8 @@ FROM grid JOIN {_EXPLORED} USING (feature, target) GROUP BY feature, target, poi
 
 SPLIT_TRAIN_TEST = """
 SELECT sample_id, target,
-       if(row_number() OVER (ORDER BY md5('42:' || sample_id), sample_id) <= ceil(count(*) OVER () / 5), 'test', 'train')
-           AS split_name
+       if(row_number() OVER (ORDER BY md5('42:' || sample_id), sample_id) <= ceil(count(*) OVER () / 5),
+          'test', 'train') AS split_name
 FROM cell_samples
 """
 

@@ -46,7 +46,8 @@ def _metrics(predictions: DataFrame, split: Split, tuning: KnnTuning) -> DataFra
 
 def better_ensemble(metrics: DataFrame) -> DataFrame:
     """Name the better ensemble by accuracy and by area under the ROC curve."""
-    figures = metrics.where(F.col("model").isin(*ENSEMBLES)).unpivot("model", ["accuracy", "roc_auc"], "metric", "figure")
+    ensembles = metrics.where(F.col("model").isin(*ENSEMBLES))
+    figures = ensembles.unpivot("model", ["accuracy", "roc_auc"], "metric", "figure")
     standing = F.struct("figure", F.array_position(F.lit(list(ENSEMBLES)), F.col("model")))
     return figures.groupBy("metric").agg(F.max_by("model", standing).alias("winner"), F.max("figure").alias("figure"))
 

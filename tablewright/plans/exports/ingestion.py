@@ -56,7 +56,8 @@ def registrations_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str
 def csv_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender of each export what to mend: lines rejected per reason, and the first such line."""
     rejected = rejected_lines(parse_registration_lines(spread(REGISTRATION_LINES.load(spark, data_dir))))
-    return rejected.groupBy("file_name", "reason").agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+    by_reason = rejected.groupBy("file_name", "reason")
+    return by_reason.agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +82,5 @@ def profile_csv(spark: SparkSession, input_path: str, output_dir: str | None = N
 
 def listings_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw listings to ``listings.csv`` and load them again; only missing-value tokens change, to null."""
-    return missing_tokens_to_null(OutputFolder(spark, output_dir).write_csv("listings.csv", LISTINGS.load(spark, data_dir)))
+    read_back = OutputFolder(spark, output_dir).write_csv("listings.csv", LISTINGS.load(spark, data_dir))
+    return missing_tokens_to_null(read_back)

@@ -54,7 +54,8 @@ def parse_prices(listings: DataFrame) -> DataFrame:
     rates = F.map_from_arrays(F.lit(list(DOLLAR_RATES)), F.lit(list(DOLLAR_RATES.values())))
     code, amount_text = money_tokens(F.col("price"))
     return (
-        with_columns_once(listings.withColumn("amount_text", amount_text), {"amount": parse_number(F.col("amount_text"))})
+        listings.withColumn("amount_text", amount_text)
+        .transform(with_columns_once, {"amount": parse_number(F.col("amount_text"))})
         .withColumn("currency", F.when(F.col("amount").isNotNull(), code))
         .withColumn("price_usd", F.col("amount") * rates[F.col("currency")])
         .drop("price", "amount_text")

@@ -18,7 +18,8 @@ def _whole(name: str) -> str:
 
 
 def _snapped(value: str) -> str:
-    return f"CASE WHEN {value} <= 5 THEN 4 WHEN {value} <= 7 THEN 6 WHEN {value} <= 10 THEN 8 WHEN {value} > 10 THEN 12 END"
+    return f"""CASE WHEN {value} <= 5 THEN 4 WHEN {value} <= 7 THEN 6
+                    WHEN {value} <= 10 THEN 8 WHEN {value} > 10 THEN 12 END"""
 
 
 _PARSED = rf"""(

@@ -1,7 +1,8 @@
 """The log queries that SQL can state, restated for DuckDB over views named like the tables."""
 
 REGRESSION_METRICS = """
-SELECT model, split_name, count(*) AS n_rows, avg(pow(actual - predicted, 2)) AS mse, avg(abs(actual - predicted)) AS mae,
+SELECT model, split_name, count(*) AS n_rows,
+       avg(pow(actual - predicted, 2)) AS mse, avg(abs(actual - predicted)) AS mae,
        if(min(actual) < max(actual), 1 - mse / var_pop(actual), NULL) AS r2
 FROM regressor_log WHERE isfinite(actual) AND isfinite(predicted) AND split_name IS NOT NULL
 GROUP BY model, split_name
@@ -45,8 +46,10 @@ UNION ALL SELECT DISTINCT model, 0, NULL, 0, 0 FROM corners
 
 MODEL_LEADERBOARD = f"""
 SELECT model, accuracy, roc_auc,
-       if(accuracy IS NULL, NULL, row_number() OVER (ORDER BY accuracy DESC NULLS LAST, model DESC))::INT AS accuracy_rank,
-       if(roc_auc IS NULL, NULL, row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model DESC))::INT AS auc_rank
+       if(accuracy IS NULL, NULL, row_number() OVER (ORDER BY accuracy DESC NULLS LAST, model DESC))::INT
+           AS accuracy_rank,
+       if(roc_auc IS NULL, NULL, row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model DESC))::INT
+           AS auc_rank
 FROM (SELECT DISTINCT model FROM classifier_log)
 LEFT JOIN ({CLASSIFICATION_METRICS}) USING (model) LEFT JOIN ({ROC_AUC}) USING (model)
 """

@@ -31,7 +31,7 @@ def load_split(spark: SparkSession, data_dir: str, n_folds: int = 0) -> Split:
 
 def estimates_by_model(cars: DataFrame, key: str, estimates: Mapping[str, Column]) -> DataFrame:
     """Return (key, split_name, actual, model, predicted) for several models from one scan."""
-    wide = cars.select(key, SPLIT, F.col(LABEL).alias("actual"), *(value.alias(name) for name, value in estimates.items()))
+    wide = cars.withColumns({"actual": F.col(LABEL), **estimates})
     return wide.unpivot([key, SPLIT, "actual"], list(estimates), "model", "predicted")
 
 

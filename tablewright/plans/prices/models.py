@@ -16,7 +16,15 @@ from tablewright.learning.training import training_set
 from tablewright.operators.metrics import regression_errors
 from tablewright.operators.scaling import Scaler, fit_scaler
 from tablewright.operators.splits import SPLIT, TEST, VALIDATION, Split
-from tablewright.plans.prices.design import FEATURES, KEY, LABEL, N_FOLDS, estimates_by_model, held_out_errors, load_split
+from tablewright.plans.prices.design import (
+    FEATURES,
+    KEY,
+    LABEL,
+    N_FOLDS,
+    estimates_by_model,
+    held_out_errors,
+    load_split,
+)
 from tablewright.sources.frames import small_frame
 from tablewright.sources.outputs import OutputFolder
 
@@ -147,7 +155,8 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_errors_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the held-out error of plain least squares down by brand, to show where the features fall short."""
     split, moments = _prepare(spark, data_dir)
-    scored = split.held_out.withColumns({"actual": F.col(LABEL), "predicted": linear.least_squares(moments).prediction()})
+    model = linear.least_squares(moments)
+    scored = split.held_out.withColumns({"actual": F.col(LABEL), "predicted": model.prediction()})
     return regression_errors(scored, ["brand"])
 
 
@@ -155,10 +164,10 @@ def polynomial_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit polynomials of degree 2 to 10 and return their errors on all three splits."""
     split, moments = _prepare(spark, data_dir)
     models = fit_polynomials(split.train, moments, LABEL, POLYNOMIAL_DEGREES)
-    estimates = estimates_by_model(split.rows, KEY, {str(degree): value for degree, value in models.predictions().items()})
+    estimates = {str(degree): estimate for degree, estimate in models.predictions().items()}
     degree = F.col("model").cast("int")
     n_terms = F.lit([count_terms(len(FEATURES), top) for top in range(POLYNOMIAL_DEGREES.stop)])[degree]
-    errors = regression_errors(estimates, ["model", SPLIT])
+    errors = regression_errors(estimates_by_model(split.rows, KEY, estimates), ["model", SPLIT])
     return errors.select(degree.alias("degree"), SPLIT, n_terms.alias("n_terms"), "n_rows", "mse", "mae", "r2")
 
 

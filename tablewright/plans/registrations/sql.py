@@ -32,7 +32,8 @@ _COMPLETE = f"({COMPLETE_REGISTRATIONS})"
 def _numbers(rows: str) -> str:
     """Return (row_id, column_name, v) for every numeric value that is present."""
     doubles = _each("{0}::DOUBLE AS {0}", NUMERIC_COLUMNS)
-    return f"(UNPIVOT (SELECT row_id, {doubles} FROM {rows}) ON COLUMNS(* EXCLUDE row_id) INTO NAME column_name VALUE v)"
+    return f"""(
+UNPIVOT (SELECT row_id, {doubles} FROM {rows}) ON COLUMNS(* EXCLUDE row_id) INTO NAME column_name VALUE v)"""
 
 
 def _profile(table: str, rows: str) -> str:
@@ -48,7 +49,7 @@ WHERE table_name = '{table}'
 
 
 TABLE_PROFILE = " UNION ALL ".join(
-    [_profile("ev_registrations", _ROWS), _profile("car_listings", "car_listings"), _profile("priced_cars", "priced_cars")]
+    [_profile("ev_registrations", _ROWS), *(_profile(table, table) for table in ("car_listings", "priced_cars"))]
 )
 
 TABLE_COMPLETENESS = f"""
@@ -219,7 +220,8 @@ FROM numbers
 
 HISTOGRAMS = f"""
 WITH plotted AS (SELECT * FROM {_numbers(_ROWS)} WHERE column_name IN ('electric_range', 'model_year')),
-     spans AS (SELECT column_name, if(min(v) = max(v), 0.5, 0) AS padding, min(v) - padding AS lo, max(v) + padding AS hi
+     spans AS (SELECT column_name, if(min(v) = max(v), 0.5, 0) AS padding,
+                      min(v) - padding AS lo, max(v) + padding AS hi
                FROM plotted GROUP BY column_name),
      counts AS (SELECT column_name, least(19, floor((v - lo) * 20 / (hi - lo))) AS bin_no, count(*) AS n
                 FROM plotted JOIN spans USING (column_name) GROUP BY ALL)

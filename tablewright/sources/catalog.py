@@ -40,4 +40,7 @@ CLASSIFIER_LOG = Table(
     "classifier_log",
     "log_id bigint, model string, scored_at timestamp_ntz, target int, predicted int, score double",
 )
-REGRESSOR_LOG = Table("regressor_log", "log_id bigint, model string, split_name string, actual double, predicted double")
+REGRESSOR_LOG = Table(
+    "regressor_log",
+    "log_id bigint, model string, split_name string, actual double, predicted double",
+)

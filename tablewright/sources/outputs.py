@@ -15,6 +15,8 @@ from tablewright.sources.scratch import new_path
 
 logger = logging.getLogger(__name__)
 
+_PARAMETERS = "parameters"
+
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Tell whether a Spark write to ``path`` has committed."""
@@ -34,10 +36,6 @@ class OutputFolder:
         """Return where the output of this name lies."""
         return f"{self.root}/{name}"
 
-    def has(self, name: str) -> bool:
-        """Tell whether this output has been written in full."""
-        return is_finished(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """Read a Parquet table."""
         return self.spark.read.parquet(self.path(name))
@@ -63,11 +61,17 @@ class OutputFolder:
         return read_written_csv(self.spark, self.path(name), df.schema)
 
 
-def save_parameters(spark: SparkSession, parameters: Mapping[str, Any], path: str) -> None:
-    """Store fitted values as one JSON document on any file system that Spark can write; floats stay exact."""
-    small_frame(spark, [(json.dumps(parameters),)], "value string").write.mode("overwrite").text(path)
+def save_parameters(spark: SparkSession, parameters: Mapping[str, Any], folder: str) -> None:
+    """Store fitted values as JSON under ``folder``, on any file system that Spark can write; floats stay exact."""
+    document = small_frame(spark, [(json.dumps(parameters),)], "value string")
+    document.write.mode("overwrite").text(f"{folder}/{_PARAMETERS}")
+
+
+def has_parameters(spark: SparkSession, folder: str) -> bool:
+    """Tell whether ``save_parameters`` has finished storing values under ``folder``."""
+    return is_finished(spark, f"{folder}/{_PARAMETERS}")
 
 
-def load_parameters(spark: SparkSession, path: str) -> dict[str, Any]:
+def load_parameters(spark: SparkSession, folder: str) -> dict[str, Any]:
     """Read what ``save_parameters`` stored."""
-    return json.loads(spark.read.text(path).first().value)
+    return json.loads(spark.read.text(f"{folder}/{_PARAMETERS}").first().value)

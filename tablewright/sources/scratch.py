@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _first_use = threading.Lock()
 
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
     folder = tempfile.mkdtemp(prefix="tablewright-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

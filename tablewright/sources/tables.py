@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -12,9 +12,7 @@ from tablewright.functions.columns import column, require_columns
 from tablewright.functions.csv_fields import parse_as
 from tablewright.functions.numbers import parse_whole_number
 from tablewright.sources.csv_files import read_csv_text
-
-# monotonically_increasing_id keeps a row's place within its task in this many low bits.
-_POSITION_BITS = 33
+from tablewright.sources.scratch import staged_table
 
 
 @dataclass(frozen=True)
@@ -63,21 +61,25 @@ class Table:
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:
+        """Parse the files once into a staged table, since every job reads its input several times."""
         text = read_csv_text(spark, path)
         headings = [re.sub(r"\W+", "_", heading.lower()).strip("_") for heading in text.columns]
         text = text.toDF(*(self.header_aliases.get(heading, heading) for heading in headings))
-        if self.key not in text.columns:
-            text = text.withColumn(self.key, _place_in_files(text))
-        schema = self.schema
-        require_columns(text, schema.names)
-        return text.select(*(_typed_or_fail(declared).alias(declared.name) for declared in schema))
-
-
-def _place_in_files(scan: DataFrame) -> Column:
-    """Return an id that grows with file name and then with position; each file is read by one task."""
-    file_no = F.array_position(F.lit(sorted(scan.inputFiles())), F.input_file_name()) - 1
-    position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
-    return F.shiftleft(file_no, _POSITION_BITS) + position + 1
+        has_key = self.key in text.columns
+        fields = self.schema if has_key else self.schema[1:]
+        require_columns(text, fields.names)
+        typed = text.select(*(_typed_or_fail(declared).alias(declared.name) for declared in fields))
+        return staged_table(typed) if has_key else _numbered_in_file_order(typed, self.key)
+
+
+def _numbered_in_file_order(scan: DataFrame, key: str) -> DataFrame:
+    """Number rows from 1 by file name and position. A file is read by one task, so its places are consecutive."""
+    placed = staged_table(scan.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}))
+    files = placed.groupBy("_file").agg(F.count("*").alias("n_rows"), F.max("_place").alias("last_place"))
+    # The window sees one row per file.
+    shift = F.sum("n_rows").over(Window.orderBy("_file")) - F.col("last_place")
+    shifted = placed.join(files.select("_file", shift.alias("_shift")), "_file")
+    return shifted.select((F.col("_place") + F.col("_shift")).alias(key), *map(column, scan.columns))
 
 
 def _typed_or_fail(declared: StructField) -> Column:

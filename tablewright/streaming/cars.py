@@ -8,7 +8,7 @@ from tablewright.plans.listings.cleaner import SPECIFICATIONS, ListingCleaner, p
 from tablewright.plans.listings.cleaning import train_listing_cleaner
 from tablewright.plans.prices.study import train_price_model
 from tablewright.sources.catalog import LISTINGS, PRICED_CARS
-from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.outputs import OutputFolder, has_parameters
 from tablewright.streaming.sinks import CATCH_UP, Pace, append_to_table
 
 CLEANED_TABLE, ESTIMATES_TABLE = "cleaned_listings", "price_estimates"
@@ -36,16 +36,18 @@ def start_price_scoring(
 def stream_listing_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from a data folder's listings, unless a resumed run already has, and then clean them as a stream."""
     output, listings = OutputFolder(spark, output_dir), LISTINGS.path_in(data_dir)
-    if not output.has("listing_cleaner"):
-        train_listing_cleaner(spark, listings, output.path("listing_cleaner"))
-    start_listing_cleaning(spark, listings, output.path("listing_cleaner"), output.root).awaitTermination()
+    model_path = output.path("listing_cleaner")
+    if not has_parameters(spark, model_path):
+        train_listing_cleaner(spark, listings, model_path)
+    start_listing_cleaning(spark, listings, model_path, output.root).awaitTermination()
     return output.read(CLEANED_TABLE)
 
 
 def stream_price_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on a data folder's training cars, unless a resumed run already has, and then score all cars as a stream."""
     output, cars = OutputFolder(spark, output_dir), PRICED_CARS.path_in(data_dir)
-    if not output.has("price_model"):
-        train_price_model(spark, cars, output.path("price_model"))
-    start_price_scoring(spark, cars, output.path("price_model"), output.root).awaitTermination()
+    model_path = output.path("price_model")
+    if not has_parameters(spark, model_path):
+        train_price_model(spark, cars, model_path)
+    start_price_scoring(spark, cars, model_path, output.root).awaitTermination()
     return output.read(ESTIMATES_TABLE)

@@ -27,7 +27,9 @@ def _tally(parsed: DataFrame) -> DataFrame:
     )
 
 
-def start_registration_ingest(spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_registration_ingest(
+    spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Parse arriving lines into ``registrations``, ``quarantine`` and ``line_tallies``, one partition per batch."""
     output = OutputFolder(spark, output_dir)
 
@@ -51,7 +53,9 @@ def file_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def start_make_year_counts(spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_make_year_counts(
+    spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep ``make_year_counts`` current. There is no watermark: an old model year counts whenever it arrives."""
     complete = drop_incomplete(REGISTRATIONS.read_stream(spark, input_path, pace.files_per_batch))
     counts = value_counts(complete, ["make", "model_year"]).withColumnRenamed(COUNT, "n_vehicles")

@@ -19,7 +19,9 @@ def test_integers_are_digits_that_fit_64_bits(spark):
 
 def test_whole_numbers_may_have_any_decimal_form(spark):
     readable = {"4": 4, "4.0": 4, "4.": 4, ".0": 0, "4e2": 400, "2.5e1": 25, "9007199254740993.0": 2**53 + 1}
-    check(spark, numbers.parse_whole_number, readable | dict.fromkeys(["4.5", "1e19", "9223372036854775808", "4d", "nan"]))
+    check(
+        spark, numbers.parse_whole_number, readable | dict.fromkeys(["4.5", "1e19", "9223372036854775808", "4d", "nan"])
+    )
 
 
 @pytest.mark.parametrize("parse", [numbers.parse_number, numbers.parse_whole_number])

@@ -47,7 +47,9 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_grown(spark, monkeypatch):
 
     n_groves, in_tasks = scores(2)
     assert n_groves == 1 and len(in_tasks) == 300 and np.mean(in_tasks.predicted == in_tasks.label) > 0.85
-    limits = {"MIN_TASK_ROWS": 100, "MAX_TOP_NODES": 500, "NODES_PER_PASS": 20, "ROWS_PER_PARCEL": 16, "PARCELS_PER_SHARD": 4}
+    limits = {
+        "MIN_TASK_ROWS": 100, "MAX_TOP_NODES": 500, "NODES_PER_PASS": 20, "ROWS_PER_PARCEL": 16, "PARCELS_PER_SHARD": 4
+    }
     for name, value in limits.items():
         monkeypatch.setattr(forest, name, value)
     n_groves, across_tasks = scores(5)

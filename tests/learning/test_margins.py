@@ -40,10 +40,12 @@ def test_a_radial_machine_reaches_the_exact_objective_and_can_be_stored(spark, t
     model = fitted(split, fit_svm, kernel="rbf")
     gram = np.exp(-gamma * np.square(features[:, None] - features).sum(axis=2))
     coefficients, _ = brute_force.exact_svm(gram, labels, tolerance=1e-6)
-    assert model.objective == pytest.approx(np.abs(coefficients).sum() - coefficients @ gram @ coefficients / 2, rel=2e-3)
+    dual_objective = np.abs(coefficients).sum() - coefficients @ gram @ coefficients / 2
+    assert model.objective == pytest.approx(dual_objective, rel=2e-3)
 
     model.save(spark, str(tmp_path / "model"))
-    assert rows_of(MarginClassifier.load(spark, str(tmp_path / "model")).score(split.rows)) == rows_of(model.score(split.rows))
+    loaded = MarginClassifier.load(spark, str(tmp_path / "model"))
+    assert rows_of(loaded.score(split.rows)) == rows_of(model.score(split.rows))
 
 
 @pytest.mark.parametrize("penalty", [Penalty.L1, Penalty.L2])

@@ -19,7 +19,9 @@ def table():
     generator = np.random.default_rng(6)
     a, b = generator.normal(size=(2, 300))
     brand = generator.choice(["x", "y", "z", None], 300)
-    columns = {"id": range(300), "a": a, "twice.a": 2 * a + 1, "b": 1e6 + b, "constant": 0.1, "brand": brand, "twin": brand}
+    columns = {
+        "id": range(300), "a": a, "twice.a": 2 * a + 1, "b": 1e6 + b, "constant": 0.1, "brand": brand, "twin": brand
+    }
     table = shuffled(pd.DataFrame(columns), "id", with_validation=True)
     table.loc[0, "brand"] = "z only in test"
     return table.assign(line=3 * table.a + 5, curve=table.a**3 - table.a * (table.b - 1e6) + (table.brand == "y"))
@@ -77,7 +79,9 @@ def test_a_polynomial_is_recovered_from_its_own_degree_on(split, features):
 
 def test_polynomials_of_a_constant_predict_the_mean(split, table):
     models = fit_polynomials(split.train, SplitMoments.of(split, ["constant"], "line"), "line", [2])
-    assert split.test.select(models.predictions()[2]).first()[0] == pytest.approx(table.line[table.split_name == "train"].mean())
+    assert split.test.select(models.predictions()[2]).first()[0] == pytest.approx(
+        table.line[table.split_name == "train"].mean()
+    )
 
 
 @pytest.mark.parametrize("max_dense_terms", [categorical.MAX_DENSE_TERMS, 0], ids=["direct", "iterative"])

@@ -39,7 +39,9 @@ def parsed(spark, texts):
 
 def test_every_line_is_skipped_accepted_or_rejected_on_its_own(spark):
     rows = parsed(spark, ["Name,Count,Price", "", *ACCEPTED, *REJECTED]).collect()
-    by_status = {status: [row for row in rows if row.status == status] for status in ("skipped", "accepted", "rejected")}
+    by_status = {
+        status: [row for row in rows if row.status == status] for status in ("skipped", "accepted", "rejected")
+    }
     assert {row.no for row in by_status["skipped"]} == {0, 1}
     assert {row.line: (row.name, row["count"], row.price) for row in by_status["accepted"]} == ACCEPTED
     assert {row.line: row.reason for row in by_status["rejected"]} == REJECTED

@@ -27,7 +27,9 @@ def test_bin_edges_are_exact_fractions(spark):
 def test_whiskers_end_at_data_or_at_the_box(spark):
     groups = {1.0: [0, 5, 5, 5, 5, 9], 2.0: [0, 0, 0, 100], 3.0: [4, None], None: [1], math.nan: [1]}
     rows = [(group, value) for group, values in groups.items() for value in values]
-    boxes = BoxPlots.of(frame(spark, [(no, *row) for no, row in enumerate(rows)], "id int, g double, v int"), "id", "v", ["g"])
+    boxes = BoxPlots.of(
+        frame(spark, [(no, *row) for no, row in enumerate(rows)], "id int, g double, v int"), "id", "v", ["g"]
+    )
     assert rows_of(boxes.statistics().drop("group_column")) == [
         ("1", 6, 5.0, 5.0, 5.0, 5.0, 5.0, 2),
         ("2", 4, 0.0, 0.0, 25.0, 0.0, 25.0, 1),
@@ -38,7 +40,8 @@ def test_whiskers_end_at_data_or_at_the_box(spark):
 
 def test_a_density_encloses_its_share_of_the_rows(spark):
     rows = [(0, 3.0), (0, 3.0), *((1, float(value)) for value in range(6)), (1, None)]
-    curves = density_curves(frame(spark, rows, "label int, value double"), ["value"], "label").toPandas().sort_values("x")
+    df = frame(spark, rows, "label int, value double")
+    curves = density_curves(df, ["value"], "label").toPandas().sort_values("x")
     assert set(curves.label) == {1} and len(curves) == 200
     assert np.trapezoid(curves.density, curves.x) == pytest.approx(6 / 8, abs=0.001)
 

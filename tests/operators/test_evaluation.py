@@ -33,7 +33,9 @@ def models():
 
 @pytest.fixture(scope="module")
 def log(spark, models):
-    rows = [(name, *row) for name, (targets, scores) in models.items() for row in zip(targets.tolist(), scores.tolist())]
+    rows = [
+        (name, *row) for name, (targets, scores) in models.items() for row in zip(targets.tolist(), scores.tolist())
+    ]
     return frame(spark, [*rows, ("plain", None, 1.0), ("plain", 1, math.nan), ("unscored", 1, None)], SCORES)
 
 
@@ -56,7 +58,9 @@ def test_ranks_are_never_shared(spark, without_adaptive_execution):
 @pytest.mark.parametrize(("area", "error"), [(roc.area_under_roc, 1e-12), (roc.approximate_area_under_roc, 0.002)])
 def test_area_is_the_share_of_rightly_ordered_pairs(log, models, area, error):
     expected = {
-        name: (targets.sum(), (1 - targets).sum(), pytest.approx(brute_force.area_under_roc(targets, scores), abs=error))
+        name: (
+            targets.sum(), (1 - targets).sum(), pytest.approx(brute_force.area_under_roc(targets, scores), abs=error)
+        )
         for name, (targets, scores) in models.items()
         if name != "one class"
     }

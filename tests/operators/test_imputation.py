@@ -12,7 +12,9 @@ SCHEMA = "id bigint, `size.cm` double, `colour name` string, empty string"
 @pytest.fixture
 def gappy(spark):
     sizes, colours = [1.0, 2.0, math.nan, 3.0, 10.0, None, None], [None, "b", None, "", "b", "", None]
-    return frame(spark, [(10 * no, size, colour, None) for no, (size, colour) in enumerate(zip(sizes, colours))], SCHEMA)
+    return frame(
+        spark, [(10 * no, size, colour, None) for no, (size, colour) in enumerate(zip(sizes, colours))], SCHEMA
+    )
 
 
 def columns_of(df):

@@ -42,9 +42,13 @@ def test_long_values_count_towards_the_size(spark, monkeypatch):
 
 def test_a_hot_key_is_cogrouped_in_bounded_shards(skewed, lookup):
     def sizes(key, rows, partners):
-        return pa.table({"key": pa.array([key[0].as_py()], pa.string()), "rows": [rows.num_rows], "partners": [partners.num_rows]})
+        return pa.table(
+            {"key": pa.array([key[0].as_py()], pa.string()), "rows": [rows.num_rows], "partners": [partners.num_rows]}
+        )
 
-    shards = joins.cogroup_in_shards(skewed, lookup, ["key"], 100).applyInArrow(sizes, "key string, rows long, partners long")
+    shards = joins.cogroup_in_shards(skewed, lookup, ["key"], 100).applyInArrow(
+        sizes, "key string, rows long, partners long"
+    )
     found = shards.toPandas()
     assert found.rows.sum() == 2000 and found.rows.max() < 150
     assert set(found[found.key == "hot"].partners) == {2}

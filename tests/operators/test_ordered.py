@@ -28,7 +28,9 @@ def test_windows_carry_across_ranges(spark, descending):
         amount_next=amounts.shift(-1),
         place=amounts.cumcount() + 1,
     )
-    pd.testing.assert_frame_equal(found.toPandas().sort_values("the.key", ascending=not descending, ignore_index=True), expected)
+    pd.testing.assert_frame_equal(
+        found.toPandas().sort_values("the.key", ascending=not descending, ignore_index=True), expected
+    )
 
 
 def test_keys_beyond_the_precision_of_doubles_keep_their_order(spark):
@@ -42,4 +44,6 @@ def test_text_is_numbered_by_code_point_across_partitions(spark, without_adaptiv
     texts = sorted(["", " ", "Z", "a", "é", "é", "￿", "😀", *map(str, range(50))])
     ordered = OrderedRows.by_sorting(frame(spark, [(text,) for text in texts], "text string"), ["text"])
     assert ordered.rows.select(RANGE).distinct().count() > 1
-    assert rows_of(ordered.with_row_numbers("place").result(), "place") == [(text, no + 1) for no, text in enumerate(texts)]
+    assert rows_of(
+        ordered.with_row_numbers("place").result(), "place"
+    ) == [(text, no + 1) for no, text in enumerate(texts)]

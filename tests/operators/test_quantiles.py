@@ -33,7 +33,9 @@ def test_narrowing_finds_exact_quantiles(spark, table, monkeypatch, margin):
 
 def test_missing_values_are_skipped(spark):
     values = [1.0, 2.0, 3.0, 10.0, None, math.nan]
-    df = frame(spark, [(value, None, zero) for value, zero in zip(values, [0.0, -0.0] * 3)], "a double, b int, c double")
+    df = frame(
+        spark, [(value, None, zero) for value, zero in zip(values, [0.0, -0.0] * 3)], "a double, b int, c double"
+    )
     assert quantiles.exact_quantiles(df, ["a", "b", "c"], [0.5]) == {"a": [2.5], "b": [None], "c": [0.0]}
 
 

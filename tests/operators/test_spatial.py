@@ -16,7 +16,9 @@ REGIONS = {
 
 def test_both_coordinates_are_read_or_neither(spark):
     readable = {"POINT (-122.3 47.6)": (-122.3, 47.6), " point\t((1  2) 3)": (1.0, 2.0), "x 1e1 .5": (10.0, 0.5)}
-    unreadable = ["POINT(1 2)", "POINT EMPTY", "POINT (1 nan)", "POINT (1,2 3)", "POINT ( 1 2)", "POINT (1 2)x", "", None]
+    unreadable = [
+        "POINT(1 2)", "POINT EMPTY", "POINT (1 nan)", "POINT (1,2 3)", "POINT ( 1 2)", "POINT (1 2)x", "", None
+    ]
     cases = readable | dict.fromkeys(unreadable, (None, None))
     located = with_coordinates(frame(spark, [(text,) for text in cases], "text string"), "text")
     assert {row.text: row[1:] for row in located.collect()} == cases
@@ -33,5 +35,8 @@ def test_borders_are_inside_and_holes_outside(spark, monkeypatch, broadcast_byte
         "shape",
     )
     assert rows_of(found, "longitude", "latitude", "name") == sorted(
-        (*point, name) for name, shape in REGIONS.items() for point in points if brute_force.covers(brute_force.rings(shape), *point)
+        (*point, name)
+        for name, shape in REGIONS.items()
+        for point in points
+        if brute_force.covers(brute_force.rings(shape), *point)
     )

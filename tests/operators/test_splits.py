@@ -8,7 +8,9 @@ from tests.support import fold_numbers, frame, physical_plan, rows_of, shuffled
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 7, 100, 569])
 def test_splits_and_folds_equal_those_of_a_full_sort(spark, monkeypatch, n_rows):
     monkeypatch.setattr(splits, "DIGITS_PER_PASS", 1)
-    table = pd.DataFrame({"id": [2**62 - 3 * no for no in range(n_rows)], "label": [no % 5 // 3 for no in range(n_rows)]})
+    table = pd.DataFrame(
+        {"id": [2**62 - 3 * no for no in range(n_rows)], "label": [no % 5 // 3 for no in range(n_rows)]}
+    )
     df = frame(spark, table.itertuples(index=False), "id bigint, label int")
     split = splits.split_rows(df, "id", 0.2, 0.25, n_folds=5, stratify_folds_by="label")
 

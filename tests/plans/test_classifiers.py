@@ -20,7 +20,9 @@ def part(data_dir, split_name):
     table = shuffled(pd.read_parquet(CELL_SAMPLES.path_in(data_dir)), "sample_id")
     table = table[table.split_name == split_name]
     labels = table.target.to_numpy()
-    return SimpleNamespace(ids=table.sample_id.to_numpy(), features=np.stack(table.features), labels=labels, signs=2.0 * labels - 1)
+    return SimpleNamespace(
+        ids=table.sample_id.to_numpy(), features=np.stack(table.features), labels=labels, signs=2.0 * labels - 1
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,9 @@ def held_out(data_dir):
 def nearest_labels(train, held_out):
     """Per metric, the labels of each test sample's forty nearest training samples."""
     return {
-        metric: train.labels[[brute_force.nearest(metric, row, train.features, train.ids, 40) for row in held_out.features]]
+        metric: train.labels[
+            [brute_force.nearest(metric, row, train.features, train.ids, 40) for row in held_out.features]
+        ]
         for metric in METRICS
     }
 
@@ -50,7 +54,9 @@ def cv_accuracies(train):
         results[metric] = [Fraction(0)] * 40
         for own in (folds == fold for fold in range(5)):
             others, ids = train.features[~own], train.ids[~own]
-            labels = train.labels[~own][[brute_force.nearest(metric, row, others, ids, 40) for row in train.features[own]]]
+            labels = train.labels[~own][
+                [brute_force.nearest(metric, row, others, ids, 40) for row in train.features[own]]
+            ]
             is_correct = (2 * labels.cumsum(axis=1) > np.arange(1, 41)) == train.labels[own, None]
             for place, n_correct in enumerate(is_correct.sum(axis=0).tolist()):
                 results[metric][place] += Fraction(n_correct, 5 * len(labels))
@@ -91,7 +97,8 @@ def test_l2_logistic_model_is_optimal_and_survives_storage(spark, data_dir, tmp_
     is_penalised = np.arange(31) > 0
     assert objective == pytest.approx(loss + weights[1:] @ weights[1:] / 2)
     gradient += is_penalised * weights
-    assert gradient @ np.linalg.solve(log_loss_hessian(train, weights) + np.diag(is_penalised), gradient) < 1e-6 * objective
+    hessian = log_loss_hessian(train, weights) + np.diag(is_penalised)
+    assert gradient @ np.linalg.solve(hessian, gradient) < 1e-6 * objective
     chances = sigmoid(with_ones(held_out.features) @ weights)
     assert_reported(spark, tmp_path, held_out, chances > 0.5, chances)
 
@@ -170,7 +177,9 @@ def test_boosted_stumps_replay_on_the_training_rows(spark, data_dir, tmp_path, t
         error = weights[is_wrong].sum() / weights.sum()
         assert (stump.weighted_error, stump.vote) == pytest.approx((error, np.log((1 - error) / error)))
         weights[is_wrong] *= np.exp(stump.vote)
-        says = np.where(held_out.features[:, stump.feature_no - 1] <= stump.threshold, stump.class_low, stump.class_high)
+        says = np.where(
+            held_out.features[:, stump.feature_no - 1] <= stump.threshold, stump.class_low, stump.class_high
+        )
         lead += stump.vote * (2 * says - 1)
     assert np.mean((lead > 0) == held_out.labels) >= 0.8
     assert_reported(spark, tmp_path, held_out, lead > 0, lead)
@@ -206,7 +215,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir, train,
     place_of, hits = pd.Series(range(len(train.ids)), train.ids), []
     for sample_id, row in zip(held_out.ids, held_out.features):
         own, distances = found.get_group(sample_id), brute_force.distances("euclidean", row, train.features)
-        assert own.rank_no.tolist() == [1, 2, 3, 4, 5] and own.neighbour_id.is_unique and own.distance.is_monotonic_increasing
+        assert own.rank_no.tolist() == [1, 2, 3, 4, 5]
+        assert own.neighbour_id.is_unique and own.distance.is_monotonic_increasing
         np.testing.assert_allclose(own.distance, distances[place_of[own.neighbour_id]])
         np.testing.assert_array_equal(own.neighbour_target, train.labels[place_of[own.neighbour_id]])
         hits.extend(own.distance <= np.sort(distances)[4] + 1e-9)

@@ -11,7 +11,8 @@ from tests import brute_force
 
 def test_approximate_area_is_close_to_the_exact_one(spark, data_dir, database):
     expected = {row[:3]: row[3] for row in database.sql(sql.ROC_AUC).fetchall()}
-    assert {row[:3]: row[3] for row in quality.approx_roc_auc(spark, data_dir).collect()} == pytest.approx(expected, abs=0.002)
+    found = {row[:3]: row[3] for row in quality.approx_roc_auc(spark, data_dir).collect()}
+    assert found == pytest.approx(expected, abs=0.002)
 
 
 def test_calibration_is_optimal_and_applied_to_every_used_row(spark, data_dir, tmp_path):
@@ -21,6 +22,10 @@ def test_calibration_is_optimal_and_applied_to_every_used_row(spark, data_dir, t
     assert {name: fit.n_rows for name, fit in fits.items()} == used.size().to_dict() == written.size().to_dict()
     for name, rows in written:
         fit = fits[name]
-        loss, gradient = brute_force.platt_loss_and_gradient(rows.target.to_numpy(), rows.score.to_numpy(), fit.slope, fit.intercept)
+        loss, gradient = brute_force.platt_loss_and_gradient(
+            rows.target.to_numpy(), rows.score.to_numpy(), fit.slope, fit.intercept
+        )
         assert fit.mean_loss == pytest.approx(loss, abs=1e-9) and np.abs(gradient).max() < 1e-9
-        np.testing.assert_allclose(rows.probability, brute_force.sigmoid(fit.slope * rows.score + fit.intercept), atol=1e-12)
+        np.testing.assert_allclose(
+            rows.probability, brute_force.sigmoid(fit.slope * rows.score + fit.intercept), atol=1e-12
+        )

@@ -139,7 +139,10 @@ def test_actual_against_predicted(spark, data_dir, cars, tuned):
     prices = cars.table.groupby("split_name").price_z
     for name, (*_, estimates) in tuned.items():
         expected = cars.table[["car_id", "split_name"]].assign(
-            actual=cars.labels, predicted=estimates, actual_min=prices.transform("min"), actual_max=prices.transform("max")
+            actual=cars.labels,
+            predicted=estimates,
+            actual_min=prices.transform("min"),
+            actual_max=prices.transform("max"),
         )
         pd.testing.assert_frame_equal(found.loc[name], expected[~cars.is_train].set_index("car_id").sort_index())
 
@@ -161,7 +164,9 @@ def test_forward_selection(spark, data_dir, cars, selection):
 def test_polynomial_sweep(spark, data_dir, cars):
     rows = models.polynomial_sweep(spark, data_dir).orderBy("degree").collect()
     for degree in (2, 3, 4):
-        assert_errors([row for row in rows if row.degree == degree], cars, cars.polynomial(degree), ("train", *HELD_OUT))
+        assert_errors(
+            [row for row in rows if row.degree == degree], cars, cars.polynomial(degree), ("train", *HELD_OUT)
+        )
     on_train = [row for row in rows if row.split_name == "train"]
     assert [row.n_terms for row in on_train] == [21, 56, 126, 252, 462, 792, 1287, 2002, 3003]
     assert np.diff([row.r2 for row in on_train]).min() > -1e-6

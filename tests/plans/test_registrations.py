@@ -44,11 +44,16 @@ def test_kendall_correlation(spark, data_dir, registrations):
 def test_points_per_region(spark, data_dir, database):
     points = database.sql(f"SELECT longitude x, latitude y, count(*) n FROM ({sql.VEHICLE_POINTS}) GROUP BY ALL").df()
     expected = set()
-    for region_id, name, boundary in database.sql("SELECT region_id, region_name, boundary FROM county_subdivisions").fetchall():
+    regions = database.sql("SELECT region_id, region_name, boundary FROM county_subdivisions").fetchall()
+    for region_id, name, boundary in regions:
         rings = brute_force.rings(boundary)
         corners = np.concatenate(rings)
-        near = points[((points[["x", "y"]] >= corners.min(axis=0)) & (points[["x", "y"]] <= corners.max(axis=0))).all(axis=1)]
-        expected.add((region_id, name, sum(n for x, y, n in near.itertuples(index=False) if brute_force.covers(rings, x, y))))
+        near = points[
+            ((points[["x", "y"]] >= corners.min(axis=0)) & (points[["x", "y"]] <= corners.max(axis=0))).all(axis=1)
+        ]
+        expected.add(
+            (region_id, name, sum(n for x, y, n in near.itertuples(index=False) if brute_force.covers(rings, x, y)))
+        )
     assert set(exploration.vehicle_points_by_region(spark, data_dir).collect()) == expected
 
 
@@ -70,7 +75,9 @@ def test_scatter_samples_resemble_the_table(spark, data_dir, registrations):
         eligible = registrations[["row_id", *pair]].dropna().set_axis(["row_id", "x", "y"], axis=1)
         assert len(sample) == sample.merge(eligible).row_id.nunique() == 1000
         for name in eligible:
-            shares = [np.searchsorted(np.sort(side[name]), eligible[name], "right") / len(side) for side in (sample, eligible)]
+            shares = [
+                np.searchsorted(np.sort(side[name]), eligible[name], "right") / len(side) for side in (sample, eligible)
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.08
 
 
@@ -80,11 +87,15 @@ def test_cleaning_can_be_repeated_and_keeps_the_unscaled_table(spark, data_dir,
     encoded = pd.concat(pd.read_csv(path) for path in (tmp_path / "encoded.csv").glob("*.csv"))
     expected = database.sql(f"SELECT count(*), sum(electric_range) FROM ({sql.COMPLETE_REGISTRATIONS})").fetchall()
     assert [(len(encoded), encoded.electric_range.sum())] == expected and cleaned.count() == len(encoded)
-    for name, statement in (("missing_values", sql.MISSING_REPORT), ("missing_value_strategies", sql.IMPUTATION_STRATEGY_COMPARISON)):
+    for name, statement in (
+        ("missing_values", sql.MISSING_REPORT), ("missing_value_strategies", sql.IMPUTATION_STRATEGY_COMPARISON)
+    ):
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), database, statement)
 
 
-@pytest.mark.parametrize("mistake", [{"encoded_column": "colour"}, {"scaled_columns": ["make"]}, {"scaling_method": "log"}])
+@pytest.mark.parametrize(
+    "mistake", [{"encoded_column": "colour"}, {"scaled_columns": ["make"]}, {"scaling_method": "log"}]
+)
 def test_cleaning_refuses_a_mistake_before_it_writes(spark, data_dir, tmp_path, mistake):
     with pytest.raises(ValueError):
         preparation.clean_registrations(spark, REGISTRATIONS.path_in(data_dir), tmp_path, **mistake)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tablewright.sources.outputs import OutputFolder, load_parameters, save_parameters
+from tablewright.sources.outputs import OutputFolder, has_parameters, load_parameters, save_parameters
 from tablewright.sources.scratch import checkpoint, shared_folder, staged_table
 
 
@@ -35,8 +35,10 @@ def test_only_a_local_session_may_do_without_the_setting():
         shared_folder(session_on("yarn"))
 
 
-def test_parameters_are_stored_exactly(spark, tmp_path):
-    parameters, output = {"weights": [0.1 + 0.2, 1e-300], "name": "é\n", "unit": None}, OutputFolder(spark, tmp_path)
-    assert not output.has("model")
-    save_parameters(spark, parameters, output.path("model"))
-    assert output.has("model") and load_parameters(spark, output.path("model")) == parameters
+def test_parameters_are_stored_exactly_and_beside_other_files(spark, tmp_path):
+    parameters = {"weights": [0.1 + 0.2, 1e-300], "name": "é\n", "unit": None}
+    (tmp_path / "notes.txt").touch()
+    assert not has_parameters(spark, str(tmp_path))
+    save_parameters(spark, parameters, str(tmp_path))
+    assert has_parameters(spark, str(tmp_path)) and load_parameters(spark, str(tmp_path)) == parameters
+    assert (tmp_path / "notes.txt").exists()

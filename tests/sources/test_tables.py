@@ -14,8 +14,7 @@ def test_csv_columns_are_found_by_heading_and_rows_numbered_in_file_order(spark,
     (folder / "b c.csv").write_text(header + "NA,2021.0,second,x\n3,,third,x\n")
     cars = CARS.read(spark, str(folder))
     assert cars.schema.simpleString() == CARS.schema.simpleString()
-    assert [row[1:] for row in rows_of(cars)] == [("first", 2020, 1.5), ("second", 2021, None), ("third", None, 3.0)]
-    assert cars.select("car_id").distinct().count() == 3
+    assert rows_of(cars) == [(1, "first", 2020, 1.5), (2, "second", 2021, None), (3, "third", None, 3.0)]
 
 
 def test_a_value_of_the_wrong_type_fails_loudly(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Streams that get their rows shuffled, in several runs and with a crash between, end like the batch query."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 
@@ -17,7 +19,7 @@ def deliver_with_a_crash(table, data_dir, folder, start):
     first, *rest = np.array_split(np.random.default_rng(10).permutation(len(rows)), 3)
     inbox.mkdir()
     pq.write_table(rows.take(first), inbox / "first.parquet")
-    start(str(inbox), str(output), Pace(files_per_batch=1)).awaitTermination()
+    start(str(inbox), output_dir=str(output), pace=Pace(files_per_batch=1)).awaitTermination()
 
     # Without its commit mark, the batch looks as if the stream had died just after writing its output.
     [commits] = output.glob("*_progress/commits")
@@ -25,33 +27,32 @@ def deliver_with_a_crash(table, data_dir, folder, start):
         mark.unlink()
     for no, part in enumerate(rest):
         pq.write_table(rows.take(part), inbox / f"later_{no}.parquet")
-    resumed = start(str(inbox), str(output), Pace(files_per_batch=1))
+    resumed = start(str(inbox), output_dir=str(output), pace=Pace(files_per_batch=1))
     resumed.awaitTermination()
     assert [progress.batchId for progress in resumed.recentProgress] == [0, 1, 2]
     return output
 
 
 def test_ingest(spark, data_dir, database, tmp_path):
-    output = deliver_with_a_crash(
-        catalog.REGISTRATION_LINES, data_dir, tmp_path, lambda *paths: registrations.start_registration_ingest(spark, *paths)
-    )
+    start = partial(registrations.start_registration_ingest, spark)
+    output = deliver_with_a_crash(catalog.REGISTRATION_LINES, data_dir, tmp_path, start)
     quality = registrations.file_quality(spark, output)
     assert_matches_sql(quality, database, sql.FILE_QUALITY)
-    assert_matches_sql(spark.read.parquet(str(output / "registrations")).drop("batch_no"), database, REGISTRATIONS_CSV_INGEST)
+    assert_matches_sql(
+        spark.read.parquet(str(output / "registrations")).drop("batch_no"), database, REGISTRATIONS_CSV_INGEST
+    )
     assert spark.read.parquet(str(output / "quarantine")).count() == quality.toPandas().n_rejected.sum()
 
 
 def test_running_counts(spark, data_dir, database, tmp_path):
-    output = deliver_with_a_crash(
-        catalog.REGISTRATIONS, data_dir, tmp_path, lambda *paths: registrations.start_make_year_counts(spark, *paths)
-    )
+    start = partial(registrations.start_make_year_counts, spark)
+    output = deliver_with_a_crash(catalog.REGISTRATIONS, data_dir, tmp_path, start)
     assert_matches_sql(spark.read.parquet(str(output / "make_year_counts")), database, sql.MAKE_YEAR_COUNTS)
 
 
 def test_daily_metrics(spark, data_dir, database, tmp_path):
-    output = deliver_with_a_crash(
-        catalog.CLASSIFIER_LOG, data_dir, tmp_path, lambda *paths: monitoring.start_daily_metrics(spark, *paths)
-    )
+    start = partial(monitoring.start_daily_metrics, spark)
+    output = deliver_with_a_crash(catalog.CLASSIFIER_LOG, data_dir, tmp_path, start)
     assert_matches_sql(spark.read.parquet(str(output / "daily_metrics")), database, sql.DAILY_CLASSIFIER_METRICS)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
@@ -59,9 +60,8 @@ def test_daily_metrics(spark, data_dir, database, tmp_path):
 def test_listing_cleaning(spark, data_dir, database, tmp_path):
     model = str(tmp_path / "model")
     train_listing_cleaner(spark, catalog.LISTINGS.path_in(data_dir), model)
-    output = deliver_with_a_crash(
-        catalog.LISTINGS, data_dir, tmp_path, lambda inbox, *rest: cars.start_listing_cleaning(spark, inbox, model, *rest)
-    )
+    start = partial(cars.start_listing_cleaning, spark, model_path=model)
+    output = deliver_with_a_crash(catalog.LISTINGS, data_dir, tmp_path, start)
     assert_matches_sql(spark.read.parquet(str(output / "cleaned_listings")), database, sql.CLEANED_LISTINGS)
 
 
@@ -69,7 +69,6 @@ def test_price_scoring(spark, data_dir, tmp_path):
     at_once = sorted(cars.stream_price_scoring(spark, data_dir, tmp_path / "at_once").collect())
     assert sorted(cars.stream_price_scoring(spark, data_dir, tmp_path / "at_once").collect()) == at_once
     model = str(tmp_path / "at_once" / "price_model")
-    output = deliver_with_a_crash(
-        catalog.PRICED_CARS, data_dir, tmp_path, lambda inbox, *rest: cars.start_price_scoring(spark, inbox, model, *rest)
-    )
+    start = partial(cars.start_price_scoring, spark, model_path=model)
+    output = deliver_with_a_crash(catalog.PRICED_CARS, data_dir, tmp_path, start)
     assert sorted(spark.read.parquet(str(output / "price_estimates")).collect()) == at_once

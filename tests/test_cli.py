@@ -57,6 +57,8 @@ def test_a_stored_classifier_scores_unlabelled_samples(spark, data_dir, tmp_path
     table = pd.read_parquet(samples)
     table.drop(columns="target").to_parquet(tmp_path / "new.parquet")
     run(spark, "train-classifier", "--input", samples, "--model", tmp_path / "model")
-    run(spark, "score-samples", "--input", tmp_path / "new.parquet", "--model", tmp_path / "model", "--output", tmp_path)
+    run(
+        spark, "score-samples", "--input", tmp_path / "new.parquet", "--model", tmp_path / "model", "--output", tmp_path
+    )
     scored = pd.read_parquet(tmp_path / "scores").merge(table)
     assert len(scored) == len(table) and (scored.predicted == scored.target).mean() > 0.85
