@@ -1,11 +1,25 @@
 """Bin features at quantiles, and find the best split from class weights per bin. Both tree ensembles build on this."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 
+from tablewright.learning.training import TrainingSet
+
 MAX_BINS = 256
+# Together these place a quantile to about one row in ten million.
+_NARROWING_PASSES = 3
+_PROBES_PER_QUANTILE = 40
+
+
+def _quantile_ranks(n_rows: int, n_bins: int) -> np.ndarray:
+    return np.arange(1, n_bins) * (n_rows - 1) // n_bins
+
+
+def _count_at_most(probes: np.ndarray, features: np.ndarray, *_: np.ndarray) -> np.ndarray:
+    return np.array([np.searchsorted(values, line, side="right") for values, line in zip(np.sort(features.T), probes)])
 
 
 @dataclass(frozen=True)
@@ -21,12 +35,26 @@ class Bins:
             raise ValueError(f"The number of bins must lie between 2 and {MAX_BINS}")
         lines = []
         for values in np.sort(sample, axis=0).T:
-            quantiles = values[np.arange(1, n_bins) * (len(values) - 1) // n_bins]
+            quantiles = values[_quantile_ranks(len(values), n_bins)]
             following = values[np.minimum(np.searchsorted(values, quantiles, side="right"), len(values) - 1)]
             halfway = quantiles / 2 + following / 2
             lines.append(np.where(halfway < following, halfway, quantiles))
         return cls(np.array(lines))
 
+    @classmethod
+    def at_quantiles_of_all_rows(cls, training: TrainingSet, n_bins: int) -> Self:
+        """Start from the sample's values, and close in on the quantiles of all rows by exact counts."""
+        sampled = cls.at_quantiles(training.sample, n_bins)
+        if len(training.sample) == training.n_rows:
+            return sampled
+        ranks, probes = _quantile_ranks(training.n_rows, n_bins), np.sort(training.sample, axis=0).T
+        for _ in range(_NARROWING_PASSES):
+            counts = training.blocks.sum(partial(_count_at_most, probes), probes.shape)
+            places = np.array([np.searchsorted(line, ranks, side="right") for line in counts])
+            low, high = (np.take_along_axis(probes, at.clip(0, probes.shape[1] - 1), 1) for at in (places - 1, places))
+            probes = np.sort(np.hstack(np.linspace(low, high, _PROBES_PER_QUANTILE)))
+        return cls(high)
+
     def __call__(self, features: np.ndarray) -> np.ndarray:
         """Return the bin of every value as one byte."""
         return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.thresholds, features.T)])

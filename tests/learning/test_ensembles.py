@@ -1,6 +1,6 @@
 import numpy as np
 
-from tablewright.learning import forest
+from tablewright.learning import forest, training
 from tablewright.learning.binning import Bins
 from tablewright.learning.boosting import Stump, fit_adaboost
 from tablewright.learning.trees import Growth, descend, new_nodes
@@ -15,6 +15,14 @@ def test_a_value_at_a_threshold_is_in_the_lower_bin():
         np.testing.assert_array_equal(bins(probes) <= no, probes <= threshold)
 
 
+def test_thresholds_are_quantiles_of_all_rows_not_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(training, "SAMPLE_ROWS", 200)
+    features, labels = ring_problem(1000)
+    features[:, 1] = np.round(features[:, 1])
+    bins = fitted(vector_split(spark, features, labels), Bins.at_quantiles_of_all_rows, n_bins=8)
+    np.testing.assert_array_equal(bins(features), Bins.at_quantiles(features, 8)(features))
+
+
 def test_a_perfect_stump_ends_boosting(spark):
     features = np.column_stack([np.zeros(10), np.arange(10.0)])
     model = fitted(vector_split(spark, features, (features[:, 1] < 4).astype(int)), fit_adaboost)
