@@ -8,7 +8,7 @@ from tablewright.operators.imputation import drop_incomplete
 from tablewright.operators.metrics import confusion_metrics
 from tablewright.sources.catalog import CLASSIFIER_LOG
 from tablewright.sources.outputs import OutputFolder
-from tablewright.streaming.sinks import CATCH_UP, Pace, keep_table_current, state_on_disk
+from tablewright.streaming.sinks import CATCH_UP, Pace, keep_table_current, read_current, state_on_disk
 
 DAILY_TABLE = "daily_metrics"
 
@@ -25,8 +25,15 @@ def start_daily_metrics(spark: SparkSession, input_path: str, output_dir: str, p
         return keep_table_current(metrics, OutputFolder(spark, output_dir), DAILY_TABLE, pace)
 
 
+def daily_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the metrics that ``start_daily_metrics`` has reached."""
+    schema = """model string, scored_on date, tp bigint, fp bigint, fn bigint, tn bigint,
+        accuracy double, precision double, recall double, f1 double"""
+    return read_current(OutputFolder(spark, output_dir), DAILY_TABLE, schema)
+
+
 def stream_daily_classifier_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream a data folder's classifier log to its end and return the metrics per model and date."""
     output = OutputFolder(spark, output_dir)
     start_daily_metrics(spark, CLASSIFIER_LOG.path_in(data_dir), output.root).awaitTermination()
-    return output.read(DAILY_TABLE)
+    return daily_metrics(spark, output.root)

@@ -11,7 +11,7 @@ from tablewright.operators.partitioning import cached, spread
 from tablewright.plans.exports import ingestion
 from tablewright.sources.catalog import REGISTRATION_LINES, REGISTRATIONS
 from tablewright.sources.outputs import OutputFolder
-from tablewright.streaming.sinks import CATCH_UP, Pace, for_each_batch, keep_table_current
+from tablewright.streaming.sinks import CATCH_UP, Pace, for_each_batch, keep_table_current, read_current
 
 TALLY_TABLE, COUNTS_TABLE = "line_tallies", "make_year_counts"
 _TALLIES = ("n_skipped", "n_rejected", "n_accepted", "n_complete", "missing_cells")
@@ -62,6 +62,12 @@ def start_make_year_counts(
     return keep_table_current(counts, OutputFolder(spark, output_dir), COUNTS_TABLE, pace)
 
 
+def make_year_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the counts that ``start_make_year_counts`` has reached."""
+    schema = "make string, model_year bigint, n_vehicles bigint"
+    return read_current(OutputFolder(spark, output_dir), COUNTS_TABLE, schema)
+
+
 def stream_registration_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream a data folder's export lines to their end and return the quality of each file."""
     output = OutputFolder(spark, output_dir)
@@ -73,4 +79,4 @@ def stream_make_year_counts(spark: SparkSession, data_dir: str, output_dir: str
     """Stream a data folder's registrations to their end and return the counts per make and model year."""
     output = OutputFolder(spark, output_dir)
     start_make_year_counts(spark, REGISTRATIONS.path_in(data_dir), output.root).awaitTermination()
-    return output.read(COUNTS_TABLE)
+    return make_year_counts(spark, output.root)

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.sources.outputs import OutputFolder
 
+_SNAPSHOT = "snapshot"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _changing_state_store = threading.Lock()
@@ -37,12 +39,22 @@ def append_to_table(rows: DataFrame, output: OutputFolder, name: str, pace: Pace
 
 
 def keep_table_current(aggregates: DataFrame, output: OutputFolder, name: str, pace: Pace) -> StreamingQuery:
-    """Replace a table by the running aggregates after each batch; a repeated batch writes the same again."""
+    """Replace a table by the running aggregates after each batch; a repeated batch writes the same again.
 
-    def replace_table(current: DataFrame, _batch_no: int) -> None:
-        output.write(name, current)
+    The rows lie in a single partition that is swapped when the batch commits. A plain overwrite would
+    leave readers without a table for as long as the batch runs, and after one that fails.
+    """
 
-    return _start(aggregates.writeStream.outputMode("complete").foreachBatch(replace_table), output, name, pace)
+    def replace_rows(current: DataFrame, _batch_no: int) -> None:
+        writer = current.withColumn(_SNAPSHOT, F.lit("current")).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(output.path(name), mode="overwrite", partitionBy=_SNAPSHOT)
+
+    return _start(aggregates.writeStream.outputMode("complete").foreachBatch(replace_rows), output, name, pace)
+
+
+def read_current(output: OutputFolder, name: str, schema: str) -> DataFrame:
+    """Read a table of ``keep_table_current``, which has no files until there is something to aggregate."""
+    return output.spark.read.schema(schema).parquet(output.path(name)).drop(_SNAPSHOT)
 
 
 def for_each_batch(

@@ -4,13 +4,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tablewright.plans.exports.sql import REGISTRATIONS_CSV_INGEST
 from tablewright.plans.listings.cleaning import train_listing_cleaner
 from tablewright.sources import catalog
+from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming import cars, monitoring, registrations, sql
-from tablewright.streaming.sinks import Pace
-from tests.support import assert_matches_sql
+from tablewright.streaming.sinks import CATCH_UP, Pace, keep_table_current, read_current
+from tests.support import assert_matches_sql, rows_of
 
 
 def deliver_with_a_crash(table, data_dir, folder, start):
@@ -33,6 +37,18 @@ def deliver_with_a_crash(table, data_dir, folder, start):
     return output
 
 
+def test_a_failed_batch_leaves_the_last_totals_readable(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), OutputFolder(spark, tmp_path)
+    spark.range(3).write.parquet(inbox)
+    checked = F.when(F.col("id") < 0, F.raise_error("negative id")).otherwise(F.col("id"))
+    totals = spark.readStream.schema("id bigint").parquet(inbox).agg(F.sum(checked).alias("total"))
+    keep_table_current(totals, output, "totals", CATCH_UP).awaitTermination()
+    spark.range(-1, 0).write.parquet(inbox, mode="append")
+    with pytest.raises(StreamingQueryException, match="negative id"):
+        keep_table_current(totals, output, "totals", CATCH_UP).awaitTermination()
+    assert rows_of(read_current(output, "totals", "total bigint")) == [(3,)]
+
+
 def test_ingest(spark, data_dir, database, tmp_path):
     start = partial(registrations.start_registration_ingest, spark)
     output = deliver_with_a_crash(catalog.REGISTRATION_LINES, data_dir, tmp_path, start)
@@ -47,13 +63,13 @@ def test_ingest(spark, data_dir, database, tmp_path):
 def test_running_counts(spark, data_dir, database, tmp_path):
     start = partial(registrations.start_make_year_counts, spark)
     output = deliver_with_a_crash(catalog.REGISTRATIONS, data_dir, tmp_path, start)
-    assert_matches_sql(spark.read.parquet(str(output / "make_year_counts")), database, sql.MAKE_YEAR_COUNTS)
+    assert_matches_sql(registrations.make_year_counts(spark, output), database, sql.MAKE_YEAR_COUNTS)
 
 
 def test_daily_metrics(spark, data_dir, database, tmp_path):
     start = partial(monitoring.start_daily_metrics, spark)
     output = deliver_with_a_crash(catalog.CLASSIFIER_LOG, data_dir, tmp_path, start)
-    assert_matches_sql(spark.read.parquet(str(output / "daily_metrics")), database, sql.DAILY_CLASSIFIER_METRICS)
+    assert_matches_sql(monitoring.daily_metrics(spark, output), database, sql.DAILY_CLASSIFIER_METRICS)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
