@@ -103,6 +103,7 @@ class _Grove:
     n_trees: int
     tops: Broadcast
     subtrees: DataFrame
+    n_tasks: int
 
     def leaf_shares(self, blocks: RowBlocks, n_features: int) -> DataFrame:
         """Return (id, share) per row and tree, for blocks of bins followed by the eight bytes of the id."""
@@ -123,7 +124,8 @@ class _Grove:
             votes = ~np.isnan(shares)
             return pa.table({"id": ids[votes], "share": (shares[votes] * _WHOLE_SHARE).astype(np.int64)})
 
-        meetings = cogroup_in_shards(blocks.to_frame(route, _PARCELS), self.subtrees, ["node"], PARCELS_PER_SHARD)
+        routed = blocks.to_frame(route, _PARCELS)
+        meetings = cogroup_in_shards(routed, self.subtrees, ["node"], PARCELS_PER_SHARD, self.n_tasks)
         return meetings.applyInArrow(finish, "id bigint, share bigint")
 
 
@@ -144,9 +146,9 @@ def _grow_grove(training: TrainingSet, blocks: RowBlocks, growth: Growth, seeds:
         subtree = growth.grow(tops.value[node.to_numpy()], _unpacked(parcels, growth.n_features + 2))
         return pa.table({"node": node, "nodes": [subtree.tobytes()]})
 
-    parcels = blocks.to_frame(route, _PARCELS)
-    by_node = parcels.repartition(shuffle_width(parcels), "node").groupBy("node")
-    return _Grove(len(roots), tops, checkpoint(by_node.applyInArrow(grow, "node int, nodes binary")))
+    n_tasks = shuffle_width(training.spark, training.n_rows * len(roots))
+    by_node = blocks.to_frame(route, _PARCELS).repartition(n_tasks, "node").groupBy("node")
+    return _Grove(len(roots), tops, checkpoint(by_node.applyInArrow(grow, "node int, nodes binary")), n_tasks)
 
 
 @dataclass(frozen=True)

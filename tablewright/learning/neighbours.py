@@ -22,6 +22,7 @@ from tablewright.learning.cells import SAMPLES_PER_CELL, Cells
 from tablewright.learning.distances import METRICS
 from tablewright.learning.tiles import Tile
 from tablewright.operators.joins import cogroup_in_shards
+from tablewright.operators.partitioning import shuffle_width
 from tablewright.operators.sampling import hash_sample
 from tablewright.session import run_concurrently
 from tablewright.sources.scratch import staged_table
@@ -35,6 +36,7 @@ MAX_SAMPLE = 500_000
 # A task holds one block of a cell's candidates and one shard of its visitors, however crowded the cell is.
 ROWS_PER_BLOCK = 524_288
 QUERIES_PER_SHARD = 32_768
+_VISITS_PER_QUERY = 4
 
 _QUERY = ["metric", "id", "label", "fold"]
 _CELL = ["metric", "cell"]
@@ -43,9 +45,9 @@ _QUERY_TYPES = "metric string, id bigint, label int, fold int"
 _NEIGHBOURS_TYPE = "array<struct<distance: double, neighbour_id: bigint, neighbour_label: int>>"
 
 
-def _fit_cells(candidates: DataFrame, metrics: Sequence[str]) -> Broadcast:
+def _fit_cells(candidates: DataFrame, n_rows: int, metrics: Sequence[str]) -> Broadcast:
     """Broadcast the fields of each metric's ``Cells``, of at most 2 ** MAX_DEPTH nodes."""
-    n_rows, context = candidates.count(), candidates.sparkSession.sparkContext
+    context = candidates.sparkSession.sparkContext
     n_to_occupy_cluster = min(n_rows / MIN_ROWS_PER_CELL, CELLS_PER_CORE * context.defaultParallelism)
     depth = min(MAX_DEPTH, int(math.log2(max(2, n_to_occupy_cluster, n_rows / ROWS_PER_CELL))))
     drawn = hash_sample(candidates, "id", min(MAX_SAMPLE, SAMPLES_PER_CELL << depth), n_rows)
@@ -70,7 +72,7 @@ def _first_by_id(candidates: DataFrame, group: Sequence[Column | str], k: int) -
     return numbered.where(F.col("place") <= k).drop("place")
 
 
-def _scout(visitors: DataFrame, blocks: DataFrame, cells: Broadcast, k: int, slack: float) -> DataFrame:
+def _scout(visitors: DataFrame, blocks: DataFrame, cells: Broadcast, k: int, slack: float, n_tasks: int) -> DataFrame:
     """Give each query a ``radius`` that holds k candidates of its own cell, and the ``cells`` that reach into it."""
 
     def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -86,11 +88,11 @@ def _scout(visitors: DataFrame, blocks: DataFrame, cells: Broadcast, k: int, sla
         return scouted.append_column("cells", to_lists(reached, np.bincount(rows, minlength=queries.num_rows)))
 
     at_first_block = visitors.withColumn("block", F.lit(0).cast("bigint"))
-    tiles = cogroup_in_shards(at_first_block, blocks.where(F.col("block") == 0), _BLOCK, QUERIES_PER_SHARD)
+    tiles = cogroup_in_shards(at_first_block, blocks.where(F.col("block") == 0), _BLOCK, QUERIES_PER_SHARD, n_tasks)
     return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>")
 
 
-def _search(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+def _search(visits: DataFrame, blocks: DataFrame, k: int, n_tasks: int) -> DataFrame:
     """Return, for each visit that finds any candidate within its radius, the k closest as ``neighbours``."""
 
     def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -106,7 +108,7 @@ def _search(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
         n_found = np.bincount(rows, minlength=queries.num_rows)
         return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
 
-    tiles = cogroup_in_shards(visits, blocks, _BLOCK, QUERIES_PER_SHARD)
+    tiles = cogroup_in_shards(visits, blocks, _BLOCK, QUERIES_PER_SHARD, n_tasks)
     return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}")
 
 
@@ -128,7 +130,9 @@ def nearest_neighbours(
     """
     if unknown := set(metrics) - set(METRICS):
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {tuple(METRICS)}")
-    cells = _fit_cells(candidates, metrics)
+    n_candidates = candidates.count()
+    cells = _fit_cells(candidates, n_candidates, metrics)
+    n_tasks = shuffle_width(candidates.sparkSession, _VISITS_PER_QUERY * len(metrics) * n_candidates)
     # Of many copies of a vector, only the first k of each fold can ever be chosen.
     eligible = _first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k)
     placings = {
@@ -142,7 +146,7 @@ def nearest_neighbours(
     blocks = residents.join(n_blocks, _CELL).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
     has_no_direction = (F.col("metric") == "cosine") & (F.array_min("features") == 0) & (F.array_max("features") == 0)
     visits = (
-        staged_table(_scout(visitors.where(~has_no_direction), blocks, cells, k, slack))
+        staged_table(_scout(visitors.where(~has_no_direction), blocks, cells, k, slack, n_tasks))
         .withColumn("cell", F.explode("cells"))
         .join(n_blocks, _CELL)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -150,7 +154,7 @@ def nearest_neighbours(
     )
 
     # The empty finds keep a query in the result even if no candidate lies outside its fold.
-    finds = _search(visits, blocks, k).union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
+    finds = _search(visits, blocks, k, n_tasks).union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
     if "cosine" in metrics and not visitors.where(has_no_direction).isEmpty():
         finds = finds.union(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)

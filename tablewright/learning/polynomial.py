@@ -134,7 +134,7 @@ def _distinct_rows(train: DataFrame, moments: SplitMoments, label: str) -> DataF
         drop_incomplete(train, [*moments.features, label])
         .groupBy(*features)
         .agg(F.count("*").alias("_count"), F.sum(column(label)).cast("double").alias("_label_sum"))
-        .repartition(shuffle_width(train, moments.train.n_rows), *features)
+        .repartition(shuffle_width(train.sparkSession, moments.train.n_rows))
         .select(moments.scaler.vector(), "_count", "_label_sum")
     )
 
@@ -156,7 +156,8 @@ def fit_polynomials(train: DataFrame, moments: SplitMoments, label: str, degrees
     def power_sums(rows: np.ndarray, counts: np.ndarray, label_sums: np.ndarray) -> np.ndarray:
         return basis.power_sums(rows @ whitening, counts, label_sums)
 
-    sums = RowBlocks.of(_distinct_rows(train, moments, label)).sum(power_sums, (2, *basis.table_shape))
+    with RowBlocks.of(_distinct_rows(train, moments, label)).cached() as blocks:
+        sums = blocks.sum(power_sums, (2, *basis.table_shape))
     matrix, vector = basis.normal_equations(sums)
     tables = {}
     for degree in degrees:

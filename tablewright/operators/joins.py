@@ -11,7 +11,6 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from tablewright.functions.columns import column
-from tablewright.operators.partitioning import shuffle_width
 from tablewright.session import run_concurrently
 from tablewright.sources.scratch import checkpoint
 
@@ -106,9 +105,12 @@ def left_join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> Data
     return rows
 
 
-def cogroup_in_shards(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_shard: int) -> PandasCogroupedOps:
+def cogroup_in_shards(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_shard: int, n_partitions: int
+) -> PandasCogroupedOps:
     """Cogroup about ``rows_per_shard`` of a key's ``rows`` at a time with all of the key's ``lookup`` rows."""
     keys = [*on, _SALT]
-    sides = _salted(rows, lookup, on, _hot_keys(rows, on, rows_per_shard))
-    sharded_rows, sharded_lookup = (side.repartition(shuffle_width(rows), *keys).groupBy(*keys) for side in sides)
+    # The checkpoint makes sure that both sides see the same shards.
+    sides = _salted(rows, lookup, on, checkpoint(_hot_keys(rows, on, rows_per_shard)))
+    sharded_rows, sharded_lookup = (side.repartition(n_partitions, *keys).groupBy(*keys) for side in sides)
     return sharded_rows.cogroup(sharded_lookup)

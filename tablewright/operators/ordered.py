@@ -78,7 +78,8 @@ class OrderedRows:
         sampled = df if source is None else source
         n_rows = sampled.count()
         [cuts] = sample_cuts(sampled, [key], n_rows)
-        return cls(with_range_numbers(df, {key: cuts}, [RANGE]), [key], by, descending, shuffle_width(df, n_rows))
+        ranged = with_range_numbers(df, {key: cuts}, [RANGE])
+        return cls(ranged, [key], by, descending, shuffle_width(df.sparkSession, n_rows))
 
     @classmethod
     def by_sorting(cls, df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), descending: bool = False) -> Self:

@@ -4,11 +4,13 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# With fewer rows a task is all overhead; with more it starts to spill.
+# The rows that justify a task on an idle core, those that justify any task, and those at which one starts to spill.
 MIN_ROWS_PER_TASK = 2_000
+AMPLE_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 4_000_000
+MAX_TASKS = 200_000
 TASKS_PER_CORE = 2
 
 
@@ -23,18 +25,25 @@ def spread(df: DataFrame, n_rows: float = math.inf) -> DataFrame:
     return df.repartition(wanted) if wanted > 1 and df.rdd.getNumPartitions() < 2 * cores else df
 
 
-def shuffle_width(df: DataFrame, n_rows: int | None = None) -> int:
-    """Return a partition count for a stage whose cost is computation, which its size in bytes understates."""
-    spark = df.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def shuffle_width(spark: SparkSession, n_rows: int | None = None) -> int:
+    """Return a partition count for a stage whose cost is computation, which its size in bytes understates.
+
+    It is the session's setting, but at least one per core. Given ``n_rows``, tasks are also kept to a sensible size.
+    """
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_rows is None:
-        return width
-    return max(1, min(width, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
+        return max(cores, configured)
+    return max(
+        1,
+        min(cores, n_rows // MIN_ROWS_PER_TASK),
+        min(configured, n_rows // AMPLE_ROWS_PER_TASK),
+        min(MAX_TASKS, n_rows // MAX_ROWS_PER_TASK),
+    )
 
 
 def few_partitions(df: DataFrame) -> DataFrame:
     """Merge partitions without a shuffle, so that a sketch per task means a few per core and not one per split."""
-    return df.coalesce(TASKS_PER_CORE * shuffle_width(df))
+    return df.coalesce(TASKS_PER_CORE * shuffle_width(df.sparkSession))
 
 
 @contextmanager

@@ -46,7 +46,7 @@ def test_a_hot_key_is_cogrouped_in_bounded_shards(skewed, lookup):
             {"key": pa.array([key[0].as_py()], pa.string()), "rows": [rows.num_rows], "partners": [partners.num_rows]}
         )
 
-    shards = joins.cogroup_in_shards(skewed, lookup, ["key"], 100).applyInArrow(
+    shards = joins.cogroup_in_shards(skewed, lookup, ["key"], 100, 4).applyInArrow(
         sizes, "key string, rows long, partners long"
     )
     found = shards.toPandas()
