@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters that Unicode counts as white space.
-_SPACES = r"\s\x85\xA0  -     　"
+_SPACES = r"\s\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # Naming the printable ASCII characters first lets most text skip that list.
 _SPACE, _NOT_SPACE = f"[{_SPACES}]", f"[!-~[^{_SPACES}]]"
 _MONEY = rf"\A{_SPACE}*+({_NOT_SPACE}{{3}}){_SPACE}++({_NOT_SPACE}++){_SPACE}*+\z"

@@ -4,19 +4,25 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tablewright.operators.partitioning import cached
 
+Block = tuple[np.ndarray, ...]
+
 # Partial sums are added on the executors, this many at a time, until the rest is small enough to collect.
 FAN_IN = 64
 COLLECTED_BYTES = 128 * 2**20
 COLLECTED_PARTS = 1_024
 _ROWS_IN_CACHE = 1_024
+_PACKED = StructType([StructField("packed", BinaryType())])
 
 
 def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,6 +54,7 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column |
         result = function(to_numpy(batch))
         return pa.array(result) if result.ndim == 1 else to_lists(result.ravel(), np.full(len(result), result.shape[1]))
 
+    apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)(vectors)
 
 
@@ -69,63 +76,49 @@ def _total(arrays: Iterator[np.ndarray]) -> list[np.ndarray]:
 
 
 class RowBlocks:
-    """A DataFrame in which each row is a block of rows, held as one array per column.
+    """The rows of a DataFrame seen as blocks, each held as one array per column.
 
-    A block crosses between the JVM and Python as a single value, so a pass costs next to nothing per row
-    beyond its arithmetic.
+    Cached blocks cross between the JVM and Python as single values, so a pass costs next to nothing per
+    row beyond its arithmetic.
     """
 
-    def __init__(self, packed: DataFrame):
-        self._packed = packed
-        self._n_partitions: int | None = None
+    def __init__(self, df: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]):
+        self._df, self._read = df, read
 
     @classmethod
     def of(cls, df: DataFrame) -> "RowBlocks":
-        """Pack the columns of ``df``, in their order; array columns become matrices."""
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack(tuple(map(to_numpy, batch.columns)) for batch in batches if batch.num_rows)
-
+        """Take the columns of ``df`` in their order; array columns become matrices."""
         plainly_named = df.toDF(*(f"column_{no}" for no in range(len(df.columns))))
-        return cls(plainly_named.mapInArrow(pack, "packed binary"))
+        return cls(plainly_named, lambda batches: (tuple(map(to_numpy, batch.columns)) for batch in batches))
 
-    def map(self, convert: Callable[..., tuple[np.ndarray, ...]]) -> "RowBlocks":
+    def map(self, convert: Callable[..., Block]) -> "RowBlocks":
         """Replace the arrays of every block."""
-
-        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack(convert(*arrays) for arrays in _unpack(batches))
-
-        return RowBlocks(self._packed.mapInArrow(repack, "packed binary"))
+        read = self._read
+        return RowBlocks(self._df, lambda batches: starmap(convert, read(batches)))
 
     def to_frame(self, emit: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Turn every block into ordinary rows."""
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrays in _unpack(batches):
-                yield from emit(*arrays)
-
-        return self._packed.mapInArrow(unpack, schema)
+        read = self._read
+        return self._df.mapInArrow(lambda batches: chain.from_iterable(starmap(emit, read(batches))), schema)
 
     @contextmanager
     def cached(self) -> Iterator["RowBlocks"]:
         """Keep the blocks on the executors for the length of a ``with`` block."""
-        with cached(self._packed):
-            yield self
+        read = self._read
+        with cached(self._df.mapInArrow(lambda batches: _pack(read(batches)), _PACKED)) as packed:
+            yield RowBlocks(packed, _unpack)
+
+    @cached_property
+    def _n_partitions(self) -> int:
+        return self._df.rdd.getNumPartitions()
 
     def sum(self, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Add up an array of fixed ``shape`` that ``statistic`` computes from the arrays of each block."""
-
-        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack(_total(statistic(*arrays) for arrays in _unpack(batches)))
-
-        def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack(_total(_unpack(batches)))
-
-        if self._n_partitions is None:
-            self._n_partitions = self._packed.rdd.getNumPartitions()
-        parts, n_parts = self._packed.mapInArrow(add_blocks, "packed binary"), self._n_partitions
-        while n_parts > max(1, min(COLLECTED_PARTS, COLLECTED_BYTES // max(1, 8 * math.prod(shape)))):
+        read, n_parts = self._read, self._n_partitions
+        parts = self._df.mapInArrow(lambda batches: _pack(_total(starmap(statistic, read(batches)))), _PACKED)
+        n_collectable = max(1, min(COLLECTED_PARTS, COLLECTED_BYTES // max(1, 8 * math.prod(shape))))
+        while n_parts > n_collectable:
             n_parts = math.ceil(n_parts / FAN_IN)
-            numbered = parts.withColumn("part", F.spark_partition_id())
-            parts = numbered.repartition(n_parts, "part").mapInArrow(add_parts, "packed binary")
+            gathered = parts.withColumn("part", F.spark_partition_id()).repartition(n_parts, "part")
+            parts = gathered.mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _PACKED)
         return sum((pickle.loads(row.packed) for row in parts.collect()), np.zeros(shape))

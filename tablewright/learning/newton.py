@@ -95,7 +95,7 @@ class _Search:
         return [*self.past, (self.trial, self.width)]
 
     def advance(self, loss: float, excess: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Judge the trial point by the cost-weighted sums of its ``LossTerms``, and plan the next."""
+        """Assess the trial point by the cost-weighted sums of its ``LossTerms``, and plan the next."""
         weights = self.trial
         objective = loss + self.penalty.at(weights)
         overshoot = objective + excess - self.to_beat

@@ -117,8 +117,8 @@ class BoxPlots:
         value = F.col("_value")
         side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
         key = column(self.observations.columns[0])
-        judged = join_lookup(self.observations, self.boxes, _BOX_GROUP).where(side.isNotNull())
-        return judged.select("group_column", key, "group_value", value.alias(self.value), side.alias("side"))
+        marked = join_lookup(self.observations, self.boxes, _BOX_GROUP).where(side.isNotNull())
+        return marked.select("group_column", key, "group_value", value.alias(self.value), side.alias("side"))
 
 
 def density_curves(df: DataFrame, columns: Sequence[str], label: str, n_points: int = 200) -> DataFrame:

@@ -1,15 +1,25 @@
 """Fill or drop missing values. Null and NaN are missing; zero and empty text are values."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double, column, double_literal, numeric_columns, quoted, text_columns
+from tablewright.functions.columns import (
+    as_double,
+    column,
+    double_literal,
+    nan_to_null,
+    numeric_columns,
+    quoted,
+    text_columns,
+)
 from tablewright.operators.frequencies import COUNT, category_counts
 from tablewright.operators.ordered import OrderedRows
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.sources.frames import small_frame
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -83,39 +93,33 @@ def imputation_strategies(df: DataFrame, key: str) -> dict[str, Callable[[], Dat
 
 
 def forecast_strategies(df: DataFrame, key: str) -> DataFrame:
-    """Tell the shape and completeness that each strategy would give, in two scans and without filling anything.
+    """Tell the shape and completeness that each strategy would give, without filling anything.
 
     A statistic fills every gap unless its column is empty. A fill from neighbours leaves just the rows
-    before a column's first value, or after its last.
+    before a column's first value, or after its last, which a second scan of the key alone counts.
     """
-    numbers, texts = numeric_columns(df, exclude=[key]), text_columns(df, exclude=[key])
-    others = [name for name in df.columns if name not in {key, *numbers, *texts}]
-    place = column(key)
-    values = {name: as_double(name) for name in numbers} | {name: column(name) for name in texts}
-    present_at = [F.when(value.isNotNull(), place) for value in values.values()]
-    spans = dict(zip(values, df.agg(*(F.struct(F.min(at), F.max(at)) for at in present_at)).first()))
-
-    n_empty = sum(first is None for first, _ in spans.values())
-    text_spans = [spans[name] for name in texts if spans[name][0] is not None]
-    n_rows = F.count("*")
-    never_filled = sum((F.count_if(column(name).isNull()) for name in others), n_rows * n_empty)
-    is_complete_row = F.lit(True)
-    for value in [*values.values(), *map(column, others)]:
-        is_complete_row &= value.isNotNull()
+    texts = text_columns(df, exclude=[key])
+    fillable = {*numeric_columns(df), *texts}
+    names, place = [name for name in df.columns if name != key], column(key)
+    present_at = [F.when(column(name).isNotNull(), place) for name in names]
+    is_complete = reduce(and_, (column(name).isNotNull() for name in names))
+    spans = (F.struct(F.count(at), F.min(at), F.max(at)) for at in present_at)
+    n_rows, n_complete, *spans = nan_to_null(df).agg(F.count("*"), F.count_if(is_complete), *spans).first()
+
+    never_filled, leading, trailing = 0, F.lit(0), F.lit(0)
+    for name, (n_present, first, last) in zip(names, spans):
+        if name not in fillable or not n_present:
+            never_filled += n_rows - n_present
+        elif name in texts:
+            leading, trailing = leading + F.count_if(place < first), trailing + F.count_if(place > last)
+    n_leading, n_trailing = df.agg(leading, trailing).first()
+
     outcomes = {
         "mean_mode": (n_rows, never_filled),
-        "median_forward_fill": (n_rows, sum((F.count_if(place < first) for first, _ in text_spans), never_filled)),
-        "median_backward_fill": (n_rows, sum((F.count_if(place > last) for _, last in text_spans), never_filled)),
-        "drop_rows": (F.count_if(is_complete_row), F.lit(0).cast("bigint")),
+        "median_forward_fill": (n_rows, never_filled + n_leading),
+        "median_backward_fill": (n_rows, never_filled + n_trailing),
+        "drop_rows": (n_complete, 0),
     }
-    rows = [
-        F.struct(
-            F.lit(strategy).alias("strategy"),
-            rows_left.alias("n_rows"),
-            F.lit(len(values) + len(others)).alias("n_columns"),
-            missing.alias("missing_cells"),
-            (missing == 0).alias("is_complete"),
-        )
-        for strategy, (rows_left, missing) in outcomes.items()
-    ]
-    return df.agg(F.array(*rows).alias("outcomes")).select(F.inline("outcomes"))
+    rows = [(strategy, size, len(names), missing, missing == 0) for strategy, (size, missing) in outcomes.items()]
+    schema = "strategy string, n_rows bigint, n_columns int, missing_cells bigint, is_complete boolean"
+    return small_frame(df.sparkSession, rows, schema)

@@ -19,7 +19,7 @@ from tablewright.functions.columns import as_double, column
 from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import checkpoint
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
 MAX_RANGES = 100_000
 RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 32
@@ -27,13 +27,13 @@ SAMPLES_PER_RANGE = 32
 RANGE = "_range"
 
 
-def sample_cuts(df: DataFrame, columns: Sequence[str], n_rows: int) -> list[np.ndarray]:
+def sample_cuts(df: DataFrame, columns: Sequence[str], n_rows: int, rows_per_range: int) -> list[np.ndarray]:
     """Return, for each numeric column, ascending values that cut it into ranges of about equal size.
 
     The cuts only balance work; no result depends on where they fall.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(MAX_RANGES, max(RANGES_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_RANGE)))
+    n_ranges = min(MAX_RANGES, max(RANGES_PER_CORE * cores, math.ceil(n_rows / rows_per_range)))
     share = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(n_rows, 1))
     sample = df.select(*map(as_double, columns)).sample(share, seed=0).toArrow()
     cuts = []
@@ -77,8 +77,9 @@ class OrderedRows:
         """
         sampled = df if source is None else source
         n_rows = sampled.count()
-        [cuts] = sample_cuts(sampled, [key], n_rows)
-        ranged = with_range_numbers(df, {key: cuts}, [RANGE])
+        [cuts] = sample_cuts(sampled, [key], n_rows, ROWS_PER_RANGE)
+        # A range that cannot be null spares the later joins a filter that would search the cuts again.
+        ranged = with_range_numbers(df, {key: cuts}, [RANGE]).withColumn(RANGE, F.coalesce(RANGE, F.lit(0)))
         return cls(ranged, [key], by, descending, shuffle_width(df.sparkSession, n_rows))
 
     @classmethod
@@ -162,4 +163,4 @@ class OrderedRows:
         on = [*self.by, RANGE]
         carried = summary.select(*map(column, on), *(value.alias(name) for name, value in values.items()))
         rows = self.rows.repartition(self.n_partitions, *map(column, on)) if self.n_partitions else self.rows
-        return rows.join(carried, on, "left").select(*map(column, [*self.rows.columns, *values]))
+        return rows.join(carried, on).select(*map(column, [*self.rows.columns, *values]))

@@ -1,19 +1,38 @@
 """Uniform samples that depend on the content of a table only, not on its order or partitioning."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
+from tablewright.operators.joins import join_lookup
+from tablewright.sources.scratch import checkpoint
+
+
+def _draw(key: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column(key))
+
+
+def _is_shortlisted(draw: Column, size: int, n_rows: Column | int) -> Column:
+    """Pass the smallest draws: ``size`` of them and twelve standard deviations more, so never too few."""
+    return (draw / 2.0**64 + 0.5) * n_rows <= size + 12 * math.sqrt(size) + 100
 
 
 def hash_sample(df: DataFrame, key: str, size: int, n_rows: int, seed: int = 42) -> DataFrame:
     """Return the ``size`` rows with the smallest hash of the unique ``key``, out of the ``n_rows`` of ``df``.
 
-    A threshold on the hash first leaves a few more than ``size`` rows, twelve standard deviations
-    more, so the final top-k does not receive ``size`` rows from every partition.
+    A threshold on the hash comes first, so the final top-k does not receive ``size`` rows from every partition.
     """
-    draw = F.xxhash64(F.lit(seed), column(key))
-    share = (size + 12 * math.sqrt(size) + 100) / max(n_rows, 1)
-    return df.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, column(key)).limit(size)
+    draw = _draw(key, seed)
+    return df.where(_is_shortlisted(draw, size, n_rows)).orderBy(draw, column(key)).limit(size)
+
+
+def hash_sample_per_group(df: DataFrame, by: Sequence[str], key: str, size: int, seed: int = 42) -> DataFrame:
+    """Take a ``hash_sample`` of every group. The window sees only a group's shortlist, however large the group is."""
+    draw = _draw(key, seed)
+    sizes = checkpoint(df.groupBy(*map(column, by)).agg(F.count("*").alias("_group_size")))
+    shortlists = join_lookup(df, sizes, by).where(_is_shortlisted(draw, size, F.col("_group_size")))
+    place = F.row_number().over(Window.partitionBy(*map(column, by)).orderBy(draw, column(key)))
+    return shortlists.withColumn("_place", place).where(F.col("_place") <= size).drop("_group_size", "_place")

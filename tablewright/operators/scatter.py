@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double, column, require_columns, stack_rows
 from tablewright.operators.frequencies import value_counts
-from tablewright.operators.sampling import hash_sample
+from tablewright.operators.sampling import hash_sample_per_group
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +46,4 @@ def scatter_counts(df: DataFrame, pairs: Sequence[Sequence[str]]) -> DataFrame:
 
 def sample_scatter_points(df: DataFrame, key: str, pairs: Sequence[Sequence[str]], size: int = 1_000) -> DataFrame:
     """Draw ``size`` points per chart, uniformly and repeatably; ``key`` identifies a row."""
-    charts = [scatter_points(df, [pair], keep=[key]) for pair in _usable_pairs(df, pairs)]
-    samples = [hash_sample(chart, key, size, chart.count()) for chart in charts]
-    return reduce(DataFrame.unionByName, samples).select("x_column", "y_column", column(key), "x", "y")
+    return hash_sample_per_group(scatter_points(df, pairs, keep=[key]), ["x_column", "y_column"], key, size)

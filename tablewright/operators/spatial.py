@@ -40,7 +40,7 @@ def _vertex(pair: Column) -> Column:
 
 
 def _edge(start: Column, end: Column) -> Column:
-    """Point an edge upwards, so that two regions which share it judge every point alike."""
+    """Point an edge upwards, so that two regions which share it place every point alike."""
     low, high = F.least(start, end), F.greatest(start, end)
     return F.struct(low.x.alias("low_x"), low.y.alias("low_y"), high.x.alias("high_x"), high.y.alias("high_y"))
 

@@ -1,4 +1,4 @@
-"""Judge classifiers by their predictions: rows of model, target, predicted and probability."""
+"""Evaluate classifiers by their predictions: rows of model, target, predicted and probability."""
 
 from pyspark.sql import DataFrame
 

@@ -7,12 +7,11 @@ from pyspark.sql.types import StructType
 from tablewright.functions.columns import numeric_columns
 from tablewright.operators.correlation import correlations
 from tablewright.operators.csv_lines import ACCEPTED, REJECTED, infer_line_types, parse_lines, with_inferred_types
-from tablewright.operators.partitioning import spread
+from tablewright.operators.partitioning import cached, spread
 from tablewright.operators.profile import describe_columns, missing_values, summary_statistics
 from tablewright.sources.catalog import LISTINGS, REGISTRATION_LINES, REGISTRATIONS
 from tablewright.sources.csv_files import missing_tokens_to_null, read_csv_text
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import staged_table
 
 ACCEPTED_TABLE, QUARANTINE_TABLE = "registrations", "quarantine"
 
@@ -27,8 +26,9 @@ def _is_header() -> Column:
 
 
 def parse_registration_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its typed fields, its status and, if it is rejected, the reason."""
-    return parse_lines(lines, "line_text", _is_header(), record_schema())
+    """Give every line its typed fields and its status. Only a rejected line has a reason, and keeps its text."""
+    parsed = parse_lines(lines, "line_text", _is_header(), record_schema())
+    return parsed.withColumn("line_text", F.when(F.col("status") == REJECTED, F.col("line_text")))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def ingest_registrations(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Write accepted lines to the typed table ``registrations`` and the others to ``quarantine``; return the first."""
-    parsed = staged_table(parse_registration_lines(spread(REGISTRATION_LINES.read(spark, input_path))))
-    tables = {ACCEPTED_TABLE: lambda: accepted_rows(parsed), QUARANTINE_TABLE: lambda: rejected_lines(parsed)}
-    return OutputFolder(spark, output_dir).write_all(tables)[ACCEPTED_TABLE]
+    lines = spread(REGISTRATION_LINES.read(spark, input_path))
+    with cached(parse_registration_lines(lines)) as parsed:
+        tables = {ACCEPTED_TABLE: lambda: accepted_rows(parsed), QUARANTINE_TABLE: lambda: rejected_lines(parsed)}
+        return OutputFolder(spark, output_dir).write_all(tables)[ACCEPTED_TABLE]
 
 
 def registrations_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ _TYPE_CHECKS = " ".join(
     f"WHEN fields[{no}] IS NOT NULL AND NOT {_IS_VALID[kind].format(f'fields[{no}]')} THEN '{name} is no {kind}'"
     for no, (name, kind) in enumerate(_FIELDS, start=1)
 )
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
 SELECT *, CASE WHEN is_skipped THEN NULL WHEN NOT is_well_quoted THEN 'broken quoting'
                WHEN len(fields) > {len(_FIELDS)} THEN 'too many fields' {_TYPE_CHECKS} END AS reason,
        NOT is_skipped AND reason IS NULL AS is_accepted, {len(_FIELDS)} - list_count(fields) AS n_gaps
@@ -32,11 +32,11 @@ FROM {_RECORDS}
 """
 
 _TYPED_FIELDS = ", ".join(f"try_cast(fields[{no}] AS {kind}) AS {name}" for no, (name, kind) in enumerate(_FIELDS, 1))
-REGISTRATIONS_CSV_INGEST = f"SELECT line_id, {_TYPED_FIELDS} FROM ({JUDGED_LINES}) WHERE is_accepted"
+REGISTRATIONS_CSV_INGEST = f"SELECT line_id, {_TYPED_FIELDS} FROM ({CHECKED_LINES}) WHERE is_accepted"
 
 CSV_REJECTION_REASONS = f"""
 SELECT file_name, reason, count(*) AS n_lines, min(line_no) AS first_line_no
-FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL GROUP BY ALL
+FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 CSV_TYPE_INFERENCE = f"""

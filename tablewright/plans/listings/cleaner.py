@@ -24,14 +24,14 @@ STANDARD_CYLINDERS = (4, 6, 8, 12)
 CUBIC_CENTIMETRES = 1_000
 # US dollars per unit of each known currency.
 DOLLAR_RATES = {
-    "AED": 0.27,
-    "BHD": 2.65,
+    "USD": 1.0,
+    "SAR": 0.27,
     "EGP": 0.032,
-    "KWD": 3.3,
-    "OMR": 2.6,
+    "BHD": 2.65,
     "QAR": 0.27,
-    "SAR": 0.27,
-    "USD": 1.0,
+    "OMR": 2.6,
+    "KWD": 3.3,
+    "AED": 0.27,
 }
 
 

@@ -68,12 +68,12 @@ SELECT *, {_snapped("cylinder")} AS snapped
 FROM (SELECT listing_id, {_number(_stripped("cylinder"))} AS cylinder FROM car_listings)
 """
 
-IQR_CHAIN_AUDIT = f"WITH judged AS {_trimmed(4)}" + " UNION ALL ".join(
+IQR_CHAIN_AUDIT = f"WITH marked AS {_trimmed(4)}" + " UNION ALL ".join(
     f"""
 SELECT {no} AS step_no, '{name}' AS column_name, count(*) FILTER (passed_{no - 1}) AS rows_in,
        max(q1_{no}) AS q1, max(q3_{no}) AS q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
        count(*) FILTER (passed_{no}) AS rows_out
-FROM judged
+FROM marked
 """
     for no, name in enumerate(_TRIMMED, start=1)
 )

@@ -1,4 +1,4 @@
-"""What the price models learn from, how the cars are split, and how estimates are judged."""
+"""What the price models learn from, how the cars are split, and how estimates are evaluated."""
 
 from collections.abc import Mapping
 

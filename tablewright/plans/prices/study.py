@@ -15,7 +15,8 @@ from tablewright.session import run_concurrently
 from tablewright.sources.catalog import CLEANED_LISTINGS, LISTINGS, PRICED_CARS
 from tablewright.sources.csv_files import read_written_csv
 from tablewright.sources.frames import small_frame
-from tablewright.sources.outputs import OutputFolder, is_finished
+from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.paths import is_finished
 from tablewright.sources.scratch import staged_table
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.session import run_concurrently
 from tablewright.sources.csv_files import read_written_csv, write_csv
 from tablewright.sources.frames import small_frame
+from tablewright.sources.paths import is_finished
 from tablewright.sources.scratch import new_path
 
 logger = logging.getLogger(__name__)
@@ -18,12 +19,6 @@ logger = logging.getLogger(__name__)
 _PARAMETERS = "parameters"
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Tell whether a Spark write to ``path`` has committed."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 class OutputFolder:
     """Named outputs under one root. Writing a name again replaces it, so a rerun doubles nothing."""
 

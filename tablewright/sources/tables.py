@@ -12,6 +12,7 @@ from tablewright.functions.columns import column, require_columns
 from tablewright.functions.csv_fields import parse_as
 from tablewright.functions.numbers import parse_whole_number
 from tablewright.sources.csv_files import read_csv_text
+from tablewright.sources.paths import is_file
 from tablewright.sources.scratch import staged_table
 
 
@@ -56,8 +57,10 @@ class Table:
         reader = spark.readStream.schema(self.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not is_file(spark, path):
+            return reader.parquet(path)
         # The file source refuses a plain file, but takes a pattern that matches just that file.
-        parent, slash, name = path.rstrip("/").rpartition("/")
+        parent, slash, name = path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:

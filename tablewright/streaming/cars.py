@@ -20,8 +20,8 @@ def start_listing_cleaning(
     """Append every arriving listing to ``cleaned_listings``, with 'kept' or the reason to drop it as ``outcome``."""
     cleaner = ListingCleaner.load(spark, model_path)
     completed = cleaner.complete(parse_listings(LISTINGS.read_stream(spark, input_path, pace.files_per_batch)))
-    judged = completed.select(LISTINGS.key, *SPECIFICATIONS, "price_z", cleaner.outcome().alias("outcome"))
-    return append_to_table(judged, OutputFolder(spark, output_dir), CLEANED_TABLE, pace)
+    marked = completed.select(LISTINGS.key, *SPECIFICATIONS, "price_z", cleaner.outcome().alias("outcome"))
+    return append_to_table(marked, OutputFolder(spark, output_dir), CLEANED_TABLE, pace)
 
 
 def start_price_scoring(

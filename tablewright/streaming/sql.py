@@ -1,6 +1,6 @@
 """What each stream holds once it has caught up, stated in DuckDB's SQL over views named like the tables."""
 
-from tablewright.plans.exports.sql import JUDGED_LINES
+from tablewright.plans.exports.sql import CHECKED_LINES
 from tablewright.plans.listings.sql import LISTING_OUTCOMES
 from tablewright.plans.logs.sql import CONFUSION_AGGREGATES
 from tablewright.plans.registrations.sql import COMPLETE_REGISTRATIONS
@@ -9,7 +9,7 @@ FILE_QUALITY = f"""
 SELECT file_name, count(*) FILTER (is_skipped) AS n_skipped, count(reason) AS n_rejected,
        count(*) FILTER (is_accepted) AS n_accepted, count(*) FILTER (is_accepted AND n_gaps = 0) AS n_complete,
        sum(if(is_accepted, n_gaps, 0))::BIGINT AS missing_cells
-FROM ({JUDGED_LINES}) GROUP BY file_name
+FROM ({CHECKED_LINES}) GROUP BY file_name
 """
 
 MAKE_YEAR_COUNTS = f"SELECT make, model_year, count(*) AS n_vehicles FROM ({COMPLETE_REGISTRATIONS}) GROUP BY ALL"

@@ -26,7 +26,9 @@ def test_whole_numbers_may_have_any_decimal_form(spark):
 
 @pytest.mark.parametrize("parse", [numbers.parse_number, numbers.parse_whole_number])
 def test_only_ascii_space_counts_as_padding(spark, parse):
-    cases = {"\t\v 4 \f\r\n": 4, " 4.0 ": 4, " 4e0\t": 4, " 4": None, "\x014": None, "4 4": None, " ": None}
+    cases = {
+        "\t\v 4 \f\r\n": 4, " 4.0 ": 4, " 4e0\t": 4, "\N{NO-BREAK SPACE}4": None, "\x014": None, "4 4": None, " ": None
+    }
     check(spark, lambda text: parse(text, padded=True), cases)
 
 

@@ -9,8 +9,8 @@ def test_a_price_is_a_three_character_code_and_a_number(spark):
     valid = {
         "SAR 45,000": ("SAR", 45000.0),
         " USD\t\t12.5\n": ("USD", 12.5),
-        "aed -1,0,0": ("aed", -100.0),
-        "€😀$ 0": ("€😀$", 0.0),
+        "aed\N{NO-BREAK SPACE}-1,0,0": ("aed", -100.0),
+        "€😀$\N{EM SPACE}0": ("€😀$", 0.0),
     }
     invalid = ["Ask dealer", "US 10", "USDT 10", "AED 1 - 2", "AED nan", "QAR 95f", "AED ,", "AED", "", None]
     cases = valid | dict.fromkeys(invalid, (None, None))

@@ -60,6 +60,20 @@ def test_featureless_rows_get_the_majority_class(spark):
     assert fitted(split, fit_svm, kernel="polynomial").score(split.rows).where("predicted = 0").isEmpty()
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks_and_leaves_none_behind(spark):
+    def cached_rdds():
+        return list(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def fit_before_and_after_the_loss(training):
+        before = fit_logistic(training)
+        [rdd_id] = cached_rdds()
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return before, fit_logistic(training)
+
+    before, after = fitted(vector_split(spark, *ring_problem(100)), fit_before_and_after_the_loss)
+    assert after.weights == pytest.approx(before.weights, rel=1e-9) and not cached_rdds()
+
+
 def test_an_unknown_kernel_is_refused(spark):
     with pytest.raises(ValueError, match="sigmoid"):
         fitted(vector_split(spark, *ring_problem(10)), fit_svm, kernel="sigmoid")

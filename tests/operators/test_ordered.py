@@ -41,7 +41,7 @@ def test_keys_beyond_the_precision_of_doubles_keep_their_order(spark):
 
 
 def test_text_is_numbered_by_code_point_across_partitions(spark, without_adaptive_execution):
-    texts = sorted(["", " ", "Z", "a", "é", "é", "￿", "😀", *map(str, range(50))])
+    texts = sorted(["", " ", "Z", "a", "é", "e\N{COMBINING ACUTE ACCENT}", "\U0000ffff", "😀", *map(str, range(50))])
     ordered = OrderedRows.by_sorting(frame(spark, [(text,) for text in texts], "text string"), ["text"])
     assert ordered.rows.select(RANGE).distinct().count() > 1
     assert rows_of(

@@ -11,9 +11,22 @@ from tablewright.sources.outputs import OutputFolder
 from tests.support import frame, rows_of
 
 AWKWARD = [
-    *(None, "", " ", " a ", "\t", "NA", "null", "007", "#hash", "﻿mark", "é😀", "x" * 100_000),
+    *(
+        None,
+        "",
+        " ",
+        " a ",
+        "\t",
+        "NA",
+        "null",
+        "007",
+        "#hash",
+        "\N{ZERO WIDTH NO-BREAK SPACE}mark",
+        "é😀",
+        "x" * 100_000,
+    ),
     *('"', '""', '"a', 'a"', 'a,"b"', ",", "\\", '\\"', "a\\", "\\N", "\0", "a\0b"),
-    *("\n", "\r", "\r\n", "a\nb", "a\rb", "a\r\nb", "a\n\nb", "a\r", "\x85 "),
+    *("\n", "\r", "\r\n", "a\nb", "a\rb", "a\r\nb", "a\n\nb", "a\r", "\x85\N{LINE SEPARATOR}"),
 ]
 TEXTS = st.lists(st.none() | st.text(' \t\n\r\0",\\#aé😀', max_size=8), min_size=100, max_size=100)
 
