@@ -1,7 +1,7 @@
 """Repeatable train, validation and test splits and cross-validation folds, all of exact size.
 
 Rows are shuffled by the MD5 digest of '<seed>:<key>', and every split or fold is a stretch of that order.
-Digests are uniform, so counting them by prefix finds the digest at any rank in a few passes over the key
+Digests are uniform, so counting them by prefix finds the digest at any rank in two passes over the key
 column alone. Assigning a row is then a comparison with constants: the table is never sorted or shuffled.
 """
 
@@ -49,13 +49,21 @@ class Split:
         return self.rows.where(F.col(SPLIT) != TRAIN)
 
 
+def _longer_prefix(prefixes: set[str]) -> Column:
+    """Extend whichever of ``prefixes`` a digest starts with by its next digits; null if it starts with none."""
+    digest = F.col("digest")
+    return F.coalesce(
+        *(F.when(digest.startswith(prefix), digest.substr(1, len(prefix) + DIGITS_PER_PASS)) for prefix in prefixes)
+    )
+
+
 class _DigestCounts:
     """Row counts per stratum and digest prefix, refined only around the ranks that are asked for."""
 
     def __init__(self, digests: DataFrame):
         self._digests = digests
         self._counts: dict[str, Counter] = {}
-        self._refine({""})
+        self._refine(digests, {""})
 
     def sizes(self, start: str = "") -> Counter:
         """Count the rows of each stratum from the cut ``start`` onwards."""
@@ -67,12 +75,16 @@ class _DigestCounts:
 
     def cuts(self, wanted: Sequence[tuple[Sequence[Hashable], int]]) -> list[str]:
         """For each (strata, rank), find a text that exactly ``rank`` digests of those strata lie below."""
+        digests = self._digests
         while True:
             found = [self._prefix_at(strata, rank) for strata, rank in wanted]
             too_coarse = {prefix for prefix, is_exact in found if not is_exact}
             if not too_coarse:
                 return [prefix for prefix, _ in found]
-            self._refine(too_coarse)
+            if max(self._counts[prefix].total() for prefix in too_coarse) > 16 ** (DIGITS_PER_PASS - 1):
+                # One more pass may not settle these prefixes, so their rows are set aside for all later ones.
+                digests = checkpoint(digests.where(_longer_prefix(too_coarse).isNotNull()))
+            self._refine(digests, too_coarse)
 
     def _prefix_at(self, strata: Sequence[Hashable], rank: int) -> tuple[str, bool]:
         prefixes = sorted(self._counts)
@@ -83,14 +95,11 @@ class _DigestCounts:
         # Rows that repeat a key share a whole digest and stay together.
         return prefixes[place], below[place] == rank or len(prefixes[place]) == _DIGEST_LENGTH
 
-    def _refine(self, prefixes: set[str]) -> None:
-        digest = F.col("digest")
-        longer = F.coalesce(
-            *(F.when(digest.startswith(prefix), digest.substr(1, len(prefix) + DIGITS_PER_PASS)) for prefix in prefixes)
-        )
-        counts = self._digests.select(longer.alias("prefix"), "stratum").dropna(subset=["prefix"])
+    def _refine(self, digests: DataFrame, prefixes: set[str]) -> None:
+        extended = digests.select(_longer_prefix(prefixes).alias("prefix"), "stratum").dropna(subset=["prefix"])
+        # Only too many strata can reach this limit, and they are refused below.
         most = len(prefixes) * 16**DIGITS_PER_PASS * MAX_STRATA
-        table = counts.groupBy("prefix", "stratum").count().limit(most + 1).toArrow()
+        table = extended.groupBy("prefix", "stratum").count().limit(most + 1).toArrow()
         if len(table["stratum"].unique()) > MAX_STRATA:
             raise ValueError(f"Folds can be stratified by at most {MAX_STRATA} classes")
         for prefix in prefixes:

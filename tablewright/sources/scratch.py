@@ -1,10 +1,12 @@
 """Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _first_use:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(context.master)
-        if in_use is None:
+        if in_use is None or posixpath.normpath(urlparse(folder).path) not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,8 +39,8 @@ def _local_folder(master: str) -> str:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """Return a path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

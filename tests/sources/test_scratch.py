@@ -29,6 +29,14 @@ def test_a_cluster_checkpoints_where_the_setting_says():
     session.sparkContext.setCheckpointDir.assert_called_once_with("/shared/checkpoints/")
 
 
+@pytest.mark.parametrize(("in_use", "is_moved"), [("file:/shared/a1b2", False), ("file:/elsewhere/a1b2", True)])
+def test_the_setting_overrides_an_earlier_folder(in_use, is_moved):
+    session = session_on("yarn", "file:///shared/")
+    session.sparkContext.getCheckpointDir.return_value = in_use
+    shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.called == is_moved
+
+
 def test_only_a_local_session_may_do_without_the_setting():
     assert Path(shared_folder(session_on("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
