@@ -106,6 +106,7 @@ class KernelFeatures:
 
     @property
     def size(self) -> int:
+        """The number of features that a row is mapped to."""
         return len(self.landmarks)
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:

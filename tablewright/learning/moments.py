@@ -44,10 +44,12 @@ class Moments:
 
     @property
     def among_features(self) -> np.ndarray:
+        """The covariance matrix of the features."""
         return self.covariance[:-1, :-1]
 
     @property
     def with_label(self) -> np.ndarray:
+        """The covariance of each feature with the label."""
         return self.covariance[:-1, -1]
 
     def best_intercept(self, weights: np.ndarray) -> float:

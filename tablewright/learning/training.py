@@ -44,6 +44,7 @@ class TrainingSet:
 
     @property
     def n_features(self) -> int:
+        """The length of a feature vector."""
         return self.sample.shape[1]
 
 

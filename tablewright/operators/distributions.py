@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -121,6 +121,18 @@ class BoxPlots:
         return marked.select("group_column", key, "group_value", value.alias(self.value), side.alias("side"))
 
 
+def _curve_grids(values_by_curve: GroupedData, n_points: int) -> DataFrame:
+    """Return each curve's class size, its bandwidth, null if its values are all equal, and its points' spacing."""
+    bandwidth = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
+    overhang = _CURVE_OVERHANG * bandwidth
+    return values_by_curve.agg(
+        F.count("*").alias("class_size"),
+        F.when(F.min("value") < F.max("value"), bandwidth).alias("bandwidth"),
+        (F.min("value") - overhang).alias("start"),
+        ((F.max("value") - F.min("value") + 2 * overhang) / (n_points - 1)).alias("step"),
+    )
+
+
 def density_curves(df: DataFrame, columns: Sequence[str], label: str, n_points: int = 200) -> DataFrame:
     """Estimate each column's density per class with a Gaussian kernel and Scott's bandwidth.
 
@@ -132,16 +144,7 @@ def density_curves(df: DataFrame, columns: Sequence[str], label: str, n_points:
     values = F.posexplode(F.array(*map(as_double, columns))).alias("column_no", "value")
     melted = df.select(column(label).alias("_class"), values).dropna()
 
-    bandwidth = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
-    overhang = _CURVE_OVERHANG * bandwidth
-    grids = checkpoint(
-        melted.groupBy(*curve).agg(
-            F.count("*").alias("class_size"),
-            F.when(F.min("value") < F.max("value"), bandwidth).alias("bandwidth"),
-            (F.min("value") - overhang).alias("start"),
-            ((F.max("value") - F.min("value") + 2 * overhang) / (n_points - 1)).alias("step"),
-        )
-    )
+    grids = checkpoint(_curve_grids(melted.groupBy(*curve), n_points))
     sizes = dict(grids.groupBy("column_no").sum("class_size").collect())
     n_values = F.lit([float(sizes.get(no, 0)) for no in range(len(columns))])[F.col("column_no")]
 

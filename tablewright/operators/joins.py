@@ -12,12 +12,11 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from tablewright.functions.columns import column
 from tablewright.session import run_concurrently
-from tablewright.sources.scratch import checkpoint
+from tablewright.sources.frames import small_frame
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
 SAMPLES_PER_SALT = 100
-# A key that is not among this many most frequent ones holds less than this fraction of the rows.
 MAX_HOT_KEYS = 100_000
 
 _SALT, _N_SALTS, _KEY_HASH = "_salt", "_n_salts", "_key_hash"
@@ -40,40 +39,57 @@ def fits_broadcast(df: DataFrame) -> bool:
     return n_rows * 8 * (len(fields) + 1) + sum(size or 0 for size in sizes) <= BROADCAST_BYTES
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: float) -> DataFrame:
-    """Return the hashes of the keys that need several salts: at most ``MAX_HOT_KEYS`` pairs of numbers."""
-    return (
-        rows.groupBy(F.xxhash64(*map(column, on)).alias(_KEY_HASH))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
-        .where(F.col(_N_SALTS) > 1)
-        .orderBy(F.desc(_N_SALTS), _KEY_HASH)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
-def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> list[DataFrame]:
-    """Deal the rows of each hot key over its salts, and repeat its lookup rows once per salt."""
+@dataclass(frozen=True)
+class _Salts:
+    """How many salts a key gets: its own number if it is one of the ``hot_keys``, else ``n_for_other_keys``."""
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn(_KEY_HASH, F.xxhash64(*map(column, on)))
-        return hashed.join(F.broadcast(hot_keys), _KEY_HASH, "left").withColumn(_SALT, salt).drop(_KEY_HASH, _N_SALTS)
+    on: Sequence[str]
+    hot_keys: DataFrame
+    n_for_other_keys: int
 
-    n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
-    # Unlike a random number, this is the same when a task runs again; the partition tells copies apart.
-    row_hash = F.xxhash64(*map(column, rows.columns), F.spark_partition_id())
-    one_salt = F.when(n_salts > 1, F.pmod(row_hash, n_salts)).otherwise(0)
-    return [with_salt(rows, one_salt), with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))]
+    @classmethod
+    def counted(cls, rows: DataFrame, on: Sequence[str], rows_per_salt: float) -> Self:
+        """Count the rows per key. Only the hashes of the ``MAX_HOT_KEYS`` most frequent keys are collected."""
+        hottest = (
+            rows.groupBy(F.xxhash64(*map(column, on)).alias(_KEY_HASH))
+            .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
+            .where(F.col(_N_SALTS) > 1)
+            .orderBy(F.desc(_N_SALTS))
+            .take(MAX_HOT_KEYS)
+        )
+        # If the list is full, a key that is not on it may be as hot as the last one that is.
+        n_for_other_keys = hottest[-1][_N_SALTS] if len(hottest) == MAX_HOT_KEYS else 1
+        hot_keys = small_frame(rows.sparkSession, hottest, f"{_KEY_HASH} bigint, {_N_SALTS} bigint")
+        return cls(on, F.broadcast(hot_keys), n_for_other_keys)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # Unlike a random number, this is the same when a task runs again; the partition tells copies apart.
+        row_hash = F.xxhash64(*map(column, rows.columns), F.spark_partition_id())
+        return self._with_salt(rows, F.when(F.col(_N_SALTS) > 1, F.pmod(row_hash, _N_SALTS)).otherwise(0))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row once per salt of its key."""
+        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1)))
+
+    def _with_salt(self, df: DataFrame, salt: Column) -> DataFrame:
+        return (
+            df.withColumn(_KEY_HASH, F.xxhash64(*map(column, self.on)))
+            .join(self.hot_keys, _KEY_HASH, "left")
+            .withColumn(_N_SALTS, F.coalesce(_N_SALTS, F.lit(self.n_for_other_keys)))
+            .select(*map(column, df.columns), salt.alias(_SALT))
+        )
 
 
 @dataclass(frozen=True)
 class LookupJoin:
     """How to join rows whose keys may be skewed to a lookup with few rows per key.
 
-    A small lookup is broadcast. Any other is shuffled, with the ``hot_keys`` of the rows salted.
+    A small lookup is broadcast. Any other is shuffled, with the hot keys of the rows salted.
     """
 
     on: Sequence[str]
-    hot_keys: DataFrame | None
+    salts: _Salts | None
 
     @classmethod
     def chosen_for(cls, rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Self:
@@ -81,13 +97,13 @@ class LookupJoin:
         if fits_broadcast(lookup):
             return cls(on, None)
         share = min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT)
-        return cls(on, checkpoint(_hot_keys(rows.sample(share, seed=0), on, ROWS_PER_SALT * share)))
+        return cls(on, _Salts.counted(rows.sample(share, seed=0), on, ROWS_PER_SALT * share))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Run an 'inner' or 'left' join."""
-        if self.hot_keys is None:
+        if self.salts is None:
             return rows.join(F.broadcast(lookup), list(self.on), how)
-        salted_rows, salted_lookup = _salted(rows, lookup, self.on, self.hot_keys)
+        salted_rows, salted_lookup = self.salts.deal(rows), self.salts.repeat(lookup)
         return salted_rows.join(salted_lookup.hint("merge"), [*self.on, _SALT], how).drop(_SALT)
 
 
@@ -100,7 +116,7 @@ def left_join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> Data
     """Left-join one lookup per key column. Those that shuffle go first, while the rows are still narrow."""
     choices = {key: partial(LookupJoin.chosen_for, rows, lookup, [key]) for key, lookup in lookups.items()}
     chosen = run_concurrently(rows.sparkSession, choices)
-    for key in sorted(lookups, key=lambda key: chosen[key].hot_keys is None):
+    for key in sorted(lookups, key=lambda key: chosen[key].salts is None):
         rows = chosen[key].join(rows, lookups[key], "left")
     return rows
 
@@ -110,7 +126,7 @@ def cogroup_in_shards(
 ) -> PandasCogroupedOps:
     """Cogroup about ``rows_per_shard`` of a key's ``rows`` at a time with all of the key's ``lookup`` rows."""
     keys = [*on, _SALT]
-    # The checkpoint makes sure that both sides see the same shards.
-    sides = _salted(rows, lookup, on, checkpoint(_hot_keys(rows, on, rows_per_shard)))
+    salts = _Salts.counted(rows, on, rows_per_shard)
+    sides = salts.deal(rows), salts.repeat(lookup)
     sharded_rows, sharded_lookup = (side.repartition(n_partitions, *keys).groupBy(*keys) for side in sides)
     return sharded_rows.cogroup(sharded_lookup)

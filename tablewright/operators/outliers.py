@@ -22,10 +22,12 @@ class Fences:
 
     @property
     def lower(self) -> float | None:
+        """The least value that is no outlier."""
         return None if self.q1 is None else self.q1 - FENCE_REACH * (self.q3 - self.q1)
 
     @property
     def upper(self) -> float | None:
+        """The greatest value that is no outlier."""
         return None if self.q3 is None else self.q3 + FENCE_REACH * (self.q3 - self.q1)
 
     def contain(self, name: str) -> Column:

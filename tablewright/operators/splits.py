@@ -39,14 +39,17 @@ class Split:
 
     @property
     def train(self) -> DataFrame:
+        """The rows to fit on."""
         return self.rows.where(F.col(SPLIT) == TRAIN)
 
     @property
     def test(self) -> DataFrame:
+        """The rows for the final evaluation."""
         return self.rows.where(F.col(SPLIT) == TEST)
 
     @property
     def held_out(self) -> DataFrame:
+        """The validation and test rows."""
         return self.rows.where(F.col(SPLIT) != TRAIN)
 
 

@@ -26,10 +26,12 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The declared columns; parsing them needs a running session."""
         return StructType.fromDDL(self.ddl)
 
     @property
     def key(self) -> str:
+        """The name of the column that identifies a row."""
         return self.ddl.split()[0]
 
     def path_in(self, data_dir: str) -> str:

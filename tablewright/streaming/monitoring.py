@@ -1,5 +1,8 @@
 """Follow the quality of deployed classifiers from a log with late and redelivered rows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,12 @@ from tablewright.streaming.sinks import CATCH_UP, Pace, keep_table_current, read
 DAILY_TABLE = "daily_metrics"
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge copies before the shuffle. A stream's ``dropDuplicates`` would send them all to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def start_daily_metrics(spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``daily_metrics`` current per model and date, counting every ``log_id`` once.
 
@@ -20,7 +29,8 @@ def start_daily_metrics(spark: SparkSession, input_path: str, output_dir: str, p
     """
     log = drop_incomplete(CLASSIFIER_LOG.read_stream(spark, input_path, pace.files_per_batch), ["target", "predicted"])
     dated = log.select("log_id", "model", F.col("scored_at").cast("date").alias("scored_on"), "target", "predicted")
-    metrics = confusion_metrics(dated.dropDuplicates(["log_id"]), ["model", "scored_on"])
+    once = dated.mapInArrow(_distinct_per_batch, dated.schema).dropDuplicates(["log_id"])
+    metrics = confusion_metrics(once, ["model", "scored_on"])
     with state_on_disk(spark):
         return keep_table_current(metrics, OutputFolder(spark, output_dir), DAILY_TABLE, pace)
 

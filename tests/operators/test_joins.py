@@ -40,7 +40,10 @@ def test_long_values_count_towards_the_size(spark, monkeypatch):
     assert not joins.fits_broadcast(one_row.withColumn("numbers", F.array_repeat(F.lit(1.0), 200)))
 
 
-def test_a_hot_key_is_cogrouped_in_bounded_shards(skewed, lookup):
+@pytest.mark.parametrize("max_hot_keys", [joins.MAX_HOT_KEYS, 2], ids=["all listed", "list overflows"])
+def test_hot_keys_are_cogrouped_in_bounded_shards(skewed, lookup, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+
     def sizes(key, rows, partners):
         return pa.table(
             {"key": pa.array([key[0].as_py()], pa.string()), "rows": [rows.num_rows], "partners": [partners.num_rows]}

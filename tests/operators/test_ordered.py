@@ -44,6 +44,5 @@ def test_text_is_numbered_by_code_point_across_partitions(spark, without_adaptiv
     texts = sorted(["", " ", "Z", "a", "é", "e\N{COMBINING ACUTE ACCENT}", "\U0000ffff", "😀", *map(str, range(50))])
     ordered = OrderedRows.by_sorting(frame(spark, [(text,) for text in texts], "text string"), ["text"])
     assert ordered.rows.select(RANGE).distinct().count() > 1
-    assert rows_of(
-        ordered.with_row_numbers("place").result(), "place"
-    ) == [(text, no + 1) for no, text in enumerate(texts)]
+    numbered = ordered.with_row_numbers("place").result()
+    assert rows_of(numbered, "place") == [(text, no + 1) for no, text in enumerate(texts)]
