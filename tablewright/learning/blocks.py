@@ -22,6 +22,7 @@ FAN_IN = 64
 COLLECTED_BYTES = 128 * 2**20
 COLLECTED_PARTS = 1_024
 _ROWS_IN_CACHE = 1_024
+_UNUSABLE_ROWS = "Models need vectors of the same length and no missing values; impute or drop such rows first"
 _PACKED = StructType([StructField("packed", BinaryType())])
 
 
@@ -29,11 +30,13 @@ def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Convert an Arrow column; lists of equal length become the rows of a matrix."""
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
+    if values.null_count:
+        raise ValueError(_UNUSABLE_ROWS)
     if not (pa.types.is_list(values.type) or pa.types.is_large_list(values.type)):
         return values.to_numpy(zero_copy_only=False)
     lengths, elements = values.value_lengths().unique().to_pylist(), to_numpy(values.flatten())
-    if len(lengths) > 1 or values.null_count or not np.isfinite(elements).all():
-        raise ValueError("Feature vectors must have the same length and no gaps; impute or drop such rows first")
+    if len(lengths) > 1 or not np.isfinite(elements).all():
+        raise ValueError(_UNUSABLE_ROWS)
     return elements.reshape(len(values), lengths[0] if lengths else 0)
 
 

@@ -19,7 +19,10 @@ SAMPLE_ROWS = 8_192
 
 
 def labelled_points(split: Split, features: Column, label: str) -> DataFrame:
-    """Return all rows as (features, label, fold, id); held-out rows, and no others, have ``NO_FOLD``."""
+    """Return all rows as (features, label, fold, id); held-out rows, and no others, have ``NO_FOLD``.
+
+    The split's key must be an integer, and a classifier's label 0 or 1.
+    """
     fold = F.when(F.col(SPLIT) == TRAIN, F.col(FOLD) if split.n_folds else F.lit(0)).otherwise(NO_FOLD)
     return split.rows.select(
         features.cast("array<double>").alias("features"),

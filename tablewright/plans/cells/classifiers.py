@@ -16,8 +16,7 @@ from tablewright.learning.newton import Penalty
 from tablewright.learning.training import TrainingSet, training_set
 from tablewright.operators.splits import SPLIT, Split
 from tablewright.plans.cells.evaluation import report_predictions
-from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split, split_samples
-from tablewright.sources.catalog import CELL_SAMPLES
+from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split, read_samples, split_samples
 from tablewright.sources.frames import small_frame
 from tablewright.sources.outputs import OutputFolder
 
@@ -100,12 +99,12 @@ def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def train_classifier(spark: SparkSession, input_path: str, model_path: str) -> None:
     """Fit the L2 logistic model on the training samples and store it."""
-    _fit(split_samples(CELL_SAMPLES.read(spark, input_path)), "logistic_l2").save(spark, model_path)
+    _fit(split_samples(read_samples(spark, input_path)), "logistic_l2").save(spark, model_path)
 
 
 def score_samples(spark: SparkSession, input_path: str, model_path: str, output_dir: str | None = None) -> DataFrame:
-    """Score any table with ``sample_id`` and ``features`` from a stored model, into the table ``scores``."""
-    scored = MarginClassifier.load(spark, model_path).score(spark.read.parquet(input_path))
+    """Score samples, which need no diagnosis, from a stored model into the table ``scores``."""
+    scored = MarginClassifier.load(spark, model_path).score(read_samples(spark, input_path, labelled=False))
     return OutputFolder(spark, output_dir).write("scores", scored.select(KEY, "probability", "predicted"))
 
 

@@ -3,12 +3,15 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.distributions import density_curves
 from tablewright.operators.encoding import vector_elements
 from tablewright.operators.scatter import POINT_COLUMNS, scatter_points
 from tablewright.operators.splits import FOLD, SPLIT, Split, split_rows
 from tablewright.sources.catalog import CELL_SAMPLES
+from tablewright.sources.paths import is_csv
+from tablewright.sources.tables import Table
 
 KEY = CELL_SAMPLES.key
 LABEL = "target"
@@ -31,6 +34,14 @@ FEATURE_NAMES = tuple(form.format(name) for form in ("mean_{}", "{}_error", "wor
 EXPLORED_FEATURES = ("mean_radius", "mean_texture", "mean_smoothness", "mean_symmetry")
 
 
+def read_samples(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """Read samples from Parquet with a ``features`` array, or from CSV with one named column per feature."""
+    features = [f"{name} double" for name in FEATURE_NAMES] if is_csv(path) else ["features array<double>"]
+    declarations = [f"{KEY} bigint", *features, *([f"{LABEL} int"] if labelled else [])]
+    samples = Table(CELL_SAMPLES.name, ", ".join(declarations)).read(spark, path)
+    return samples.withColumn("features", F.array(*FEATURE_NAMES)).drop(*FEATURE_NAMES) if is_csv(path) else samples
+
+
 def named_features(samples: DataFrame, names: tuple[str, ...] = FEATURE_NAMES) -> DataFrame:
     """Replace the feature vector by one column per name."""
     return samples.select(KEY, *vector_elements("features", {name: FEATURE_NAMES.index(name) for name in names}), LABEL)

@@ -13,7 +13,16 @@ from tablewright.operators.splits import TEST, TRAIN, Split
 from tablewright.plans.cells.classifiers import FITS, score
 from tablewright.plans.cells.evaluation import classifier_quality
 from tablewright.plans.cells.neighbours import tuned_neighbour_models
-from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, densities, named_features, pair_points, split_samples
+from tablewright.plans.cells.samples import (
+    KEY,
+    LABEL,
+    N_FOLDS,
+    densities,
+    named_features,
+    pair_points,
+    read_samples,
+    split_samples,
+)
 from tablewright.session import run_concurrently
 from tablewright.sources.catalog import CELL_SAMPLES
 from tablewright.sources.frames import small_frame
@@ -58,7 +67,7 @@ def compare_classifiers(spark: SparkSession, input_path: str, output_dir: str |
     Writes ``metrics``, ``predictions``, ``roc_curves`` and ``better_ensemble``, and about the table itself
     ``table_profile``, ``split_sizes``, ``pair_points`` and ``class_densities``.
     """
-    samples, output = CELL_SAMPLES.read(spark, input_path), OutputFolder(spark, output_dir)
+    samples, output = read_samples(spark, input_path), OutputFolder(spark, output_dir)
     split = split_samples(samples, N_FOLDS)
     test = staged_table(split.test.select(KEY, LABEL, "features"))
     with training_set(split, F.col("features"), LABEL) as training:

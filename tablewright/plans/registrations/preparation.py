@@ -23,14 +23,17 @@ from tablewright.session import run_concurrently
 from tablewright.sources.catalog import REGISTRATIONS
 from tablewright.sources.outputs import OutputFolder
 
-# Columns whose levels are known, so that their indicators do not depend on what an export happens to hold.
-DECLARED_LEVELS = {"ev_type": ("BEV", "PHEV")}
+# The usual levels of a column. An export that lacks one of them still gets the same indicator columns.
+USUAL_LEVELS = {"ev_type": ("BEV", "PHEV")}
 
 
-def _encode(registrations: DataFrame, name: str) -> DataFrame:
-    levels = DECLARED_LEVELS.get(name)
-    lower_case = {f"{name}_{level}": f"{name}_{level.lower()}" for level in levels or ()}
-    return one_hot(registrations, name, levels).withColumnsRenamed(lower_case)
+def _complete_and_encoded(registrations: DataFrame, name: str) -> DataFrame:
+    """Encode a column of the complete rows by its usual levels, unless the export has others."""
+    complete, levels = drop_incomplete(registrations), USUAL_LEVELS.get(name)
+    if levels is None or registrations.where(~F.col(name).isin(*levels)).count():
+        return one_hot(complete, name)
+    lower_case = {f"{name}_{level}": f"{name}_{level.lower()}" for level in levels}
+    return one_hot(complete, name, levels).withColumnsRenamed(lower_case)
 
 
 def clean_registrations(
@@ -49,7 +52,7 @@ def clean_registrations(
     registrations = REGISTRATIONS.read(spark, input_path)
     require_columns(registrations, [encoded_column])
     check_scaling(registrations.drop(encoded_column), scaled_columns, scaling_method)
-    encoded = _encode(drop_incomplete(registrations), encoded_column)
+    encoded = _complete_and_encoded(registrations, encoded_column)
     output = OutputFolder(spark, output_dir)
     steps = {
         "cleaned": lambda: output.write_csv("cleaned.csv", scale(encoded, scaled_columns, scaling_method)),

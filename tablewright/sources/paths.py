@@ -10,6 +10,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_csv(path: str) -> bool:
+    """Tell by its name whether a file or folder holds CSV."""
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` names a single existing file."""
     file_system, location = _resolve(spark, path)

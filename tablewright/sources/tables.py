@@ -12,7 +12,7 @@ from tablewright.functions.columns import column, require_columns
 from tablewright.functions.csv_fields import parse_as
 from tablewright.functions.numbers import parse_whole_number
 from tablewright.sources.csv_files import read_csv_text
-from tablewright.sources.paths import is_file
+from tablewright.sources.paths import is_csv, is_file
 from tablewright.sources.scratch import staged_table
 
 
@@ -47,7 +47,7 @@ class Table:
 
         Raises ``ValueError`` if a column is absent; a value of the wrong type fails the job.
         """
-        if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
+        if is_csv(path):
             return self._read_csv(spark, path)
         stored = spark.read.parquet(path)
         schema = self.schema

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tablewright import cli
+from tablewright.plans.cells.samples import FEATURE_NAMES
 from tablewright.sources import catalog
 
 
@@ -52,13 +53,19 @@ def test_any_csv_can_be_profiled(spark, data_dir, tmp_path):
     assert len(medians) == 6 and medians["Price Z"] == pytest.approx(cars.price_z.median())
 
 
-def test_a_stored_classifier_scores_unlabelled_samples(spark, data_dir, tmp_path):
-    samples = catalog.CELL_SAMPLES.path_in(data_dir)
-    table = pd.read_parquet(samples)
-    table.drop(columns="target").to_parquet(tmp_path / "new.parquet")
-    run(spark, "train-classifier", "--input", samples, "--model", tmp_path / "model")
-    run(
-        spark, "score-samples", "--input", tmp_path / "new.parquet", "--model", tmp_path / "model", "--output", tmp_path
-    )
+def test_an_export_with_other_vehicle_types_gets_its_own_indicators(spark, data_dir, tmp_path):
+    table = pd.read_parquet(catalog.REGISTRATIONS.path_in(data_dir))
+    table.replace({"ev_type": {"BEV": "Battery", "PHEV": "Plug-in hybrid"}}).to_parquet(tmp_path / "raw.parquet")
+    run(spark, "clean-registrations", "--input", tmp_path / "raw.parquet", "--output", tmp_path)
+    cleaned = pd.concat(pd.read_csv(path) for path in (tmp_path / "cleaned.csv").glob("*.csv"))
+    assert cleaned["ev_type_Plug-in hybrid"].sum() == (table.dropna().ev_type == "PHEV").sum()
+
+
+def test_a_stored_classifier_scores_unlabelled_samples_from_csv(spark, data_dir, tmp_path):
+    samples, model = catalog.CELL_SAMPLES.path_in(data_dir), tmp_path / "model"
+    table, headings = pd.read_parquet(samples), [name.replace("_", " ") for name in FEATURE_NAMES]
+    pd.DataFrame(table.features.tolist(), table.sample_id, headings).to_csv(tmp_path / "new.csv")
+    run(spark, "train-classifier", "--input", samples, "--model", model)
+    run(spark, "score-samples", "--input", tmp_path / "new.csv", "--model", model, "--output", tmp_path)
     scored = pd.read_parquet(tmp_path / "scores").merge(table)
     assert len(scored) == len(table) and (scored.predicted == scored.target).mean() > 0.85
