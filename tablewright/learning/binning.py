@@ -9,7 +9,7 @@ import numpy as np
 from tablewright.learning.training import TrainingSet
 
 MAX_BINS = 256
-# Together these place a quantile to about one row in ten million.
+# Together these place a quantile to about one row in three million.
 _NARROWING_PASSES = 3
 _PROBES_PER_QUANTILE = 40
 

@@ -124,4 +124,4 @@ class RowBlocks:
             n_parts = math.ceil(n_parts / FAN_IN)
             gathered = parts.withColumn("part", F.spark_partition_id()).repartition(n_parts, "part")
             parts = gathered.mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _PACKED)
-        return sum((pickle.loads(row.packed) for row in parts.collect()), np.zeros(shape))
+        return sum(_unpack(parts.toArrow().to_batches()), np.zeros(shape))

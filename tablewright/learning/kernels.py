@@ -15,7 +15,6 @@ from tablewright.learning.training import TrainingSet
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 MAX_LANDMARKS = 128
-LANDMARK_CANDIDATES = 2_048
 # Landmarks are added until they explain all but this share of the candidates' kernel matrix.
 _UNEXPLAINED_SHARE = 1e-8
 
@@ -71,13 +70,12 @@ class KernelFeatures:
     whitening: np.ndarray
 
     @classmethod
-    def fit(cls, kernel: Kernel, sample: np.ndarray, max_landmarks: int = MAX_LANDMARKS, seed: int = 42) -> Self:
+    def fit(cls, kernel: Kernel, candidates: np.ndarray, max_landmarks: int = MAX_LANDMARKS, seed: int = 42) -> Self:
         """Choose landmarks by randomly pivoted Cholesky (Chen, Epperly, Tropp and Webber, 2022).
 
         Each is drawn in proportion to what the earlier ones leave unexplained, so copies are never drawn
         twice and a smooth kernel stops early.
         """
-        candidates = sample[:LANDMARK_CANDIDATES]
         gram = kernel(candidates, candidates)
         unexplained = np.diag(gram).copy()
         factor = np.zeros((max_landmarks, len(candidates)))

@@ -15,7 +15,7 @@ from tablewright.operators.sampling import hash_sample
 from tablewright.operators.splits import FOLD, SPLIT, TRAIN, Split
 
 NO_FOLD = -1
-SAMPLE_ROWS = 8_192
+SAMPLE_ROWS = 2_048
 
 
 def labelled_points(split: Split, features: Column, label: str) -> DataFrame:

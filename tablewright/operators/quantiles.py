@@ -18,8 +18,8 @@ from tablewright.operators.partitioning import few_partitions
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Bounds on the values drawn from one bracket in one pass. A bracket of four least samples is read in full.
-MIN_SAMPLE = 20_000
+# Bounds on the values that one pass collects from one bracket.
+MIN_SAMPLE = 1_000
 MAX_SAMPLE = 250_000
 # Half the width of the next bracket, in units of the square root of the sample: five standard deviations.
 MARGIN = 2.5
@@ -27,18 +27,19 @@ MARGIN = 2.5
 
 @dataclass(frozen=True)
 class _Bracket:
-    """A closed interval of one column that should hold a wanted rank, with about ``size`` values inside."""
+    """A closed interval that should hold a wanted rank, with about ``size`` of a column's ``n_values`` inside."""
 
     name: str
+    n_values: int
     size: int
     low: float = -math.inf
     high: float = math.inf
 
     @property
     def sampled_share(self) -> float:
-        if self.size <= 4 * MIN_SAMPLE:
-            return 1.0
-        return min(MAX_SAMPLE, max(MIN_SAMPLE, self.size // 40)) / self.size
+        """Draw the least that lets a second pass of the same size read all that the first one leaves."""
+        n_drawn = min(MAX_SAMPLE, max(MIN_SAMPLE, (3 * MARGIN * self.n_values) ** (2 / 3)))
+        return min(1.0, n_drawn / max(self.size, 1))
 
     def summary_value(self) -> Column:
         """Keep the ends and a sample of the inside; all else collapses to -inf, NaN (inside) or inf."""
@@ -47,15 +48,15 @@ class _Bracket:
         outside = F.when(value < self.low, -math.inf).when(value > self.high, math.inf)
         return outside.when(kept, value).otherwise(math.nan)
 
-    def locate(self, rank: int, n_values: int, values: np.ndarray, counts: np.ndarray) -> "float | _Bracket":
+    def locate(self, rank: int, values: np.ndarray, counts: np.ndarray) -> "float | _Bracket":
         """Return the value at ``rank`` if the sorted summary settles it, else the bracket to search next."""
         below, above = int(counts[values < self.low].sum()), int(counts[values > self.high].sum())
         first_inside = int(counts[values <= self.low].sum())
-        end_inside = n_values - int(counts[values >= self.high].sum())
+        end_inside = self.n_values - int(counts[values >= self.high].sum())
         if rank < below:
-            return _Bracket(self.name, below, high=self.low)
-        if rank >= n_values - above:
-            return _Bracket(self.name, above, low=self.high)
+            return _Bracket(self.name, self.n_values, below, high=self.low)
+        if rank >= self.n_values - above:
+            return _Bracket(self.name, self.n_values, above, low=self.high)
         if not first_inside <= rank < end_inside:
             return self.low if rank < first_inside else self.high
 
@@ -67,7 +68,7 @@ class _Bracket:
         n_inside, n_sampled = end_inside - first_inside, max(int(passed[-1]), 1)
         expected, margin = (rank - first_inside) * n_sampled / n_inside, MARGIN * math.sqrt(n_sampled)
         low, high = ladder[np.searchsorted(passed, [expected - margin, expected + margin], side="right")].tolist()
-        return _Bracket(self.name, math.ceil(n_inside * min(1.0, 2 * margin / n_sampled)), low, high)
+        return _Bracket(self.name, self.n_values, math.ceil(n_inside * min(1.0, 2 * margin / n_sampled)), low, high)
 
 
 def _summarise(df: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, tuple[np.ndarray, np.ndarray]]:
@@ -93,7 +94,7 @@ def exact_quantiles(
     sizes = dict(zip(columns, df.agg(*(F.count(as_double(name)) for name in columns)).first()))
     positions = {name: [p * (size - 1) for p in probabilities] for name, size in sizes.items() if size}
     found: dict[tuple[str, int], float | _Bracket] = {
-        (name, rank): _Bracket(name, sizes[name])
+        (name, rank): _Bracket(name, n_values=sizes[name], size=sizes[name])
         for name in positions
         for position in positions[name]
         for rank in (math.floor(position), math.ceil(position))
@@ -101,7 +102,7 @@ def exact_quantiles(
     while searching := {wanted: state for wanted, state in found.items() if isinstance(state, _Bracket)}:
         summaries = _summarise(df, list(dict.fromkeys(searching.values())))
         for (name, rank), bracket in searching.items():
-            found[name, rank] = bracket.locate(rank, sizes[name], *summaries[bracket])
+            found[name, rank] = bracket.locate(rank, *summaries[bracket])
 
     def interpolated(name: str, position: float) -> float:
         lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]

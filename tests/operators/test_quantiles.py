@@ -25,7 +25,7 @@ def table():
 
 @pytest.mark.parametrize("margin", [quantiles.MARGIN, 0.2], ids=["brackets hold", "brackets miss"])
 def test_narrowing_finds_exact_quantiles(spark, table, monkeypatch, margin):
-    monkeypatch.setattr(quantiles, "MIN_SAMPLE", 300)
+    monkeypatch.setattr(quantiles, "MAX_SAMPLE", 300)
     monkeypatch.setattr(quantiles, "MARGIN", margin)
     found = quantiles.exact_quantiles(spark.createDataFrame(table), list(table), PROBABILITIES)
     assert found == {name: pytest.approx(np.quantile(table[name], PROBABILITIES), rel=1e-12) for name in table}
