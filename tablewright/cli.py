@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.scaling import SCALING_METHODS
-from tablewright.plans.cells.classifiers import score_samples, train_classifier
-from tablewright.plans.cells.study import compare_classifiers
 from tablewright.plans.exports.ingestion import ingest_registrations, profile_csv
 from tablewright.plans.listings.cleaning import clean_listings, train_listing_cleaner
 from tablewright.plans.prices.study import compare_price_models, model_cleaned_listings, train_price_model
 from tablewright.plans.registrations.preparation import clean_registrations
 from tablewright.plans.registrations.report import explore_registrations
+from tablewright.plans.tissue.classifiers import score_samples, train_classifier
+from tablewright.plans.tissue.study import compare_classifiers
 from tablewright.session import build_session
 from tablewright.streaming.cars import start_listing_cleaning, start_price_scoring
 from tablewright.streaming.monitoring import start_daily_metrics

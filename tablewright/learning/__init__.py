@@ -2,4 +2,11 @@
 
 Every pass over rows is a Spark job. Only statistics whose size depends on the model, and samples of
 fixed size, are collected.
+
+- Squared-error models: ``moments`` feeds ``linear`` and ``polynomial``; ``categorical`` adds indicators.
+- Iterative fits start from a ``training`` set, which caches its rows as ``blocks``.
+- ``margins`` (logistic regression and SVM) and ``svr`` hand one of the ``losses`` to ``newton``, if need be
+  on the features of ``kernels``. ``quadratics`` solves the small systems of all these.
+- ``boosting`` and ``forest`` split on the histograms of ``binning``; ``trees`` holds the forest's nodes.
+- ``knn`` votes on the join in ``neighbours``, which is keyed by ``cells`` and compares ``distances`` in ``tiles``.
 """

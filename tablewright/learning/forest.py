@@ -29,11 +29,13 @@ from tablewright.operators.joins import cogroup_in_shards
 from tablewright.operators.partitioning import shuffle_width, spread
 from tablewright.sources.scratch import checkpoint
 
-# A node is left to one task once it holds a 64th of the rows, but never more or fewer than this.
+# A tree is cut into about this many subtrees, as far as the bounds on one task's rows allow.
+SUBTREES_PER_TREE = 64
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 1_000_000
 # Trees are grown in groups whose tops have about this many nodes together, which bounds the broadcast.
 MAX_TOP_NODES = 2_000_000
+_TOP_NODES_PER_FULL_TASK = 8
 NODES_PER_PASS = 8_192
 ROWS_PER_PARCEL = 1_024
 PARCELS_PER_SHARD = 1_024
@@ -85,12 +87,14 @@ def _grow_tops(blocks: RowBlocks, growth: Growth, roots: np.ndarray, task_rows:
     nodes, tree_of = roots, np.arange(len(roots))
     waiting = np.flatnonzero(roots["weight"] > task_rows)
     while waiting.size:
+        # Taking the nodes tree by tree means that a pass sends the rows down few trees.
         waiting = waiting[np.argsort(tree_of[waiting], kind="stable")]
         parents, waiting, known = np.sort(waiting[:NODES_PER_PASS]), waiting[NODES_PER_PASS:], len(nodes)
         shape = (2, len(parents), growth.features_per_split, growth.n_bins)
         sums = blocks.sum(partial(_top_weights, growth, nodes, parents, tree_of[parents]), shape)
         nodes = growth.split(nodes, parents, growth.drawn_features(nodes[parents]), sums)
-        tree_of = np.append(tree_of, np.repeat(tree_of[parents[nodes["low_child"][parents] >= known]], 2))
+        divided = parents[nodes["low_child"][parents] >= known]
+        tree_of = np.append(tree_of, np.repeat(tree_of[divided], 2))
         is_large = growth.may_split(nodes[known:]) & (nodes["weight"][known:] > task_rows)
         waiting = np.append(waiting, known + np.flatnonzero(is_large))
     return nodes
@@ -178,8 +182,8 @@ def fit_random_forest(
     """Grow unpruned Gini trees, each on a Poisson bootstrap and with a square root of the features per split."""
     bins = Bins.at_quantiles(training.sample, n_bins)
     growth = Growth(training.n_features, math.isqrt(training.n_features), n_bins, max_depth)
-    task_rows = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, training.n_rows // 64))
-    trees_per_grove = max(1, MAX_TOP_NODES * task_rows // (8 * training.n_rows))
+    task_rows = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, training.n_rows // SUBTREES_PER_TREE))
+    trees_per_grove = max(1, MAX_TOP_NODES * task_rows // (_TOP_NODES_PER_FULL_TASK * training.n_rows))
     seeds = scramble(scramble(np.full(n_trees, seed, np.uint64)) + np.arange(n_trees, dtype=np.uint64))
 
     def to_bins(features: np.ndarray, labels: np.ndarray, _folds: np.ndarray, ids: np.ndarray) -> tuple:

@@ -75,7 +75,10 @@ class Fit:
 
 
 class _Search:
-    """One model's progress: the points it has accepted, and the step from the last that the next pass will try."""
+    """One model's progress: the points it has accepted, and the step from the last that the next pass will try.
+
+    ``to_beat`` is the smoothed objective at that point, and ``promised`` what the step gains to first order.
+    """
 
     def __init__(self, problem: Problem, n_weights: int, loss: Loss, penalty: Penalty):
         self.problem, self.penalty, self.tolerance, self.width = problem, penalty, loss.tolerance, loss.first_width
@@ -112,6 +115,7 @@ class _Search:
         self.promised = self.penalty.at(weights) - self.penalty.at(self.trial) - gradient @ self.step
         allowance = self.tolerance * max(objective, _SMALLEST_OBJECTIVE)
         self.is_done = excess <= allowance and self.promised <= _LAST_STEP_SHARE * allowance
+        # Once smoothing costs more than a further step can gain, the kinks are sharpened.
         if self.promised / 2 <= excess and excess > allowance / 2:
             self.width /= _WIDTH_SHRINK
 

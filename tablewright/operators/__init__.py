@@ -1 +1,10 @@
-"""Table operators: they take DataFrames of any schema and know nothing of the jobs that use them."""
+"""Table operators: they take DataFrames of any schema and know nothing of the jobs that use them.
+
+- Describe: ``profile``, ``frequencies``, ``quantiles``, ``correlation`` (with ``concordance``),
+  ``distributions``, ``scatter`` and ``spatial``.
+- Prepare: ``csv_lines``, ``imputation``, ``outliers``, ``encoding``, ``scaling`` and ``splits``.
+- Evaluate: ``metrics``, ``roc`` and ``calibration``.
+- What the others use to cope with size and skew: ``ordered``, ``joins``, ``sampling`` and ``partitioning``.
+
+An operator that needs statistics of its input runs the jobs for them when it is called. Its result is lazy.
+"""

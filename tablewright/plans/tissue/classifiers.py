@@ -15,8 +15,8 @@ from tablewright.learning.margins import MarginClassifier, fit_logistic, fit_svm
 from tablewright.learning.newton import Penalty
 from tablewright.learning.training import TrainingSet, training_set
 from tablewright.operators.splits import SPLIT, Split
-from tablewright.plans.cells.evaluation import report_predictions
-from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split, read_samples, split_samples
+from tablewright.plans.tissue.evaluation import report_predictions
+from tablewright.plans.tissue.samples import KEY, LABEL, N_FOLDS, load_split, read_samples, split_samples
 from tablewright.sources.frames import small_frame
 from tablewright.sources.outputs import OutputFolder
 

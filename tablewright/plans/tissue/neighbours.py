@@ -8,8 +8,8 @@ from tablewright.learning.knn import KnnTuning, neighbour_labels, tune_k, vote
 from tablewright.learning.neighbours import nearest_neighbours
 from tablewright.learning.training import NO_FOLD, labelled_points
 from tablewright.operators.splits import Split
-from tablewright.plans.cells.evaluation import report_predictions
-from tablewright.plans.cells.samples import KEY, LABEL, N_FOLDS, load_split
+from tablewright.plans.tissue.evaluation import report_predictions
+from tablewright.plans.tissue.samples import KEY, LABEL, N_FOLDS, load_split
 from tablewright.sources.frames import small_frame
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import staged_table

@@ -1,6 +1,6 @@
 """The sample queries that SQL can state, restated for DuckDB over views named like the tables."""
 
-from tablewright.plans.cells.samples import FEATURE_NAMES
+from tablewright.plans.tissue.samples import FEATURE_NAMES
 
 _NAMED = ", ".join(f"features[{no}] AS {name}" for no, name in enumerate(FEATURE_NAMES, start=1))
 LABELLED_FEATURE_TABLE = f"SELECT sample_id, {_NAMED}, target FROM cell_samples"

@@ -10,10 +10,10 @@ from tablewright.learning.training import training_set
 from tablewright.operators.profile import describe_columns
 from tablewright.operators.roc import roc_curve
 from tablewright.operators.splits import TEST, TRAIN, Split
-from tablewright.plans.cells.classifiers import FITS, score
-from tablewright.plans.cells.evaluation import classifier_quality
-from tablewright.plans.cells.neighbours import tuned_neighbour_models
-from tablewright.plans.cells.samples import (
+from tablewright.plans.tissue.classifiers import FITS, score
+from tablewright.plans.tissue.evaluation import classifier_quality
+from tablewright.plans.tissue.neighbours import tuned_neighbour_models
+from tablewright.plans.tissue.samples import (
     KEY,
     LABEL,
     N_FOLDS,

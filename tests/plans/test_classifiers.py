@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.plans.cells import classifiers, neighbours, study
+from tablewright.plans.tissue import classifiers, neighbours, study
 from tablewright.sources.catalog import CELL_SAMPLES
 from tests import brute_force
 from tests.brute_force import sigmoid, with_ones

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from tablewright.plans.cells import samples
 from tablewright.plans.listings import cleaning
 from tablewright.plans.logs import quality
 from tablewright.plans.prices import design, models
 from tablewright.plans.registrations import exploration, preparation, profiling
+from tablewright.plans.tissue import samples
 from tests.support import physical_plan
 
 ROW_BY_ROW = [

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from tablewright import cli
-from tablewright.plans.cells.samples import FEATURE_NAMES
+from tablewright.plans.tissue.samples import FEATURE_NAMES
 from tablewright.sources import catalog
 
 
