@@ -36,6 +36,7 @@ MAX_SAMPLE = 500_000
 # A task holds one block of a cell's candidates and one shard of its visitors, however crowded the cell is.
 ROWS_PER_BLOCK = 524_288
 QUERIES_PER_SHARD = 32_768
+VISITS_PER_TASK = 65_536
 _VISITS_PER_QUERY = 4
 
 _QUERY = ["metric", "id", "label", "fold"]
@@ -132,7 +133,7 @@ def nearest_neighbours(
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {tuple(METRICS)}")
     n_candidates = candidates.count()
     cells = _fit_cells(candidates, n_candidates, metrics)
-    n_tasks = shuffle_width(candidates.sparkSession, _VISITS_PER_QUERY * len(metrics) * n_candidates)
+    n_tasks = shuffle_width(candidates.sparkSession, _VISITS_PER_QUERY * len(metrics) * n_candidates, VISITS_PER_TASK)
     # Of many copies of a vector, only the first k of each fold can ever be chosen.
     eligible = _first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k)
     placings = {

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from tablewright.functions.columns import column, stack_rows, text_columns, with_columns_once
 from tablewright.functions.csv_fields import null_if_missing, parse_as, split_record, unquote
 from tablewright.functions.numbers import parse_integer, parse_number
+from tablewright.operators.partitioning import spread
 from tablewright.sources.frames import small_frame
 
 SKIPPED, REJECTED, ACCEPTED = "skipped", "rejected", "accepted"
@@ -66,7 +67,7 @@ def infer_line_types(lines: DataFrame, text: str, is_header: Column) -> DataFram
     line = column(text)
     header = lines.where(is_header).select(F.transform(split_record(line), unquote)).first()
     names = header[0] if header else []
-    records = with_columns_once(lines.where(~is_header & (line != "")), {"_fields": split_record(line)})
+    records = with_columns_once(spread(lines).where(~is_header & (line != "")), {"_fields": split_record(line)})
     values = (
         records.where(F.array_size("_fields") <= len(names))
         .withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))

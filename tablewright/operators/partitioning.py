@@ -25,7 +25,7 @@ def spread(df: DataFrame, n_rows: float = math.inf) -> DataFrame:
     return df.repartition(wanted) if wanted > 1 and df.rdd.getNumPartitions() < 2 * cores else df
 
 
-def shuffle_width(spark: SparkSession, n_rows: int | None = None) -> int:
+def shuffle_width(spark: SparkSession, n_rows: int | None = None, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
     """Return a partition count for a stage whose cost is computation, which its size in bytes understates.
 
     It is the session's setting, but at least one per core. Given ``n_rows``, tasks are also kept to a sensible size.
@@ -37,7 +37,7 @@ def shuffle_width(spark: SparkSession, n_rows: int | None = None) -> int:
         1,
         min(cores, n_rows // MIN_ROWS_PER_TASK),
         min(configured, n_rows // AMPLE_ROWS_PER_TASK),
-        min(MAX_TASKS, n_rows // MAX_ROWS_PER_TASK),
+        min(MAX_TASKS, n_rows // max_rows_per_task),
     )
 
 

@@ -88,3 +88,14 @@ def test_price_scoring(spark, data_dir, tmp_path):
     start = partial(cars.start_price_scoring, spark, model_path=model)
     output = deliver_with_a_crash(catalog.PRICED_CARS, data_dir, tmp_path, start)
     assert sorted(spark.read.parquet(str(output / "price_estimates")).collect()) == at_once
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, data_dir, database, tmp_path):
+    source = catalog.REGISTRATIONS.path_in(data_dir)
+    stream = registrations.start_make_year_counts(spark, source, str(tmp_path), Pace(interval="200 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+        assert_matches_sql(registrations.make_year_counts(spark, tmp_path), database, sql.MAKE_YEAR_COUNTS)
+    finally:
+        stream.stop()
