@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from tablewright.functions.columns import column
 from tablewright.session import run_concurrently
-from tablewright.sources.frames import small_frame
+from tablewright.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
@@ -49,18 +49,17 @@ class _Salts:
 
     @classmethod
     def counted(cls, rows: DataFrame, on: Sequence[str], rows_per_salt: float) -> Self:
-        """Count the rows per key. Only the hashes of the ``MAX_HOT_KEYS`` most frequent keys are collected."""
-        hottest = (
+        """Count the rows per key. Only the hashes of the ``MAX_HOT_KEYS`` most frequent keys are broadcast."""
+        hot_keys = checkpoint(
             rows.groupBy(F.xxhash64(*map(column, on)).alias(_KEY_HASH))
             .agg(F.ceil(F.count("*") / rows_per_salt).alias(_N_SALTS))
             .where(F.col(_N_SALTS) > 1)
             .orderBy(F.desc(_N_SALTS))
-            .take(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS)
         )
+        n_listed, fewest_salts = hot_keys.agg(F.count("*"), F.min(_N_SALTS)).first()
         # If the list is full, a key that is not on it may be as hot as the last one that is.
-        n_for_other_keys = hottest[-1][_N_SALTS] if len(hottest) == MAX_HOT_KEYS else 1
-        hot_keys = small_frame(rows.sparkSession, hottest, f"{_KEY_HASH} bigint, {_N_SALTS} bigint")
-        return cls(on, F.broadcast(hot_keys), n_for_other_keys)
+        return cls(on, F.broadcast(hot_keys), fewest_salts if n_listed == MAX_HOT_KEYS else 1)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""

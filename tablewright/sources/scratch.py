@@ -6,13 +6,16 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import is_local
+from tablewright.session import is_local, temporary_setting
+from tablewright.sources.paths import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _first_use = threading.Lock()
 
 
@@ -54,3 +57,37 @@ def staged_table(df: DataFrame) -> DataFrame:
     path = new_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """A new folder for the intermediate tables of one operator, which goes at the end of the ``with`` block.
+
+    A written table needs its lineage no more, so its shuffle files are released at once. A long chain of
+    steps therefore needs the disk space of its largest step, not that of all steps together.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_path(spark, "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table that can be read until the block ends."""
+        return _written(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def lasting_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as ``Workspace.stage`` does, into a table that outlives the workspaces it was made from."""
+    return _written(df, new_path(df.sparkSession, "result"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with temporary_setting(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
