@@ -4,8 +4,9 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from itertools import chain, starmap
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tablewright.operators.partitioning import cached
 
 Block = tuple[np.ndarray, ...]
+Summary = TypeVar("Summary")
 
 # Partial sums are added on the executors, this many at a time, until the rest is small enough to collect.
 FAN_IN = 64
@@ -45,9 +47,10 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def cache_sized_parts(n_rows: int) -> Iterator[slice]:
+def cache_sized_parts(n_rows: int, at_least: int = 1) -> Iterator[slice]:
     """Cut a block into parts whose wide intermediate results stay in the processor's cache."""
-    return (slice(start, start + _ROWS_IN_CACHE) for start in range(0, n_rows, _ROWS_IN_CACHE))
+    size = max(at_least, _ROWS_IN_CACHE)
+    return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column | str, return_type: str) -> Column:
@@ -72,10 +75,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
             yield pickle.loads(packed.as_buffer())
 
 
-def _total(arrays: Iterator[np.ndarray]) -> list[np.ndarray]:
-    """Return the sum as the only item of a list, or an empty list for an empty partition."""
-    first = next(arrays, None)
-    return [] if first is None else [sum(arrays, first)]
+def _combined(combine: Callable[[Summary, Summary], Summary], summaries: Iterator[Summary]) -> list[Summary]:
+    """Return the combination as the only item of a list, or an empty list for an empty partition."""
+    first = next(summaries, None)
+    return [] if first is None else [reduce(combine, summaries, first)]
 
 
 class RowBlocks:
@@ -115,13 +118,24 @@ class RowBlocks:
     def _n_partitions(self) -> int:
         return self._df.rdd.getNumPartitions()
 
+    def merged(self, factor: int) -> "RowBlocks":
+        """Let each task read ``factor`` partitions."""
+        return RowBlocks(self._df.coalesce(math.ceil(max(1, self._n_partitions) / factor)), self._read)
+
     def sum(self, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Add up an array of fixed ``shape`` that ``statistic`` computes from the arrays of each block."""
-        read, n_parts = self._read, self._n_partitions
-        parts = self._df.mapInArrow(lambda batches: _pack(_total(starmap(statistic, read(batches)))), _PACKED)
-        n_collectable = max(1, min(COLLECTED_PARTS, COLLECTED_BYTES // max(1, 8 * math.prod(shape))))
+        total = self.reduce(statistic, np.add, 8 * math.prod(shape))
+        return np.zeros(shape) if total is None else total.astype(np.float64, copy=False)
+
+    def reduce(
+        self, statistic: Callable[..., Summary], combine: Callable[[Summary, Summary], Summary], n_bytes: int
+    ) -> Summary | None:
+        """Combine a summary of about ``n_bytes`` per block; without blocks there is none."""
+        read, n_parts, combined = self._read, self._n_partitions, partial(_combined, combine)
+        parts = self._df.mapInArrow(lambda batches: _pack(combined(starmap(statistic, read(batches)))), _PACKED)
+        n_collectable = max(1, min(COLLECTED_PARTS, COLLECTED_BYTES // max(1, n_bytes)))
         while n_parts > n_collectable:
             n_parts = math.ceil(n_parts / FAN_IN)
             gathered = parts.withColumn("part", F.spark_partition_id()).repartition(n_parts, "part")
-            parts = gathered.mapInArrow(lambda batches: _pack(_total(_unpack(batches))), _PACKED)
-        return sum(_unpack(parts.toArrow().to_batches()), np.zeros(shape))
+            parts = gathered.mapInArrow(lambda batches: _pack(combined(_unpack(batches))), _PACKED)
+        return next(iter(combined(_unpack(parts.toArrow().to_batches()))), None)

@@ -1,46 +1,38 @@
-"""Least squares on numeric features plus one indicator per category level.
+"""Least squares on numeric features plus one indicator per category level, in a fixed number of scans.
 
-A row sets at most one indicator per category column, so it is held as a few (term, value) entries and
-never widened. Narrow models solve their normal equations outright; wide ones use conjugate gradients,
-whose passes return one number per term. Both give the solution with the smallest weights.
+The indicators of one column never overlap, so the effect of each level is just the mean error of its rows. The
+column with the most levels is eliminated that way on the cluster, and may have any number of them. What remains is a
+small dense system in the intercept, the features and the other indicators. Of equally good fits, the one with the
+smallest weights is taken.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.learning.blocks import RowBlocks
+from tablewright.learning.blocks import Block, RowBlocks, cache_sized_parts
 from tablewright.learning.linear import LinearModel
-from tablewright.learning.quadratics import minimum_norm_solution
+from tablewright.learning.quadratics import RANK_TOLERANCE
 from tablewright.operators.encoding import category_levels
 from tablewright.operators.imputation import drop_incomplete
 from tablewright.operators.joins import left_join_lookups
-from tablewright.operators.scaling import Scaler, fit_scaler
+from tablewright.operators.scaling import fit_scaler
 from tablewright.operators.splits import Split
 from tablewright.sources.frames import small_frame
 from tablewright.sources.scratch import checkpoint
 
-logger = logging.getLogger(__name__)
-
-MAX_DENSE_TERMS = 1_024
-MAX_TERMS = 4_000_000
-MAX_PASSES = 1_000
-_RESIDUAL_TOLERANCE = 1e-10
+MAX_DENSE_TERMS = 4_096
 
 
 def _with_level_field(df: DataFrame, levels: DataFrame, field: str, outputs: Mapping[str, str]) -> DataFrame:
     """For each category column in ``outputs``, add one field of the row's level under the name given there."""
-    lookups = {}
-    for name, output in outputs.items():
-        own_levels = levels.where(F.col("column_name") == name)
-        lookups[name] = own_levels.select(F.col("category").alias(name), F.col(field).alias(output))
-    return left_join_lookups(df, lookups)
+    return left_join_lookups(df, levels.select("column_name", "category", field), outputs)
 
 
 @dataclass(frozen=True)
@@ -69,85 +61,64 @@ class CategoricalModel:
         return _with_level_field(df, self.levels, "effect", outputs).select(*map(column, df.columns), estimate)
 
 
-class _NormalEquations:
-    """Least squares on standardised terms, over blocks of (term numbers, their values, labels).
+def _term_numbers(sizes: Mapping[str, int], first_term: int) -> Column:
+    """Number the levels of the columns in ``sizes`` consecutively; those of other columns get null."""
+    start = F.lit(None).cast("int")
+    for name, size in sizes.items():
+        start = F.when(F.col("column_name") == name, first_term).otherwise(start)
+        first_term += size
+    return start + F.col("level_no") - 1
 
-    ``scale`` is 1 / deviation per term, and 0 for a term that is constant.
-    """
 
-    def __init__(self, blocks: RowBlocks, n_terms: int):
-        self._blocks = blocks
-
-        def first_sums(terms: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            amounts = (values, values**2, values * labels[:, None])
-            per_term = [np.bincount(terms.ravel(), amount.ravel(), n_terms) for amount in amounts]
-            return np.concatenate([[len(labels), labels.sum()], *per_term])
-
-        totals = blocks.sum(first_sums, (2 + 3 * n_terms,))
-        self._n_rows = max(totals[0], 1.0)
-        self.label_mean = float(totals[1] / self._n_rows)
-        self.means, squares, with_label = totals[2:].reshape(3, n_terms) / self._n_rows
-        deviations = np.sqrt(np.maximum(squares - self.means**2, 0))
-        self.scale = np.divide(1, deviations, out=np.zeros(n_terms), where=deviations > 0)
-        self._right_side = self.scale * (with_label - self.means * self.label_mean)
-
-    def solve_directly(self) -> np.ndarray:
-        """Sum the whole correlation matrix in one pass, and solve."""
-        n_terms = len(self.means)
-
-        def product_sums(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-            cells, products = terms[:, :, None] * n_terms + terms[:, None, :], values[:, :, None] * values[:, None, :]
-            return np.bincount(cells.ravel(), products.ravel(), n_terms**2).reshape(n_terms, n_terms)
-
-        mean_products = self._blocks.sum(product_sums, (n_terms, n_terms)) / self._n_rows
-        covariance = mean_products - np.outer(self.means, self.means)
-        return minimum_norm_solution(covariance * np.outer(self.scale, self.scale), self._right_side)
-
-    def solve_iteratively(self) -> np.ndarray:
-        """Run conjugate gradients from zero, one pass per step."""
-        solution, residual, direction = np.zeros(len(self.means)), self._right_side, self._right_side
-        for _ in range(MAX_PASSES):
-            if np.linalg.norm(residual) <= _RESIDUAL_TOLERANCE * np.linalg.norm(self._right_side):
-                break
-            product, before = self._correlations_times(direction), residual @ residual
-            length = before / (direction @ product)
-            solution, residual = solution + length * direction, residual - length * product
-            direction = residual + (residual @ residual) / before * direction
-        else:
-            logger.warning("Least squares was still improving after %d passes", MAX_PASSES)
-        return solution
-
-    def _correlations_times(self, vector: np.ndarray) -> np.ndarray:
-        effects = self.scale * vector
-
-        def statistic(terms: np.ndarray, values: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-            estimates = (values * effects[terms]).sum(axis=1, keepdims=True)
-            return np.bincount(terms.ravel(), (values * estimates).ravel(), len(effects))
-
-        mean_products = self._blocks.sum(statistic, effects.shape) / self._n_rows
-        return self.scale * (mean_products - self.means * (self.means @ effects))
-
-
-def _numbered_indicators(df: DataFrame, categories: Sequence[str], first_term: int) -> tuple[DataFrame, int]:
-    """Give every level but each column's first a ``term_no``, and return the count of all terms."""
-    levels = category_levels(df, categories).where(F.col("level_no") > 0)
-    sizes = dict(levels.groupBy("column_name").count().collect())
-    start, n_terms = F.lit(None), first_term
-    for name in categories:
-        start = F.when(F.col("column_name") == name, n_terms).otherwise(start)
-        n_terms += sizes.get(name, 0)
-    if n_terms > MAX_TERMS:
-        raise ValueError(f"{list(categories)} would give a model of {n_terms} terms; the limit is {MAX_TERMS}")
-    return levels.select("column_name", "category", (start + F.col("level_no") - 1).alias("term_no")), n_terms
-
-
-def _sparse_rows(train: DataFrame, scaler: Scaler, indicators: DataFrame, categories: Sequence[str]) -> DataFrame:
+def _sparse_rows(train: DataFrame, numbers: Sequence[Column], levels: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add the arrays ``_terms`` and ``_values``. A category without an indicator adds the value 0 to term 0."""
-    outputs = {name: f"_term_{no}" for no, name in enumerate(categories)}
-    term_numbers = [F.col(output) for output in outputs.values()]
-    terms = F.array(*map(F.lit, range(len(scaler.offsets))), *(F.coalesce(no, F.lit(0)) for no in term_numbers))
-    values = F.concat(scaler.vector(), F.array(*(no.isNotNull().cast("double") for no in term_numbers)))
-    return _with_level_field(train, indicators, "term_no", outputs).withColumns({"_terms": terms, "_values": values})
+    outputs = {name: f"_term_{no}" for no, name in enumerate(names)}
+    indicators = [F.col(output) for output in outputs.values()]
+    terms = F.array(*map(F.lit, range(len(numbers))), *map(F.zeroifnull, indicators))
+    values = F.array(*numbers, *(term.isNotNull().cast("double") for term in indicators))
+    return _with_level_field(train, levels, "term_no", outputs).withColumns({"_terms": terms, "_values": values})
+
+
+def _product_sums(n_terms: int, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+    cells, products = terms[:, :, None] * n_terms + terms[:, None, :], values[:, :, None] * values[:, None, :]
+    return np.bincount(cells.ravel(), products.ravel(), n_terms**2).reshape(n_terms, n_terms)
+
+
+def _level_means(rows: DataFrame, name: str, n_rows: float) -> DataFrame:
+    """Return, per ``category`` of a column, its ``share`` of the rows and the ``means`` of the terms that they have."""
+    size = F.sum(F.when(F.col("term") == 1, F.col("total")))
+    means = F.transform("totals", lambda entry: F.struct(entry["term"], (entry["total"] / F.col("size")).alias("mean")))
+    return (
+        rows.select(column(name).alias("category"), F.inline(F.arrays_zip("_terms", "_values")))
+        .groupBy("category", F.col("_terms").alias("term"))
+        .agg(F.sum("_values").alias("total"))
+        .groupBy("category")
+        .agg(size.alias("size"), F.collect_list(F.struct("term", "total")).alias("totals"))
+        .select("category", (F.col("size") / n_rows).alias("share"), means.alias("means"))
+    )
+
+
+def _dense_means(n_terms: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for levels in (batch[part] for batch in batches for part in cache_sized_parts(len(batch))):
+        owners = np.repeat(np.arange(len(levels)), levels["means"].value_lengths())
+        terms, values = levels["means"].flatten().flatten()
+        means = np.zeros((len(levels), n_terms))
+        means[owners, terms] = values
+        yield levels["share"].to_numpy(), means
+
+
+def _between_levels(shares: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Sum the products of the levels' means, weighted by their share and by the variance of their indicator."""
+    return np.array([(means.T * weights) @ means for weights in (shares, shares * (1 - shares))])
+
+
+def _smallest_best_fit(error: np.ndarray, norm: np.ndarray) -> np.ndarray:
+    """Minimise the quadratic form ``error`` and, among its minimisers, ``norm``; the first variable is fixed at -1."""
+    strengths, directions = np.linalg.eigh(error[1:, 1:])
+    is_real = strengths > RANK_TOLERANCE * strengths.max(initial=1.0)
+    decided, free = directions[:, is_real], directions[:, ~is_real]
+    best = decided @ (error[0, 1:] @ decided / strengths[is_real])
+    return best + free @ np.linalg.lstsq(free.T @ norm[1:, 1:] @ free, (norm[0, 1:] - best @ norm[1:, 1:]) @ free)[0]
 
 
 def fit_with_categories(
@@ -156,14 +127,49 @@ def fit_with_categories(
     """Fit on the training rows, with levels from the whole table; a level unseen in training weighs 0."""
     train = drop_incomplete(split.train, [*features, label])
     scaler = fit_scaler(train, features, "z-score")
-    indicators, n_terms = _numbered_indicators(split.rows, categories, len(features))
-    rows = _sparse_rows(train, scaler, indicators, categories)
-    with RowBlocks.of(rows.select("_terms", "_values", column(label).cast("double"))).cached() as blocks:
-        equations = _NormalEquations(blocks, n_terms)
-        weights = equations.solve_directly() if n_terms <= MAX_DENSE_TERMS else equations.solve_iteratively()
-
-    effects = weights * equations.scale
-    fitted = pa.table({"term_no": np.arange(n_terms, dtype=np.int32), "weight": weights, "effect": effects})
-    levels = indicators.join(train.sparkSession.createDataFrame(fitted), "term_no").drop("term_no")
-    numeric = LinearModel(equations.label_mean, dict(zip(features, weights.tolist())), scaler)
-    return CategoricalModel(numeric, categories, checkpoint(levels), -float(equations.means @ effects))
+    levels = category_levels(split.rows, categories).where(F.col("level_no") > 0)
+    sizes = dict.fromkeys(categories, 0) | dict(levels.groupBy("column_name").count().collect())
+    widest = max(sizes, key=sizes.get)
+    del sizes[widest]
+    # The dense terms are the label, the constant 1, the features and the indicators of the other columns.
+    numbers = [column(label).cast("double"), F.lit(1.0), *map(scaler.scaled, features)]
+    n_terms = len(numbers) + sum(sizes.values())
+    if n_terms > MAX_DENSE_TERMS:
+        raise ValueError(f"Only one category column may have over {MAX_DENSE_TERMS} levels; the others have {sizes}")
+    levels = levels.withColumn("term_no", _term_numbers(sizes, len(numbers)))
+    rows = _sparse_rows(train, numbers, levels, sizes)
+
+    products = RowBlocks.of(rows.select("_terms", "_values")).sum(partial(_product_sums, n_terms), (n_terms, n_terms))
+    n_rows = max(products[1, 1], 1.0)
+    own_levels = levels.where(F.col("column_name") == widest)
+    groups = checkpoint(own_levels.join(_level_means(rows, widest, n_rows).where("share < 1"), "category", "left"))
+    seen = RowBlocks(groups.where("share > 0").select("share", "means"), partial(_dense_means, n_terms))
+    between, eliminated_norm = seen.sum(_between_levels, (2, n_terms, n_terms))
+
+    means = products[1] / n_rows
+    deviations = np.sqrt(np.maximum(np.diag(products) / n_rows - means**2, 0))
+    used = np.flatnonzero((np.arange(n_terms) < 2) | (deviations > 0))
+    standardise = np.eye(n_terms)[used]
+    standardise[2:, 1] = -means[used[2:]]
+    standardise[2:] /= deviations[used[2:], None]
+    within, norm = (standardise @ form @ standardise.T for form in (products / n_rows - between, eliminated_norm))
+    effects = np.append(-1, _smallest_best_fit(within, norm + np.diag(used >= 2))) @ standardise
+
+    weights = dict(zip(features, (effects * deviations)[2:].tolist()))
+    fitted = _fitted_levels(levels.where(F.col("column_name") != widest), groups, effects, deviations)
+    return CategoricalModel(LinearModel(float(means[0]), weights, scaler), categories, fitted, effects[1] - means[0])
+
+
+def _fitted_levels(dense: DataFrame, eliminated: DataFrame, effects: np.ndarray, deviations: np.ndarray) -> DataFrame:
+    """Give every level its ``effect`` and ``weight``. The label's effect is -1, so a weighted sum is an error."""
+    effect_of, deviation_of, share = F.lit(effects), F.lit(deviations), F.col("share")
+    own = F.aggregate("means", F.lit(0.0), lambda total, entry: total - entry["mean"] * effect_of[entry["term"]])
+    parts = [
+        (dense, effect_of[F.col("term_no")], deviation_of[F.col("term_no")]),
+        (eliminated, F.zeroifnull(own), F.zeroifnull(F.sqrt(share * (1 - share)))),
+    ]
+    first, second = (
+        levels.select("column_name", "category", (effect * deviation).alias("weight"), effect.alias("effect"))
+        for levels, effect, deviation in parts
+    )
+    return checkpoint(first.union(second))

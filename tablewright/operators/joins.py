@@ -1,8 +1,10 @@
 """Joins that broadcast only what has been measured as small, and that split hot keys otherwise."""
 
+from bisect import bisect
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +33,15 @@ def _field_bytes(field: StructField) -> Column:
     return F.octet_length(column(field.name))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and tell whether it is small enough to send to every executor."""
+def _total_bytes(df: DataFrame) -> Column:
     fields = df.schema.fields
     varying = [field for field in fields if isinstance(field.dataType, (StringType, BinaryType, ArrayType))]
-    n_rows, *sizes = df.agg(F.count("*"), *(F.sum(_field_bytes(field)) for field in varying)).first()
-    return n_rows * 8 * (len(fields) + 1) + sum(size or 0 for size in sizes) <= BROADCAST_BYTES
+    return sum((F.zeroifnull(F.sum(_field_bytes(field))) for field in varying), F.count("*") * 8 * (len(fields) + 1))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure ``df`` and tell whether it is small enough to send to every executor."""
+    return df.agg(_total_bytes(df)).first()[0] <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,11 @@ class LookupJoin:
     @classmethod
     def chosen_for(cls, rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Self:
         """Measure both sides. The choice holds for all rows with such keys, and any lookup that is no larger."""
-        if fits_broadcast(lookup):
-            return cls(on, None)
+        return cls(on, None) if fits_broadcast(lookup) else cls.salted_for(rows, on)
+
+    @classmethod
+    def salted_for(cls, rows: DataFrame, on: Sequence[str]) -> Self:
+        """Shuffle, with the hot keys of ``rows`` found in a sample."""
         share = min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT)
         return cls(on, _Salts.counted(rows.sample(share, seed=0), on, ROWS_PER_SALT * share))
 
@@ -111,12 +119,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return LookupJoin.chosen_for(rows, lookup, on).join(rows, lookup, how)
 
 
-def left_join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join one lookup per key column. Those that shuffle go first, while the rows are still narrow."""
-    choices = {key: partial(LookupJoin.chosen_for, rows, lookup, [key]) for key, lookup in lookups.items()}
-    chosen = run_concurrently(rows.sparkSession, choices)
-    for key in sorted(lookups, key=lambda key: chosen[key].salts is None):
-        rows = chosen[key].join(rows, lookups[key], "left")
+def left_join_lookups(rows: DataFrame, lookups: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+    """Look up several columns of ``rows``, adding each result under the name that ``outputs`` has for the column.
+
+    ``lookups`` has three columns: a column's name, a value of it, and the result. They are measured in one pass.
+    The smallest share one broadcast; the others are shuffled, and first, while the rows are still narrow.
+    """
+    lookups = lookups.toDF("_column", "_key", "_result")
+    sizes = dict.fromkeys(outputs, 0) | dict(lookups.groupBy("_column").agg(_total_bytes(lookups)).collect())
+    names = sorted(outputs, key=sizes.get)
+    n_small = bisect(list(accumulate(map(sizes.get, names))), BROADCAST_BYTES)
+    small, large = names[:n_small], names[n_small:]
+    saltings = {name: partial(LookupJoin.salted_for, rows, [name]) for name in large}
+    for name, salted in run_concurrently(rows.sparkSession, saltings).items():
+        own = lookups.where(F.col("_column") == name).select("_key", "_result").toDF(name, outputs[name])
+        rows = salted.join(rows, own, "left")
+    shared = lookups.where(F.col("_column").isin(small)).select(F.struct("_column", "_key").alias("_entry"), "_result")
+    for name in small:
+        entry = F.struct(F.lit(name).alias("_column"), column(name).alias("_key"))
+        rows = rows.join(F.broadcast(shared), entry == F.col("_entry"), "left")
+        rows = rows.drop("_entry").withColumnRenamed("_result", outputs[name])
     return rows
 
 

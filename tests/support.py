@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -37,6 +38,17 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action):
+    """Return how many Spark jobs ``action`` runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def open_views(data_dir):
     """Return a DuckDB connection with a view per table of a data folder."""
     connection = duckdb.connect()
