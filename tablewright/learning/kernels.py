@@ -1,22 +1,39 @@
 """Kernels, and explicit features whose dot products approximate them (Williams and Seeger, 2001).
 
-A kernel matrix is quadratic in the rows. Describing each row by its similarity to a few landmarks turns
-a kernel machine into a linear model, which can be fitted on all rows in linear time.
+A kernel matrix is quadratic in the rows. Describing each row by its similarity to some landmarks turns a kernel
+machine into a linear model, which can be fitted on all rows in linear time. What the landmarks leave unexplained of
+a row counts as a feature of that row alone (Snelson and Ghahramani, 2006), so the matrix's diagonal is exact and an
+isolated row needs no landmark.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any, Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.errors import ConvergenceError
+from tablewright.learning.blocks import cache_sized_parts, to_lists, to_numpy
 from tablewright.learning.training import TrainingSet
+from tablewright.learning.trees import scramble
+from tablewright.sources.frames import small_frame
 
-Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The error allowed in the training rows' kernel matrix, as a share of its Frobenius norm.
+KERNEL_TOLERANCE = 0.15
+# Fewer landmarks than this cost little, so they are accepted only if their error is negligible.
+CHEAP_LANDMARKS = 384
+NEGLIGIBLE_ERROR = 1e-5
+# A kernel that needs more is refused, since Newton's method holds matrices of this size squared.
+FEASIBLE_LANDMARKS = 8_192
 
-MAX_LANDMARKS = 128
-# Landmarks are added until they explain all but this share of the candidates' kernel matrix.
-_UNEXPLAINED_SHARE = 1e-8
+_SMALLEST_DRAW = 64
+_ERROR_PROBES = 1_024
+# A row of which no more than this share is unexplained would add only rounding noise.
+_NOISE_SHARE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -26,7 +43,7 @@ class RadialKernel:
     gamma: float
 
     def __call__(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-        centre = others.mean(axis=0)
+        centre = others.mean(axis=0) if len(others) else 0.0
         rows, others = (rows - centre) * np.sqrt(self.gamma), (others - centre) * np.sqrt(self.gamma)
         exponents = rows @ (2 * others.T)
         exponents -= np.square(rows).sum(axis=1)[:, None]
@@ -34,6 +51,10 @@ class RadialKernel:
         # The lower limit keeps out subnormal numbers, which slow matrix products down a hundredfold.
         return np.exp(np.clip(exponents, -80.0, 0.0, out=exponents), out=exponents)
 
+    def diagonal(self, rows: np.ndarray) -> np.ndarray:
+        """Return the kernel of each row with itself."""
+        return np.ones(len(rows))
+
 
 @dataclass(frozen=True)
 class CubicKernel:
@@ -45,7 +66,12 @@ class CubicKernel:
         products = rows @ (self.gamma * others.T)
         return products * products * products
 
+    def diagonal(self, rows: np.ndarray) -> np.ndarray:
+        """Return the kernel of each row with itself."""
+        return (self.gamma * np.square(rows).sum(axis=1)) ** 3
+
 
+Kernel = CubicKernel | RadialKernel
 KERNELS = {"polynomial": CubicKernel, "rbf": RadialKernel}
 
 
@@ -56,52 +82,44 @@ def default_gamma(training: TrainingSet) -> float:
     def power_sums(features: np.ndarray, *_: np.ndarray) -> np.ndarray:
         return np.array([features.size, (features - origin).sum(), np.square(features - origin).sum()])
 
-    count, total, squares = training.blocks.sum(power_sums, (3,))
-    variance = squares / count - (total / count) ** 2
+    n_values, total, squares = training.blocks.sum(power_sums, (3,))
+    variance = squares / n_values - (total / n_values) ** 2
     return float(1 / (training.n_features * variance)) if variance > 0 else 1.0
 
 
 @dataclass(frozen=True)
 class KernelFeatures:
-    """Maps rows to their coordinates in the space that the landmarks span under the kernel."""
+    """Maps rows to their coordinates in the space that the landmarks span under the kernel.
+
+    ``error`` is what that makes of the training rows' kernel matrix, as a share of its Frobenius norm.
+    """
 
     kernel: Kernel
     landmarks: np.ndarray
     whitening: np.ndarray
-
-    @classmethod
-    def fit(cls, kernel: Kernel, candidates: np.ndarray, max_landmarks: int = MAX_LANDMARKS, seed: int = 42) -> Self:
-        """Choose landmarks by randomly pivoted Cholesky (Chen, Epperly, Tropp and Webber, 2022).
-
-        Each is drawn in proportion to what the earlier ones leave unexplained, so copies are never drawn
-        twice and a smooth kernel stops early.
-        """
-        gram = kernel(candidates, candidates)
-        unexplained = np.diag(gram).copy()
-        factor = np.zeros((max_landmarks, len(candidates)))
-        generator, pivots = np.random.default_rng(seed), []
-        while len(pivots) < max_landmarks and unexplained.sum() > _UNEXPLAINED_SHARE * np.trace(gram):
-            pivot = generator.choice(len(candidates), p=unexplained / unexplained.sum())
-            factor[len(pivots)] = (gram[pivot] - factor[:, pivot] @ factor) / np.sqrt(unexplained[pivot])
-            unexplained = np.maximum(unexplained - factor[len(pivots)] ** 2, 0)
-            pivots.append(pivot)
-        return cls(kernel, candidates[pivots], np.linalg.inv(factor[: len(pivots), pivots]))
+    error: float = math.inf
 
     @classmethod
     def from_parameters(cls, parameters: dict[str, Any]) -> Self:
         """Rebuild the map from the result of ``to_parameters``."""
         kernel = KERNELS[parameters["kernel"]](parameters["gamma"])
-        return cls(kernel, np.array(parameters["landmarks"]), np.array(parameters["whitening"]))
+        return cls(kernel, np.array(parameters["landmarks"]), np.array(parameters["whitening"]), parameters["error"])
 
     def to_parameters(self) -> dict[str, Any]:
-        """Describe a map with one of ``KERNELS`` in plain values."""
+        """Describe the map in plain values."""
         return {
-            "kernel": next(name for name, kind in KERNELS.items() if isinstance(self.kernel, kind)),
+            "kernel": self.kernel_name,
             "gamma": self.kernel.gamma,
             "landmarks": self.landmarks.tolist(),
             "whitening": self.whitening.tolist(),
+            "error": self.error,
         }
 
+    @property
+    def kernel_name(self) -> str:
+        """The kernel's key in ``KERNELS``."""
+        return next(name for name, kind in KERNELS.items() if isinstance(self.kernel, kind))
+
     @property
     def size(self) -> int:
         """The number of features that a row is mapped to."""
@@ -109,3 +127,96 @@ class KernelFeatures:
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         return self.kernel(rows, self.landmarks) @ self.whitening
+
+    def weighted_sums(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Return ``self(rows) @ weights`` without mapping the rows, which would cost the landmarks squared."""
+        return self.kernel(rows, self.landmarks) @ (self.whitening @ weights)
+
+    def unexplained(self, rows: np.ndarray, mapped: np.ndarray) -> np.ndarray:
+        """Return what the ``mapped`` rows lack of their kernel with themselves."""
+        return np.maximum(self.kernel.diagonal(rows) - np.einsum("ij,ij->i", mapped, mapped), 0)
+
+    def own_squares(self, rows: np.ndarray, mapped: np.ndarray) -> np.ndarray:
+        """Return the square of each row's own feature: what is unexplained, but at least the squared error's share.
+
+        Otherwise the landmarks alone would bind a coarse model rigidly, and fitting it would take many more passes.
+        """
+        return np.maximum(self.unexplained(rows, mapped), self.error**2 * self.kernel.diagonal(rows))
+
+    def extended(self, candidates: np.ndarray) -> Self:
+        """Add the candidates that are not yet explained, by pivoted Cholesky on what is left of their kernel."""
+        mapped, own = self(candidates), self.kernel.diagonal(candidates)
+        left = self.kernel(candidates, candidates) - mapped @ mapped.T
+        remaining, factor, pivots = np.diag(left).copy(), np.zeros_like(left), []
+        while (remaining > _NOISE_SHARE * own).any():
+            pivot = np.argmax(remaining / own)
+            factor[len(pivots)] = (left[pivot] - factor[:, pivot] @ factor) / np.sqrt(remaining[pivot])
+            remaining -= factor[len(pivots)] ** 2
+            pivots.append(pivot)
+        inverse = np.linalg.inv(factor[: len(pivots), pivots])
+        earlier = np.pad(self.whitening, ((0, len(pivots)), (0, 0)))
+        added = np.vstack([-self.whitening @ mapped[pivots].T @ inverse, inverse])
+        return type(self)(self.kernel, np.vstack([self.landmarks, candidates[pivots]]), np.hstack([earlier, added]))
+
+
+def fit_kernel_features(
+    training: TrainingSet, kernel: Kernel, tolerance: float = KERNEL_TOLERANCE, seed: int = 42
+) -> KernelFeatures:
+    """Draw landmarks from all training rows, round by round, until the kernel's error is within ``tolerance``.
+
+    A row is drawn in proportion to what is unexplained of it (Chen, Epperly, Tropp and Webber, 2022), by a hash of its
+    id, so the result does not depend on partitioning. Raises ``ConvergenceError`` if the tolerance is out of reach.
+    """
+    mapping = KernelFeatures(kernel, training.sample[:0], np.zeros((0, 0)))
+    for round_seed in count(seed << 16):
+        size_before = mapping.size
+        mapping = mapping.extended(_draw(training, mapping, max(_SMALLEST_DRAW, size_before // 4), round_seed))
+        has_grown = mapping.size > size_before
+        error = _relative_error(training, mapping)
+        if error <= tolerance and (error <= NEGLIGIBLE_ERROR or mapping.size >= CHEAP_LANDMARKS or not has_grown):
+            return replace(mapping, error=error)
+        if not has_grown or mapping.size > FEASIBLE_LANDMARKS:
+            raise ConvergenceError(f"{mapping.size} landmarks leave {kernel} an error of {error:.2g}, not {tolerance}")
+
+
+def kernel_errors(spark: SparkSession, mappings: Iterable[KernelFeatures]) -> DataFrame:
+    """Report how many landmarks each kernel took, and the error that they leave."""
+    rows = [(mapping.kernel_name, mapping.kernel.gamma, mapping.size, mapping.error) for mapping in mappings]
+    return small_frame(spark, rows, "kernel string, gamma double, n_landmarks int, relative_error double")
+
+
+def _draw(training: TrainingSet, mapping: KernelFeatures, n_draws: int, seed: int) -> np.ndarray:
+    """Give each row an exponential clock that runs as fast as the row is unexplained, and take the first to ring."""
+
+    def first_to_ring(rows: np.ndarray, *others: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rates = [mapping.unexplained(rows[part], mapping(rows[part])) for part in cache_sized_parts(len(rows))]
+        rates = np.concatenate(rates)
+        running = np.flatnonzero(rates > _NOISE_SHARE * mapping.kernel.diagonal(rows))
+        chances = (scramble(scramble(others[-1][running].astype(np.uint64)) + seed) + 0.5) / 2.0**64
+        times = -np.log(chances) / rates[running]
+        first = np.argsort(times)[:n_draws]
+        drawn = to_lists(rows[running[first]].ravel(), np.full(len(first), rows.shape[1]))
+        yield pa.record_batch({"time": times[first], "features": drawn})
+
+    clocks = training.blocks.to_frame(first_to_ring, "time double, features array<double>")
+    return to_numpy(clocks.orderBy("time").limit(n_draws).toArrow()["features"]).reshape(-1, training.n_features)
+
+
+def _relative_error(training: TrainingSet, mapping: KernelFeatures) -> float:
+    """Estimate the error from all rows of the kernel matrix and a uniform sample of its columns."""
+    probes = training.sample[:_ERROR_PROBES]
+    mapped = mapping(probes)
+    to_probes = mapping.whitening @ mapped.T
+    kernel, landmarks = mapping.kernel, mapping.landmarks
+
+    def squared_sums(rows: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        sums = np.zeros(2)
+        for part in cache_sized_parts(len(rows)):
+            exact = kernel(rows[part], probes)
+            missed = exact - kernel(rows[part], landmarks) @ to_probes
+            sums += np.vdot(missed, missed), np.vdot(exact, exact)
+        return sums
+
+    missed, whole = training.blocks.sum(squared_sums, (2,))
+    off_diagonal = max(missed - np.square(mapping.unexplained(probes, mapped)).sum(), 0.0)
+    return math.sqrt(off_diagonal / whole) if whole else 0.0

@@ -4,16 +4,22 @@ A kink max(0, u) is rounded off to (u + sqrt(u² + width²)) / 2, and the width
 The true curvature of that curve hides the kink from any row that is not close to it, so plain Newton steps
 overshoot. The primal-dual curvature of Chan, Golub and Mulet (1999) also weighs where a row's slope has
 just been, and needs about a tenth of the passes.
+
+A row may have some *give*: a feature of its own, with which it can cover a shortfall t at the price t² / (2 give).
+Using it best turns the kink into its own average over the shifts from 0 to that give.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 # In one step the remembered slope covers at most this share of the way to its bound.
 _DUAL_REACH = 0.9
+# As a share of the width. Less would drown the average over the shifts in rounding errors.
+_LEAST_GIVE = 1e-5
 
 
 class LossTerms(NamedTuple):
@@ -25,8 +31,16 @@ class LossTerms(NamedTuple):
     curvature: np.ndarray
 
 
+class Path(NamedTuple):
+    """Per model: the rows' scores and the kinks' width at each of some successive points, and the rows' give."""
+
+    scores: Sequence[np.ndarray]
+    widths: Sequence[np.ndarray]
+    give: np.ndarray | float = 0.0
+
+
 class Loss(Protocol):
-    """Gives the terms at the last of ``memory`` + 1 successive points, from the scores and widths at each.
+    """Gives the terms at the last point of a path of ``memory`` + 1 points.
 
     ``tolerance`` is about how far, as a share, the fitted objective may lie above its minimum.
     """
@@ -35,21 +49,30 @@ class Loss(Protocol):
     tolerance: float
     memory: int
 
-    def __call__(self, scores: Sequence[np.ndarray], widths: Sequence[np.ndarray], labels: np.ndarray) -> LossTerms: ...
+    def __call__(self, path: Path, labels: np.ndarray) -> LossTerms: ...
 
 
-def _kink(shortfalls: Sequence[np.ndarray], widths: Sequence[np.ndarray]) -> LossTerms:
+def _rounding(shortfall: np.ndarray, width: np.ndarray, give: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distance from the middle of the kink, its smooth absolute value, and the slope of that."""
+    near, far = np.sqrt(shortfall**2 + width**2), np.sqrt((shortfall - give) ** 2 + width**2)
+    return shortfall - give / 2, (near + far) / 2, (shortfall / near + (shortfall - give) / far) / 2
+
+
+def _kink(shortfalls: Sequence[np.ndarray], path: Path) -> LossTerms:
     """Return the terms of max(0, shortfall), replaying the dual variable so that rows need no stored state."""
-    radii = [np.sqrt(shortfall**2 + width**2) for shortfall, width in zip(shortfalls, widths)]
+    shortfall, width = shortfalls[-1], path.widths[-1]
+    give = np.maximum(path.give, _LEAST_GIVE * width)
+    points = [_rounding(*point, give) for point in zip(shortfalls, path.widths, strict=True)]
     dual = 0.0
-    for before, radius, after in zip(shortfalls, radii, shortfalls[1:]):
-        linearised = (before + (1 - dual * before / radius) * (after - before)) / radius
+    for (before, radius, rise), (after, _, _) in pairwise(points):
+        linearised = (before + (1 - dual * rise) * (after - before)) / radius
         dual = np.clip(linearised, dual - _DUAL_REACH * (1 + dual), dual + _DUAL_REACH * (1 - dual))
-    shortfall, radius = shortfalls[-1], radii[-1]
-    sign = shortfall / radius
-    return LossTerms(
-        np.maximum(shortfall, 0), (radius - np.abs(shortfall)) / 2, (1 + sign) / 2, (1 - dual * sign) / (2 * radius)
-    )
+    middle, radius, rise = points[-1]
+    sign = middle / radius
+    loss = np.clip(shortfall, 0, give) ** 2 / (2 * give) + np.maximum(shortfall - give, 0)
+    bend = np.arcsinh(shortfall / width) - np.arcsinh((shortfall - give) / width)
+    smoothed = middle / 2 + (radius + middle * sign + bend * width**2 / give) / 4
+    return LossTerms(loss, smoothed - loss, (1 + sign) / 2, (1 - dual * rise) / (2 * radius))
 
 
 @dataclass(frozen=True)
@@ -62,8 +85,8 @@ class LogLoss:
     tolerance: float = 1e-8
     memory: int = 0
 
-    def __call__(self, scores: Sequence[np.ndarray], widths: Sequence[np.ndarray], labels: np.ndarray) -> LossTerms:
-        score, target = scores[-1], np.where(labels == 1, self.positive_target, self.negative_target)
+    def __call__(self, path: Path, labels: np.ndarray) -> LossTerms:
+        score, target = path.scores[-1], np.where(labels == 1, self.positive_target, self.negative_target)
         odds = np.exp(-np.minimum(np.abs(score), 100.0))
         loss = np.maximum(score, 0) - target * score + np.log1p(odds)
         chance = np.where(score > 0, 1.0, odds) / (1 + odds)
@@ -78,9 +101,9 @@ class HingeLoss:
     tolerance: float = 1e-3
     memory: int = 3
 
-    def __call__(self, scores: Sequence[np.ndarray], widths: Sequence[np.ndarray], labels: np.ndarray) -> LossTerms:
+    def __call__(self, path: Path, labels: np.ndarray) -> LossTerms:
         signs = np.where(labels == 1, 1.0, -1.0)
-        terms = _kink([1 - signs * score for score in scores], widths)
+        terms = _kink([1 - signs * score for score in path.scores], path)
         return terms._replace(slope=-signs * terms.slope)
 
 
@@ -90,10 +113,10 @@ class TubeLoss:
 
     epsilon: float
     first_width: float
-    tolerance: float = 5e-3
+    tolerance: float = 1e-3
     memory: int = 2
 
-    def __call__(self, scores: Sequence[np.ndarray], widths: Sequence[np.ndarray], labels: np.ndarray) -> LossTerms:
-        over = _kink([score - (labels + self.epsilon) for score in scores], widths)
-        under = _kink([(labels - self.epsilon) - score for score in scores], widths)
+    def __call__(self, path: Path, labels: np.ndarray) -> LossTerms:
+        over = _kink([score - (labels + self.epsilon) for score in path.scores], path)
+        under = _kink([(labels - self.epsilon) - score for score in path.scores], path)
         return LossTerms(*(np.add(*both) for both in zip(over, under._replace(slope=-under.slope))))

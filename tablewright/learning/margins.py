@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column, quoted
 from tablewright.functions.numbers import sigmoid
 from tablewright.learning.blocks import map_vectors
-from tablewright.learning.kernels import KERNELS, MAX_LANDMARKS, KernelFeatures, default_gamma
+from tablewright.learning.kernels import KERNEL_TOLERANCE, KERNELS, KernelFeatures, default_gamma, fit_kernel_features
 from tablewright.learning.losses import HingeLoss, LogLoss
-from tablewright.learning.newton import Design, Fit, Penalty, Problem, minimise
+from tablewright.learning.newton import Fit, Penalty, Problem, minimise
 from tablewright.learning.training import TrainingSet
 from tablewright.operators.calibration import softened_targets
 from tablewright.sources.outputs import load_parameters, save_parameters
@@ -36,7 +36,7 @@ class MarginClassifier:
         """Return the decision value. Without a kernel it is a plain expression and needs no Python worker."""
         intercept, *weights = self.weights
         if mapping := self.kernel_features:
-            return map_vectors(lambda rows: mapping(rows) @ weights + intercept, column(features), "double")
+            return map_vectors(lambda x: mapping.weighted_sums(x, weights) + intercept, column(features), "double")
         products = (f"{weight!r}D * {quoted(features)}[{place}]" for place, weight in enumerate(weights))
         return F.expr(" + ".join([f"{intercept!r}D", *products]))
 
@@ -60,22 +60,18 @@ class MarginClassifier:
         return cls(**parameters, kernel_features=mapping and KernelFeatures.from_parameters(mapping))
 
 
-def _plain_features(features: np.ndarray) -> np.ndarray:
-    return features
-
-
 def fit_logistic(training: TrainingSet, penalty: Penalty = Penalty.L2, cost: float = 1.0) -> MarginClassifier:
     """Minimise the penalty plus ``cost`` times the summed log-loss, on the features' own scale."""
-    [fit] = minimise(training, _plain_features, LogLoss(), penalty, [Problem(cost)])
+    [fit] = minimise(training, LogLoss(), penalty, [Problem(cost)])
     return MarginClassifier(fit.weights.tolist(), fit.objective)
 
 
-def _calibrate(training: TrainingSet, design: Design, fold_fits: Sequence[Fit]) -> tuple[float, float]:
+def _calibrate(training: TrainingSet, mapping: KernelFeatures | None, fold_fits: Sequence[Fit]) -> tuple[float, float]:
     """Fit Platt's sigmoid to the margin that each row gets from the model that never saw its fold."""
     by_fold = np.array([fit.weights for fit in fold_fits])
 
     def to_margins(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, ids: np.ndarray) -> tuple:
-        margins = design(features) @ by_fold[:, 1:].T + by_fold[:, 0]
+        margins = (mapping.weighted_sums if mapping else np.matmul)(features, by_fold[:, 1:].T) + by_fold[:, 0]
         return np.take_along_axis(margins, folds[:, None], axis=1), labels, folds, ids
 
     def class_sizes(_margins: np.ndarray, labels: np.ndarray, *_: np.ndarray) -> np.ndarray:
@@ -84,13 +80,13 @@ def _calibrate(training: TrainingSet, design: Design, fold_fits: Sequence[Fit])
     with training.blocks.map(to_margins).cached() as margins:
         loss = LogLoss(*softened_targets(*margins.sum(class_sizes, (2,))))
         on_margins = replace(training, blocks=margins, sample=np.zeros((1, 1)))
-        [fit] = minimise(on_margins, _plain_features, loss, Penalty.NONE, [Problem()])
+        [fit] = minimise(on_margins, loss, Penalty.NONE, [Problem()])
     intercept, slope = fit.weights.tolist()
     return slope, intercept
 
 
 def fit_svm(
-    training: TrainingSet, kernel: str = "linear", cost: float = 1.0, max_landmarks: int = MAX_LANDMARKS
+    training: TrainingSet, kernel: str = "linear", cost: float = 1.0, kernel_tolerance: float = KERNEL_TOLERANCE
 ) -> MarginClassifier:
     """Fit a support vector classifier with a 'linear', 'polynomial' (cubic) or 'rbf' kernel.
 
@@ -102,8 +98,7 @@ def fit_svm(
         raise ValueError("Calibrating probabilities needs a split with at least two folds")
     mapping = None
     if kernel in KERNELS:
-        mapping = KernelFeatures.fit(KERNELS[kernel](default_gamma(training)), training.sample, max_landmarks)
-    design = mapping or _plain_features
+        mapping = fit_kernel_features(training, KERNELS[kernel](default_gamma(training)), kernel_tolerance)
     problems = [Problem(cost), *(Problem(cost, fold) for fold in range(training.n_folds))]
-    fit, *fold_fits = minimise(training, design, HingeLoss(), Penalty.L2, problems)
-    return MarginClassifier(fit.weights.tolist(), fit.objective, *_calibrate(training, design, fold_fits), mapping)
+    fit, *fold_fits = minimise(training, HingeLoss(), Penalty.L2, problems, mapping)
+    return MarginClassifier(fit.weights.tolist(), fit.objective, *_calibrate(training, mapping, fold_fits), mapping)

@@ -4,24 +4,20 @@ On unscaled, nearly collinear features a first-order solver needs hundreds of pa
 method needs about ten. All folds and costs of a cross-validation share those passes.
 """
 
-import logging
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 import numpy as np
 
+from tablewright.errors import ConvergenceError
 from tablewright.learning.blocks import cache_sized_parts
-from tablewright.learning.losses import Loss
+from tablewright.learning.kernels import KernelFeatures
+from tablewright.learning.losses import Loss, Path
 from tablewright.learning.quadratics import balanced_solution, l1_solution
 from tablewright.learning.training import NO_FOLD, TrainingSet
 
-logger = logging.getLogger(__name__)
-
-# Maps a block's features to the model's inputs, without the intercept.
-Design = Callable[[np.ndarray], np.ndarray]
-
 MAX_PASSES = 300
 _WIDTH_SHRINK = 3.0
 _SUFFICIENT_DECREASE = 1e-4
@@ -29,6 +25,8 @@ _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_OBJECTIVE = 1e-3
 # A cautious step promises less than is left to gain, so it may use only this share of the tolerance.
 _LAST_STEP_SHARE = 0.1
+# A wide Hessian is summed from more rows at a time, or adding it up would cost as much as computing it.
+_ROWS_PER_WEIGHT = 4
 
 
 class Penalty(Enum):
@@ -54,16 +52,11 @@ class Penalty(Enum):
 
 @dataclass(frozen=True)
 class Problem:
-    """One model to fit: the weight of its losses, the fold it leaves out, and where its search starts.
-
-    Models of one ``family`` aim their steps with the mean of their Hessians, which costs as much as a single
-    one. That suits models that are nearly equal; each still has its own gradient and so its own optimum.
-    """
+    """One model to fit: the weight of its losses, the fold it leaves out, and where its search starts."""
 
     cost: float = 1.0
     held_out_fold: int = NO_FOLD
     start: np.ndarray | None = None
-    family: str | None = None
 
 
 @dataclass(frozen=True)
@@ -127,49 +120,51 @@ def _hessian(inputs: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     return weighted.T @ weighted
 
 
-def _run_pass(training: TrainingSet, design: Design, loss: Loss, searches: Sequence[_Search]) -> None:
+def _run_pass(training: TrainingSet, mapping: KernelFeatures | None, loss: Loss, searches: Sequence[_Search]) -> None:
     """Sum loss, excess, gradient and Hessian at every search's trial point, and advance the searches."""
     points = list(zip(*(search.path for search in searches)))
     weights = [np.array([own for own, _ in point]) for point in points]
     widths = [np.array([[own] for _, own in point]) for point in points]
-    held_out = np.array([[search.problem.held_out_fold] for search in searches])
-    family_names = [search.problem.family or f"only {no}" for no, search in enumerate(searches)]
-    families, family_of = np.unique(family_names, return_inverse=True)
+    costs, held_out = np.array([[[search.problem.cost, search.problem.held_out_fold] for search in searches]]).T
     n_models, n_weights = weights[0].shape
-    upper = np.triu_indices(n_weights)
 
     def statistic(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((len(families), n_weights, n_weights))
-        for part in cache_sized_parts(len(labels)):
-            inputs = np.column_stack([np.ones(len(labels[part])), design(features[part])])
-            terms = loss([point @ inputs.T for point in weights], widths, labels[part])
+        sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((n_models, n_weights, n_weights))
+        for part in cache_sized_parts(len(labels), _ROWS_PER_WEIGHT * n_weights):
+            mapped = mapping(features[part]) if mapping else features[part]
+            give = costs * mapping.own_squares(features[part], mapped) if mapping else 0.0
+            inputs = np.column_stack([np.ones(len(mapped)), mapped])
+            terms = loss(Path([point @ inputs.T for point in weights], widths, give), labels[part])
             losses, excesses, slopes, curvatures = np.multiply(terms, folds[part] != held_out)
             sums += np.column_stack([losses.sum(axis=1), excesses.sum(axis=1), slopes @ inputs])
-            for family, hessian in enumerate(hessians):
-                hessian += _hessian(inputs, curvatures[family_of == family].mean(axis=0))
-        return np.append(sums, hessians[:, *np.triu_indices(n_weights)])
-
-    n_sums = n_models * (2 + n_weights)
-    totals = training.blocks.sum(statistic, (n_sums + len(families) * len(upper[0]),))
-    upper_halves = totals[n_sums:].reshape(len(families), -1)
-    for search, own_sums, family in zip(searches, totals[:n_sums].reshape(n_models, -1), family_of):
+            for hessian, curvature in zip(hessians, curvatures):
+                hessian += _hessian(inputs, curvature)
+        lower = np.tri(n_weights, dtype=bool)
+        return np.array([np.concatenate([own, hessian[lower]]) for own, hessian in zip(sums, hessians)])
+
+    totals = training.blocks.sum(statistic, (n_models, 2 + n_weights * (n_weights + 3) // 2))
+    lower_half = np.tri(n_weights, dtype=bool)
+    for search, own in zip(searches, totals * costs):
         hessian = np.zeros((n_weights, n_weights))
-        hessian[upper] = hessian.T[upper] = upper_halves[family]
-        cost = search.problem.cost
-        search.advance(cost * own_sums[0], cost * own_sums[1], cost * own_sums[2:], cost * hessian)
+        hessian[lower_half] = hessian.T[lower_half] = own[2 + n_weights :]
+        search.advance(own[0], own[1], own[2 : 2 + n_weights], hessian)
 
 
 def minimise(
-    training: TrainingSet, design: Design, loss: Loss, penalty: Penalty, problems: Sequence[Problem]
+    training: TrainingSet,
+    loss: Loss,
+    penalty: Penalty,
+    problems: Sequence[Problem],
+    mapping: KernelFeatures | None = None,
 ) -> list[Fit]:
-    """Minimise penalty + cost * summed loss for each problem."""
-    n_weights = 1 + design(training.sample[:1]).shape[1]
+    """Minimise penalty + cost * summed loss for each problem, on the features or on a kernel's ``mapping`` of them.
+
+    Raises ``ConvergenceError`` rather than return a model that is still improving after ``MAX_PASSES``.
+    """
+    n_weights = 1 + (mapping.size if mapping else training.n_features)
     searches = [_Search(problem, n_weights, loss, penalty) for problem in problems]
     for _ in range(MAX_PASSES):
-        unfinished = [search for search in searches if not search.is_done]
-        if not unfinished:
-            break
-        _run_pass(training, design, loss, unfinished)
-    else:
-        logger.warning("Some models were still improving after %d passes", MAX_PASSES)
-    return [search.best for search in searches]
+        _run_pass(training, mapping, loss, [search for search in searches if not search.is_done])
+        if all(search.is_done for search in searches):
+            return [search.best for search in searches]
+    raise ConvergenceError(f"Newton's method was still improving after {MAX_PASSES} passes")

@@ -1,4 +1,7 @@
-"""Polynomial least squares of every degree up to a maximum, from one pass over the rows.
+"""Polynomial least squares of every degree up to a maximum, from two passes over the rows.
+
+Degrees up to ``EXACT_DEGREE`` come from a QR factorisation per block, whose triangles are merged. That keeps full
+accuracy even beside an extreme outlier. Higher degrees are fitted to what the last of those leaves unexplained.
 
 The product of two monomials is again a monomial, so the normal equations of degree g hold nothing but
 power sums of degree 2g or less. For five features and degree 10 these are 53,130 numbers, where the matrix
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
 from tablewright.learning.blocks import RowBlocks, cache_sized_parts, map_vectors
-from tablewright.learning.moments import SplitMoments
+from tablewright.learning.moments import Moments, SplitMoments
 from tablewright.learning.quadratics import RANK_TOLERANCE, balanced_solution
 from tablewright.operators.encoding import monomials
 from tablewright.operators.imputation import drop_incomplete
@@ -24,6 +27,9 @@ from tablewright.operators.partitioning import shuffle_width
 from tablewright.operators.scaling import Scaler
 
 MAX_TERMS = 5_000
+EXACT_DEGREE = 3
+# Singular values below this share of the largest are rounding noise of the factorisation.
+_SINGULAR_NOISE = 1e-13
 # Features with few levels make high powers exactly dependent; this much ridge picks a finite solution.
 _JITTER = 1e-12
 
@@ -110,21 +116,46 @@ class _Basis:
 
 
 @dataclass(frozen=True)
-class PolynomialModels:
-    """One fitted polynomial per degree."""
+class _LowDegrees:
+    """Exact fits: a column of weights over ``terms`` for each degree from 0."""
+
+    terms: _Monomials
+    weights: np.ndarray
+
+    def evaluate(self, rows: np.ndarray) -> np.ndarray:
+        return self.terms.at(rows, self.weights.shape[1] - 1).T @ self.weights
+
+
+@dataclass(frozen=True)
+class _HighDegrees:
+    """Per degree, the weight table of a polynomial in decorrelated features that corrects the last exact fit."""
 
-    scaler: Scaler
     whitening: np.ndarray
     basis: _Basis
     weight_tables: Mapping[int, np.ndarray]
 
+    def evaluate(self, rows: np.ndarray) -> np.ndarray:
+        return self.basis.evaluate(rows @ self.whitening, list(self.weight_tables.values()))
+
+
+@dataclass(frozen=True)
+class PolynomialModels:
+    """One fitted polynomial for each of the ascending ``degrees``."""
+
+    scaler: Scaler
+    degrees: Sequence[int]
+    low: _LowDegrees
+    high: _HighDegrees | None
+
     def predictions(self) -> dict[int, Column]:
         """Return each degree's estimate from the unscaled features; Spark evaluates them in one call."""
         estimates = map_vectors(self._evaluate, self.scaler.vector(), "array<double>")
-        return {degree: estimates[place] for place, degree in enumerate(self.weight_tables)}
+        return {degree: estimates[place] for place, degree in enumerate(self.degrees)}
 
     def _evaluate(self, rows: np.ndarray) -> np.ndarray:
-        return self.basis.evaluate(rows @ self.whitening, list(self.weight_tables.values()))
+        exact = self.low.evaluate(rows)
+        wanted = exact[:, [degree for degree in self.degrees if degree <= EXACT_DEGREE]]
+        return np.hstack([wanted, exact[:, -1:] + self.high.evaluate(rows)]) if self.high else wanted
 
 
 def _distinct_rows(train: DataFrame, moments: SplitMoments, label: str) -> DataFrame:
@@ -139,28 +170,62 @@ def _distinct_rows(train: DataFrame, moments: SplitMoments, label: str) -> DataF
     )
 
 
-def fit_polynomials(train: DataFrame, moments: SplitMoments, label: str, degrees: Sequence[int]) -> PolynomialModels:
-    """Fit least squares over all monomials of the features of ``moments``, for each of ``degrees``.
+def _smallest_solution(triangle: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve least squares by singular values; among equal fits take the smallest weights, the intercept aside."""
+    lengths = np.linalg.norm(triangle, axis=0)
+    lengths[lengths == 0] = 1.0
+    left, strengths, right = np.linalg.svd(triangle / lengths)
+    is_real = strengths > _SINGULAR_NOISE * strengths[0]
+    weights = (target @ left[:, is_real] / strengths[is_real]) @ right[is_real] / lengths
+    free = (right[~is_real] / lengths).T
+    return weights - free @ np.linalg.lstsq(free[1:], weights[1:])[0]
 
-    The features are decorrelated first. That spans the same polynomials, and keeps the equations solvable
-    to full accuracy up to about degree 7.
-    """
-    if count_terms(len(moments.features), max(degrees)) > MAX_TERMS:
-        raise ValueError(f"Degree {max(degrees)} of {len(moments.features)} features has over {MAX_TERMS} terms")
-    variances, directions = np.linalg.eigh(moments.train.among_features)
+
+def _fit_low_degrees(blocks: RowBlocks, n_features: int, degree: int) -> _LowDegrees:
+    terms = _Monomials(n_features, degree)
+    n_terms = len(terms.terms)
+
+    def merged(*parts: np.ndarray) -> np.ndarray:
+        return np.linalg.qr(np.vstack(parts), mode="r")
+
+    def triangle(rows: np.ndarray, counts: np.ndarray, label_sums: np.ndarray) -> np.ndarray:
+        weighted = np.vstack([terms.at(rows, degree), label_sums / counts]) * np.sqrt(counts)
+        return merged(np.zeros((n_terms + 1, n_terms + 1)), weighted.T)
+
+    factor, weights = blocks.reduce(triangle, merged, 8 * n_terms**2), np.zeros((n_terms, degree + 1))
+    if factor is not None:
+        # The factor of a lower degree is a corner of this one.
+        for lower, size in enumerate(map(terms.count_up_to, range(degree + 1))):
+            weights[:size, lower] = _smallest_solution(factor[:size, :size], factor[:size, -1])
+    return _LowDegrees(terms, weights)
+
+
+def _fit_high_degrees(blocks: RowBlocks, low: _LowDegrees, train: Moments, degrees: Sequence[int]) -> _HighDegrees:
+    """Decorrelating the features spans the same polynomials, and keeps full accuracy up to about degree 7."""
+    variances, directions = np.linalg.eigh(train.among_features)
     is_real = variances > RANK_TOLERANCE * variances.max()
     whitening = directions[:, is_real] / np.sqrt(variances[is_real])
     n_variables = whitening.shape[1]
     basis = _Basis(n_variables, max(degrees))
 
     def power_sums(rows: np.ndarray, counts: np.ndarray, label_sums: np.ndarray) -> np.ndarray:
-        return basis.power_sums(rows @ whitening, counts, label_sums)
+        return basis.power_sums(rows @ whitening, counts, label_sums - counts * low.evaluate(rows)[:, -1])
 
-    with RowBlocks.of(_distinct_rows(train, moments, label)).cached() as blocks:
-        sums = blocks.sum(power_sums, (2, *basis.table_shape))
-    matrix, vector = basis.normal_equations(sums)
+    matrix, vector = basis.normal_equations(blocks.sum(power_sums, (2, *basis.table_shape)))
     tables = {}
     for degree in degrees:
         size = count_terms(n_variables, degree)
         tables[degree] = basis.weight_table(balanced_solution(matrix[:size, :size], vector[:size], _JITTER))
-    return PolynomialModels(moments.scaler, whitening, basis, tables)
+    return _HighDegrees(whitening, basis, tables)
+
+
+def fit_polynomials(train: DataFrame, moments: SplitMoments, label: str, degrees: Sequence[int]) -> PolynomialModels:
+    """Fit least squares over all monomials of the features of ``moments``, for each of ``degrees``."""
+    if count_terms(len(moments.features), max(degrees)) > MAX_TERMS:
+        raise ValueError(f"Degree {max(degrees)} of {len(moments.features)} features has over {MAX_TERMS} terms")
+    degrees = sorted(set(degrees))
+    high_degrees = [degree for degree in degrees if degree > EXACT_DEGREE]
+    with RowBlocks.of(_distinct_rows(train, moments, label)).cached() as blocks:
+        low = _fit_low_degrees(blocks, len(moments.features), min(degrees[-1], EXACT_DEGREE))
+        high = _fit_high_degrees(blocks, low, moments.train, high_degrees) if high_degrees else None
+    return PolynomialModels(moments.scaler, degrees, low, high)

@@ -2,8 +2,11 @@
 
 import numpy as np
 
+from tablewright.errors import ConvergenceError
+
 # Eigenvalues below this share of the largest are rounding noise of the aggregation.
 RANK_TOLERANCE = 1e-11
+MAX_STEPS_PER_VARIABLE = 20
 _JITTER = 1e-13
 
 
@@ -37,11 +40,11 @@ def l1_solution(matrix: np.ndarray, vector: np.ndarray, penalty: float) -> np.nd
     collinear the variables are, and the weights that it leaves out are exactly 0.
     """
     weights, signs = np.zeros(len(vector)), np.zeros(len(vector))
-    for _ in range(20 * len(vector)):
+    for _ in range(MAX_STEPS_PER_VARIABLE * len(vector)):
         pull = np.where(signs == 0, vector - matrix @ weights, 0.0)
         entering = np.argmax(np.abs(pull))
         if abs(pull[entering]) <= penalty * (1 + 1e-9):
-            break
+            return weights
         signs[entering] = np.sign(pull[entering])
         while (active := np.flatnonzero(signs)).size:
             goal = balanced_solution(matrix[np.ix_(active, active)], vector[active] - penalty * signs[active])
@@ -53,4 +56,4 @@ def l1_solution(matrix: np.ndarray, vector: np.ndarray, penalty: float) -> np.nd
             weights[active] += reach.min() * (goal - weights[active])
             leaving = active[flips[np.argmin(reach)]]
             weights[leaving] = signs[leaving] = 0.0
-    return weights
+    raise ConvergenceError("The active set of the L1 solution kept changing")

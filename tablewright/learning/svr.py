@@ -1,14 +1,14 @@
 """Support vector regression with a radial kernel, tuned by cross-validation."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
 
 from tablewright.learning.blocks import map_vectors
-from tablewright.learning.kernels import MAX_LANDMARKS, KernelFeatures, RadialKernel
+from tablewright.learning.kernels import KERNEL_TOLERANCE, KernelFeatures, RadialKernel, fit_kernel_features
 from tablewright.learning.losses import TubeLoss
 from tablewright.learning.newton import Penalty, Problem, minimise
 from tablewright.learning.training import TrainingSet
@@ -16,8 +16,6 @@ from tablewright.session import run_concurrently
 
 COST_GRID = (0.1, 1.0, 10.0, 100.0)
 GAMMA_GRID = (0.01, 0.1, 1.0, 10.0)
-# With this many rows, leaving out a fold hardly moves a model.
-_ROWS_PER_WEIGHT_TO_AGREE = 150
 
 
 @dataclass(frozen=True)
@@ -27,18 +25,17 @@ class TunedSvr:
     cv_errors: Mapping[tuple[float, float], float]
     cost: float
     gamma: float
-    kernel_features: KernelFeatures
+    kernel_features: Mapping[float, KernelFeatures]
     weights: np.ndarray
 
     def prediction(self, features: Column) -> Column:
         """Return the estimate for an array of features, scaled as they were for training."""
-        mapping, weights = self.kernel_features, self.weights
-        return map_vectors(lambda rows: mapping(rows) @ weights[1:] + weights[0], features, "double")
+        mapping, weights = self.kernel_features[self.gamma], self.weights
+        return map_vectors(lambda rows: mapping.weighted_sums(rows, weights[1:]) + weights[0], features, "double")
 
 
 @dataclass(frozen=True)
 class _Trial:
-    mapping: KernelFeatures
     cv_error: float
     mean_weights: np.ndarray
 
@@ -49,30 +46,19 @@ def _label_mean_and_spread(training: TrainingSet) -> tuple[float, float]:
     return mean, np.sqrt(max(mean_square - mean**2, 0.0))
 
 
-def _cross_validate(
-    training: TrainingSet, mapping: KernelFeatures, costs: Sequence[float], loss: TubeLoss, label_mean: float
-) -> dict[float, _Trial]:
-    """Fit every cost and fold for one kernel in shared passes, and score each on the fold it left out."""
-    start = np.append(label_mean, np.zeros(mapping.size))
-    folds_agree = training.n_rows >= _ROWS_PER_WEIGHT_TO_AGREE * len(start)
-    problems = [
-        Problem(cost, fold, start, family=f"cost {cost}" if folds_agree else None)
-        for cost in costs
-        for fold in range(training.n_folds)
-    ]
-    weights = np.array([fit.weights for fit in minimise(training, mapping, loss, Penalty.L2, problems)])
-    held_out = np.array([problem.held_out_fold for problem in problems])
+def _cross_validate(training: TrainingSet, mapping: KernelFeatures, cost: float, loss: TubeLoss, mean: float) -> _Trial:
+    """Fit one model per fold in shared passes, from the labels' ``mean``, and score each on the fold it left out."""
+    n_folds = training.n_folds
+    problems = [Problem(cost, fold, np.append(mean, np.zeros(mapping.size))) for fold in range(n_folds)]
+    weights = np.array([fit.weights for fit in minimise(training, loss, Penalty.L2, problems, mapping)])
 
     def squared_errors(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        errors = mapping(features) @ weights[:, 1:].T + weights[:, 0] - labels[:, None]
-        is_held_out = folds[:, None] == held_out
-        return np.array([(errors**2 * is_held_out).sum(axis=0), is_held_out.sum(axis=0)])
+        estimates = mapping.weighted_sums(features, weights[:, 1:].T) + weights[:, 0]
+        errors = estimates[np.arange(len(folds)), folds] - labels
+        return np.array([np.bincount(folds, errors**2, n_folds), np.bincount(folds, minlength=n_folds)])
 
-    totals, sizes = training.blocks.sum(squared_errors, (2, len(problems))).reshape(2, len(costs), -1)
-    is_filled = sizes[0] > 0
-    cv_errors = (totals[:, is_filled] / sizes[:, is_filled]).mean(axis=1).tolist()
-    mean_weights = weights.reshape(len(costs), training.n_folds, -1).mean(axis=1)
-    return {cost: _Trial(mapping, error, mean) for cost, error, mean in zip(costs, cv_errors, mean_weights)}
+    totals, sizes = training.blocks.sum(squared_errors, (2, n_folds))
+    return _Trial(float(np.mean(totals[sizes > 0] / sizes[sizes > 0])), weights.mean(axis=0))
 
 
 def tune_svr(
@@ -80,22 +66,29 @@ def tune_svr(
     costs: Sequence[float] = COST_GRID,
     gammas: Sequence[float] = GAMMA_GRID,
     epsilon: float = 0.1,
-    max_landmarks: int = MAX_LANDMARKS,
+    kernel_tolerance: float = KERNEL_TOLERANCE,
 ) -> TunedSvr:
-    """Choose cost and gamma by mean squared error on the held-out folds; ties go to the smaller values."""
+    """Choose cost and gamma by mean squared error on the held-out folds; ties go to the smaller values.
+
+    The narrower a kernel, the more landmarks it takes to meet ``kernel_tolerance``, and a pass costs their square.
+    """
     if training.n_folds < 2:
         raise ValueError("Tuning needs a split with at least two folds")
     label_mean, label_spread = _label_mean_and_spread(training)
     loss = TubeLoss(epsilon, first_width=max(label_spread, epsilon) / 3 or 1.0)
-
-    def try_gamma(gamma: float) -> dict[float, _Trial]:
-        mapping = KernelFeatures.fit(RadialKernel(gamma), training.sample, max_landmarks)
-        return _cross_validate(training, mapping, costs, loss, label_mean)
-
-    by_gamma = run_concurrently(training.spark, {gamma: partial(try_gamma, gamma) for gamma in gammas})
-    cv_errors = {(cost, gamma): by_gamma[gamma][cost].cv_error for cost in sorted(costs) for gamma in sorted(gammas)}
+    drawing = {gamma: partial(fit_kernel_features, training, RadialKernel(gamma), kernel_tolerance) for gamma in gammas}
+    mappings = run_concurrently(training.spark, drawing)
+
+    # Every task returns Hessians, so trials that run side by side each take fewer tasks. The widest start first.
+    shared = replace(training, blocks=training.blocks.merged(len(costs)))
+    jobs = {
+        (cost, gamma): partial(_cross_validate, shared, mappings[gamma], cost, loss, label_mean)
+        for gamma in sorted(gammas, reverse=True)
+        for cost in costs
+    }
+    trials = dict(sorted(run_concurrently(training.spark, jobs).items()))
+    cv_errors = {pair: trial.cv_error for pair, trial in trials.items()}
     cost, gamma = min(cv_errors, key=cv_errors.get)
-    best = by_gamma[gamma][cost]
-    refit = Problem(cost, start=best.mean_weights)
-    [fit] = minimise(training, best.mapping, loss, Penalty.L2, [refit])
-    return TunedSvr(cv_errors, cost, gamma, best.mapping, fit.weights)
+    refit = Problem(cost, start=trials[cost, gamma].mean_weights)
+    [fit] = minimise(training, loss, Penalty.L2, [refit], mappings[gamma])
+    return TunedSvr(cv_errors, cost, gamma, mappings, fit.weights)

@@ -36,7 +36,7 @@ def labelled_points(split: Split, features: Column, label: str) -> DataFrame:
 class TrainingSet:
     """Cached ``blocks`` of (features, labels, folds, ids), and a ``sample`` of the feature vectors.
 
-    The sample only places kernel landmarks and bin edges. Every fit runs over all rows.
+    The sample only starts the search for quantiles and probes a kernel's error. Every fit runs over all rows.
     """
 
     spark: SparkSession

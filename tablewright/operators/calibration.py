@@ -1,16 +1,20 @@
 """Platt scaling: fit a sigmoid that turns scores into probabilities, for any number of models at once.
 
 The state of every model's Newton search is a row of a table. One pass joins that table to the scores,
-aggregates loss, gradient and curvature per model, and advances all searches together.
+aggregates loss, gradient and curvature per model, and advances all searches together. The searches start
+from a fit to a fine histogram of the scores, so that one or two passes usually finish them.
 """
 
-import logging
 from collections.abc import Sequence
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablewright.errors import ConvergenceError
 from tablewright.functions.columns import column, quoted
 from tablewright.functions.numbers import sigmoid, softplus
 from tablewright.operators.imputation import drop_incomplete
@@ -18,14 +22,15 @@ from tablewright.operators.joins import LookupJoin, join_lookup
 from tablewright.operators.roc import scored_rows
 from tablewright.sources.scratch import checkpoint
 
-logger = logging.getLogger(__name__)
-
 Count = TypeVar("Count", float, Column)
 
 MAX_PASSES = 100
 # A search ends when its next step promises less than this gain in mean loss; that step is still taken.
 GAIN_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-13
+# Doubles span about 2,100 octaves, which bounds a histogram however many scores there are.
+_BINS_PER_OCTAVE = 256
+_HISTOGRAM_STEPS = 50
 
 _CONSTANTS = ("n_rows", "centre", "unit", "high", "low")
 # The loss at the trial point, its gradient and its Hessian, as means over a model's scores.
@@ -53,27 +58,46 @@ def softened_targets(n_positive: Count, n_negative: Count) -> tuple[Count, Count
     return (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)
 
 
-def _start(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Start from the best constant, on standardised scores, with the step that would suit normal classes."""
-    n_rows, n_positive = F.count("*"), F.sum("target")
+def _first_state(bins: pa.Table) -> dict[str, float | int | bool]:
+    """Stand at the best constant, with a step to the best sigmoid for two points that match each bin's spread."""
+    targets, counts, means, spreads = (bins[name].to_numpy() for name in ("target", "count", "mean", "spread"))
+    n_rows, n_positive = int(counts.sum()), int(counts[targets == 1].sum())
     high, low = softened_targets(n_positive, n_rows - n_positive)
-    prior = low + (high - low) * n_positive / n_rows
-    unit = F.stddev_pop("score")
-    is_flat = (F.min("score") == F.max("score")) | (F.min("target") == F.max("target")) | (unit == 0)
-    covariance, variance = F.try_divide((high - low) * F.covar_pop("score", "target"), unit), prior * (1 - prior)
-    first_step = covariance / F.greatest(variance - covariance * covariance, variance / 3)
-    return rows.groupBy(*map(column, by)).agg(
-        n_rows.alias("n_rows"),
-        F.avg("score").alias("centre"),
-        F.when(is_flat, 1.0).otherwise(unit).alias("unit"),
-        high.alias("high"),
-        low.alias("low"),
-        F.lit(0.0).alias("slope"),
-        F.log(prior / (1 - prior)).alias("intercept"),
-        F.when(is_flat, 0.0).otherwise(first_step).alias("slope_step"),
-        F.lit(0.0).alias("intercept_step"),
-        (-prior * F.log(prior) - (1 - prior) * F.log1p(-prior)).alias("loss"),
-        is_flat.alias("is_done"),
+    shares, wanted = np.tile(counts / n_rows / 2, 2), np.tile(np.where(targets == 1, high, low), 2)
+    scores = np.concatenate([means - spreads, means + spreads])
+    centre, prior = shares @ scores, shares @ wanted
+    unit = np.sqrt(shares @ np.square(scores - centre))
+    is_constant = bins["least"].to_numpy().min() == bins["greatest"].to_numpy().max()
+    is_flat = bool(is_constant or unit == 0 or n_positive in (0, n_rows))
+
+    intercept, step = np.log(prior / (1 - prior)), np.zeros(2)
+    if not is_flat:
+        inputs = np.array([(scores - centre) / unit, np.ones(len(scores))])
+        for _ in range(_HISTOGRAM_STEPS):
+            chances = (1 + np.tanh((step @ inputs + intercept) / 2)) / 2
+            curvature = inputs * (shares * chances * (1 - chances)) @ inputs.T
+            step -= np.linalg.lstsq(curvature, inputs @ (shares * (chances - wanted)))[0]
+    loss = -prior * np.log(prior) - (1 - prior) * np.log1p(-prior)
+    values = (n_rows, centre, 1.0 if is_flat else unit, high, low, 0.0, intercept, *step, loss, is_flat)
+    return dict(zip((*_CONSTANTS, *_UPDATES), values, strict=True))
+
+
+def _start(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Return the first state of every search, from one pass that bins the scores by their leading bits."""
+
+    def start_search(bins: pa.Table) -> pa.Table:
+        return pa.table({name: bins[name][:1] for name in by} | {name: [x] for name, x in _first_state(bins).items()})
+
+    leading_bits = F.signum("score"), F.floor(F.log2(F.abs("score")) * _BINS_PER_OCTAVE)
+    figures = {"count": F.count, "mean": F.avg, "spread": F.stddev_pop, "least": F.min, "greatest": F.max}
+    types = dict.fromkeys((*_CONSTANTS, *_UPDATES), "double") | {"n_rows": "bigint", "is_done": "boolean"}
+    state = StructType.fromDDL(", ".join(map(" ".join, types.items())))
+    return (
+        rows.groupBy(*map(column, by), "target", *leading_bits)
+        .agg(*(figure("score").alias(name) for name, figure in figures.items()))
+        .select(*map(column, by), "target", *figures)
+        .groupBy(*map(column, by))
+        .applyInArrow(start_search, StructType([*(rows.schema[name] for name in by), *state]).toNullable())
     )
 
 
@@ -108,14 +132,12 @@ def fit_sigmoids(predictions: DataFrame, by: Sequence[str], score: str = "score"
     rows = scored_rows(predictions, by, score)
     searches = checkpoint(_start(rows, by))
     lookup_join = LookupJoin.chosen_for(rows, searches, by)
-    for _ in range(MAX_PASSES):
-        unfinished = searches.where(~F.col("is_done"))
-        if unfinished.isEmpty():
-            break
+    n_passes = 0
+    while not (unfinished := searches.where(~F.col("is_done"))).isEmpty():
+        if n_passes == MAX_PASSES:
+            raise ConvergenceError(f"Some sigmoids were still improving after {MAX_PASSES} passes")
         advanced = _advance(lookup_join.join(rows, unfinished), by)
-        searches = checkpoint(searches.where("is_done").unionByName(advanced))
-    else:
-        logger.warning("Some sigmoids were still improving after %d passes", MAX_PASSES)
+        searches, n_passes = checkpoint(searches.where("is_done").unionByName(advanced)), n_passes + 1
     slope = (F.col("slope") + F.col("slope_step")) / F.col("unit")
     intercept = F.col("intercept") + F.col("intercept_step") - slope * F.col("centre")
     return searches.select(

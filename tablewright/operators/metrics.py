@@ -18,13 +18,13 @@ from tablewright.sources.scratch import checkpoint
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 
 
-def regression_errors(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def regression_errors(predictions: DataFrame, by: Sequence[str], null_is_a_group: bool = False) -> DataFrame:
     """Return n_rows, mse, mae and r2 per group; r2 is null when the group's actual values are all equal."""
     error = F.col("actual") - F.col("predicted")
     mse = F.avg(error * error)
     r2 = F.when(F.min("actual") < F.max("actual"), 1 - F.try_divide(mse, F.var_pop("actual")))
     return (
-        drop_incomplete(predictions, [*by, "actual", "predicted"])
+        drop_incomplete(predictions, ["actual", "predicted", *([] if null_is_a_group else by)])
         .groupBy(*map(column, by))
         .agg(F.count("*").alias("n_rows"), mse.alias("mse"), F.avg(F.abs(error)).alias("mae"), r2.alias("r2"))
     )

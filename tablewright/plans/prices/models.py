@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.learning import linear
 from tablewright.learning.categorical import fit_with_categories
+from tablewright.learning.kernels import kernel_errors
 from tablewright.learning.linear import LinearModel, SingularSystemError, TunedModel
 from tablewright.learning.moments import SplitMoments
 from tablewright.learning.polynomial import count_terms, fit_polynomials
@@ -153,11 +154,14 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_errors_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the held-out error of plain least squares down by brand, to show where the features fall short."""
+    """Break the held-out error of plain least squares down by brand, to show where the features fall short.
+
+    Cars without a brand form a row of their own.
+    """
     split, moments = _prepare(spark, data_dir)
     model = linear.least_squares(moments)
     scored = split.held_out.withColumns({"actual": F.col(LABEL), "predicted": model.prediction()})
-    return regression_errors(scored, ["brand"])
+    return regression_errors(scored, ["brand"], null_is_a_group=True)
 
 
 def polynomial_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +176,17 @@ def polynomial_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svr_rbf_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Return the five-fold error of each cost and gamma, and the held-out R² of the best pair."""
+    """Return the five-fold error of each cost and gamma, and the held-out R² of the best pair.
+
+    How closely each kernel was approximated goes to ``kernel_errors``.
+    """
     split = load_split(spark, data_dir, N_FOLDS)
     scaler = fit_scaler(split.train, FEATURES, "z-score")
     tuned = tune_price_svr(split, scaler)
     errors = held_out_errors(split, {"svr_rbf": tuned.prediction(scaler.vector())})
-    r2 = dict(OutputFolder(spark, output_dir).write("metrics", errors).select(SPLIT, "r2").collect())
+    output = OutputFolder(spark, output_dir)
+    output.write("kernel_errors", kernel_errors(spark, tuned.kernel_features.values()))
+    r2 = dict(output.write("metrics", errors).select(SPLIT, "r2").collect())
     outcomes = {(tuned.cost, tuned.gamma): (True, r2.get(VALIDATION), r2.get(TEST))}
     rows = [(*pair, error, *outcomes.get(pair, (False, None, None))) for pair, error in tuned.cv_errors.items()]
     schema = "c double, gamma double, cv_mse double, is_best boolean, validation_r2 double, test_r2 double"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.learning import linear
+from tablewright.learning.kernels import kernel_errors
 from tablewright.learning.moments import SplitMoments
 from tablewright.learning.polynomial import fit_polynomials
 from tablewright.operators.metrics import regression_errors
@@ -24,7 +25,7 @@ def compare_price_models(spark: SparkSession, input_path: str, output_dir: str |
     """Fit and tune fifteen price models on one split, and return their errors on validation and test.
 
     Writes ``metrics``, every model's ``predictions``, the linear models' ``coefficients``, the
-    ``chosen_parameters`` and the ``selected_features``. A singular closed form gets null metrics.
+    ``chosen_parameters``, ``selected_features`` and ``kernel_errors``. A singular closed form gets null metrics.
     """
     split = split_cars(PRICED_CARS.read(spark, input_path), n_folds=N_FOLDS)
     moments = SplitMoments.of(split, FEATURES, LABEL)
@@ -54,6 +55,7 @@ def compare_price_models(spark: SparkSession, input_path: str, output_dir: str |
             "coefficients": lambda: small_frame(spark, coefficients, "model string, term string, weight double"),
             "chosen_parameters": lambda: small_frame(spark, parameters, "model string, parameter string, value double"),
             "selected_features": lambda: models.selection_steps(spark, selection),
+            "kernel_errors": lambda: kernel_errors(spark, svr.kernel_features.values()),
         }
     )
     errors = regression_errors(tables["predictions"], ["model", SPLIT])

@@ -73,6 +73,13 @@ def least_squares(features, labels):
     return _with_intercept(features, labels, weights)
 
 
+def balanced_least_squares(features, labels):
+    """Solve by singular values on columns of equal length, which resolves terms of very different size."""
+    inputs = with_ones(features)
+    lengths = np.linalg.norm(inputs, axis=0)
+    return np.linalg.lstsq(inputs / lengths, labels, rcond=1e-14)[0] / lengths
+
+
 def ridge(features, labels, alpha):
     stacked = np.vstack([features - features.mean(axis=0), np.sqrt(alpha) * np.eye(features.shape[1])])
     weights = np.linalg.lstsq(stacked, np.append(labels - labels.mean(), np.zeros(features.shape[1])))[0]
@@ -101,6 +108,15 @@ def gradient_descent(features, labels):
     return weights
 
 
+def quantile_thresholds(features, n_bins):
+    """Sort every feature, and go halfway from each quantile to the next greater value."""
+    lines = []
+    for values in np.sort(features.T):
+        quantiles = [values[no * (len(values) - 1) // n_bins] for no in range(1, n_bins)]
+        lines.append([(quantile + min(values[values > quantile], default=quantile)) / 2 for quantile in quantiles])
+    return np.array(lines)
+
+
 def sigmoid(values):
     return (1 + np.tanh(values / 2)) / 2
 
@@ -115,10 +131,22 @@ def platt_loss_and_gradient(targets, scores, slope, intercept):
 
 
 def exact_svm(gram, labels, tolerance=1e-3):
-    """Solve the dual with cost 1 by updating the most violating pair; return the row coefficients and intercept."""
+    """Solve the dual with cost 1; return the row coefficients and intercept."""
     signs = np.where(labels == 1, 1.0, -1.0)
-    lowest, highest = np.minimum(signs, 0), np.maximum(signs, 0)
-    coefficients, slopes, diagonal = np.zeros(len(signs)), signs.copy(), np.diag(gram)
+    return _solve_dual(gram, signs, np.minimum(signs, 0), np.maximum(signs, 0), tolerance)
+
+
+def exact_svr(gram, labels, cost, epsilon=0.1, tolerance=1e-4):
+    """Solve the dual, in which each row has a coefficient for either side of the tube."""
+    sides = np.repeat([1.0, -1.0], len(labels))
+    bounds = np.minimum(cost * sides, 0), np.maximum(cost * sides, 0)
+    both, intercept = _solve_dual(np.tile(gram, (2, 2)), np.tile(labels, 2) - epsilon * sides, *bounds, tolerance)
+    return both.reshape(2, -1).sum(axis=0), intercept
+
+
+def _solve_dual(gram, gains, lowest, highest, tolerance):
+    """Update the most violating pair of coefficients until none is left."""
+    coefficients, slopes, diagonal = np.zeros(len(gains)), gains.copy(), np.diag(gram)
     while True:
         up = np.argmax(np.where(coefficients < highest, slopes, -np.inf))
         gaps = np.where(coefficients > lowest, slopes[up] - slopes, 0)

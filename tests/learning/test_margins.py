@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
-from tablewright.learning import blocks
-from tablewright.learning.kernels import CubicKernel, KernelFeatures, RadialKernel, default_gamma
+from tablewright.errors import ConvergenceError
+from tablewright.learning import blocks, kernels, newton, training
+from tablewright.learning.kernels import CubicKernel, RadialKernel, default_gamma, fit_kernel_features
+from tablewright.learning.losses import Path, TubeLoss
 from tablewright.learning.margins import MarginClassifier, fit_logistic, fit_svm
 from tablewright.learning.newton import Penalty
 from tests import brute_force
@@ -25,13 +27,47 @@ def test_ragged_or_missing_features_are_refused(spark, vector):
 
 
 @pytest.mark.parametrize("kernel", [RadialKernel(0.3), CubicKernel(0.3)])
-def test_enough_landmarks_reproduce_the_kernel(kernel):
-    rows = np.repeat(ring_problem(40)[0], 3, axis=0)
-    mapping = KernelFeatures.fit(kernel, rows)
+def test_enough_landmarks_reproduce_the_kernel(spark, kernel):
+    rows, labels = (np.repeat(values, 3, axis=0) for values in ring_problem(40))
+    mapping = fitted(vector_split(spark, rows, labels), fit_kernel_features, kernel=kernel)
     assert mapping.size <= 40
     np.testing.assert_allclose(mapping(rows) @ mapping(rows).T, kernel(rows, rows), atol=1e-6)
 
 
+def test_landmarks_are_drawn_from_all_rows_until_the_tolerance_is_met(spark, monkeypatch):
+    monkeypatch.setattr(training, "SAMPLE_ROWS", 300)
+    rows, labels = ring_problem(1_000)
+    settings = {"kernel": RadialKernel(2.0), "tolerance": 0.02}
+    mapping, again = (fitted(vector_split(spark, rows, labels, n), fit_kernel_features, **settings) for n in (2, 5))
+    exact, approximate = mapping.kernel(rows, rows), mapping(rows) @ mapping(rows).T
+    np.fill_diagonal(approximate, 1)
+    assert mapping.size > 300 and mapping.error <= 0.02 and np.array_equal(mapping.landmarks, again.landmarks)
+    assert mapping.error == pytest.approx(np.linalg.norm(exact - approximate) / np.linalg.norm(exact), rel=0.15)
+
+
+def test_a_kernel_beyond_reach_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(kernels, "FEASIBLE_LANDMARKS", 100)
+    with pytest.raises(ConvergenceError, match="landmarks"):
+        fitted(vector_split(spark, *ring_problem(500)), fit_kernel_features, kernel=RadialKernel(2.0), tolerance=1e-3)
+
+
+def test_a_row_with_give_pays_what_its_own_feature_would_cost():
+    errors, own = np.linspace(-1, 1, 41)[None], np.linspace(-1, 1, 20_001)[:, None]
+    cheapest = (np.maximum(np.abs(errors - own) - 0.1, 0) + own**2 / (2 * 0.4)).min(axis=0)
+
+    def terms(shift):
+        return TubeLoss(0.1, 1.0)(Path([errors + shift], [np.array([[0.05]])], give=0.4), np.zeros(41))
+
+    np.testing.assert_allclose(terms(0).loss[0], cheapest, atol=1e-7)
+    np.testing.assert_allclose(terms(0).slope, (sum(terms(1e-6)[:2]) - sum(terms(-1e-6)[:2])) / 2e-6, atol=1e-7)
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError, match="1 passes"):
+        fitted(vector_split(spark, *ring_problem(50)), fit_logistic)
+
+
 def test_a_radial_machine_reaches_the_exact_objective_and_can_be_stored(spark, tmp_path):
     features, labels = ring_problem(120)
     split = vector_split(spark, features, labels)
@@ -64,11 +100,11 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks_and_leaves_none_behind(spa
     def cached_rdds():
         return list(spark.sparkContext._jsc.getPersistentRDDs())
 
-    def fit_before_and_after_the_loss(training):
-        before = fit_logistic(training)
+    def fit_before_and_after_the_loss(rows):
+        before = fit_logistic(rows)
         [rdd_id] = cached_rdds()
         spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return before, fit_logistic(training)
+        return before, fit_logistic(rows)
 
     before, after = fitted(vector_split(spark, *ring_problem(100)), fit_before_and_after_the_loss)
     assert after.weights == pytest.approx(before.weights, rel=1e-9) and not cached_rdds()

@@ -3,15 +3,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.learning import categorical, linear
+from tablewright.errors import ConvergenceError
+from tablewright.learning import categorical, linear, quadratics
 from tablewright.learning.moments import SplitMoments
 from tablewright.learning.polynomial import fit_polynomials
 from tablewright.learning.quadratics import l1_solution
-from tablewright.learning.svr import tune_svr
-from tablewright.operators.splits import split_rows
+from tablewright.learning.svr import COST_GRID, GAMMA_GRID, tune_svr
+from tablewright.operators.splits import FOLD, split_rows
 from tests import brute_force
 from tests.learning.support import fitted, vector_split
-from tests.support import shuffled
+from tests.support import count_jobs, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,8 @@ def table():
     }
     table = shuffled(pd.DataFrame(columns), "id", with_validation=True)
     table.loc[0, "brand"] = "z only in test"
+    table["model"] = ["a only in test", *(f"m{no % 70}" for no in range(299))]
+    table["plate"] = table.id.astype(str)
     return table.assign(line=3 * table.a + 5, curve=table.a**3 - table.a * (table.b - 1e6) + (table.brand == "y"))
 
 
@@ -68,6 +71,12 @@ def test_l1_solution_meets_the_optimality_conditions(seed):
     assert np.abs(pull).max() <= 0.1 + 1e-6
 
 
+def test_an_l1_solution_that_runs_out_of_steps_is_an_error(monkeypatch):
+    monkeypatch.setattr(quadratics, "MAX_STEPS_PER_VARIABLE", 1)
+    with pytest.raises(ConvergenceError):
+        l1_solution(np.eye(2), np.ones(2), 0.1)
+
+
 @pytest.mark.parametrize("features", [["a", "b"], ["a", "twice.a", "b", "constant"]])
 def test_a_polynomial_is_recovered_from_its_own_degree_on(split, features):
     rows = split.rows.withColumn("cubic", F.expr("pow(a, 3) - a * (b - 1e6)"))
@@ -84,12 +93,11 @@ def test_polynomials_of_a_constant_predict_the_mean(split, table):
     )
 
 
-@pytest.mark.parametrize("max_dense_terms", [categorical.MAX_DENSE_TERMS, 0], ids=["direct", "iterative"])
-def test_indicators_get_the_smallest_weights(split, table, monkeypatch, max_dense_terms):
-    monkeypatch.setattr(categorical, "MAX_DENSE_TERMS", max_dense_terms)
-    model = categorical.fit_with_categories(split, ["a", "constant"], ["brand", "twin"], "curve")
+@pytest.mark.parametrize("categories", [["brand", "twin"], ["brand", "model"], ["plate", "brand", "model"]])
+def test_indicators_get_the_smallest_weights(split, table, categories):
+    model = categorical.fit_with_categories(split, ["a", "constant"], categories, "curve")
 
-    columns = pd.get_dummies(table[["a", "brand", "twin"]], drop_first=True).astype(float)
+    columns = pd.get_dummies(table[["a", *categories]], drop_first=True).astype(float)
     is_train = table.split_name == "train"
     scaled = ((columns - columns[is_train].mean()) / columns[is_train].std(ddof=0).replace(0, 1)).to_numpy()
     weights = brute_force.least_squares(scaled[is_train], table.curve[is_train].to_numpy())
@@ -100,6 +108,35 @@ def test_indicators_get_the_smallest_weights(split, table, monkeypatch, max_dens
     assert estimates == pytest.approx(dict(zip(table.id, brute_force.with_ones(scaled) @ weights)), abs=1e-7)
 
 
+def test_the_widest_category_costs_no_further_scans_and_has_no_limit(spark, split, monkeypatch):
+    monkeypatch.setattr(categorical, "MAX_DENSE_TERMS", 10)
+
+    def fit(*categories):
+        return count_jobs(spark, lambda: categorical.fit_with_categories(split, ["a"], categories, "curve"))
+
+    assert fit("twin", "plate") <= fit("twin", "brand") + 1
+    with pytest.raises(ValueError, match="Only one"):
+        fit("model", "plate")
+
+
+def test_every_cross_validated_error_is_that_of_an_exact_machine(spark):
+    generator = np.random.default_rng(3)
+    features = generator.normal(size=(200, 3))
+    labels = np.sin(features[:, 0]) + features[:, 1] * features[:, 2] / 3 + generator.normal(0, 0.2, 200)
+    split = vector_split(spark, features, labels)
+    folds = np.array([fold for _, fold in sorted(split.rows.select("id", FOLD).collect())])
+
+    def exact_error(cost, gamma):
+        gram, errors = np.exp(-gamma * np.square(features[:, None] - features).sum(axis=2)), []
+        for own in (folds == fold for fold in range(5)):
+            coefficients, intercept = brute_force.exact_svr(gram[~own][:, ~own], labels[~own], cost)
+            errors.append(np.mean((gram[own][:, ~own] @ coefficients + intercept - labels[own]) ** 2))
+        return np.mean(errors)
+
+    expected = {(cost, gamma): exact_error(cost, gamma) for cost in COST_GRID for gamma in GAMMA_GRID}
+    assert fitted(split, tune_svr, kernel_tolerance=1e-4).cv_errors == pytest.approx(expected, rel=0.01)
+
+
 def test_support_vector_regression_follows_a_wave_and_shrugs_off_an_outlier(spark):
     features = np.linspace(-3, 3, 200)[:, None]
     labels = np.sin(2 * features[:, 0]) + 5 * (np.arange(200) == 100)

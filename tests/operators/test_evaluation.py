@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from tablewright.operators import metrics, roc
+from tablewright.errors import ConvergenceError
+from tablewright.operators import calibration, metrics, roc
 from tablewright.operators.calibration import apply_sigmoids, fit_sigmoids
 from tests import brute_force
 from tests.support import frame, rows_of
@@ -90,3 +91,9 @@ def test_every_sigmoid_reaches_its_minimum(log, models):
 
     calibrated = apply_sigmoids(log.where("model = 'tied'"), sigmoids, ["model"]).toPandas()
     assert calibrated.probability.mean() == pytest.approx(calibrated.target.mean(), abs=1e-3)
+
+
+def test_a_sigmoid_that_runs_out_of_passes_is_an_error(log, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_PASSES", 0)
+    with pytest.raises(ConvergenceError):
+        fit_sigmoids(log, ["model"])

@@ -9,7 +9,7 @@ from tablewright.plans.logs import quality
 from tablewright.plans.prices import design, models
 from tablewright.plans.registrations import exploration, preparation, profiling
 from tablewright.plans.tissue import samples
-from tests.support import physical_plan
+from tests.support import count_jobs, physical_plan
 
 ROW_BY_ROW = [
     preparation.impute_mean_mode,
@@ -55,6 +55,7 @@ def test_fences_reach_the_scan(spark, data_dir):
     [
         (design.kfold_assign, "md5("),
         (profiling.strong_correlations, "FileScan"),
+        (profiling.corr_pearson, "FileScan"),
         (models.polynomial_sweep, "_evaluate("),
     ],
 )
@@ -62,6 +63,11 @@ def test_dear_work_is_done_once(spark, data_dir, query, dear_step):
     assert physical_plan(query(spark, data_dir)).count(dear_step) == 1
 
 
+@pytest.mark.parametrize("query", [profiling.corr_spearman, quality.calibrate_scores], ids=name_of)
+def test_few_jobs_suffice(spark, data_dir, query):
+    assert count_jobs(spark, lambda: query(spark, data_dir).collect()) <= 16
+
+
 def test_scores_are_counted_once_for_the_window_and_its_carries(spark, data_dir):
     areas = quality.roc_auc(spark, data_dir)
     areas.collect()
