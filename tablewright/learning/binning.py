@@ -9,17 +9,18 @@ import numpy as np
 from tablewright.learning.training import TrainingSet
 
 MAX_BINS = 256
-# Together these place a quantile to about one row in three million.
-_NARROWING_PASSES = 3
-_PROBES_PER_QUANTILE = 40
+_PROBES_PER_QUANTILE = 32
 
 
-def _quantile_ranks(n_rows: int, n_bins: int) -> np.ndarray:
-    return np.arange(1, n_bins) * (n_rows - 1) // n_bins
+def _surroundings(probes: np.ndarray, features: np.ndarray, *_: np.ndarray) -> np.ndarray:
+    """Per feature and probe: how many values are at most the probe, the greatest of them, and the least other."""
+    ordered = np.pad(np.sort(features.T), ((0, 0), (1, 1)), constant_values=(-np.inf, np.inf))
+    counts = np.array([np.searchsorted(values[1:-1], line, side="right") for values, line in zip(ordered, probes)])
+    return np.array([counts, np.take_along_axis(ordered, counts, 1), np.take_along_axis(ordered, counts + 1, 1)])
 
 
-def _count_at_most(probes: np.ndarray, features: np.ndarray, *_: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(values, line, side="right") for values, line in zip(np.sort(features.T), probes)])
+def _merged_surroundings(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.array([one[0] + other[0], np.maximum(one[1], other[1]), np.minimum(one[2], other[2])])
 
 
 @dataclass(frozen=True)
@@ -29,31 +30,25 @@ class Bins:
     thresholds: np.ndarray
 
     @classmethod
-    def at_quantiles(cls, sample: np.ndarray, n_bins: int) -> Self:
-        """Put each threshold halfway between an evenly spaced quantile and the next greater value."""
+    def at_quantiles(cls, training: TrainingSet, n_bins: int) -> Self:
+        """Put each threshold halfway between an exact, evenly spaced quantile of all rows and the next greater value.
+
+        Every pass counts the values up to some probes, and encloses each quantile between two closer values.
+        """
         if not 2 <= n_bins <= MAX_BINS:
             raise ValueError(f"The number of bins must lie between 2 and {MAX_BINS}")
-        lines = []
-        for values in np.sort(sample, axis=0).T:
-            quantiles = values[_quantile_ranks(len(values), n_bins)]
-            following = values[np.minimum(np.searchsorted(values, quantiles, side="right"), len(values) - 1)]
-            halfway = quantiles / 2 + following / 2
-            lines.append(np.where(halfway < following, halfway, quantiles))
-        return cls(np.array(lines))
-
-    @classmethod
-    def at_quantiles_of_all_rows(cls, training: TrainingSet, n_bins: int) -> Self:
-        """Start from the sample's values, and close in on the quantiles of all rows by exact counts."""
-        sampled = cls.at_quantiles(training.sample, n_bins)
-        if len(training.sample) == training.n_rows:
-            return sampled
-        ranks, probes = _quantile_ranks(training.n_rows, n_bins), np.sort(training.sample, axis=0).T
-        for _ in range(_NARROWING_PASSES):
-            counts = training.blocks.sum(partial(_count_at_most, probes), probes.shape)
+        ranks = np.arange(1, n_bins) * (training.n_rows - 1) // n_bins
+        probes = np.pad(np.sort(training.sample.T), ((0, 0), (1, 1)), constant_values=(-np.inf, np.inf))
+        while True:
+            around = partial(_surroundings, probes)
+            counts, below, above = training.blocks.reduce(around, _merged_surroundings, 3 * probes.nbytes)
             places = np.array([np.searchsorted(line, ranks, side="right") for line in counts])
-            low, high = (np.take_along_axis(probes, at.clip(0, probes.shape[1] - 1), 1) for at in (places - 1, places))
-            probes = np.sort(np.hstack(np.linspace(low, high, _PROBES_PER_QUANTILE)))
-        return cls(high)
+            low = np.take_along_axis(above, places - 1, 1)
+            high, following = np.take_along_axis(below, places, 1), np.take_along_axis(above, places, 1)
+            if np.array_equal(low, high):
+                halfway = high / 2 + following / 2
+                return cls(np.where(halfway < following, halfway, high))
+            probes = np.sort(np.hstack([np.nextafter(low, -np.inf), *np.linspace(low, high, _PROBES_PER_QUANTILE)]))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         """Return the bin of every value as one byte."""

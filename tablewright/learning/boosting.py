@@ -64,7 +64,7 @@ def _class_weights(leads: np.ndarray, log_scale: float, cells: np.ndarray, signs
 
 def fit_adaboost(training: TrainingSet, n_stumps: int = 100, n_bins: int = MAX_BINS) -> BoostedStumps:
     """Boost up to ``n_stumps`` stumps; a perfect one, or one no better than chance, ends the fit early."""
-    bins = Bins.at_quantiles_of_all_rows(training, n_bins)
+    bins = Bins.at_quantiles(training, n_bins)
 
     def to_cells(features: np.ndarray, labels: np.ndarray, *_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number each value's (class, bin), one line per feature, and give each row the sign of its class."""

@@ -3,7 +3,8 @@
 Unpruned trees grow with the data, so no process can hold the forest, as MLlib's would have to. Only the
 top of each tree is grown from sums over all rows, until a node is small enough for one task. The rows are
 then shuffled to their nodes, each task grows the subtrees below its nodes, and the subtrees form a table.
-Scoring sends rows down the tops and joins them to that table.
+Scoring sends rows down the tops and joins them to that table. The tops are stored too, and are held in
+memory for one *grove* of trees at a time.
 
 Bootstrap weights and feature draws are hashes of the row id and of a node's path, so the forest does not
 depend on partitioning, and a task that runs twice does the same twice.
@@ -11,13 +12,14 @@ depend on partitioning, and a task that runs twice does the same twice.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
@@ -27,6 +29,7 @@ from tablewright.learning.training import TrainingSet
 from tablewright.learning.trees import NODE, Growth, descend, new_nodes, scramble
 from tablewright.operators.joins import cogroup_in_shards
 from tablewright.operators.partitioning import shuffle_width, spread
+from tablewright.sources.frames import small_frame
 from tablewright.sources.scratch import checkpoint
 
 # A tree is cut into about this many subtrees, as far as the bounds on one task's rows allow.
@@ -95,23 +98,33 @@ def _grow_tops(blocks: RowBlocks, growth: Growth, roots: np.ndarray, task_rows:
         nodes = growth.split(nodes, parents, growth.drawn_features(nodes[parents]), sums)
         divided = parents[nodes["low_child"][parents] >= known]
         tree_of = np.append(tree_of, np.repeat(tree_of[divided], 2))
-        is_large = growth.may_split(nodes[known:]) & (nodes["weight"][known:] > task_rows)
-        waiting = np.append(waiting, known + np.flatnonzero(is_large))
+        touched = np.append(parents, np.arange(known, len(nodes)))
+        waiting = np.append(waiting, touched[growth.may_split(nodes[touched]) & (nodes["weight"][touched] > task_rows)])
     return nodes
 
 
+@contextmanager
+def _on_all_executors(spark: SparkSession, tops: np.ndarray) -> Iterator[Broadcast]:
+    """Broadcast a grove's tops for a ``with`` block, in which everything that reads them must be checkpointed."""
+    shared = spark.sparkContext.broadcast(tops)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 @dataclass(frozen=True)
 class _Grove:
-    """Some of the trees: their broadcast tops, whose first nodes are the roots, and the table of their subtrees."""
+    """Some of the trees: a row with their tops, whose first nodes are the roots, and the table of their subtrees."""
 
     n_trees: int
-    tops: Broadcast
+    tops: DataFrame
     subtrees: DataFrame
     n_tasks: int
 
-    def leaf_shares(self, blocks: RowBlocks, n_features: int) -> DataFrame:
-        """Return (id, share) per row and tree, for blocks of bins followed by the eight bytes of the id."""
-        n_trees, tops = self.n_trees, self.tops
+    def votes(self, blocks: RowBlocks, n_features: int) -> DataFrame:
+        """Return each ``id`` with its ``n_votes`` and their ``share``, for blocks of bins and the id's eight bytes."""
+        n_trees = self.n_trees
 
         def route(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
             return (_parcels(descend(tops.value, rows, tree), rows) for tree in range(n_trees))
@@ -128,21 +141,23 @@ class _Grove:
             votes = ~np.isnan(shares)
             return pa.table({"id": ids[votes], "share": (shares[votes] * _WHOLE_SHARE).astype(np.int64)})
 
-        routed = blocks.to_frame(route, _PARCELS)
-        meetings = cogroup_in_shards(routed, self.subtrees, ["node"], PARCELS_PER_SHARD, self.n_tasks)
-        return meetings.applyInArrow(finish, "id bigint, share bigint")
+        stored = np.frombuffer(self.tops.toArrow()["nodes"][0].as_py(), NODE)
+        with _on_all_executors(self.tops.sparkSession, stored) as tops:
+            routed = checkpoint(blocks.to_frame(route, _PARCELS))
+            meetings = cogroup_in_shards(routed, self.subtrees, ["node"], PARCELS_PER_SHARD, self.n_tasks)
+            shares = meetings.applyInArrow(finish, "id bigint, share bigint")
+            return checkpoint(shares.groupBy("id").agg(F.count("*").alias("n_votes"), F.sum("share").alias("share")))
 
 
 def _grow_grove(training: TrainingSet, blocks: RowBlocks, growth: Growth, seeds: np.ndarray, task_rows: int) -> _Grove:
-    roots = new_nodes(seeds, training.n_rows, np.nan, 0)
-    tops = training.spark.sparkContext.broadcast(_grow_tops(blocks, growth, roots, task_rows))
+    n_trees = len(seeds)
 
     def route(labelled: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for tree in range(len(roots)):
+        for tree in range(n_trees):
             rows, places = _bootstrap(tops.value, tree, labelled, hashes)
             # A large node that could not be divided, such as a heap of copies, stays a leaf and gets no rows.
             leaves, leaf_of_row = np.unique(places, return_inverse=True)
-            goes_on = (growth.may_split(tops.value[leaves]) & (tops.value["weight"][leaves] <= task_rows))[leaf_of_row]
+            goes_on = growth.may_split(tops.value[leaves])[leaf_of_row]
             yield _parcels(places[goes_on], rows[goes_on])
 
     def grow(parcels: pa.Table) -> pa.Table:
@@ -150,9 +165,12 @@ def _grow_grove(training: TrainingSet, blocks: RowBlocks, growth: Growth, seeds:
         subtree = growth.grow(tops.value[node.to_numpy()], _unpacked(parcels, growth.n_features + 2))
         return pa.table({"node": node, "nodes": [subtree.tobytes()]})
 
-    n_tasks = shuffle_width(training.spark, training.n_rows * len(roots))
-    by_node = blocks.to_frame(route, _PARCELS).repartition(n_tasks, "node").groupBy("node")
-    return _Grove(len(roots), tops, checkpoint(by_node.applyInArrow(grow, "node int, nodes binary")), n_tasks)
+    grown = _grow_tops(blocks, growth, new_nodes(seeds, training.n_rows, np.nan, 0), task_rows)
+    stored = checkpoint(small_frame(training.spark, [(grown.tobytes(),)], "nodes binary"))
+    n_tasks = shuffle_width(training.spark, training.n_rows * n_trees)
+    with _on_all_executors(training.spark, grown) as tops:
+        by_node = blocks.to_frame(route, _PARCELS).repartition(n_tasks, "node").groupBy("node")
+        return _Grove(n_trees, stored, checkpoint(by_node.applyInArrow(grow, "node int, nodes binary")), n_tasks)
 
 
 @dataclass(frozen=True)
@@ -170,17 +188,20 @@ class RandomForest:
             return (np.column_stack([bins(vectors), np.frombuffer(ids.tobytes(), np.uint8).reshape(-1, 8)]),)
 
         blocks = RowBlocks.of(spread(df.select(column(features), column(key).cast("bigint")))).map(to_bytes)
-        shares = reduce(DataFrame.union, (grove.leaf_shares(blocks, len(bins.thresholds)) for grove in self.groves))
-        probability = F.sum("share") / F.count("share") / _WHOLE_SHARE
-        probabilities = shares.groupBy(F.col("id").alias(key)).agg(probability.alias("probability"))
+        votes = reduce(DataFrame.union, (grove.votes(blocks, len(bins.thresholds)) for grove in self.groves))
+        probability = F.sum("share") / F.sum("n_votes") / _WHOLE_SHARE
+        probabilities = votes.groupBy(F.col("id").alias(key)).agg(probability.alias("probability"))
         return df.join(probabilities, key).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
 def fit_random_forest(
     training: TrainingSet, n_trees: int = 100, max_depth: int = 64, n_bins: int = 64, seed: int = 42
 ) -> RandomForest:
-    """Grow unpruned Gini trees, each on a Poisson bootstrap and with a square root of the features per split."""
-    bins = Bins.at_quantiles(training.sample, n_bins)
+    """Grow unpruned Gini trees, each on a Poisson bootstrap and with a square root of the features per split.
+
+    A node in which none of the drawn features varies draws again, until one does or none is left.
+    """
+    bins = Bins.at_quantiles(training, n_bins)
     growth = Growth(training.n_features, math.isqrt(training.n_features), n_bins, max_depth)
     task_rows = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, training.n_rows // SUBTREES_PER_TREE))
     trees_per_grove = max(1, MAX_TOP_NODES * task_rows // (_TOP_NODES_PER_FULL_TASK * training.n_rows))

@@ -1,5 +1,6 @@
 """Decision trees over binned features, held as one array of nodes and grown a level at a time."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ NODE = np.dtype(
         ("feature", "i4"),
         ("last_low_bin", "u1"),
         ("depth", "u1"),
+        ("n_failed_draws", "u2"),  # draws of features none of which varied in the node
     ]
 )
 
@@ -65,13 +67,17 @@ class Growth:
     max_depth: int
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
-        """Tell which nodes are neither pure nor at the depth limit."""
-        return (nodes["share"] != 0) & (nodes["share"] != 1) & (nodes["depth"] < self.max_depth)
+        """Tell which leaves are neither pure, nor at the depth limit, nor known to be equal in all features."""
+        is_mixed = (nodes["low_child"] == LEAF) & (nodes["share"] != 0) & (nodes["share"] != 1)
+        n_draws = math.ceil(self.n_features / self.features_per_split)
+        return is_mixed & (nodes["depth"] < self.max_depth) & (nodes["n_failed_draws"] < n_draws)
 
     def drawn_features(self, nodes: np.ndarray) -> np.ndarray:
-        """Return each node's random choice of different features."""
+        """Return each node's random choice of different features; after a failed draw, the next in its order."""
         draws = scramble(nodes["seed"][:, None] ^ scramble(np.arange(self.n_features, dtype=np.uint64)))
-        return np.argsort(draws, axis=1)[:, : self.features_per_split]
+        firsts = nodes["n_failed_draws"][:, None].astype(np.intp) * self.features_per_split
+        places = (firsts + np.arange(self.features_per_split)) % self.n_features
+        return np.take_along_axis(np.argsort(draws, axis=1), places, 1)
 
     def class_weights(self, drawn: np.ndarray, rows: np.ndarray, members: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Sum weights by (class, node, drawn feature, bin) over some of ``rows``.
@@ -102,6 +108,7 @@ class Growth:
         grown = np.concatenate([nodes, children])
         with np.errstate(invalid="ignore"):
             grown["share"][parents] = totals[:, 1] / totals.sum(axis=1)
+        grown["n_failed_draws"][parents[~divides]] += 1
         grown["low_child"][divided] = len(nodes) + 2 * np.arange(len(divided))
         grown["feature"][divided] = drawn[divides, best.feature[divides]]
         grown["last_low_bin"][divided] = best.last_low_bin[divides]
@@ -114,11 +121,14 @@ class Growth:
         while parents.size:
             known, drawn = len(nodes), self.drawn_features(nodes[parents])
             nodes = self.split(nodes, parents, drawn, self.class_weights(drawn, rows, members, owners))
-            level, parents = nodes[parents], known + np.flatnonzero(self.may_split(nodes[known:]))
-            # Rows of an undivided node land on place LEAF or 0, and neither has an owner.
-            owner_at = np.full(len(nodes) + 1, LEAF)
+            level, reached = nodes[parents], parents.take(owners)
+            children = _children(level, owners, rows.ravel(), members * rows.shape[1])
+            reached = np.where(level["low_child"].take(owners) == LEAF, reached, children)
+            parents = np.append(parents, np.arange(known, len(nodes)))
+            parents = parents[self.may_split(nodes[parents])]
+            owner_at = np.full(len(nodes), LEAF)
             owner_at[parents] = np.arange(len(parents))
-            owners = owner_at.take(_children(level, owners, rows.ravel(), members * rows.shape[1]))
+            owners = owner_at.take(reached)
             staying = np.flatnonzero(owners != LEAF)
             members, owners = members.take(staying), owners.take(staying)
         return nodes

@@ -1,26 +1,29 @@
 import numpy as np
+import pytest
 
 from tablewright.learning import forest, training
 from tablewright.learning.binning import Bins
 from tablewright.learning.boosting import Stump, fit_adaboost
 from tablewright.learning.trees import Growth, descend, new_nodes
+from tests.brute_force import quantile_thresholds
 from tests.learning.support import fitted, ring_problem, vector_split
 
 
 def test_a_value_at_a_threshold_is_in_the_lower_bin():
     values = np.array([[1.0], [2.0], [2.0], [4.0], [8.0]])
-    bins = Bins.at_quantiles(values, 4)
+    bins = Bins(quantile_thresholds(values, 4))
     probes = np.append(values, bins.thresholds)[:, None]
     for no, threshold in enumerate(bins.thresholds[0]):
         np.testing.assert_array_equal(bins(probes) <= no, probes <= threshold)
 
 
-def test_thresholds_are_quantiles_of_all_rows_not_of_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(training, "SAMPLE_ROWS", 200)
+@pytest.mark.parametrize("sample_rows", [10, 1_000])
+def test_thresholds_come_from_all_rows_whatever_the_sample(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr(training, "SAMPLE_ROWS", sample_rows)
     features, labels = ring_problem(1000)
-    features[:, 1] = np.round(features[:, 1])
-    bins = fitted(vector_split(spark, features, labels), Bins.at_quantiles_of_all_rows, n_bins=8)
-    np.testing.assert_array_equal(bins(features), Bins.at_quantiles(features, 8)(features))
+    features[:, 1], features[:, 2], features[:, 3] = np.round(features[:, 1]), 7.0, np.exp(9 * features[:, 3])
+    bins = fitted(vector_split(spark, features, labels), Bins.at_quantiles, n_bins=64)
+    np.testing.assert_array_equal(bins.thresholds, quantile_thresholds(features, 64))
 
 
 def test_a_perfect_stump_ends_boosting(spark):
@@ -37,13 +40,24 @@ def test_a_stump_no_better_than_chance_is_not_kept(spark):
 
 def test_a_tree_grows_until_its_leaves_are_pure():
     features, labels = ring_problem(500)
-    rows = np.column_stack([Bins.at_quantiles(features, 64)(features), labels, np.ones(500)]).astype(np.uint8)
+    rows = np.column_stack([Bins(quantile_thresholds(features, 64))(features), labels, np.ones(500)]).astype(np.uint8)
     root = new_nodes(np.ones(1, np.uint64), 500, np.nan, 0)
-    nodes = Growth(n_features=4, features_per_split=4, n_bins=64, max_depth=64).grow(root, rows)
+    nodes = Growth(n_features=4, features_per_split=1, n_bins=64, max_depth=64).grow(root, rows)
     np.testing.assert_array_equal(nodes["share"][descend(nodes, rows, 0)], labels)
     assert Growth(n_features=4, features_per_split=4, n_bins=64, max_depth=3).grow(root, rows)["depth"].max() == 3
 
 
+@pytest.mark.parametrize("task_rows", [forest.MIN_TASK_ROWS, 200], ids=["in tasks", "across tasks"])
+def test_a_forest_finds_the_only_feature_that_varies(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(forest, "MIN_TASK_ROWS", task_rows)
+    features = np.ones((900, 30))
+    features[:, 17] = np.random.default_rng(1).random(900)
+    labels = (features[:, 17] > 0.36).astype(int)
+    model = fitted(vector_split(spark, features[:600], labels[:600]), forest.fit_random_forest, n_trees=8)
+    scored = model.score(vector_split(spark, features[600:], labels[600:]).rows, "id").toPandas()
+    assert np.mean(scored.predicted == scored.label) > 0.95
+
+
 def test_a_forest_is_the_same_wherever_its_nodes_are_grown(spark, monkeypatch):
     features, labels = ring_problem(900)
     features[:300] = features[0]
