@@ -9,4 +9,5 @@ fixed size, are collected.
   on the features of ``kernels``. ``quadratics`` solves the small systems of all these.
 - ``boosting`` and ``forest`` split on the histograms of ``binning``; ``trees`` holds the forest's nodes.
 - ``knn`` votes on the join in ``neighbours``, which is keyed by ``cells`` and compares ``distances`` in ``tiles``.
+  ``approximate_neighbours`` visits a fixed number of cells instead.
 """

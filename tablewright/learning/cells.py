@@ -6,6 +6,7 @@ from typing import Self
 import numpy as np
 
 SAMPLES_PER_CELL = 32
+_VISITS_AT_ONCE = 2**18
 
 
 def _halving_cut(points: np.ndarray) -> tuple[int, float]:
@@ -72,3 +73,25 @@ class Cells:
             separations = np.concatenate([separations, beyond[crosses]])
         order = np.argsort(rows, kind="stable")
         return rows[order], nodes[order] - len(self.cuts)
+
+    def corners(self, points: np.ndarray) -> np.ndarray:
+        """Return each cell's lowest coordinates and its negated highest ones, so that a minimum merges two results."""
+        homes = self.home(points)
+        order = np.argsort(homes)
+        occupied, starts = np.unique(homes[order], return_index=True)
+        corners = np.full((2**self.depth, 2, points.shape[1]), np.inf)
+        corners[occupied] = np.minimum.reduceat(np.stack([points[order], -points[order]], axis=1), starts)
+        return corners
+
+    def occupied_within(
+        self, points: np.ndarray, limits: np.ndarray, power: int, corners: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Like ``within``, but measure to the box around each cell's actual points, which is tighter than its cuts."""
+        found = []
+        for part in np.array_split(np.arange(len(points)), (len(points) << self.depth) // _VISITS_AT_ONCE + 1):
+            places, cells = self.within(points[part], limits[part], power)
+            rows = part[places]
+            gaps = np.maximum(corners[cells, 0] - points[rows], corners[cells, 1] + points[rows]).clip(min=0)
+            is_near = (gaps**power).sum(axis=1) <= limits[rows]
+            found.append((rows[is_near], cells[is_near]))
+        return tuple(map(np.concatenate, zip(*found)))

@@ -3,11 +3,12 @@
 One search for the largest k serves every smaller k, since their neighbours are the start of its list.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from statistics import mean
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +38,32 @@ def fold_scores(found: DataFrame, max_k: int) -> DataFrame:
     return votes.groupBy("metric", "k", "fold").agg(F.sum("n_rows").alias("n_rows"), n_correct.alias("n_correct"))
 
 
+class FoldScore(NamedTuple):
+    """How many rows a fold has, and how many of them the other folds classify rightly."""
+
+    fold: int
+    n_rows: int
+    n_correct: int
+
+    @property
+    def accuracy(self) -> Fraction:
+        """The share of right votes, as an exact fraction so that ties are recognised."""
+        return Fraction(self.n_correct, self.n_rows)
+
+
 @dataclass(frozen=True)
 class KnnTuning:
-    """The mean of the folds' accuracies by metric and k, as exact fractions so that ties are recognised."""
+    """The scores of the non-empty folds, by metric and k."""
+
+    scores: Mapping[str, Mapping[int, Sequence[FoldScore]]]
 
-    accuracies: Mapping[str, Mapping[int, Fraction]]
+    @cached_property
+    def accuracies(self) -> dict[str, dict[int, Fraction]]:
+        """The unweighted mean of the folds' accuracies, by metric and k."""
+        return {
+            metric: {k: mean(score.accuracy for score in folds) for k, folds in by_k.items()}
+            for metric, by_k in self.scores.items()
+        }
 
     @property
     def best_k(self) -> dict[str, int]:
@@ -56,7 +78,7 @@ class KnnTuning:
 
 def tune_k(found: DataFrame, max_k: int) -> KnnTuning:
     """Cross-validate k on the neighbours that the training rows have in the other folds."""
-    by_fold = defaultdict(lambda: defaultdict(list))
-    for score in fold_scores(found, max_k).collect():
-        by_fold[score.metric][score.k].append(Fraction(score.n_correct, score.n_rows))
-    return KnnTuning({metric: {k: mean(by_k[k]) for k in sorted(by_k)} for metric, by_k in by_fold.items()})
+    scores = {}
+    for metric, k, *score in sorted(fold_scores(found, max_k).collect()):
+        scores.setdefault(metric, {}).setdefault(k, []).append(FoldScore(*score))
+    return KnnTuning(scores)

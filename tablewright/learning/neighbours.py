@@ -1,15 +1,18 @@
 """An exact k-nearest-neighbour join that only brings together points that can be neighbours.
 
 The space is cut into cells, and the join is two equi-joins on the cell. In the first, a query meets its
-own cell and learns a radius within which it has k neighbours. In the second, it meets every cell that
-reaches into that radius. No other cell can hold a closer point, so merging the finds is exact.
+own cell and learns a radius within which it has k neighbours. In the second, it meets every cell whose
+candidates may lie within that radius. No other cell can hold a closer point, so merging the finds is exact.
 
-Both sides are tables of ``labelled_points``: (features, label, fold, id).
+If the vectors fill many dimensions evenly, that is nearly every cell, as for any exact method; then use
+``approximate_neighbours``. Both sides are tables of ``labelled_points``: (features, label, fold, id).
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.learning.blocks import map_vectors, to_lists, to_numpy
+from tablewright.learning.blocks import RowBlocks, map_vectors, to_lists, to_numpy
 from tablewright.learning.cells import SAMPLES_PER_CELL, Cells
 from tablewright.learning.distances import METRICS
 from tablewright.learning.tiles import Tile
@@ -27,10 +30,8 @@ from tablewright.operators.sampling import hash_sample
 from tablewright.session import run_concurrently
 from tablewright.sources.scratch import staged_table
 
-# Large cells mean few visits per query, so cells are smaller than this only to occupy the cluster.
-ROWS_PER_CELL = 65_536
-MIN_ROWS_PER_CELL = 1_024
-CELLS_PER_CORE = 2
+# A cell has about this many rows per cell that there is, so cells grow in size as they grow in number.
+ROWS_PER_CELL_AND_CELL = 128
 MAX_DEPTH = 16
 MAX_SAMPLE = 500_000
 # A task holds one block of a cell's candidates and one shard of its visitors, however crowded the cell is.
@@ -38,6 +39,7 @@ ROWS_PER_BLOCK = 524_288
 QUERIES_PER_SHARD = 32_768
 VISITS_PER_TASK = 65_536
 _VISITS_PER_QUERY = 4
+_RESERVE_PER_FOLD = 256
 
 _QUERY = ["metric", "id", "label", "fold"]
 _CELL = ["metric", "cell"]
@@ -46,14 +48,96 @@ _QUERY_TYPES = "metric string, id bigint, label int, fold int"
 _NEIGHBOURS_TYPE = "array<struct<distance: double, neighbour_id: bigint, neighbour_label: int>>"
 
 
+def candidate_sample(candidates: DataFrame, size: int, n_rows: int) -> np.ndarray:
+    """Return up to ``size`` feature vectors, in an order that depends on their ids only."""
+    return to_numpy(hash_sample(candidates, "id", size, n_rows).select("features").toArrow()["features"])
+
+
+def _first_of_each(candidates: DataFrame, group: Sequence[Column | str], order: Column | str, k: int) -> DataFrame:
+    """Keep the first k per group. Spark applies this limit before the shuffle as well."""
+    numbered = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
+    return numbered.where(F.col("place") <= k).drop("place")
+
+
+def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Of many copies of a vector, keep the first k of each fold, since no others can ever be chosen."""
+    return _first_of_each(candidates, [F.xxhash64("features"), "features", "fold"], "id", k)
+
+
+def _closest_in_tile(k: int, key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    candidates = candidates.sort_by("id")
+    rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
+    if queries.num_rows and candidates.num_rows:
+        tile, radius = Tile(METRICS[key[0].as_py()], queries, candidates), to_numpy(queries["radius"])
+        rows, partners, distances = tile.closest(k, tile.radius(k) if np.isinf(radius).all() else radius)
+    neighbours = pa.StructArray.from_arrays(
+        [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]],
+        ["distance", "neighbour_id", "neighbour_label"],
+    )
+    n_found = np.bincount(rows, minlength=queries.num_rows)
+    return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
+
+
+@dataclass(frozen=True)
+class Residents:
+    """The candidates of every metric and cell, cut into ``blocks`` of bounded size."""
+
+    blocks: DataFrame
+    n_blocks: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def of(cls, placed: DataFrame, n_rows: int) -> Self:
+        """Take about ``n_rows`` stored candidates with their ``metric`` and ``cell``."""
+        # This has one row per metric and cell, and the cells are bounded in number.
+        n_blocks = F.broadcast(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
+        blocks = placed.join(n_blocks, _CELL).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
+        return cls(blocks, n_blocks, shuffle_width(placed.sparkSession, _VISITS_PER_QUERY * n_rows, VISITS_PER_TASK))
+
+    def search(self, visitors: DataFrame, k: int) -> DataFrame:
+        """Return, for each block of a visitor's ``cells``, its k closest within its ``radius`` as ``neighbours``."""
+        visits = (
+            visitors.withColumn("cell", F.explode("cells"))
+            .join(self.n_blocks, _CELL)
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .drop("cells", "n_blocks")
+        )
+        tiles = cogroup_in_shards(visits, self.blocks, _BLOCK, QUERIES_PER_SHARD, self.n_tasks)
+        return tiles.applyInArrow(
+            lambda key, queries, candidates: _closest_in_tile(k, key, queries, candidates),
+            f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}",
+        )
+
+
+def closest_finds(visitors: DataFrame, finds: Sequence[DataFrame], k: int) -> DataFrame:
+    """Merge the finds of each visitor; one that has found nothing stays, with no ``neighbours``."""
+    nothing = visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE).alias("neighbours"))
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+    return reduce(DataFrame.union, finds, nothing).groupBy(*_QUERY).agg(closest.alias("neighbours"))
+
+
 def _fit_cells(candidates: DataFrame, n_rows: int, metrics: Sequence[str]) -> Broadcast:
     """Broadcast the fields of each metric's ``Cells``, of at most 2 ** MAX_DEPTH nodes."""
-    context = candidates.sparkSession.sparkContext
-    n_to_occupy_cluster = min(n_rows / MIN_ROWS_PER_CELL, CELLS_PER_CORE * context.defaultParallelism)
-    depth = min(MAX_DEPTH, int(math.log2(max(2, n_to_occupy_cluster, n_rows / ROWS_PER_CELL))))
-    drawn = hash_sample(candidates, "id", min(MAX_SAMPLE, SAMPLES_PER_CELL << depth), n_rows)
-    sample = to_numpy(drawn.select("features").toArrow()["features"]) if n_rows else np.zeros((0, 1))
-    return context.broadcast({name: vars(Cells.fit(METRICS[name].embed(sample), depth)) for name in metrics})
+    depth = min(MAX_DEPTH, int(math.log2(max(4, n_rows / ROWS_PER_CELL_AND_CELL))) // 2)
+    size = min(MAX_SAMPLE, SAMPLES_PER_CELL << depth)
+    sample = candidate_sample(candidates, size, n_rows) if n_rows else np.zeros((0, 1))
+    cells = {name: vars(Cells.fit(METRICS[name].embed(sample), depth)) for name in metrics}
+    return candidates.sparkSession.sparkContext.broadcast(cells)
+
+
+def _measure_boxes(candidates: DataFrame, cells: Broadcast, n_rows: int) -> Broadcast:
+    """Broadcast, per metric, the ``Cells.corners`` of all candidates."""
+
+    def corners(vectors: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: Cells(**fields).corners(METRICS[name].embed(vectors)) for name, fields in cells.value.items()}
+
+    def around_both(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {name: np.minimum(one[name], other[name]) for name in one}
+
+    width = candidates.select(F.size("features")).first()[0] if n_rows else 0
+    n_bytes = sum(16 * width << fields["depth"] for fields in cells.value.values())
+    boxes = RowBlocks.of(candidates.select("features")).reduce(corners, around_both, n_bytes)
+    return candidates.sparkSession.sparkContext.broadcast(boxes)
 
 
 def _in_home_cells(points: DataFrame, cells: Broadcast, metrics: Sequence[str]) -> DataFrame:
@@ -67,96 +151,63 @@ def _in_home_cells(points: DataFrame, cells: Broadcast, metrics: Sequence[str])
     return staged_table(points.withColumns(added)).select(*points.columns, by_metric)
 
 
-def _first_by_id(candidates: DataFrame, group: Sequence[Column | str], k: int) -> DataFrame:
-    """Keep the k smallest ids per group. Spark applies this limit before the shuffle as well."""
-    numbered = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("id")))
-    return numbered.where(F.col("place") <= k).drop("place")
-
+def _scout(
+    visitors: DataFrame, residents: Residents, reserve: pa.Table, cells: Broadcast, boxes: Broadcast, k: int
+) -> DataFrame:
+    """Give each query a ``radius`` that holds k candidates, and the ``cells`` whose candidates reach into it.
 
-def _scout(visitors: DataFrame, blocks: DataFrame, cells: Broadcast, k: int, slack: float, n_tasks: int) -> DataFrame:
-    """Give each query a ``radius`` that holds k candidates of its own cell, and the ``cells`` that reach into it."""
+    The radius comes from the query's own cell or, where that has too few, from the ``reserve``, which has k of every
+    fold. So it is infinite only if the query has fewer than k candidates altogether.
+    """
 
     def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
         name = key[0].as_py()
         metric, radius = METRICS[name], np.full(queries.num_rows, np.inf)
         rows = reached = np.zeros(0, np.int32)
-        if queries.num_rows:
-            if candidates.num_rows >= k:
-                radius = Tile(metric, queries, candidates).radius(k)
-            points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius / (1 + slack))
-            rows, reached = Cells(**cells.value[name]).within(points, limits, metric.power)
+        for pool in (candidates, reserve):
+            if pool.num_rows >= k and (lacking := np.isinf(radius)).any():
+                radius[lacking] = Tile(metric, queries.filter(lacking), pool, in_patches=pool is candidates).radius(k)
+        if queries.num_rows and boxes.value:
+            points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius)
+            rows, reached = Cells(**cells.value[name]).occupied_within(points, limits, metric.power, boxes.value[name])
         scouted = queries.select([*_QUERY, "features"]).append_column("radius", [radius])
         return scouted.append_column("cells", to_lists(reached, np.bincount(rows, minlength=queries.num_rows)))
 
     at_first_block = visitors.withColumn("block", F.lit(0).cast("bigint"))
-    tiles = cogroup_in_shards(at_first_block, blocks.where(F.col("block") == 0), _BLOCK, QUERIES_PER_SHARD, n_tasks)
+    first_blocks = residents.blocks.where(F.col("block") == 0)
+    tiles = cogroup_in_shards(at_first_block, first_blocks, _BLOCK, QUERIES_PER_SHARD, residents.n_tasks)
     return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>")
 
 
-def _search(visits: DataFrame, blocks: DataFrame, k: int, n_tasks: int) -> DataFrame:
-    """Return, for each visit that finds any candidate within its radius, the k closest as ``neighbours``."""
-
-    def in_tile(key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by("id")
-        rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
-        if queries.num_rows and candidates.num_rows:
-            tile = Tile(METRICS[key[0].as_py()], queries, candidates)
-            rows, partners, distances = tile.closest(k, to_numpy(queries["radius"]))
-        neighbours = pa.StructArray.from_arrays(
-            [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]],
-            ["distance", "neighbour_id", "neighbour_label"],
-        )
-        n_found = np.bincount(rows, minlength=queries.num_rows)
-        return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
-
-    tiles = cogroup_in_shards(visits, blocks, _BLOCK, QUERIES_PER_SHARD, n_tasks)
-    return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}")
-
-
 def _neighbours_of_zero(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Under the cosine every candidate is equally far from a zero vector, so the smallest ids win outright."""
-    firsts = _first_by_id(candidates.select("id", "label", "fold"), ["fold"], k).collect()
+    firsts = _first_of_each(candidates.select("id", "label", "fold"), ["fold"], "id", k).collect()
     entries = [f"IF(fold != {row.fold}, struct(1D, {row.id}L, {row.label}), NULL)" for row in firsts]
     neighbours = F.array_compact(F.expr(f"array({', '.join(entries)})").cast(_NEIGHBOURS_TYPE))
     return queries.select(*_QUERY, neighbours.alias("neighbours"))
 
 
-def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str], slack: float = 0.0
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str]) -> DataFrame:
     """Return (metric, id, label, fold, neighbours): each query's k closest candidates outside its own fold.
 
-    Neighbours are ordered by distance, then id. With ``slack`` above 0 the search is approximate: it visits
-    only the cells within 1 / (1 + slack) of the radius.
+    Neighbours are ordered by distance, then id.
     """
     if unknown := set(metrics) - set(METRICS):
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {tuple(METRICS)}")
     n_candidates = candidates.count()
     cells = _fit_cells(candidates, n_candidates, metrics)
-    n_tasks = shuffle_width(candidates.sparkSession, _VISITS_PER_QUERY * len(metrics) * n_candidates, VISITS_PER_TASK)
-    # Of many copies of a vector, only the first k of each fold can ever be chosen.
-    eligible = _first_by_id(candidates, [F.xxhash64("features"), "features", "fold"], k)
-    placings = {
-        "residents": partial(_in_home_cells, eligible, cells, metrics),
+    steps = {
+        "residents": partial(_in_home_cells, without_surplus_copies(candidates, k), cells, metrics),
         "visitors": partial(_in_home_cells, queries, cells, metrics),
+        "boxes": partial(_measure_boxes, candidates, cells, n_candidates),
+        "reserve": _first_of_each(candidates, ["fold"], F.xxhash64("id"), max(k, _RESERVE_PER_FOLD)).toArrow,
     }
-    residents, visitors = run_concurrently(queries.sparkSession, placings).values()
+    placed, visitors, boxes, reserve = run_concurrently(queries.sparkSession, steps).values()
+    residents = Residents.of(placed, len(metrics) * n_candidates)
 
-    # This has one row per metric and cell, which MAX_DEPTH bounds.
-    n_blocks = F.broadcast(residents.groupBy(*_CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
-    blocks = residents.join(n_blocks, _CELL).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
     has_no_direction = (F.col("metric") == "cosine") & (F.array_min("features") == 0) & (F.array_max("features") == 0)
-    visits = (
-        staged_table(_scout(visitors.where(~has_no_direction), blocks, cells, k, slack, n_tasks))
-        .withColumn("cell", F.explode("cells"))
-        .join(n_blocks, _CELL)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .drop("cells", "n_blocks")
-    )
-
-    # The empty finds keep a query in the result even if no candidate lies outside its fold.
-    finds = _search(visits, blocks, k, n_tasks).union(visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE)))
+    scouted = staged_table(_scout(visitors.where(~has_no_direction), residents, reserve, cells, boxes, k))
+    finds = [residents.search(scouted, k)]
     if "cosine" in metrics and not visitors.where(has_no_direction).isEmpty():
-        finds = finds.union(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-    return finds.groupBy(*_QUERY).agg(closest.alias("neighbours"))
+        finds.append(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
+    return closest_finds(visitors, finds, k)

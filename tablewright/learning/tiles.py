@@ -30,12 +30,12 @@ def _closest_per_row(k: int, rows: np.ndarray, partners: np.ndarray, distances:
 class Tile:
     """Cuts its block into patches, just as the join cuts the space into cells, and compares patch by patch."""
 
-    def __init__(self, metric: Metric, queries: pa.Table, candidates: pa.Table):
+    def __init__(self, metric: Metric, queries: pa.Table, candidates: pa.Table, in_patches: bool = True):
         self._metric = metric
         self._query_vectors, self._candidate_vectors = (to_numpy(side["features"]) for side in (queries, candidates))
         self._query_folds, self._candidate_folds = (to_numpy(side["fold"]) for side in (queries, candidates))
         self._queries, self._candidates = metric.embed(self._query_vectors), metric.embed(self._candidate_vectors)
-        depth = math.ceil(math.log2(max(1, len(self._candidates) / ROWS_PER_PATCH)))
+        depth = math.ceil(math.log2(max(1, len(self._candidates) / ROWS_PER_PATCH))) if in_patches else 0
         stride = max(1, len(self._candidates) // (SAMPLES_PER_CELL << depth))
         self._patches = Cells.fit(self._candidates[::stride], depth)
 

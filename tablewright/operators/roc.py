@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double, column, double_literal
 from tablewright.operators.imputation import drop_incomplete
+from tablewright.operators.joins import join_lookup
 from tablewright.operators.ordered import OrderedRows
 from tablewright.operators.partitioning import few_partitions
 from tablewright.sources.scratch import checkpoint
@@ -32,6 +33,10 @@ def _thresholds(predictions: DataFrame, by: Sequence[str], score: str) -> Ordere
     return OrderedRows.by_number(steps, "score", by, descending=True, source=rows).with_running_totals(_CLASSES)
 
 
+def _rates() -> dict[str, Column]:
+    return {rate: F.col(f"{name}_running") / F.col(f"{name}_total") for rate, name in zip(("fpr", "tpr"), _CLASSES)}
+
+
 def _area() -> Column:
     """Aggregate thresholds to the area. Pairs are counted in decimals, which neither overflow nor round."""
     negatives = F.col("negatives").cast("decimal(19,0)")
@@ -50,6 +55,18 @@ def area_under_roc(predictions: DataFrame, by: Sequence[str], score: str = "scor
     return totals.groupBy(*map(column, by)).agg(*sizes, _area())
 
 
+def with_curve_places(predictions: DataFrame, by: Sequence[str], score: str = "score") -> DataFrame:
+    """Add to each row the ``fpr`` and ``tpr`` of calling its score and all higher ones class 1, and ``roc_auc``.
+
+    Rows with equal scores share a point. All three are null in a group that lacks a class.
+    """
+    totals = checkpoint(_thresholds(predictions, by, score).result())
+    totals = totals.where("negatives_total > 0 AND positives_total > 0")
+    points = join_lookup(totals, checkpoint(totals.groupBy(*map(column, by)).agg(_area())), by).withColumns(_rates())
+    points = checkpoint(points.select(*map(column, by), F.col("score").alias(score), "fpr", "tpr", "roc_auc"))
+    return join_lookup(predictions, points, [*by, score], "left")
+
+
 def approximate_area_under_roc(
     predictions: DataFrame, by: Sequence[str], score: str = "score", max_error: float = 0.002
 ) -> DataFrame:
@@ -95,9 +112,8 @@ def roc_curve(predictions: DataFrame, by: Sequence[str], score: str = "score") -
             negatives_running + positives_running = negatives + positives
             OR NOT (negatives <=> negatives_next AND positives <=> positives_next))"""
     )
-    rates = {rate: F.col(f"{name}_running") / F.col(f"{name}_total") for rate, name in zip(("fpr", "tpr"), _CLASSES)}
     counted = [f"{name}{suffix}" for name in _CLASSES for suffix in ("", "_running", "_total", "_next")]
-    points = thresholds.with_rows(checkpoint(corners.withColumns(rates).drop(*counted))).with_row_numbers("point_no")
+    points = thresholds.with_rows(checkpoint(corners.withColumns(_rates()).drop(*counted))).with_row_numbers("point_no")
 
     point = F.struct("point_no", F.col("score").alias("threshold"), "fpr", "tpr")
     origin = F.struct(

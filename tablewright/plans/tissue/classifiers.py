@@ -1,9 +1,10 @@
 """Each classifier as a query of its own, on all features, unscaled.
 
-Test predictions go to ``predictions`` in the output folder, and their quality to ``metrics``.
+Test predictions go to ``predictions`` in the output folder, and their quality to ``metrics`` and ``roc_curves``.
+Kernel models also write ``kernel_errors``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.learning.boosting import BoostedStumps, fit_adaboost
 from tablewright.learning.forest import RandomForest, fit_random_forest
+from tablewright.learning.kernels import kernel_errors
 from tablewright.learning.margins import MarginClassifier, fit_logistic, fit_svm
 from tablewright.learning.newton import Penalty
 from tablewright.learning.training import TrainingSet, training_set
@@ -38,6 +40,13 @@ def score(model: Classifier, samples: DataFrame) -> DataFrame:
     return model.score(samples, KEY) if isinstance(model, RandomForest) else model.score(samples)
 
 
+def report_kernels(models: Iterable[Classifier], output: OutputFolder) -> None:
+    """Write ``kernel_errors`` if any of the models approximates a kernel."""
+    mappings = [model.kernel_features for model in models if isinstance(model, MarginClassifier)]
+    if any(mappings):
+        output.write("kernel_errors", kernel_errors(output.spark, filter(None, mappings)))
+
+
 def _fit(split: Split, name: str) -> Classifier:
     with training_set(split, F.col("features"), LABEL) as training:
         return FITS[name](training)
@@ -46,7 +55,9 @@ def _fit(split: Split, name: str) -> Classifier:
 def _fit_and_report(split: Split, name: str, output_dir: str | None) -> tuple[Classifier, DataFrame]:
     model = _fit(split, name)
     scored = score(model, split.test.select(KEY, LABEL, "features")).drop("features").withColumn("model", F.lit(name))
-    return model, report_predictions(scored, OutputFolder(scored.sparkSession, output_dir))
+    output = OutputFolder(scored.sparkSession, output_dir)
+    report_kernels([model], output)
+    return model, report_predictions(scored, output)
 
 
 def _linear_weights(split: Split, name: str, output_dir: str | None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tablewright.operators.metrics import CONFUSION_COUNTS, confusion_metrics
-from tablewright.operators.roc import area_under_roc
+from tablewright.operators.roc import area_under_roc, roc_curve
 from tablewright.sources.outputs import OutputFolder
 
 
@@ -13,8 +13,13 @@ def classifier_quality(predictions: DataFrame) -> DataFrame:
     return confusion_metrics(predictions, ["model"]).drop(*CONFUSION_COUNTS).join(areas, "model", "left")
 
 
+def roc_curves(predictions: DataFrame) -> DataFrame:
+    """Return the corners of each model's ROC curve."""
+    return roc_curve(predictions, ["model"], "probability")
+
+
 def report_predictions(predictions: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write ``predictions`` and their ``metrics``, and return the predictions as stored."""
+    """Write ``predictions`` with their ``metrics`` and ``roc_curves``, and return the predictions as stored."""
     stored = output.write("predictions", predictions)
-    output.write("metrics", classifier_quality(stored))
+    output.write_all({"metrics": lambda: classifier_quality(stored), "roc_curves": lambda: roc_curves(stored)})
     return stored

@@ -1,8 +1,12 @@
 """Nearest-neighbour queries on the samples: classification, its tuning, and approximate search."""
 
+from collections.abc import Sequence
+from statistics import pstdev
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.learning.approximate_neighbours import approximate_neighbours
 from tablewright.learning.distances import METRICS
 from tablewright.learning.knn import KnnTuning, neighbour_labels, tune_k, vote
 from tablewright.learning.neighbours import nearest_neighbours
@@ -16,8 +20,6 @@ from tablewright.sources.scratch import staged_table
 
 DEFAULT_K = 5
 MAX_K = 40
-# The approximate search visits only the cells within half of a query's radius.
-APPROXIMATE_SLACK = 1.0
 
 
 def _test_and_train(split: Split) -> tuple[DataFrame, DataFrame]:
@@ -29,14 +31,14 @@ def _as_samples(votes: DataFrame) -> DataFrame:
     return votes.select("metric", F.col("id").alias(KEY), F.col("label").alias(LABEL), "probability", "predicted")
 
 
-def tuned_neighbour_models(split: Split) -> tuple[KnnTuning, DataFrame]:
+def tuned_neighbour_models(split: Split, metrics: Sequence[str] = tuple(METRICS)) -> tuple[KnnTuning, DataFrame]:
     """Tune k per metric and classify the test samples with it, as models named ``knn_<metric>``.
 
     One search serves both: a training sample looks outside its fold, and a test sample has none.
     """
     points = labelled_points(split, F.col("features"), LABEL)
     is_training = F.col("fold") != NO_FOLD
-    found = staged_table(neighbour_labels(nearest_neighbours(points, points.where(is_training), MAX_K, list(METRICS))))
+    found = staged_table(neighbour_labels(nearest_neighbours(points, points.where(is_training), MAX_K, metrics)))
     tuning = tune_k(found.where(is_training), MAX_K)
     votes = _as_samples(tuning.classify(found.where(~is_training)))
     return tuning, votes.withColumn("model", F.concat(F.lit("knn_"), "metric")).drop("metric")
@@ -62,10 +64,24 @@ def knn_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return small_frame(spark, rows, "metric string, k int, cv_accuracy double, is_best boolean")
 
 
+def knn_fold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each fold's accuracy for every metric and k, to show how far the cross-validated mean can be trusted."""
+    _, train = _test_and_train(load_split(spark, data_dir, N_FOLDS))
+    tuning = tune_k(neighbour_labels(nearest_neighbours(train, train, MAX_K, list(METRICS))), MAX_K)
+    rows = []
+    for metric, best_k in tuning.best_k.items():
+        for k, folds in tuning.scores[metric].items():
+            overall = float(tuning.accuracies[metric][k]), pstdev(score.accuracy for score in folds), k == best_k
+            rows += [(metric, k, *score, float(score.accuracy), *overall) for score in folds]
+    schema = """metric string, k int, fold_no int, n_samples bigint, n_correct bigint, accuracy double,
+        cv_accuracy double, cv_stddev double, is_best boolean"""
+    return small_frame(spark, rows, schema)
+
+
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five near training samples for every test sample, nearly all of them among its five nearest."""
     test, train = _test_and_train(load_split(spark, data_dir))
-    found = nearest_neighbours(test, train, DEFAULT_K, ["euclidean"], APPROXIMATE_SLACK)
+    found = approximate_neighbours(test, train, DEFAULT_K)
     return found.select("id", F.posexplode("neighbours").alias("place", "neighbour")).select(
         F.col("id").alias(KEY),
         (F.col("place") + 1).alias("rank_no"),

@@ -1,17 +1,19 @@
 """Train, tune and compare ten classifiers on one split."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.learning.distances import METRICS
 from tablewright.learning.knn import KnnTuning
 from tablewright.learning.training import training_set
 from tablewright.operators.profile import describe_columns
-from tablewright.operators.roc import roc_curve
+from tablewright.operators.roc import with_curve_places
 from tablewright.operators.splits import TEST, TRAIN, Split
-from tablewright.plans.tissue.classifiers import FITS, score
-from tablewright.plans.tissue.evaluation import classifier_quality
+from tablewright.plans.tissue.classifiers import FITS, Classifier, report_kernels, score
+from tablewright.plans.tissue.evaluation import classifier_quality, roc_curves
 from tablewright.plans.tissue.neighbours import tuned_neighbour_models
 from tablewright.plans.tissue.samples import (
     KEY,
@@ -29,6 +31,8 @@ from tablewright.sources.frames import small_frame
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import staged_table
 
+NEIGHBOUR_MODELS = {f"knn_{metric}": metric for metric in METRICS}
+MODELS = (*NEIGHBOUR_MODELS, *FITS)
 # On equal figures the later one wins.
 ENSEMBLES = ("adaboost", "random_forest")
 
@@ -61,32 +65,63 @@ def better_ensemble(metrics: DataFrame) -> DataFrame:
     return figures.groupBy("metric").agg(F.max_by("model", standing).alias("winner"), F.max("figure").alias("figure"))
 
 
-def compare_classifiers(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
-    """Fit all classifiers side by side on one cached copy of the training rows, and return their test metrics.
-
-    Writes ``metrics``, ``predictions``, ``roc_curves`` and ``better_ensemble``, and about the table itself
-    ``table_profile``, ``split_sizes``, ``pair_points`` and ``class_densities``.
-    """
-    samples, output = read_samples(spark, input_path), OutputFolder(spark, output_dir)
-    split = split_samples(samples, N_FOLDS)
+def _write_predictions(split: Split, models: Sequence[str], output: OutputFolder) -> tuple[DataFrame, KnnTuning]:
+    """Fit the models side by side on one cached copy of the training rows, and write their test ``predictions``."""
     test = staged_table(split.test.select(KEY, LABEL, "features"))
+    metrics = [metric for name, metric in NEIGHBOUR_MODELS.items() if name in models]
     with training_set(split, F.col("features"), LABEL) as training:
 
-        def fit_and_score(name: str) -> DataFrame:
-            scored = score(FITS[name](training), test)
-            return scored.select(KEY, LABEL, "probability", "predicted", F.lit(name).alias("model"))
+        def fit_and_score(name: str) -> tuple[Classifier, DataFrame]:
+            model = FITS[name](training)
+            return model, score(model, test).select(KEY, LABEL, "probability", "predicted", F.lit(name).alias("model"))
+
+        jobs = {"neighbours": partial(tuned_neighbour_models, split, metrics)} if metrics else {}
+        jobs |= {name: partial(fit_and_score, name) for name in FITS if name in models}
+        fitted, scored = zip(*run_concurrently(output.spark, jobs).values())
+    report_kernels(fitted, output)
+    return output.write("predictions", reduce(DataFrame.unionByName, scored)), fitted[0] if metrics else KnnTuning({})
+
+
+def trace_roc_curves(
+    spark: SparkSession, input_path: str, output_dir: str | None = None, models: Sequence[str] = MODELS
+) -> DataFrame:
+    """Train only the named classifiers, and give every test sample's place on the ROC curve of each.
+
+    Writes that as ``sample_places``, the corners of the curves as ``roc_curves``, and the ``predictions``.
+    """
+    if not models or not set(models) <= set(MODELS):
+        raise ValueError(f"Choose one or more models from {MODELS}, not {list(models)}")
+    output = OutputFolder(spark, output_dir)
+    predictions, _ = _write_predictions(split_samples(read_samples(spark, input_path), N_FOLDS), models, output)
+
+    def sample_places() -> DataFrame:
+        placed = with_curve_places(predictions, ["model"], "probability")
+        return placed.select("model", KEY, LABEL, "probability", "fpr", "tpr", "roc_auc")
 
-        jobs = {"neighbours": partial(tuned_neighbour_models, split)}
-        jobs |= {name: partial(fit_and_score, name) for name in FITS}
-        results = run_concurrently(spark, jobs | {"description": partial(_describe, samples, split, output)})
+    tables = {"sample_places": sample_places, "roc_curves": partial(roc_curves, predictions)}
+    return output.write_all(tables)["sample_places"]
 
-    tuning, neighbour_votes = results["neighbours"]
-    predictions = output.write("predictions", reduce(DataFrame.unionByName, map(results.get, FITS), neighbour_votes))
+
+def classifier_roc_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``trace_roc_curves`` with all ten classifiers on a data folder."""
+    return trace_roc_curves(spark, CELL_SAMPLES.path_in(data_dir), output_dir)
+
+
+def compare_classifiers(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and tune all classifiers on one split, and return their test metrics.
+
+    Writes ``metrics``, ``predictions``, ``roc_curves``, ``kernel_errors`` and ``better_ensemble``, and about the table
+    itself ``table_profile``, ``split_sizes``, ``pair_points`` and ``class_densities``.
+    """
+    samples, output = read_samples(spark, input_path), OutputFolder(spark, output_dir)
+    split = split_samples(samples, N_FOLDS)
+    steps = {
+        "models": partial(_write_predictions, split, MODELS, output),
+        "description": partial(_describe, samples, split, output),
+    }
+    predictions, tuning = run_concurrently(spark, steps)["models"]
     tables = output.write_all(
-        {
-            "metrics": lambda: _metrics(predictions, split, tuning),
-            "roc_curves": lambda: roc_curve(predictions, ["model"], "probability"),
-        }
+        {"metrics": partial(_metrics, predictions, split, tuning), "roc_curves": partial(roc_curves, predictions)}
     )
     output.write("better_ensemble", better_ensemble(tables["metrics"]))
     return tables["metrics"]

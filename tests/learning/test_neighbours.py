@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tablewright.learning import neighbours, tiles
+from tablewright.learning.approximate_neighbours import approximate_neighbours, fan_out, fit_centres
 from tablewright.learning.cells import Cells
 from tablewright.learning.distances import METRICS
 from tablewright.learning.knn import neighbour_labels, vote
@@ -12,7 +13,7 @@ POINTS = "features array<double>, label int, fold int, id bigint"
 
 
 def test_the_join_is_exact_with_copies_zeros_and_outliers(spark, monkeypatch):
-    for name, value in {"ROWS_PER_CELL": 100, "ROWS_PER_BLOCK": 70, "QUERIES_PER_SHARD": 50}.items():
+    for name, value in {"ROWS_PER_CELL_AND_CELL": 30, "ROWS_PER_BLOCK": 70, "QUERIES_PER_SHARD": 50}.items():
         monkeypatch.setattr(neighbours, name, value)
     monkeypatch.setattr(tiles, "ROWS_PER_PATCH", 20)
     generator = np.random.default_rng(8)
@@ -49,6 +50,64 @@ def test_a_query_visits_few_cells_but_all_that_matter(power):
         assert set(homes[is_near]) <= set(visited[rows == row])
 
 
+def test_cells_whose_points_lie_far_from_their_cuts_are_not_visited():
+    generator = np.random.default_rng(9)
+    points = generator.normal(size=(16, 30))[generator.integers(0, 16, 4000)] + generator.normal(0, 0.15, (4000, 30))
+    cells, limits = Cells.fit(points, depth=6), np.full(200, 1.0)
+    rows, visited = cells.occupied_within(points[:200], limits, 2, cells.corners(points))
+    assert len(rows) < 0.7 * len(cells.within(points[:200], limits, 2)[0])
+    for row in range(200):
+        assert set(cells.home(points[np.square(points - points[row]).sum(axis=1) <= 1])) <= set(visited[rows == row])
+
+
+def test_a_query_alone_in_its_cell_still_gets_a_finite_radius(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_CELL_AND_CELL", 1)
+    radii, search = [], neighbours.Residents.search
+
+    def note_radii(residents, visitors, k):
+        radii.extend(row.radius for row in visitors.collect())
+        return search(residents, visitors, k)
+
+    monkeypatch.setattr(neighbours.Residents, "search", note_radii)
+    points = frame(spark, [([float(no)], 0, no // 32, no) for no in range(64)], POINTS)
+    found = neighbours.nearest_neighbours(points, points, 2, ["euclidean"]).where("id = 0").first()
+    assert [neighbour.neighbour_id for neighbour in found.neighbours] == [32, 33]
+    assert len(radii) == 64 and np.isfinite(radii).all()
+
+
+def test_the_approximate_fan_out_grows_much_slower_than_the_cells():
+    points = np.random.default_rng(4).normal(size=(17_000, 30))
+
+    def visits(n_cells):
+        sample = points[: 64 * n_cells]
+        return fan_out(fit_centres(sample, n_cells, 5), sample, points[-500:], k=5, recall=0.9)
+
+    assert visits(256) < 6 * visits(16) and visits(256) < 256 / 4
+
+
+def test_approximate_search_finds_nine_in_ten_on_evenly_spread_features(spark):
+    features = np.random.default_rng(4).normal(size=(8_200, 30))
+    features[-2_000:] = features[-1]
+    rows = [(vector, 0, -1 if no < 200 else 0, no) for no, vector in enumerate(features.tolist())]
+
+    def search(n_partitions):
+        points = frame(spark, rows, POINTS, n_partitions)
+        return rows_of(approximate_neighbours(points.where("fold < 0"), points.where("fold = 0"), 5), "id")
+
+    found, n_true = search(2), 0
+    for _, no, _, _, near in found:
+        fifth = np.sort(brute_force.distances("euclidean", features[no], features[200:]))[4]
+        n_true += sum(neighbour.distance <= fifth + 1e-9 for neighbour in near)
+    assert {len(row[-1]) for row in found} == {5} and n_true >= 0.9 * 5 * 200 and found == search(7)
+
+
+@pytest.mark.parametrize("n_candidates", [0, 1, 3])
+def test_approximate_search_returns_all_of_too_few_candidates(spark, n_candidates):
+    candidates = frame(spark, [([float(no)], 0, 0, no) for no in range(n_candidates)], POINTS)
+    [found] = approximate_neighbours(frame(spark, [([-1.0], 0, -1, 9)], POINTS), candidates, 5).collect()
+    assert [neighbour.neighbour_id for neighbour in found.neighbours] == list(range(n_candidates))
+
+
 def test_an_unknown_metric_is_refused(spark):
     points = frame(spark, [], POINTS)
     with pytest.raises(ValueError, match="hamming"):

@@ -210,6 +210,29 @@ def test_neighbour_count_is_tuned_exactly(spark, data_dir, cv_accuracies):
     ]
 
 
+def test_fold_accuracies_make_up_the_tuned_mean(spark, data_dir, train, cv_accuracies):
+    found = neighbours.knn_fold_accuracy(spark, data_dir).toPandas().sort_values("fold_no")
+    assert len(found) == 3 * 40 * 5 and found.accuracy.equals(found.n_correct / found.n_samples)
+    for (metric, k), folds in found.groupby(["metric", "k"]):
+        by_k = cv_accuracies[metric]
+        assert folds.n_samples.tolist() == np.bincount(fold_numbers(train.labels)).tolist()
+        assert sum(map(Fraction, folds.n_correct, folds.n_samples)) / 5 == by_k[k - 1]
+        overall = (float(by_k[k - 1]), pytest.approx(folds.accuracy.std(ddof=0)), k - 1 == by_k.index(max(by_k)))
+        assert list(zip(folds.cv_accuracy, folds.cv_stddev, folds.is_best)) == [overall] * 5
+
+
+def test_every_sample_has_its_place_on_every_curve(spark, data_dir, held_out):
+    curves = study.classifier_roc_curves(spark, data_dir).toPandas().groupby("model")
+    assert len(curves) == 10
+    for name, own in curves:
+        assert sorted(own.sample_id) == sorted(held_out.ids)
+        is_called_one = own.probability.to_numpy()[:, None] <= own.probability.to_numpy()
+        for rate, target in (("fpr", 0), ("tpr", 1)):
+            np.testing.assert_allclose(own[rate], is_called_one[:, own.target == target].mean(axis=1))
+        np.testing.assert_allclose(own.roc_auc, brute_force.area_under_roc(own.target, own.probability))
+        assert name.startswith("knn") or own.roc_auc.min() >= 0.85
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir, train, held_out):
     found = neighbours.approx_neighbours(spark, data_dir).toPandas().sort_values("rank_no").groupby("sample_id")
     place_of, hits = pd.Series(range(len(train.ids)), train.ids), []
