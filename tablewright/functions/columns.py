@@ -1,6 +1,7 @@
 """Pick columns by name or type and reshape them. Names may hold spaces, dots and backticks."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Unknown columns {unknown}; the table has {known}")
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Append its place, from 0, to every name that is empty or that Spark, ignoring case, would take for another."""
+    uses = Counter(name.lower() for name in names)
+    return [name if name and uses[name.lower()] == 1 else f"{name}_{place}" for place, name in enumerate(names)]
+
+
 def _columns_of_type(df: DataFrame, types: tuple[type[DataType], ...], exclude: Collection[str]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, types) and field.name not in exclude]
 

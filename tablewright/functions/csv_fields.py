@@ -24,6 +24,12 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(rf"\A(?:{_FIELD},)++\z"), fields)
 
 
+def quote(text: Column) -> Column:
+    """Write text as a field: in quotes if it is empty or holds a quote, a comma or a control character."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when((text == "") | text.rlike(r'[",\x00-\x1F]'), quoted).otherwise(text)
+
+
 def unquote(field: Column) -> Column:
     """Return the content of one field of ``split_record``."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

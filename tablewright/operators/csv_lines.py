@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tablewright.functions.columns import column, stack_rows, text_columns, with_columns_once
+from tablewright.functions.columns import column, text_columns, with_columns_once
 from tablewright.functions.csv_fields import null_if_missing, parse_as, split_record, unquote
 from tablewright.functions.numbers import parse_integer, parse_number
 from tablewright.operators.partitioning import spread
@@ -54,9 +54,11 @@ def _type_report(values: DataFrame, names: Sequence[str]) -> DataFrame:
         F.count_if(value.isNull()).alias("n_missing"),
         n_numbers.alias("n_numbers"),
         n_text.alias("n_text"),
+        F.max(F.length(value)).alias("max_length"),
     )
     headings = small_frame(values.sparkSession, enumerate(names, start=1), "ordinal int, column_name string")
-    return headings.join(counts, "ordinal", "left").fillna(0).fillna({"inferred_type": "bigint"})
+    without_rows = {"inferred_type": "bigint", "n_missing": 0, "n_numbers": 0, "n_text": 0}
+    return headings.join(counts, "ordinal", "left").fillna(without_rows)
 
 
 def infer_line_types(lines: DataFrame, text: str, is_header: Column) -> DataFrame:
@@ -73,14 +75,17 @@ def infer_line_types(lines: DataFrame, text: str, is_header: Column) -> DataFram
         .withColumn("ordinal", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))
         .select("ordinal", unquote(F.try_element_at("_fields", "ordinal")).alias("value"))
     )
-    return _type_report(values.withColumn("value", null_if_missing(F.col("value"))), names)
+    return _type_report(values.withColumn("value", null_if_missing(F.col("value"))), names).drop("max_length")
 
 
-def with_inferred_types(df: DataFrame) -> DataFrame:
-    """Cast the text columns that hold only numbers, by the rule of ``infer_line_types``."""
+def infer_column_types(df: DataFrame) -> DataFrame:
+    """Apply the rule of ``infer_line_types`` to the text columns of a table, and add each one's ``max_length``."""
     names = text_columns(df)
-    if not names:
-        return df
-    values = stack_rows({"ordinal": F.lit(no), "value": column(name)} for no, name in enumerate(names, start=1))
-    report = _type_report(df.select(values), names).collect()
+    values = F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("place", "value")
+    return _type_report(df.select(values).withColumn("ordinal", F.col("place") + 1), names)
+
+
+def with_inferred_types(df: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """Cast the text columns that hold only numbers; ``types`` is their ``infer_column_types``, if already known."""
+    report = (infer_column_types(df) if types is None else types).collect()
     return df.withColumns({row.column_name: column(row.column_name).cast(row.inferred_type) for row in report})

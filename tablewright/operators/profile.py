@@ -56,9 +56,11 @@ def completeness(df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
 
 def summary_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return count, mean, exact median and sample deviation of numeric columns. ``df`` is read a few times."""
+    schema = "column_name string, n_rows bigint, mean double, median double, stddev double"
+    if not columns:
+        return small_frame(df.sparkSession, [], schema)
     values = [as_double(name) for name in columns]
     moments = df.agg(*(F.struct(F.count(value), F.avg(value), F.stddev_samp(value)) for value in values)).first()
     medians = exact_quantiles(df, columns, [0.5])
     rows = [(name, n_rows, mean, medians[name][0], stddev) for name, (n_rows, mean, stddev) in zip(columns, moments)]
-    schema = "column_name string, n_rows bigint, mean double, median double, stddev double"
     return small_frame(df.sparkSession, rows, schema)

@@ -6,12 +6,21 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import numeric_columns
 from tablewright.operators.correlation import correlations
-from tablewright.operators.csv_lines import ACCEPTED, REJECTED, infer_line_types, parse_lines, with_inferred_types
+from tablewright.operators.csv_lines import (
+    ACCEPTED,
+    REJECTED,
+    infer_column_types,
+    infer_line_types,
+    parse_lines,
+    with_inferred_types,
+)
 from tablewright.operators.partitioning import cached, spread
 from tablewright.operators.profile import describe_columns, missing_values, summary_statistics
 from tablewright.sources.catalog import LISTINGS, REGISTRATION_LINES, REGISTRATIONS
-from tablewright.sources.csv_files import missing_tokens_to_null, read_csv_text
+from tablewright.sources.csv_files import missing_tokens_to_null
+from tablewright.sources.csv_records import read_csv_text
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import Workspace, checkpoint
 
 ACCEPTED_TABLE, QUARANTINE_TABLE = "registrations", "quarantine"
 
@@ -67,18 +76,32 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_csv(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
-    """Take a first look at any CSV files with a header, and return the description of their columns.
+    """Take a first look at a CSV file or folder of unknown schema: each column's type, gaps and statistics.
 
-    Writes the rows with inferred types to ``typed``, and about them ``columns``, ``missing_values``,
-    ``summary`` and ``correlation``.
+    Writes that as ``profile``, the rows with inferred types as ``typed``, and about them ``columns``,
+    ``missing_values``, ``summary`` and ``correlation``. The median is exact; text columns have no statistics.
     """
     output = OutputFolder(spark, output_dir)
-    typed = output.write("typed", with_inferred_types(read_csv_text(spark, input_path)))
-    reports = {"columns": lambda: describe_columns(typed), "missing_values": lambda: missing_values(typed)}
-    if numbers := numeric_columns(typed):
-        reports["summary"] = lambda: summary_statistics(typed, numbers)
+    with Workspace(spark) as workspace:
+        text = workspace.stage(read_csv_text(spark, input_path))
+        types = checkpoint(infer_column_types(text))
+        typed = output.write("typed", with_inferred_types(text, types))
+    numbers = numeric_columns(typed)
+    reports = {
+        "summary": lambda: summary_statistics(typed, numbers),
+        "columns": lambda: describe_columns(typed),
+        "missing_values": lambda: missing_values(typed),
+    }
+    if numbers:
         reports["correlation"] = lambda: correlations(typed, numbers)
-    return output.write_all(reports)["columns"]
+    summary = output.write_all(reports)["summary"]
+    n_rows = F.col("n_missing") + F.col("n_numbers") + F.col("n_text")
+    percent_missing = F.try_divide(100.0 * F.col("n_missing"), n_rows)
+    gaps = [n_rows.alias("n_rows"), "n_missing", percent_missing.alias("percent_missing")]
+    profile = types.join(summary, "column_name", "left").select(
+        "ordinal", "column_name", "inferred_type", *gaps, "max_length", "mean", "median", "stddev"
+    )
+    return output.write("profile", profile)
 
 
 def listings_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,45 +1,57 @@
-"""Write and read CSV files with a header, leaving awkward text undamaged."""
+"""Write CSV files by RFC 4180 and read them back, leaving awkward text undamaged."""
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import column, text_columns
-from tablewright.functions.csv_fields import null_if_missing
-
-# RFC 4180 quoting. Naming the line separator stops Spark from rewriting line breaks inside values.
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_LINE_SEPARATOR = "\n"
-# A file whose values may hold line breaks is read by one task, so files are kept small.
-ROWS_PER_FILE = 500_000
+from tablewright.functions.csv_fields import null_if_missing, quote
+from tablewright.sources.paths import change_suffixes
 
+# Many readers give a file whose values may hold line breaks to one task, so files are kept small.
+ROWS_PER_FILE = 2**19
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV files, replacing earlier content. Null is nothing, empty text is ""."""
-    df.write.options(**_DIALECT, lineSep=_LINE_SEPARATOR, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+_RECORD_END = "\r\n"
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # With Spark's default null marker, the empty string, a quoted empty value would turn null too.
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False)
+def _record(fields: list[Column]) -> Column:
+    return F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what ``write_csv`` wrote. A header or value that defies ``schema`` fails the job."""
-    return _reader(spark).schema(schema).csv(path, lineSep=_LINE_SEPARATOR, mode="FAILFAST")
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of CSV files, replacing earlier content. Null is nothing, empty text is "".
 
+    Spark's CSV writer can end records in CRLF only by rewriting the line feeds inside values too, so the records are
+    put together here, and the first of every file carries the header.
+    """
+    texts = text_columns(df)
+    record = _record([quote(column(name)) if name in texts else column(name).cast("string") for name in df.columns])
+    header = F.concat(_record([quote(F.lit(name)) for name in df.columns]), F.lit(_RECORD_END))
+    # The id's low 33 bits count the rows of a partition.
+    starts_file = F.monotonically_increasing_id() % 2**33 % ROWS_PER_FILE == 0
+    lines = df.select(F.concat_ws("", F.when(starts_file, header), record))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).text(path, lineSep=_RECORD_END)
+    change_suffixes(df.sparkSession, path, ".txt", ".csv")
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files from anywhere as text columns named by the header, with missing-value tokens as null."""
-    return missing_tokens_to_null(_reader(spark).csv(path))
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back exactly what ``write_csv`` wrote. A header or value that defies ``schema`` fails the job."""
+    return spark.read.schema(schema).csv(
+        path,
+        header=True,
+        encoding="UTF-8",
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
+        # Naming the line separator stops Spark from rewriting line breaks inside values.
+        lineSep=_RECORD_END,
+        # With Spark's default null marker, the empty string, a quoted empty value would turn null too.
+        nullValue=uuid.uuid4().hex,
+        enforceSchema=False,
+        mode="FAILFAST",
+    )
 
 
 def missing_tokens_to_null(df: DataFrame) -> DataFrame:

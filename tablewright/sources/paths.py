@@ -24,3 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Tell whether a Spark write to the folder ``path`` has committed."""
     return is_file(spark, f"{path}/_SUCCESS")
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a write has just left in ``folder`` another ending, which Spark has no option for."""
+    file_system, location = resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+        if name.endswith(old) and not file_system.rename(status.getPath(), renamed):
+            raise OSError(f"Could not rename {name} in {folder}")

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tablewright.functions.columns import column, require_columns
 from tablewright.functions.csv_fields import parse_as
 from tablewright.functions.numbers import parse_whole_number
-from tablewright.sources.csv_files import read_csv_text
+from tablewright.sources.csv_records import FILE, RECORD_NO, read_numbered_csv
 from tablewright.sources.paths import is_csv, is_file
 from tablewright.sources.scratch import staged_table
 
@@ -67,24 +67,25 @@ class Table:
 
     def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:
         """Parse the files once into a staged table, since every job reads its input several times."""
-        text = read_csv_text(spark, path)
-        headings = [re.sub(r"\W+", "_", heading.lower()).strip("_") for heading in text.columns]
-        text = text.toDF(*(self.header_aliases.get(heading, heading) for heading in headings))
+        text = read_numbered_csv(spark, path)
+        headings = [re.sub(r"\W+", "_", heading.lower()).strip("_") for heading in text.columns[:-2]]
+        text = text.toDF(*(self.header_aliases.get(heading, heading) for heading in headings), FILE, RECORD_NO)
         has_key = self.key in text.columns
         fields = self.schema if has_key else self.schema[1:]
         require_columns(text, fields.names)
-        typed = text.select(*(_typed_or_fail(declared).alias(declared.name) for declared in fields))
-        return staged_table(typed) if has_key else _numbered_in_file_order(typed, self.key)
+        typed = [_typed_or_fail(declared).alias(declared.name) for declared in fields]
+        if has_key:
+            return staged_table(text.select(*typed))
+        return _numbered_in_file_order(staged_table(text.select(*typed, FILE, RECORD_NO)), self.key)
 
 
-def _numbered_in_file_order(scan: DataFrame, key: str) -> DataFrame:
-    """Number rows from 1 by file name and position. A file is read by one task, so its places are consecutive."""
-    placed = staged_table(scan.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}))
-    files = placed.groupBy("_file").agg(F.count("*").alias("n_rows"), F.max("_place").alias("last_place"))
+def _numbered_in_file_order(rows: DataFrame, key: str) -> DataFrame:
+    """Replace the file and the record number of each row by one number, counted from 1 in that order."""
+    files = rows.groupBy(FILE).agg(F.count("*").alias("n_rows"), F.max(RECORD_NO).alias("last_record_no"))
     # The window sees one row per file.
-    shift = F.sum("n_rows").over(Window.orderBy("_file")) - F.col("last_place")
-    shifted = placed.join(files.select("_file", shift.alias("_shift")), "_file")
-    return shifted.select((F.col("_place") + F.col("_shift")).alias(key), *map(column, scan.columns))
+    shift = F.sum("n_rows").over(Window.orderBy(FILE)) - F.col("last_record_no")
+    shifted = rows.join(files.select(FILE, shift.alias("_shift")), FILE)
+    return shifted.select((F.col(RECORD_NO) + F.col("_shift")).alias(key), *map(column, rows.columns[:-2]))
 
 
 def _typed_or_fail(declared: StructField) -> Column:

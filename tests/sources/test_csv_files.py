@@ -2,11 +2,10 @@
 
 import csv
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tablewright.sources.csv_files import read_csv_text
+from tablewright.sources import csv_files
 from tablewright.sources.outputs import OutputFolder
 from tests.support import frame, rows_of
 
@@ -60,8 +59,8 @@ def test_writing_again_replaces_the_rows(spark, tmp_path):
     assert output.write_csv("rows.csv", spark.range(0)).count() == 0
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_foreign_files_have_missing_tokens(spark, tmp_path, line_end):
-    lines = ["Car Name,Seats", '"a, ""b""",N/A', "b,na", 'c,""', ""]
-    (tmp_path / "cars.csv").write_bytes(line_end.join(lines).encode())
-    assert rows_of(read_csv_text(spark, str(tmp_path / "cars.csv"))) == [('a, "b"', None), ("b", "na"), ("c", None)]
+def test_records_end_in_crlf_and_every_file_has_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    csv_files.write_csv(spark.range(3, numPartitions=1).selectExpr("id", r"'a\nb' AS `c,d`"), str(tmp_path / "rows"))
+    files = [path.read_bytes() for path in sorted((tmp_path / "rows").glob("part-*"))]
+    assert files == [b'id,"c,d"\r\n0,"a\nb"\r\n1,"a\nb"\r\n', b'id,"c,d"\r\n2,"a\nb"\r\n']

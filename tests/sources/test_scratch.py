@@ -1,10 +1,11 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tablewright.sources.outputs import OutputFolder, has_parameters, load_parameters, save_parameters
-from tablewright.sources.scratch import checkpoint, shared_folder, staged_table
+from tablewright.sources.scratch import Workspace, checkpoint, lasting_table, shared_folder, staged_table
 
 
 def session_on(master, setting=None):
@@ -23,6 +24,15 @@ def test_everything_intermediate_lies_in_the_configured_folder(spark):
     assert list(Path(folder).glob("*/rdd-*")) and kept.count() == 5
 
 
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with Workspace(spark) as workspace:
+        passing = workspace.stage(spark.range(5).repartition(2))
+        lasting = lasting_table(passing.where("id > 2"))
+        files = [Path(urlparse(name).path) for name in passing.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and lasting.count() == 2
+
+
 def test_a_cluster_checkpoints_where_the_setting_says():
     session = session_on("yarn", "/shared/checkpoints/")
     assert shared_folder(session) == "/shared/checkpoints"
