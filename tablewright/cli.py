@@ -4,18 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.correlation import METHODS
 from tablewright.operators.scaling import SCALING_METHODS
 from tablewright.plans.exports.ingestion import ingest_registrations, profile_csv
 from tablewright.plans.listings.cleaning import clean_listings, train_listing_cleaner
+from tablewright.plans.listings.estimates import estimate_listing_prices
 from tablewright.plans.prices.study import compare_price_models, model_cleaned_listings, train_price_model
+from tablewright.plans.registrations.custom_report import report_on_registrations
 from tablewright.plans.registrations.preparation import clean_registrations
 from tablewright.plans.registrations.report import explore_registrations
 from tablewright.plans.tissue.classifiers import score_samples, train_classifier
-from tablewright.plans.tissue.study import compare_classifiers
+from tablewright.plans.tissue.study import MODELS, compare_classifiers, trace_roc_curves
 from tablewright.session import build_session
 from tablewright.streaming.cars import start_listing_cleaning, start_price_scoring
 from tablewright.streaming.monitoring import start_daily_metrics
@@ -27,10 +31,13 @@ JOBS: dict[str, Callable] = {
     "ingest-registrations": ingest_registrations,
     "clean-registrations": clean_registrations,
     "explore-registrations": explore_registrations,
+    "report-registrations": report_on_registrations,
     "clean-listings": clean_listings,
     "model-cleaned-listings": model_cleaned_listings,
+    "estimate-listing-prices": estimate_listing_prices,
     "compare-price-models": compare_price_models,
     "compare-classifiers": compare_classifiers,
+    "trace-roc-curves": trace_roc_curves,
     "train-listing-cleaner": train_listing_cleaner,
     "train-price-model": train_price_model,
     "train-classifier": train_classifier,
@@ -52,6 +59,27 @@ OPTIONS = {
     "scaled_columns": ("--scale", {"nargs": "+", "help": "the columns to scale"}),
     "scaling_method": ("--scaling-method", {"choices": SCALING_METHODS}),
     "pace": ("--every", {"type": Pace, "help": "keep running, with a batch per interval such as '1 minute'"}),
+    "models": ("--models", {"nargs": "+", "choices": MODELS, "help": "the classifiers to train; all by default"}),
+}
+
+
+class _AddBoxPlots(argparse.Action):
+    """Collect repeated ``GROUPING COLUMN ...`` options in one mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        grouping, *columns = values
+        vars(namespace).setdefault(self.dest, {}).setdefault(grouping, []).extend(columns)
+
+
+# The options that change a field of a report's ``settings``.
+SETTINGS = {
+    "correlation_method": ("--correlation", {"choices": tuple(METHODS)}),
+    "correlation_threshold": ("--threshold", {"type": float, "help": "beyond which a correlation is strong"}),
+    "n_cities": ("--cities", {"type": int, "help": "how many cities to list"}),
+    "n_makes": ("--makes", {"type": int, "help": "how many makes to list in those cities"}),
+    "histograms": ("--histograms", {"nargs": "+", "metavar": "COLUMN"}),
+    "box_plots": ("--box-plots", {"nargs": "+", "action": _AddBoxPlots, "metavar": ("GROUPING", "COLUMN")}),
+    "scatter_pairs": ("--scatter", {"nargs": 2, "action": "append", "metavar": ("X", "Y")}),
 }
 
 
@@ -65,13 +93,16 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters)[1:]:
-            flag, settings = OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+            options = SETTINGS if parameter == "settings" else {parameter: OPTIONS[parameter]}
+            for destination, (flag, details) in options.items():
+                command.add_argument(flag, dest=destination, default=argparse.SUPPRESS, **details)
     return parser
 
 
 def run_job(spark: SparkSession, job: str, **arguments: object) -> None:
     """Run a job to its end and show the first rows of its result."""
+    if changes := {name: arguments.pop(name) for name in SETTINGS if name in arguments}:
+        arguments["settings"] = replace(inspect.signature(JOBS[job]).parameters["settings"].default, **changes)
     result = JOBS[job](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -1,7 +1,7 @@
 """The numbers behind histograms, box plots and density curves."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -20,7 +20,7 @@ from tablewright.operators.quantiles import QUARTILES, group_quantiles
 from tablewright.sources.frames import small_frame
 from tablewright.sources.scratch import checkpoint
 
-_BOX_GROUP = ["group_column", "group_value"]
+_BOX_GROUP = ["column_name", "group_column", "group_value"]
 # A density curve runs this many bandwidths beyond the extreme values.
 _CURVE_OVERHANG = 3
 
@@ -76,25 +76,30 @@ def _group_label(df: DataFrame, name: str) -> Column:
 
 @dataclass(frozen=True)
 class BoxPlots:
-    """Box plots of one numeric column under several groupings, with exact quartiles."""
+    """Box plots of numeric columns under several groupings, with exact quartiles, all from one scan."""
 
-    value: str
     observations: DataFrame
     counts: DataFrame
     boxes: DataFrame
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, value: str, group_columns: Sequence[str]) -> Self:
-        """Compute every group's quartiles and fences; rows without a group or a value are left out."""
-        require_columns(df, [key, value, *group_columns])
-        groups = [{"group_column": F.lit(name), "group_value": _group_label(df, name)} for name in group_columns]
-        observations = df.select(column(key), stack_rows(groups), as_double(value).alias("_value"))
-        observations = observations.dropna(subset=["group_value", "_value"])
+    def of(cls, df: DataFrame, key: str, plots: Mapping[str, Sequence[str]]) -> Self:
+        """Compute quartiles and fences; ``plots`` maps each grouping column to the columns to plot by it.
+
+        A row without a group or a value is left out of that plot only.
+        """
+        pairs = list(dict.fromkeys((grouping, name) for grouping, names in plots.items() for name in names))
+        require_columns(df, [key, *(name for pair in pairs for name in pair)])
+        entries = (
+            dict(zip([*_BOX_GROUP, "_value"], (F.lit(name), F.lit(group), _group_label(df, group), as_double(name))))
+            for group, name in pairs
+        )
+        observations = df.select(column(key), stack_rows(entries)).dropna(subset=["group_value", "_value"])
         counts = checkpoint(value_counts(observations, [*_BOX_GROUP, "_value"]))
         reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
         fences = {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
         boxes = group_quantiles(counts, _BOX_GROUP, "_value", QUARTILES).drop("n_rows").withColumns(fences)
-        return cls(value, observations, counts, checkpoint(boxes))
+        return cls(observations, counts, checkpoint(boxes))
 
     def statistics(self) -> DataFrame:
         """Return size, quartiles, whiskers and outlier count per group. Whiskers end at data points or the box."""
@@ -118,7 +123,7 @@ class BoxPlots:
         side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
         key = column(self.observations.columns[0])
         marked = join_lookup(self.observations, self.boxes, _BOX_GROUP).where(side.isNotNull())
-        return marked.select("group_column", key, "group_value", value.alias(self.value), side.alias("side"))
+        return marked.select(*_BOX_GROUP, key, value.alias("value"), side.alias("side"))
 
 
 def _curve_grids(values_by_curve: GroupedData, n_points: int) -> DataFrame:

@@ -22,6 +22,10 @@ class Scaler:
         """Return the scaled value of one column."""
         return (as_double(name) - double_literal(self.offsets[name])) / double_literal(self.units[name])
 
+    def unscaled(self, name: str, value: Column) -> Column:
+        """Take a value on a column's scale back to the column's own units."""
+        return value * double_literal(self.units[name]) + double_literal(self.offsets[name])
+
     def vector(self) -> Column:
         """Return the scaled values of all fitted columns as an array."""
         return F.array(*map(self.scaled, self.offsets))

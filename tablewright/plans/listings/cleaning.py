@@ -29,13 +29,14 @@ CLEANED_FILES = "cleaned.csv"
 _PRICE_CHARTS = [(name, "price_z") for name in SPECIFICATIONS]
 
 
-def _parse_and_fit(listings: DataFrame) -> tuple[DataFrame, ListingCleaner]:
+def parse_and_fit(listings: DataFrame) -> tuple[DataFrame, ListingCleaner]:
     """Parse the text once, since learning the fences takes several passes over single columns."""
     parsed = staged_table(parse_listings(listings))
     return parsed, ListingCleaner.fit(parsed)
 
 
-def _without_descriptions(listings: DataFrame) -> DataFrame:
+def without_descriptions(listings: DataFrame) -> DataFrame:
+    """Leave out the text that no rule of the cleaning reads."""
     return listings.drop("car_name", "brand", "country")
 
 
@@ -45,7 +46,7 @@ def clean_listings(spark: SparkSession, input_path: str, output_dir: str | None
     Also writes ``input_profile``, and price against each specification before and after outliers are trimmed.
     """
     listings = LISTINGS.read(spark, input_path)
-    parsed, cleaner = _parse_and_fit(listings)
+    parsed, cleaner = parse_and_fit(listings)
     untrimmed, cleaned = keep_priced(cleaner.complete(parsed)), cleaner.clean(parsed)
     output = OutputFolder(spark, output_dir)
     steps = {
@@ -59,7 +60,7 @@ def clean_listings(spark: SparkSession, input_path: str, output_dir: str | None
 
 def train_listing_cleaner(spark: SparkSession, input_path: str, model_path: str) -> None:
     """Learn fill values, price scaling and fences from a table of listings, and store them for a stream."""
-    _, cleaner = _parse_and_fit(_without_descriptions(LISTINGS.read(spark, input_path)))
+    _, cleaner = parse_and_fit(without_descriptions(LISTINGS.read(spark, input_path)))
     cleaner.save(spark, model_path)
 
 
@@ -99,12 +100,12 @@ def snap_cylinders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fences of each outlier-trimming step and how many listings survive it."""
-    parsed, cleaner = _parse_and_fit(_without_descriptions(LISTINGS.load(spark, data_dir)))
+    parsed, cleaner = parse_and_fit(without_descriptions(LISTINGS.load(spark, data_dir)))
     return audit_chain(keep_priced(cleaner.complete(parsed)), cleaner.fences)
 
 
 def listing_losses_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per market how many listings cleaning keeps and why it drops the others, to show whom it biases."""
-    parsed, cleaner = _parse_and_fit(LISTINGS.load(spark, data_dir).drop("car_name", "brand"))
+    parsed, cleaner = parse_and_fit(LISTINGS.load(spark, data_dir).drop("car_name", "brand"))
     outcomes = cleaner.complete(parsed).select("country", cleaner.outcome().alias("outcome"))
     return outcomes.groupBy("country", "outcome").agg(F.count("*").alias("n_listings"))

@@ -25,7 +25,7 @@ NO_VEHICLES = -10_000
 
 HISTOGRAM_COLUMNS = ("electric_range", "model_year")
 SCATTER_PAIRS = (("model_year", "electric_range"), ("electric_range", "base_msrp"), ("model_year", "base_msrp"))
-BOX_GROUPINGS = ("make", "legislative_district")
+BOX_PLOTS = {"make": ("electric_range",), "legislative_district": ("electric_range",)}
 
 VEHICLES = "n_vehicles"
 
@@ -38,14 +38,16 @@ def model_shares(counts: DataFrame) -> DataFrame:
     return shares.select("rank_no", "make", "model", label.alias("label"), vehicles, "percent_share", "is_rest")
 
 
-def leading_cities(counts: DataFrame) -> DataFrame:
+def leading_cities(counts: DataFrame, n_cities: int = N_TOP_CITIES) -> DataFrame:
     """Rank the cities with the most vehicles."""
-    return frequencies.top_counts(counts, ["city"], N_TOP_CITIES).withColumnRenamed(COUNT, VEHICLES)
+    return frequencies.top_counts(counts, ["city"], n_cities).withColumnRenamed(COUNT, VEHICLES)
 
 
-def makes_in_leading_cities(counts: DataFrame) -> DataFrame:
+def makes_in_leading_cities(
+    counts: DataFrame, n_cities: int = N_TOP_CITIES, n_makes: int = N_MAKES_IN_TOP_CITIES
+) -> DataFrame:
     """Cross-tabulate the leading cities with the makes that lead within them."""
-    crosstab = frequencies.top_crosstab(counts, "city", "make", N_TOP_CITIES, N_MAKES_IN_TOP_CITIES)
+    crosstab = frequencies.top_crosstab(counts, "city", "make", n_cities, n_makes)
     return crosstab.withColumnRenamed(COUNT, VEHICLES)
 
 
@@ -79,11 +81,6 @@ def coordinates(registrations: DataFrame) -> DataFrame:
     return with_coordinates(registrations, "vehicle_location").select(KEY, "longitude", "latitude")
 
 
-def range_boxes(registrations: DataFrame) -> BoxPlots:
-    """Return the box plots of electric range per make and per legislative district."""
-    return BoxPlots.of(registrations, KEY, "electric_range", BOX_GROUPINGS)
-
-
 def _counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return value_counts(complete_registrations(spark, data_dir), keys)
 
@@ -140,12 +137,13 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return quartiles, whiskers and outlier counts of electric range per make and per district."""
-    return range_boxes(REGISTRATIONS.load(spark, data_dir)).statistics()
+    return BoxPlots.of(REGISTRATIONS.load(spark, data_dir), KEY, BOX_PLOTS).statistics().drop("column_name")
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the registrations whose electric range is an outlier for their make or district."""
-    return range_boxes(REGISTRATIONS.load(spark, data_dir)).outliers()
+    outliers = BoxPlots.of(REGISTRATIONS.load(spark, data_dir), KEY, BOX_PLOTS).outliers()
+    return outliers.select("group_column", KEY, "group_value", F.col("value").alias("electric_range"), "side")
 
 
 def scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

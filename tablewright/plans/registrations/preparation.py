@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import nan_to_null, require_columns
+from tablewright.functions.columns import distinct_names, nan_to_null, require_columns
 from tablewright.operators.encoding import combine_columns, one_hot, one_hot_sparse
 from tablewright.operators.imputation import (
     drop_incomplete,
@@ -28,12 +28,12 @@ USUAL_LEVELS = {"ev_type": ("BEV", "PHEV")}
 
 
 def _complete_and_encoded(registrations: DataFrame, name: str) -> DataFrame:
-    """Encode a column of the complete rows by its usual levels, unless the export has others."""
-    complete, levels = drop_incomplete(registrations), USUAL_LEVELS.get(name)
-    if levels is None or registrations.where(~F.col(name).isin(*levels)).count():
-        return one_hot(complete, name)
-    lower_case = {f"{name}_{level}": f"{name}_{level.lower()}" for level in levels}
-    return one_hot(complete, name, levels).withColumnsRenamed(lower_case)
+    """Encode a column of the complete rows by its usual levels, unless the export has others; names are lower-case."""
+    levels = USUAL_LEVELS.get(name)
+    if levels and registrations.where(~F.col(name).isin(*levels)).count():
+        levels = None
+    encoded = one_hot(drop_incomplete(registrations), name, levels)
+    return encoded.toDF(*distinct_names([heading.lower() for heading in encoded.columns]))
 
 
 def clean_registrations(

@@ -6,19 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.correlation import correlations, strong_pairs
-from tablewright.operators.distributions import histogram
+from tablewright.operators.correlation import strong_pairs
 from tablewright.operators.frequencies import value_counts
 from tablewright.operators.imputation import drop_incomplete
 from tablewright.operators.profile import summary_statistics
-from tablewright.operators.scatter import scatter_counts
 from tablewright.plans.registrations import exploration
 from tablewright.plans.registrations.columns import KEY, NUMERIC_COLUMNS
+from tablewright.plans.registrations.custom_report import ReportSettings
 from tablewright.plans.registrations.exploration import VEHICLES
 from tablewright.sources.catalog import REGIONS, REGISTRATIONS
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import staged_table
 
+USUAL_SETTINGS = ReportSettings(
+    histograms=exploration.HISTOGRAM_COLUMNS, box_plots=exploration.BOX_PLOTS, scatter_pairs=exploration.SCATTER_PAIRS
+)
+
 
 def _figures(section: str, table: DataFrame, item: str | None, detail: str | None, figure: str = VEHICLES) -> DataFrame:
     item_text, detail_text = (F.col(name).cast("string") if name else F.lit("") for name in (item, detail))
@@ -48,7 +51,11 @@ def _digest(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def explore_registrations(
-    spark: SparkSession, input_path: str, regions_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    regions_path: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Write one table per section of the report, and return its ``digest`` as (section, item, detail, figure).
 
@@ -56,28 +63,24 @@ def explore_registrations(
     a single table of counts.
     """
     registrations, regions = REGISTRATIONS.read(spark, input_path), REGIONS.read(spark, regions_path)
+    settings.check(registrations)
     used_columns = [KEY, *NUMERIC_COLUMNS, "city", "make", "model", "vehicle_location"]
     complete = staged_table(drop_incomplete(registrations).select(*used_columns))
     counts = staged_table(value_counts(complete, ["city", "make", "model", "model_year"]))
     output = OutputFolder(spark, output_dir)
     tables = output.write_all(
         {
-            "box_statistics": lambda: exploration.range_boxes(registrations).statistics(),
+            **settings.sections(registrations, complete, counts),
             "summary": lambda: summary_statistics(complete, NUMERIC_COLUMNS),
-            "correlation": lambda: correlations(complete, NUMERIC_COLUMNS),
-            "histograms": lambda: histogram(registrations, exploration.HISTOGRAM_COLUMNS),
-            "scatter_points": lambda: scatter_counts(registrations, exploration.SCATTER_PAIRS),
             "vehicle_points": lambda: exploration.coordinates(complete),
-            "city_makes": lambda: exploration.makes_in_leading_cities(counts),
             "year_makes": lambda: exploration.leading_makes_per_year(counts),
             "models": lambda: exploration.model_shares(counts),
-            "cities": lambda: exploration.leading_cities(counts),
             "years": lambda: exploration.vehicles_per_year(counts),
             "region_vehicle_counts": lambda: exploration.vehicles_by_region_name(counts, regions),
         }
     )
-    derived = {"digest": lambda: _digest(tables), "strong_correlations": lambda: strong_pairs(tables["correlation"])}
-    return output.write_all(derived)["digest"]
+    strong = strong_pairs(tables["correlation"], settings.correlation_threshold)
+    return output.write_all({"digest": lambda: _digest(tables), "strong_correlations": lambda: strong})["digest"]
 
 
 def registrations_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

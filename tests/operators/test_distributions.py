@@ -28,9 +28,9 @@ def test_whiskers_end_at_data_or_at_the_box(spark):
     groups = {1.0: [0, 5, 5, 5, 5, 9], 2.0: [0, 0, 0, 100], 3.0: [4, None], None: [1], math.nan: [1]}
     rows = [(group, value) for group, values in groups.items() for value in values]
     boxes = BoxPlots.of(
-        frame(spark, [(no, *row) for no, row in enumerate(rows)], "id int, g double, v int"), "id", "v", ["g"]
+        frame(spark, [(no, *row) for no, row in enumerate(rows)], "id int, g double, v int"), "id", {"g": ["v"]}
     )
-    assert rows_of(boxes.statistics().drop("group_column")) == [
+    assert rows_of(boxes.statistics().drop("column_name", "group_column")) == [
         ("1", 6, 5.0, 5.0, 5.0, 5.0, 5.0, 2),
         ("2", 4, 0.0, 0.0, 25.0, 0.0, 25.0, 1),
         ("3", 1, 4.0, 4.0, 4.0, 4.0, 4.0, 0),

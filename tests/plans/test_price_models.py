@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.plans.listings.sql import LISTINGS_CLEAN_EXPORT
+from tablewright.learning.kernels import KERNEL_TOLERANCE
+from tablewright.plans.listings.estimates import listings_price_estimates
+from tablewright.plans.listings.sql import CONVERT_PRICES, IMPUTE_LISTING_SPECS, LISTINGS_CLEAN_EXPORT
 from tablewright.plans.prices import design, models, study
 from tablewright.plans.prices.design import FEATURES
-from tablewright.sources.catalog import PRICED_CARS
+from tablewright.sources.catalog import LISTINGS, PRICED_CARS
 from tablewright.streaming.cars import stream_price_scoring
 from tests import brute_force
 from tests.brute_force import with_ones
@@ -149,9 +151,10 @@ def test_actual_against_predicted(spark, data_dir, cars, tuned):
 
 def test_errors_by_brand(spark, data_dir, cars):
     squared = (cars.fit(brute_force.least_squares)[1] - cars.labels) ** 2
-    expected = cars.table.assign(squared=squared)[~cars.is_train].groupby("brand").squared.mean()
-    found = dict(models.price_errors_by_brand(spark, data_dir).select("brand", "mse").collect())
-    assert found == pytest.approx(expected.to_dict())
+    held_out = cars.table.assign(squared=squared)[~cars.is_train].fillna({"brand": "no brand"})
+    found = models.price_errors_by_brand(spark, data_dir).fillna({"brand": "no brand"}).collect()
+    assert {row.brand: row.mse for row in found} == pytest.approx(held_out.groupby("brand").squared.mean().to_dict())
+    assert sum(row.n_rows for row in found) == len(held_out)
 
 
 def test_forward_selection(spark, data_dir, cars, selection):
@@ -173,8 +176,23 @@ def test_polynomial_sweep(spark, data_dir, cars):
     assert len(rows) == 27 and np.isfinite([(row.mse, row.mae, row.r2) for row in rows]).all()
 
 
-def test_support_vector_regression_beats_a_line(spark, data_dir, cars):
-    grid = models.svr_rbf_grid_search(spark, data_dir).toPandas()
+def test_low_degrees_stay_exact_beside_an_absurd_value(spark, tmp_path, cars):
+    table = cars.table.drop(columns="split_name")
+    # The last car is a training car; its power is made up for the test.
+    table.loc[len(table) - 1, "horse_power"] = 1_000_000
+    table.to_parquet(PRICED_CARS.path_in(tmp_path))
+    altered, rows = Cars(table, "car_id"), models.polynomial_sweep(spark, str(tmp_path)).orderBy("degree").collect()
+    for degree in (2, 3):
+        terms = brute_force.monomial_columns(altered.features, degree)
+        _, estimates = altered.fit(brute_force.balanced_least_squares, features=terms)
+        for row in (row for row in rows if row.degree == degree):
+            assert row[3:] == pytest.approx(altered.errors(estimates, row.split_name), rel=1e-5)
+    assert np.diff([row.r2 for row in rows if row.split_name == "train"]).min() > -1e-3
+
+
+def test_support_vector_regression_beats_a_line(spark, data_dir, tmp_path, cars):
+    grid = models.svr_rbf_grid_search(spark, data_dir, tmp_path).toPandas()
+    assert [row.relative_error <= KERNEL_TOLERANCE for row in reported(spark, tmp_path, "kernel_errors")] == [True] * 4
     [best] = grid[grid.is_best].itertuples()
     assert len(grid) == 16 and best.cv_mse == grid.cv_mse.min()
     assert grid.test_r2.count() == grid.validation_r2.count() == 1
@@ -221,6 +239,28 @@ def test_listings_become_a_model_whose_stage_restarts_alone(spark, data_dir, dat
     assert {row.term for row in reported(spark, tmp_path, "coefficients")} == set(TERMS)
 
 
+def test_every_listing_gets_a_dollar_estimate(spark, data_dir, database):
+    kept = Cars(database.sql(LISTINGS_CLEAN_EXPORT).df(), "listing_id")
+    weights, _ = kept.fit(brute_force.least_squares, features=kept.table[list(FEATURES)].to_numpy(float))
+    listings = database.sql(IMPUTE_LISTING_SPECS).df().set_index("listing_id")
+    prices = database.sql(CONVERT_PRICES).df().set_index("listing_id")
+    in_standard_units = with_ones(listings[list(FEATURES)].to_numpy(float)) @ weights
+    expected = listings[[]].assign(
+        split_name=kept.table.set_index("listing_id").split_name,
+        price_usd=prices.price_usd,
+        estimated_usd=in_standard_units * prices.price_usd.std() + prices.price_usd.mean(),
+    )
+    found = listings_price_estimates(spark, data_dir).toPandas().set_index("listing_id")
+    pd.testing.assert_frame_equal(found.sort_index(), expected.fillna({"split_name": "dropped"}).sort_index())
+
+
+@pytest.mark.parametrize(("price", "seats"), [("USD {}", "many"), ("on request", "5 Seater")])
+def test_there_are_no_estimates_without_a_feature_or_without_prices(spark, tmp_path, price, seats):
+    rows = [(no, None, price.format(100 + no), "2.0", "4", "90", "180", seats, None, None) for no in range(10)]
+    frame(spark, rows, LISTINGS.ddl).write.parquet(LISTINGS.path_in(tmp_path))
+    assert [row.estimated_usd for row in listings_price_estimates(spark, str(tmp_path)).collect()] == [None] * 10
+
+
 def test_model_stage_refuses_unfinished_or_foreign_files(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("a,b,c,d,e,f,g,h,i,j\n1,x,2.0,4,90,180,x,x,5,0.5\n")
     with pytest.raises(ValueError, match="no finished output"):

@@ -1,16 +1,16 @@
 """The registration queries that SQL cannot state, and what the jobs leave behind."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.plans.registrations import exploration, preparation, profiling, report, sql
+from tablewright.plans.registrations import custom_report, exploration, preparation, profiling, report, sql
 from tablewright.plans.registrations.columns import NUMERIC_COLUMNS
 from tablewright.sources.catalog import REGISTRATIONS
 from tests import brute_force
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,47 @@ def test_the_report_folder_holds_the_charts_and_maps(spark, data_dir, database,
     }
     for name, statement in statements.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), database, statement)
+
+
+def test_the_custom_report_agrees_with_pandas(spark, data_dir, registrations):
+    figures = custom_report.registrations_custom_report(spark, data_dir).collect()
+    found = {tuple(row[:4]): row.figure for row in figures}
+    complete, expected = registrations.dropna(), {}
+    for (one, other), coefficient in complete[list(NUMERIC_COLUMNS)].corr("spearman").stack().items():
+        if one != other and abs(coefficient) > 0.5:
+            expected["correlation", one, other, "coefficient"] = coefficient
+
+    def leading(values, n_leading):
+        return values.value_counts().sort_index().sort_values(ascending=False, kind="stable").index[:n_leading]
+
+    in_cities = complete[complete.city.isin(leading(complete.city, 25))]
+    for (city, make), count in pd.crosstab(in_cities.city, in_cities.make)[leading(in_cities.make, 5)].stack().items():
+        expected["city_makes", city, make, "n_vehicles"] = count
+    for name in ("base_msrp", "dol_vehicle_id"):
+        counts, edges = np.histogram(registrations[name].dropna(), 20)
+        for statistic, values in {"lower_edge": edges[:-1], "upper_edge": edges[1:], "n_rows": counts}.items():
+            expected |= {("histogram", name, str(no), statistic): value for no, value in enumerate(values)}
+    for grouping, name in product(("city", "ev_type"), ("electric_range", "base_msrp", "model_year")):
+        for group, values in registrations.dropna(subset=name).groupby(grouping)[name]:
+            q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+            inside = [value for value in values if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
+            box = {"n_rows": len(values), "q1": q1, "median": median, "q3": q3, "n_outliers": len(values) - len(inside)}
+            box |= {"whisker_low": min(q1, *inside), "whisker_high": max(q3, *inside)}
+            expected |= {(f"box_{grouping}", name, group, statistic): value for statistic, value in box.items()}
+    assert len(figures) == len(expected) and found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("mistake", [{"correlation_method": "cosine"}, {"histograms": ["city"]}, {"n_makes": -1}])
+def test_a_report_refuses_a_mistake_before_it_writes(spark, data_dir, tmp_path, mistake):
+    settings = custom_report.ReportSettings(**mistake)
+    with pytest.raises(ValueError):
+        custom_report.report_on_registrations(spark, REGISTRATIONS.path_in(data_dir), tmp_path, settings)
+    assert not list(tmp_path.iterdir())
+
+
+def test_regions_of_one_name_each_get_the_vehicles_of_that_city(spark):
+    counts = frame(spark, [("Ash", 2), ("Ash", 3), ("Oak", 7), ("Yew", 1)], "city string, n_rows bigint")
+    rows = [(1, "Ash", ""), (2, "Ash", ""), (3, "OAK", ""), (4, "Elm", "")]
+    regions = frame(spark, rows, "region_id bigint, region_name string, boundary string")
+    found = rows_of(exploration.vehicles_by_region_name(counts, regions))
+    assert [row[-1] for row in found] == [5, 5, -10_000, -10_000]

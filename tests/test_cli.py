@@ -58,7 +58,23 @@ def test_an_export_with_other_vehicle_types_gets_its_own_indicators(spark, data_
     table.replace({"ev_type": {"BEV": "Battery", "PHEV": "Plug-in hybrid"}}).to_parquet(tmp_path / "raw.parquet")
     run(spark, "clean-registrations", "--input", tmp_path / "raw.parquet", "--output", tmp_path)
     cleaned = pd.concat(pd.read_csv(path) for path in (tmp_path / "cleaned.csv").glob("*.csv"))
-    assert cleaned["ev_type_Plug-in hybrid"].sum() == (table.dropna().ev_type == "PHEV").sum()
+    assert cleaned["ev_type_plug-in hybrid"].sum() == (table.dropna().ev_type == "PHEV").sum()
+
+
+def test_one_roc_curve_needs_no_other_model(spark, data_dir, tmp_path):
+    samples = catalog.CELL_SAMPLES.path_in(data_dir)
+    run(spark, "trace-roc-curves", "--input", samples, "--output", tmp_path, "--models", "logistic_l1")
+    assert set(pd.read_parquet(tmp_path / "roc_curves").model) == {"logistic_l1"}
+
+
+def test_a_report_has_the_sections_that_are_asked_for(spark, data_dir, tmp_path):
+    options = "--cities 2 --makes 3 --threshold 0 --box-plots ev_type model_year base_msrp"
+    options += " --scatter model_year base_msrp"
+    registrations = catalog.REGISTRATIONS.path_in(data_dir)
+    run(spark, "report-registrations", "--input", registrations, "--output", tmp_path, *options.split())
+    sizes = pd.read_parquet(tmp_path / "figures").section.value_counts().to_dict()
+    assert sizes == {"correlation": 42, "city_makes": 6, "box_ev_type": 2 * 2 * 7}
+    assert (tmp_path / "scatter_points").exists() and not (tmp_path / "histograms").exists()
 
 
 def test_a_stored_classifier_scores_unlabelled_samples_from_csv(spark, data_dir, tmp_path):
