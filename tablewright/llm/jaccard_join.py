@@ -9,7 +9,9 @@ from tablewright.llm.support.set_join import link_sets
 from tablewright.llm.support.signature_tree import link_by_signature_tree
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link every two documents whose shingle sets have a Jaccard similarity of at least ``similarity``.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds its distinct runs
@@ -20,9 +22,11 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
     Returns one row per document:
         doc_id, n_shingles,
         component_id: the smallest ``doc_id`` that links lead to, its own included,
-        n_links: how many other documents it links with directly.
+        n_links: how many other documents it links with directly. It is left out without ``count_links``, and then
+            a huge group of near copies takes linear instead of quadratic work.
     """
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}")
     sets_of = partial(shingle_sets, n_words=shingle_words)
-    return link_sets(docs, sets_of, link_by_signature_tree, similarity).withColumnRenamed("set_size", "n_shingles")
+    linked = link_sets(docs, sets_of, link_by_signature_tree, similarity, count_links)
+    return linked.withColumnRenamed("set_size", "n_shingles")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tablewright.llm.support.arrays import Ragged, places_in_runs
 from tablewright.llm.support.hashing import WHITESPACE, hash_rows, text_bytes, word_hashes
 from tablewright.llm.support.parcels import bounded_batches
-from tablewright.llm.support.set_join import are_alike, link_sets, prefix_length
+from tablewright.llm.support.prefixes import are_alike, prefix_length
+from tablewright.llm.support.set_join import link_sets
 
 # Articles and common forms of "to be" and "to have" in English, German, French and Spanish.
 ANCHORS = (
@@ -90,14 +91,16 @@ def fingerprint(text: Column, recipe: SpotSignatures = SpotSignatures()) -> Colu
     return spot_fingerprint(text)
 
 
-def near_duplicates(docs: DataFrame, recipe: SpotSignatures = SpotSignatures(), similarity: float = 0.8) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, recipe: SpotSignatures = SpotSignatures(), similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link every two documents whose signature sets have a Jaccard similarity of at least ``similarity``.
 
-    Returns ``doc_id``, ``n_signatures``, ``component_id`` (the smallest id that links lead to) and ``n_links``.
-    A document without signatures links with nothing. Rows count as in ``unique_documents``, and an empty table
-    gives an empty result.
+    Returns ``doc_id``, ``n_signatures``, ``component_id`` (the smallest id that links lead to) and, with
+    ``count_links``, ``n_links``. A document without signatures links with nothing. Rows count as in
+    ``unique_documents``, and an empty table gives an empty result.
     """
-    linked = link_sets(docs, recipe.sets_of, link_by_length_partitions, similarity)
+    linked = link_sets(docs, recipe.sets_of, link_by_length_partitions, similarity, count_links)
     return linked.withColumnRenamed("set_size", "n_signatures")
 
 

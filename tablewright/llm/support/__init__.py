@@ -1,6 +1,8 @@
 """Building blocks of the corpus operators.
 
-On Spark:     ``documents`` (rules for input rows), ``parcels`` and ``sharded`` (statistics per token),
-              ``set_join`` (candidates for similarity), ``components``
-Inside tasks: ``arrays``, ``hashing``, ``signature_tree``, ``suffix_array``
+Input rows:            ``documents``
+Statistics per token:  ``parcels``, ``sharded``
+Similarity joins:      ``set_join`` runs ``prefixes``, ``tiles`` and ``components``; a tile holds a ``signature_tree``
+Repeated strings:      ``passages`` makes the shards; a shard holds a ``suffix_array``
+Inside any task:       ``arrays``, ``hashing``
 """

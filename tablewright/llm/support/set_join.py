@@ -1,236 +1,74 @@
 """The distributed frame of an exact Jaccard self-join: it decides which sets meet, and a *matcher* compares them.
 
-1. Count in how many documents every token occurs, and note the first of them, the token's *anchor*.
-2. Two sets that are alike share one of the rarest few tokens of each (prefix filtering, Chaudhuri et al., 2006).
-   So a set joins the *neighbourhoods* of the anchors of those tokens. Most sets own theirs alone and join none.
-3. Equal sets go on as one. A neighbourhood too large for a task is cut into parts, and any two parts form a *tile*.
-4. The matcher links the sets of a tile. A pair that meets in several neighbourhoods belongs to the first.
-5. Tiles report a count and a local root per set, never pairs, and the roots are merged into components.
+1. ``prefixes`` counts all tokens and finds the anchors under which each set may have a partner.
+2. Equal sets go on as one class, however many copies there are.
+3. ``tiles`` brings the classes of each anchor together and hands them to the matcher.
+4. The local roots that the tiles report are merged into ``components``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.support.arrays import Columns, Grouping, Ragged
+from tablewright.llm.support import tiles
 from tablewright.llm.support.components import connected_components
-from tablewright.llm.support.documents import join_by_document, unique_documents
-from tablewright.llm.support.hashing import scramble, text_bytes
-from tablewright.llm.support.parcels import Batches, bounded_batches, open_block, python_rows, text_blocks
-from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
+from tablewright.llm.support.documents import unique_documents
+from tablewright.llm.support.prefixes import SetMaker, set_profiles
 from tablewright.operators.joins import join_lookup
-from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import Workspace, lasting_table
 
-# A set weighs its tokens plus a fixed share, which bounds both the tokens and the sets of a part.
-WEIGHT_PER_PART = 2**19
-WEIGHT_PER_SET = 256
 
-_BYTES_PER_TOKEN = 6
-_SPARE_KEY_BITS = 6
-_ROWS_PER_BATCH = 10_000
-_PROFILES = "doc_id bigint, set_size bigint, digest binary, anchors array<bigint>"
-_LINKS = "class_id bigint, local_root bigint, n_links bigint"
-
-# Texts to sorted, distinct 64-bit tokens.
-SetMaker = Callable[[Ragged], Ragged]
-# (sets, symmetric matrix of the pairs to decide, threshold) to a matrix that marks each link at least one way.
-Matcher = Callable[[Ragged, np.ndarray, Fraction], np.ndarray]
-
-
-def are_alike(overlap, size_sum, threshold: Fraction):
-    """Tell, in whole numbers, whether sets with this overlap and this sum of sizes reach the Jaccard threshold."""
-    return overlap * (threshold.numerator + threshold.denominator) >= threshold.numerator * size_sum
-
-
-def prefix_length(size, threshold: Fraction):
-    """Return how many of a set's tokens are so many that every set like it holds one of them."""
-    return size * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
-
-
-def link_sets(docs: DataFrame, sets_of: SetMaker, matcher: Matcher, similarity: float) -> DataFrame:
-    """Return ``doc_id``, ``set_size``, ``component_id`` and ``n_links`` for every document.
+def link_sets(
+    docs: DataFrame, sets_of: SetMaker, matcher: tiles.Matcher, similarity: float, count_links: bool
+) -> DataFrame:
+    """Return ``doc_id``, ``set_size``, ``component_id`` and, with ``count_links``, ``n_links`` for every document.
 
     Documents link when the Jaccard similarity of their sets is at least ``similarity``; empty sets never link.
+    The components are the same either way, but only counting has to compare all near copies with each other.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}")
     threshold = Fraction(similarity).limit_denominator(10**6)
     docs = unique_documents(docs)
     with Workspace(docs.sparkSession) as workspace:
-        profiles = _profiles(docs, sets_of, threshold, workspace)
+
+        def roots_of(edges: DataFrame) -> DataFrame:
+            return connected_components(edges.drop("n_links"), workspace).toDF("class_id", "root")
+
+        profiles = set_profiles(docs, sets_of, threshold, workspace)
         classes = workspace.stage(
             profiles.where(F.size("anchors") > 0)
             .groupBy("digest", "set_size", "anchors")
             .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_copies"))
         )
-        links = workspace.stage(_links(docs, classes, sets_of, partial(_link_tile, matcher, threshold), workspace))
-        roots = connected_components(links.select("class_id", "local_root"), workspace).toDF("class_id", "root")
-        outcomes = workspace.stage(
-            classes.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")
-            .join(roots, "class_id", "left")
-            .select(
-                "digest",
-                F.coalesce("root", "class_id").alias("component_id"),
-                (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-            )
-        )
-        return lasting_table(
-            join_lookup(profiles.drop("anchors"), outcomes, ["digest"], "left").select(
-                "doc_id",
-                "set_size",
-                F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.zeroifnull("n_links").alias("n_links"),
-            )
-        )
-
-
-def _profiles(docs: DataFrame, sets_of: SetMaker, threshold: Fraction, workspace: Workspace) -> DataFrame:
-    """Describe each document's set by its size, a 128-bit digest and the anchors of its rarest tokens."""
-    with Workspace(docs.sparkSession) as counting:
-        blocks = Blocks.measured(counting.stage(text_blocks(docs)))
-        n_tokens = blocks.size // _BYTES_PER_TOKEN
-        # Tokens are counted under short keys. Those that share one only seem more common, which loses no link.
-        key_mask = (1 << n_tokens.bit_length() + _SPARE_KEY_BITS) - 1
-
-        def entries_of(block: Columns) -> Columns:
-            doc_ids, texts = open_block(block)
-            sets = sets_of(texts)
-            return [sets.values & key_mask, np.ones_like(sets.values), np.repeat(doc_ids, sets.sizes)]
-
-        def profile(_: int, block: Columns, values: Sequence[Columns]) -> Batches:
-            doc_ids, texts = open_block(block)
-            sets = sets_of(texts)
-            anchors = _prefix_anchors(sets, *values[0], threshold)
-            digests = np.column_stack([sets.sums(), Ragged(scramble(sets.values), sets.offsets).sums()])
-            yield pa.record_batch({
-                "doc_id": doc_ids,
-                "set_size": sets.sizes,
-                "digest": [digest.tobytes() for digest in digests],
-                "anchors": pa.ListArray.from_arrays(anchors.offsets, anchors.values),
-            })
-
-        layout = Layout.sized_for(docs.sparkSession, n_tokens, 1, [np.add, np.minimum])
-        shared = counting.stage(layout.combine(blocks.contributions(layout, entries_of), _without_private_tokens))
-        lookup = Lookup(ShardedTable(layout, shared, n_values=2), lambda block: entries_of(block)[:1])
-        return workspace.stage(blocks.with_values([lookup], profile, _PROFILES))
-
-
-def _without_private_tokens(entries: Columns) -> Columns:
-    _, counts, _ = entries
-    return [values[counts > 1] for values in entries]
-
-
-def _prefix_anchors(sets: Ragged, counts: np.ndarray, anchors: np.ndarray, threshold: Fraction) -> Ragged:
-    """Return the distinct anchors in each set's prefix, with tokens ordered by count and then by anchor."""
-    shared = Ragged(np.arange(len(counts)), sets.offsets).where(counts > 0)
-    n_wanted = prefix_length(sets.sizes, threshold) - (sets.sizes - shared.sizes)
-    shared = shared.where(np.repeat(n_wanted > 0, shared.sizes))
-    owners = shared.owners()
-    rarest_first = shared.values[np.lexsort((anchors[shared.values], counts[shared.values], owners))]
-    return Ragged(anchors[rarest_first], shared.offsets).where(shared.places() < n_wanted[owners]).as_sets()
-
-
-class _Member(NamedTuple):
-    """A class of equal sets in a tile."""
-
-    anchor: int
-    low_part: int
-    high_part: int
-    part: int
-    class_id: int
-    n_copies: int
-    earlier_anchors: list[int]
-    tokens: bytes
-
-
-def _links(
-    docs: DataFrame,
-    classes: DataFrame,
-    sets_of: SetMaker,
-    link_tile: Callable[[Sequence[_Member]], Iterator[tuple[int, int, int]]],
-    workspace: Workspace,
-) -> DataFrame:
-    """Send the set of every class to its tiles, and link the sets of each tile."""
-    weight = F.col("set_size") + WEIGHT_PER_SET
-    members = classes.select("class_id", "n_copies", weight.alias("weight"), F.explode("anchors").alias("anchor"))
-    n_parts = F.least(F.ceil(F.sum("weight") / WEIGHT_PER_PART), F.count("*"))
-    neighbourhoods = members.groupBy("anchor").agg(F.count("*").alias("n_members"), n_parts.alias("n_parts"))
-    itineraries = workspace.stage(
-        join_lookup(members, workspace.stage(neighbourhoods.where(F.col("n_members") > 1)), ["anchor"])
-        .groupBy(F.col("class_id").alias("doc_id"), "n_copies")
-        .agg(
-            F.collect_list(F.struct("anchor", "n_parts")).alias("visits"),
-            F.sum(F.col("weight") * F.col("n_parts")).alias("traffic"),
+        members = tiles.neighbourhood_members(classes, workspace)
+        link = partial(tiles.link_in_tiles, docs, sets_of, matcher, threshold, workspace)
+        links = link(tiles.all_visits(members) if count_links else tiles.chained_visits(members))
+        roots = roots_of(links)
+        if not count_links:
+            roots = roots_of(roots.union(link(tiles.stray_visits(members, roots, workspace)).drop("n_links")))
+        linked = _per_document(profiles, workspace.stage(_per_class(classes, links, roots)))
+        return lasting_table(linked if count_links else linked.drop("n_links"))
+
+
+def _per_class(classes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    return (
+        classes.join(links.groupBy("class_id").agg(F.sum("n_links").alias("n_links")), "class_id", "left")
+        .join(roots, "class_id", "left")
+        .select(
+            "digest",
+            F.coalesce("root", "class_id").alias("component_id"),
+            (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
         )
     )
 
-    def with_tokens(batches: Batches) -> Batches:
-        for batch in bounded_batches(batches, "text"):
-            tokens = pa.array(sets_of(text_bytes(batch["text"])).to_buffers(), pa.binary())
-            yield batch.drop_columns(["text"]).append_column("tokens", tokens)
-
-    def link_tiles(batches: Batches) -> Batches:
-        tiles = groupby(map(_Member._make, python_rows(batches)), attrgetter(*tile_key))
-        for rows in batched((row for _, tile in tiles for row in link_tile(list(tile))), _ROWS_PER_BATCH):
-            yield pa.record_batch(list(np.array(rows).T), ["class_id", "local_root", "n_links"])
 
-    tile_key = _Member._fields[:3]
-    travellers = join_by_document(docs, itineraries.drop("traffic"))
-    tiled = (
-        travellers.mapInArrow(with_tokens, f"{travellers.drop('text').schema.toDDL()}, tokens binary")
-        .select("*", F.inline("visits"))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_parts"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumns({
-            "class_id": F.col("doc_id"),
-            "low_part": F.least("part", "other_part"),
-            "high_part": F.greatest("part", "other_part"),
-            "earlier_anchors": F.filter("visits.anchor", lambda visited: visited < F.col("anchor")),
-        })
-        .select(*_Member._fields)
+def _per_document(profiles: DataFrame, per_class: DataFrame) -> DataFrame:
+    return join_lookup(profiles.drop("anchors"), per_class, ["digest"], "left").select(
+        "doc_id",
+        "set_size",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
-    n_partitions = shuffle_width(docs.sparkSession, itineraries.agg(F.sum("traffic")).first()[0] or 0)
-    ordered = tiled.repartition(n_partitions, *tile_key).sortWithinPartitions(*tile_key, "class_id")
-    return ordered.mapInArrow(link_tiles, _LINKS)
-
-
-def _link_tile(matcher: Matcher, threshold: Fraction, members: Sequence[_Member]) -> Iterator[tuple[int, int, int]]:
-    """Yield, for each member with links here, its id, the smallest id it reaches and its linked documents."""
-    undecided = _own_pairs(members)
-    if not undecided.any():
-        return
-    linked = matcher(Ragged.from_buffers([member.tokens for member in members], np.int64), undecided, threshold)
-    linked |= linked.T
-    n_copies = np.array([member.n_copies for member in members])
-    unvisited = linked.any(axis=1)
-    for root in np.flatnonzero(unvisited):
-        frontier = [root] if unvisited[root] else []
-        while len(frontier):
-            unvisited[frontier] = False
-            for place in frontier:
-                yield members[place].class_id, members[root].class_id, n_copies[linked[place]].sum()
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unvisited)
-
-
-def _own_pairs(members: Sequence[_Member]) -> np.ndarray:
-    """Mark the pairs that meet neither in another tile of this neighbourhood nor in an earlier neighbourhood."""
-    parts = np.array([member.part for member in members])
-    is_diagonal = members[0].low_part == members[0].high_part
-    pairs = ~np.eye(len(members), dtype=bool) if is_diagonal else parts[:, None] != parts
-    visits = [(anchor, place) for place, member in enumerate(members) for anchor in member.earlier_anchors]
-    if visits:
-        anchors, places = np.array(visits).T
-        meetings = Grouping.by([anchors])
-        for met in np.split(places[meetings.order], meetings.starts[1:]):
-            if len(met) > 1:
-                pairs[np.ix_(met, met)] = False
-    return pairs

@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 
 from tablewright.llm.support.arrays import Grouping, Ragged
-from tablewright.llm.support.set_join import are_alike
+from tablewright.llm.support.prefixes import are_alike
 
 SETS_PER_LEAF = 32
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tablewright.llm.support import parcels, passages, set_join, sharded, signature_tree
+from tablewright.llm.support import parcels, passages, sharded, signature_tree, tiles
 from tablewright.operators import joins
 
 
@@ -11,7 +11,7 @@ def tiny_tasks(monkeypatch):
         (parcels, "BYTES_PER_BLOCK", 3_000),
         (parcels, "ENTRIES_IN_MEMORY", 500),
         (sharded, "KEYS_PER_SHARD", 1_000),
-        (set_join, "WEIGHT_PER_PART", 4_000),
+        (tiles, "WEIGHT_PER_PART", 4_000),
         (signature_tree, "SETS_PER_LEAF", 3),
         (passages, "BYTES_PER_SHARD", 400),
         (joins, "BROADCAST_BYTES", 0),

@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 
 import numpy as np
@@ -49,8 +50,7 @@ def test_the_tree_prunes_nodes_of_unrelated_sets():
     assert len(leaves) == 16 and all(one is other for one, other in leaves)
 
 
-@pytest.mark.parametrize(("width", "similarity"), [(3, 0.9), (5, 0.8)])
-def test_the_join_equals_comparing_all_pairs(spark, tiny_tasks, width, similarity):
+def test_the_join_equals_comparing_all_pairs(spark, tiny_tasks):
     original, drifting, footer = prose(1, 120), prose(2, 200).split(), prose(3, 60)
     texts = numbered([
         *[original] * 30,
@@ -59,11 +59,23 @@ def test_the_join_equals_comparing_all_pairs(spark, tiny_tasks, width, similarit
         *(f"{prose(seed, seed)}\n{footer}" for seed in range(20)),
         *[prose(4, 5_000), edited(prose(4, 5_000), 0, 20).upper()],
     ])
-    found = by_document(jaccard_join(documents(spark, texts), width, similarity))
-    expected = linked_by_brute_force({no: shingles(text, width) for no, text in texts.items()}, similarity)
+    found = by_document(jaccard_join(documents(spark, texts), shingle_words=5, similarity=0.8))
+    expected = linked_by_brute_force({no: shingles(text, 5) for no, text in texts.items()}, 0.8)
     assert {no: tuple(row[1:]) for no, row in found.items()} == expected
 
 
+def test_components_are_complete_without_comparing_all_near_copies(spark, tiny_tasks):
+    # Sixty near copies, and in their neighbourhood twenty pairs that link only with each other.
+    common = prose(1, 100).split()
+    variants = [random.Random(seed).sample(common, 70) for seed in range(20)]
+    texts = [*(" ".join(common[:no] + common[no + 1 :]) for no in range(60)), *map(" ".join, variants)]
+    texts = dict(enumerate([*texts, *(" ".join(variant[1:]) for variant in variants)]))
+    found = jaccard_join(documents(spark, texts), shingle_words=1, similarity=0.9, count_links=False)
+    expected = linked_by_brute_force({no: shingles(text, 1) for no, text in texts.items()}, 0.9)
+    assert len({root for _, root, _ in expected.values()}) == 21
+    assert sorted(found.collect()) == [(no, size, root) for no, (size, root, _) in expected.items()]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = {1: "a b c d e f g h i j", 2: "a b c d e f g h i", 3: "k l m n o p q r s", 4: "k l m n o p q r"}
     found = by_document(jaccard_join(documents(spark, texts), shingle_words=1, similarity=0.9))

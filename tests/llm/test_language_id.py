@@ -88,4 +88,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, data_dir, database):
     languages = dict(database.sql("SELECT doc_id, IF(text IS NULL, NULL, lang) FROM documents").fetchall())
     found = by_document(predicted_languages(spark, data_dir))
     assert all(found[no].held_out == (zlib.crc32(str(no).encode()) % 4 == 2) for no in languages)
-    assert np.mean([row.lang_pred == languages[no] for no, row in found.items() if row.held_out and languages[no]]) > 0.95
+    is_right = [row.lang_pred == languages[no] for no, row in found.items() if row.held_out and languages[no]]
+    assert np.mean(is_right) > 0.95

@@ -19,7 +19,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_clean_documents_reach_the_mix(spark, folder):
     clean = {no: prose(no, 200) for no in range(20)}
-    planted = {20: clean[1], 21: edited(clean[2], 0, 1), 22: f"{prose(22, 99)} {QUESTION}", 23: "12 34", 24: "Жук " * 30}
+    planted = {20: clean[1], 21: edited(clean[2], 0, 1), 22: f"{prose(22, 99)} {QUESTION}", 23: "12", 24: "Жук " * 30}
     texts = {no: f"{text}\n{FOOTER}" for no, text in clean.items()} | planted | {25: FOOTER, 26: None}
     docs = documents(spark, texts, lambda no: "aa" if no in clean else None, lambda no: "only")
     docs.write.parquet(str(folder / "documents.parquet"))
