@@ -52,7 +52,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
-    groups = jaccard_join(docs, shingle_words=5, similarity=0.8)
+    groups = jaccard_join(docs, shingle_words=5, similarity=0.8, count_links=False)
     return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
 
 
