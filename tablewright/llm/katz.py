@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Columns, Ragged
@@ -22,6 +22,7 @@ from tablewright.llm.support.documents import unique_documents
 from tablewright.llm.support.parcels import PARCELS, Batches, map_parcels, open_block
 from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
 from tablewright.llm.vocabulary import Vocabulary, WordCounts, token_blocks
+from tablewright.sources.outputs import load_parameters, save_parameters
 from tablewright.sources.scratch import Workspace, lasting_table
 
 # Katz trusts counts above five.
@@ -129,6 +130,24 @@ class KatzModel:
                 model = replace(model, levels=[*model.levels, model._next_level(corpus)])
         return model
 
+    def save(self, path: str) -> None:
+        """Copy the model into a new folder, from which later sessions can score any corpus."""
+        self.vocabulary.save(f"{path}/vocabulary")
+        for order, level in enumerate(self.levels, start=2):
+            level.ngrams.save(f"{path}/ngrams_{order}")
+            level.contexts.save(f"{path}/contexts_{order}")
+        discounts = [level.discounts.tolist() for level in self.levels]
+        save_parameters(self.vocabulary.ids.shards.sparkSession, {"discounts": discounts}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved model; its tables stay where they are."""
+        levels = []
+        for order, discounts in enumerate(load_parameters(spark, path)["discounts"], start=2):
+            tables = (ShardedTable.load(spark, f"{path}/{name}_{order}") for name in ("ngrams", "contexts"))
+            levels.append(Level(*tables, np.array(discounts)))
+        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), levels)
+
     @property
     def order(self) -> int:
         """The length of the longest n-grams."""

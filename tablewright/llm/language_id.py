@@ -13,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Grouping, Ragged, find_sorted
@@ -21,6 +21,7 @@ from tablewright.llm.support.documents import unique_documents
 from tablewright.llm.support.hashing import lanes, starts_window, text_bytes
 from tablewright.llm.support.parcels import Batches, bounded_batches
 from tablewright.operators.sampling import hash_sample_per_group
+from tablewright.sources.outputs import load_parameters, save_parameters
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -90,9 +91,10 @@ def _bits_after_escape(shorter: ContextTree | None, grams: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One context tree per language."""
+    """How often (``n``) each ``gram`` of ``order`` + 1 bytes was seen in each ``lang``."""
 
-    trees: Mapping[str, ContextTree]
+    order: int
+    counts: pa.Table
 
     @classmethod
     def fit(
@@ -129,11 +131,25 @@ class LanguageIdentifier:
             .agg(F.sum("n").alias("n"))
             .toArrow()
         )
+        return cls(order, counts)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        spark.createDataFrame(self.counts).write.parquet(f"{path}/counts")
+        save_parameters(spark, {"order": self.order}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a stored model."""
+        return cls(load_parameters(spark, path)["order"], spark.read.parquet(f"{path}/counts").toArrow())
+
+    def context_trees(self) -> dict[str, ContextTree]:
+        """Build each language's tree, in the order of their code points."""
         trees = {}
-        for lang in sorted(counts["lang"].unique().to_pylist()):
-            own = counts.filter(pc.field("lang") == lang)
-            trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-        return cls(trees)
+        for lang in sorted(self.counts["lang"].unique().to_pylist()):
+            own = self.counts.filter(pc.field("lang") == lang)
+            trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), self.order)
+        return trees
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Predict from each whole ``text`` and nothing else.
@@ -145,7 +161,7 @@ class LanguageIdentifier:
             score: that language's probability if all are equally likely beforehand; 0 for 'und',
             bits_per_byte: its code length; 8 or more means that no model fits. Null for 'und'.
         """
-        trees = self.trees
+        trees = self.context_trees()
 
         def run(batches: Batches) -> Batches:
             return (_predictions(trees, batch) for batch in bounded_batches(batches, "text"))

@@ -29,6 +29,7 @@ from tablewright.llm.support.parcels import (
     stable_order,
 )
 from tablewright.operators.partitioning import shuffle_width
+from tablewright.sources.outputs import load_parameters, save_parameters
 
 KEYS_PER_SHARD = 2**20
 SHARDS_PER_PARTITION = 2
@@ -85,6 +86,20 @@ class ShardedTable:
     shards: DataFrame
     n_values: int
 
+    def save(self, path: str) -> None:
+        """Copy the table into a new folder."""
+        self.shards.write.parquet(f"{path}/shards", compression="none")
+        shape = {"n_key_columns": self.layout.n_key_columns, "n_shards": self.layout.n_shards}
+        save_parameters(self.shards.sparkSession, shape | {"n_values": self.n_values}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved table for lookups."""
+        shape = load_parameters(spark, path)
+        n_values, n_partitions = shape.pop("n_values"), max(1, shape["n_shards"] // SHARDS_PER_PARTITION)
+        shards = spark.read.schema(BLOCKS).parquet(f"{path}/shards")
+        return cls(Layout(**shape, reducers=(), n_partitions=n_partitions), shards, n_values)
+
 
 class Lookup(NamedTuple):
     """A table, and the keys that a block wants from it."""

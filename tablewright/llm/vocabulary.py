@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Columns, Grouping
@@ -15,6 +15,7 @@ from tablewright.llm.support.hashing import text_bytes, word_hashes
 from tablewright.llm.support.parcels import BLOCKS, PARCELS, Batches, bounded_batches, map_parcels, parcel_row
 from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
 from tablewright.operators.ordered import OrderedRows
+from tablewright.sources.outputs import load_parameters, save_parameters
 from tablewright.sources.scratch import Workspace, lasting_table
 
 UNKNOWN = 0
@@ -64,6 +65,11 @@ class WordCounts:
         return int(np.diff(last_ids, prepend=0)[counts == count].sum())
 
 
+def _word_counts(spark: SparkSession, last_ids: np.ndarray, counts: np.ndarray) -> WordCounts:
+    n_tokens = int(np.diff(last_ids, prepend=0) @ counts)
+    return WordCounts(n_tokens, int(last_ids[-1]), spark.sparkContext.broadcast((last_ids, counts)))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A sharded table from token hashes to ids, which count from 1 in order of falling frequency."""
@@ -97,8 +103,19 @@ class Vocabulary:
             steps = ranked.groupBy("count").agg(F.max("word_id").alias("last_id")).toArrow().sort_by("last_id")
             ids = lasting_table(layout.combine(ranked.mapInArrow(as_contributions, PARCELS)))
         last_ids, counts = np.append(UNKNOWN, steps["last_id"].to_numpy()), np.append(0, steps["count"].to_numpy())
-        word_counts = WordCounts(tokens.size, int(last_ids[-1]), spark.sparkContext.broadcast((last_ids, counts)))
-        return cls(ShardedTable(layout, ids, n_values=1), word_counts)
+        return cls(ShardedTable(layout, ids, n_values=1), _word_counts(spark, last_ids, counts))
+
+    def save(self, path: str) -> None:
+        """Copy the vocabulary into a new folder."""
+        self.ids.save(f"{path}/ids")
+        last_ids, counts = self.counts.steps.value
+        save_parameters(self.ids.shards.sparkSession, {"last_ids": last_ids.tolist(), "counts": counts.tolist()}, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved vocabulary."""
+        steps = {name: np.array(values) for name, values in load_parameters(spark, path).items()}
+        return cls(ShardedTable.load(spark, f"{path}/ids"), _word_counts(spark, **steps))
 
     def encode(self, tokens: Blocks) -> DataFrame:
         """Turn stored ``token_blocks`` into blocks of word ids, under the same addresses."""

@@ -73,10 +73,11 @@ def test_the_probabilities_after_any_history_add_up_to_one():
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_those_of_the_plain_model(spark, tiny_tasks, order):
+def test_a_saved_model_scores_as_the_plain_model_does(spark, tiny_tasks, tmp_path, order):
     training = numbered([*(chatter(seed, 60) for seed in range(40)), *["always together"] * 20, chatter(0, 3_000)])
     texts = training | {1: chatter(100, 200), 2: "always apart", 3: "new words only"}
-    found = by_document(KatzModel.fit(documents(spark, training), order).score(documents(spark, texts)))
+    KatzModel.fit(documents(spark, training), order).save(str(tmp_path))
+    found = by_document(KatzModel.load(spark, str(tmp_path)).score(documents(spark, texts)))
     plain = PlainKatz(training.values(), order)
     expected = {no: plain.score(text) for no, text in texts.items()}
     assert {no: row.score for no, row in found.items()} == pytest.approx(expected, rel=1e-9)

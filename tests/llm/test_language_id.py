@@ -53,10 +53,12 @@ def test_code_lengths_are_those_of_a_coder(order):
     assert np.exp2(-tree.code_lengths(every_next_byte)).sum() == pytest.approx(1)
 
 
-def test_unseen_and_odd_texts_are_told_apart(spark, tiny_tasks):
+def test_unseen_and_odd_texts_are_told_apart_by_a_stored_model(spark, tiny_tasks, tmp_path):
     languages = [*LETTERS, None]
     training = {no: prose(no, 80, LETTERS.get(languages[no % 4], "xyz")) for no in range(40)}
-    model = LanguageIdentifier.fit(documents(spark, training, lambda no: languages[no % 4]), training_bytes=6_000)
+    fitted = LanguageIdentifier.fit(documents(spark, training, lambda no: languages[no % 4]), training_bytes=6_000)
+    fitted.save(spark, str(tmp_path))
+    model = LanguageIdentifier.load(spark, str(tmp_path))
     late_turn = f"{prose(1, 2_000, LETTERS['aa'])} {prose(1, 9_000, LETTERS['bb'])}"
     expected = {prose(77, 20, letters): lang for lang, letters in LETTERS.items()} | {late_turn: "bb"}
     texts = numbered(expected)
