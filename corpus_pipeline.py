@@ -20,7 +20,7 @@ from tablewright.llm.queries import load_benchmark, training_mix
 from tablewright.llm.support.documents import join_by_document, unique_documents
 from tablewright.llm.tables import DOCUMENTS
 from tablewright.session import build_session
-from tablewright.sources.scratch import lasting_table
+from tablewright.sources.scratch import Workspace, lasting_table
 
 METADATA = ("lang", "source", "n_chars")
 # A language is accepted if it is likelier than all others together, and its model makes the text shorter.
@@ -79,9 +79,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, writing each result as Parquet for the next to read."""
     docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = lasting_table(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with Workspace(spark) as workspace:
+        for _, stage in filters:
+            docs = workspace.stage(stage(spark, docs, sf_dir))
+        return lasting_table(last_stage(spark, docs, sf_dir))
 
 
 def main() -> None:

@@ -176,20 +176,33 @@ def test_polynomial_sweep(spark, data_dir, cars):
     assert len(rows) == 27 and np.isfinite([(row.mse, row.mae, row.r2) for row in rows]).all()
 
 
-def test_low_degrees_stay_exact_beside_an_absurd_value(spark, tmp_path, cars):
-    table = cars.table.drop(columns="split_name")
-    # The last car is a training car; its power is made up for the test.
-    table.loc[len(table) - 1, "horse_power"] = 1_000_000
-    table.to_parquet(PRICED_CARS.path_in(tmp_path))
-    altered, rows = Cars(table, "car_id"), models.polynomial_sweep(spark, str(tmp_path)).orderBy("degree").collect()
+def errors_beside_an_absurd_value(table, folder):
+    """Store the cars with a power made up for the last, a training car, and return the errors of exact polynomials."""
+    table = table.drop(columns="split_name")
+    table.loc[table.index[-1], "horse_power"] = 1_000_000
+    table.to_parquet(PRICED_CARS.path_in(folder), index=False)
+    altered, errors = Cars(table, "car_id"), {}
     for degree in (2, 3):
         terms = brute_force.monomial_columns(altered.features, degree)
         _, estimates = altered.fit(brute_force.balanced_least_squares, features=terms)
-        for row in (row for row in rows if row.degree == degree):
-            assert row[3:] == pytest.approx(altered.errors(estimates, row.split_name), rel=1e-5)
+        for name in ("train", *HELD_OUT):
+            errors[degree, name] = pytest.approx(altered.errors(estimates, name), rel=1e-5)
+    return errors
+
+
+def test_low_degrees_of_the_sweep_stay_exact_beside_an_absurd_value(spark, tmp_path, cars):
+    expected = errors_beside_an_absurd_value(cars.table, tmp_path)
+    rows = models.polynomial_sweep(spark, str(tmp_path)).orderBy("degree").collect()
+    assert {row[:2]: row[3:] for row in rows if row.degree <= 3} == expected
     assert np.diff([row.r2 for row in rows if row.split_name == "train"]).min() > -1e-3
 
 
+def test_low_degrees_of_the_study_stay_exact_beside_an_absurd_value(spark, tmp_path, cars):
+    expected = errors_beside_an_absurd_value(cars.table[-400:], tmp_path)
+    found = {row[:2]: row[2:] for row in study.price_regression_study(spark, str(tmp_path)).collect()}
+    assert all(found[f"polynomial_{degree}", name] == expected[degree, name] for degree in (2, 3) for name in HELD_OUT)
+
+
 def test_support_vector_regression_beats_a_line(spark, data_dir, tmp_path, cars):
     grid = models.svr_rbf_grid_search(spark, data_dir, tmp_path).toPandas()
     assert [row.relative_error <= KERNEL_TOLERANCE for row in reported(spark, tmp_path, "kernel_errors")] == [True] * 4
