@@ -1,8 +1,9 @@
 """Find and remove the byte strings that documents share, with suffix arrays and their common-prefix interval trees.
 
-``sharded_passages`` brings all copies of a string into one shard. Equal passages enter the shard's suffix array once
+``scan_in_rounds`` brings all copies of a string into one shard. Equal passages enter the shard's suffix array once
 for their first document and once for all others, however many those are. The tree's findings then go back to every
-document that holds the passage.
+document that holds the passage. Where a shard is scanned in parts, a window with an earlier copy in its own part is
+settled, so a string in a third of all documents leaves each part only once.
 """
 
 import hashlib
@@ -18,22 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Ragged
-from tablewright.llm.support.documents import join_by_document, unique_documents
-from tablewright.llm.support.hashing import text_bytes
+from tablewright.llm.support.documents import unique_documents
+from tablewright.llm.support.hashing import starts_window, text_bytes
 from tablewright.llm.support.parcels import Batches, bounded_batches, python_rows
-from tablewright.llm.support.passages import sharded_passages
+from tablewright.llm.support.passages import scan_in_rounds
 from tablewright.llm.support.suffix_array import IntervalTree
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import Workspace, lasting_table
 
-# Small shards share a suffix array, which changes no result because they have no window in common.
+# Small shards share a suffix array, which changes no result.
 _BYTES_PER_ARRAY = 2**17
 _BYTES_PER_TASK = 16 * 2**20
 _ROWS_PER_BATCH = 10_000
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_COPIED = f"digest binary, first_doc_id bigint, in_first {_SPANS}, in_others {_SPANS}"
+_COPIED = f"digest binary, first_doc_id bigint, in_first {_SPANS}, in_others {_SPANS}, open_starts {_SPANS}"
 _OCCURRENCES = "digest binary, repeat_id string, length bigint, offset bigint"
 _DEDUPLICATED = f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary"
 
@@ -42,6 +43,8 @@ class _Passage(NamedTuple):
     """A distinct passage, and the first and the last document that hold it."""
 
     shard: int
+    part: int
+    n_parts: int
     digest: bytes
     content: bytes
     first_doc_id: int
@@ -53,7 +56,7 @@ class _Scan:
 
     def __init__(self, passages: Sequence[_Passage], min_bytes: int):
         twinned = [passage for passage in passages if passage.last_doc_id != passage.first_doc_id]
-        self.passages = passages
+        self.passages, self.min_bytes = passages, min_bytes
         self.texts = Ragged.from_buffers([passage.content for passage in (*passages, *twinned)], np.uint8)
         self.doc_ids = np.array([*(one.first_doc_id for one in passages), *(one.last_doc_id for one in twinned)])
         self.tree = IntervalTree.of(self.texts, min_bytes)
@@ -74,18 +77,36 @@ class _Scan:
                         yield self.passages[place].digest, repeat_id, length, offset
 
     def copied_spans(self) -> Batches:
-        """Give the spans of each passage that repeat an earlier document: for its first document and for the others."""
+        """Give the spans of each passage that repeat an earlier document, for its first document and for the others.
+
+        In a shard of several parts, also give the ``open_starts`` of the windows that have no earlier copy here.
+        """
         positions = self.tree.positions
         lengths = self.tree.longest_earlier_repeats(self.doc_ids[self._places(positions)])
-        starts = positions[lengths > 0]
-        spans = _merged_spans(self.texts, self._places(starts), starts, starts + lengths[lengths > 0])
+        starts, ends = positions[lengths > 0], (positions + lengths)[lengths > 0]
+        spans = _merged_spans(self.texts, self._places(starts), starts, ends)
         has_twin = np.array([passage.last_doc_id != passage.first_doc_id for passage in self.passages])
-        yield pa.record_batch({
+        in_first, open_starts = spans[: len(has_twin)], self._open_starts(starts, ends)[: len(has_twin)]
+        report = pa.record_batch({
             "digest": [passage.digest for passage in self.passages],
             "first_doc_id": self.doc_ids[: len(has_twin)],
-            "in_first": spans.take(np.arange(len(has_twin))),
+            "in_first": in_first,
             "in_others": spans.take(pa.array(len(has_twin) + np.cumsum(has_twin) - 1, mask=~has_twin)),
+            "open_starts": open_starts,
         })
+        yield report.filter(has_twin | (np.add(in_first.value_lengths(), open_starts.value_lengths()) > 0))
+
+    def _open_starts(self, copied_starts: np.ndarray, copied_ends: np.ndarray) -> pa.ListArray:
+        is_divided = np.zeros(len(self.texts), bool)
+        is_divided[: len(self.passages)] = [passage.n_parts > 1 for passage in self.passages]
+        starts = np.zeros(0, np.int64)
+        if is_divided.any():
+            reach = np.zeros(len(self.texts.values), np.int64)
+            reach[copied_starts] = copied_ends
+            starts = np.flatnonzero(starts_window(self.texts, self.min_bytes))
+            is_open = np.maximum.accumulate(reach)[starts] < starts + self.min_bytes
+            starts = starts[is_open & np.repeat(is_divided, self.texts.sizes)[starts]]
+        return _merged_spans(self.texts, self._places(starts), starts, starts + 1)
 
     def _places(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.texts.offsets, positions, "right") - 1
@@ -104,7 +125,7 @@ def _merged_spans(texts: Ragged, places: np.ndarray, starts: np.ndarray, ends: n
 
 def _scan_shards(report: Callable[[_Scan], Batches], min_bytes: int, batches: Batches) -> Batches:
     waiting, n_bytes = [], 0
-    for _, shard in groupby(map(_Passage._make, python_rows(batches)), attrgetter("shard")):
+    for _, shard in groupby(map(_Passage._make, python_rows(batches)), attrgetter("shard", "part")):
         for passage in shard:
             waiting.append(passage)
             n_bytes += len(passage.content)
@@ -115,22 +136,24 @@ def _scan_shards(report: Callable[[_Scan], Batches], min_bytes: int, batches: Ba
         yield from report(_Scan(waiting, min_bytes))
 
 
-def _findings(
-    docs: DataFrame, min_bytes: int, report: Callable[[_Scan], Batches], schema: str, workspace: Workspace
+def _reports(
+    passages: DataFrame, min_bytes: int, report: Callable[[_Scan], Batches], schema: str, workspace: Workspace
 ) -> DataFrame:
-    """Scan all shards, and join what is reported of a passage to the ``doc_id`` and ``start`` of its copies."""
-    if min_bytes < 2:
-        raise ValueError(f"A repeat needs at least two bytes, not {min_bytes}")
-    passages = sharded_passages(docs, min_bytes, workspace)
-    n_partitions = shuffle_width(docs.sparkSession, passages.agg(F.sum("n_bytes")).first()[0] or 0, _BYTES_PER_TASK)
+    """Scan every part of every shard, and join what is reported of a passage to all its copies."""
+    n_bytes = passages.agg(F.sum("n_bytes")).first()[0] or 0
     reported = workspace.stage(
-        passages.groupBy("shard", "digest", "content")
+        passages.groupBy("shard", "part", "n_parts", "digest", "content")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .repartition(n_partitions, "shard")
-        .sortWithinPartitions("shard")
+        .repartition(shuffle_width(passages.sparkSession, n_bytes, _BYTES_PER_TASK), "shard", "part")
+        .sortWithinPartitions("shard", "part")
         .mapInArrow(partial(_scan_shards, report, min_bytes), schema)
     )
-    return join_lookup(passages.select("digest", "doc_id", "start"), reported, ["digest"])
+    return join_lookup(passages, reported, ["digest"])
+
+
+def _check_length(min_bytes: int) -> None:
+    if min_bytes < 2:
+        raise ValueError(f"A repeat needs at least two bytes, not {min_bytes}")
 
 
 def maximal_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -142,10 +165,16 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Returns ``repeat_id`` (the SHA-256 of the string), its ``length``, ``doc_id`` and the ``start`` byte, from 0.
     """
+    _check_length(min_bytes)
+
+    def scan(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_whole = F.col("n_parts") == 1
+        found = _reports(passages.where(is_whole), min_bytes, _Scan.occurrences, _OCCURRENCES, workspace)
+        found = found.select("repeat_id", "length", "doc_id", (F.col("start") + F.col("offset")).alias("start"))
+        return found, passages.where(~is_whole).select("doc_id", "start", "content")
+
     with Workspace(docs.sparkSession) as workspace:
-        found = _findings(unique_documents(docs), min_bytes, _Scan.occurrences, _OCCURRENCES, workspace)
-        start = F.col("start") + F.col("offset")
-        return lasting_table(found.select("repeat_id", "length", "doc_id", start.alias("start")))
+        return lasting_table(scan_in_rounds(unique_documents(docs), min_bytes, scan, workspace))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -160,17 +189,22 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         removed: the longest removed runs, ascending, each from byte ``start`` up to ``end``,
         kept: the remaining bytes. A run may end inside a character; ``make_valid_utf8`` turns them into text.
     """
+    _check_length(min_bytes)
+    start, end = ((F.col("start") + F.col(f"span.{name}")).alias(name) for name in ("start", "end"))
+
+    def scan(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found = _reports(passages, min_bytes, _Scan.copied_spans, _COPIED, workspace)
+        is_first = F.col("doc_id") == F.col("first_doc_id")
+        copied = found.withColumn("span", F.explode(F.when(is_first, F.col("in_first")).otherwise(F.col("in_others"))))
+        still_open = found.where(is_first & (F.col("n_parts") > 1)).withColumn("span", F.explode("open_starts"))
+        windows = F.expr(f"substr(content, int(span.start) + 1, int(span.end - span.start) + {min_bytes - 1})")
+        return copied.select("doc_id", start, end), still_open.select("doc_id", start, windows.alias("content"))
+
     docs = unique_documents(docs)
     with Workspace(docs.sparkSession) as workspace:
-        found = _findings(docs, min_bytes, _Scan.copied_spans, _COPIED, workspace)
-        own = F.when(F.col("doc_id") == F.col("first_doc_id"), F.col("in_first")).otherwise(F.col("in_others"))
-        bounds = [(F.col("start") + F.col(f"span.{name}")).alias(name) for name in ("start", "end")]
-        spans = lasting_table(
-            found.select("doc_id", "start", F.explode(own).alias("span"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct(*bounds)).alias("spans"))
-        )
-    return join_by_document(docs, spans, "left").mapInArrow(_cut_spans, _DEDUPLICATED)
+        spans = scan_in_rounds(docs, min_bytes, scan, workspace)
+        spans = lasting_table(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, _DEDUPLICATED)
 
 
 def _cut_spans(batches: Batches) -> Batches:

@@ -1,17 +1,18 @@
 """Cut a corpus into passages and deal them into small shards, so that all copies of a byte window share a shard.
 
-A window's *minimizer* is the smallest hash among its runs of half its length (Roberts et al., 2004). Equal windows
-have the same one, and neighbouring windows mostly do.
+A window's *minimizer* is the smallest hash among its runs of two thirds its length (Roberts et al., 2004). Equal
+windows have the same one, and neighbouring windows mostly do. Shorter runs would often be shared by chance.
 
 1. A window whose minimizer occurs in one document only has no copy in another, and is set aside.
 2. Any other goes to the shard of the first document with its minimizer. Consecutive windows travel as one passage,
    so a copied text arrives whole and beside its original.
-3. A shard that is too large is dealt out again by minimizer, and one that still is, by the window itself.
+3. A shard that is too large is scanned in parts. What they leave open is dealt out again by minimizer, and what is
+   open even then, by the window itself.
 
 Every step looks only at the window's bytes, so none can part two copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -27,7 +28,9 @@ from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
 from tablewright.operators.joins import join_lookup
 from tablewright.sources.scratch import Workspace
 
-BYTES_PER_SHARD = 2**20
+BYTES_PER_PART = 2**20
+
+Scan = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 _WINDOWS_AT_ONCE = 2**15
 _ROWS_PER_BATCH = 100_000
@@ -85,24 +88,31 @@ def _identified(passages: DataFrame) -> DataFrame:
     return passages.withColumns({"digest": F.unhex(F.md5("content")), "n_bytes": F.octet_length("content")})
 
 
-def sharded_passages(docs: DataFrame, length: int, workspace: Workspace) -> DataFrame:
-    """Return passages that hold, once each, all windows of ``length`` bytes that unique documents may share.
+def scan_in_rounds(docs: DataFrame, length: int, scan: Scan, workspace: Workspace) -> DataFrame:
+    """Hand ``scan`` all windows of ``length`` bytes that unique documents may share, and gather what it finds.
 
-    The columns are ``shard``, ``doc_id``, ``start``, ``content``, its ``digest`` and ``n_bytes``. The different
-    contents of a shard stay within ``BYTES_PER_SHARD``, unless they all repeat a single byte.
+    It gets passages with ``doc_id``, ``start``, ``content``, its ``digest`` and ``n_bytes``, their ``shard``, its
+    ``n_parts`` and their ``part``. The different contents of a part take about ``BYTES_PER_PART`` at most. It returns
+    its findings, and the ``doc_id``, ``start`` and ``content`` of whatever must still meet the other parts.
     """
-    passages, settled = _by_first_holder(docs, length, workspace), []
-    for seed_length in (length // 2, length):
-        sizes = passages.select("shard", "digest", "n_bytes").distinct().groupBy("shard").agg(F.sum("n_bytes"))
-        crowded = workspace.stage(sizes.toDF("shard", "load").where(F.col("load") > BYTES_PER_SHARD))
+    passages, findings = _by_first_holder(docs, length, workspace), []
+    for seed_length in (_seed_length(length), length):
+        n_parts = F.ceil(F.sum("n_bytes") / BYTES_PER_PART).alias("n_parts")
+        sizes = passages.select("shard", "digest", "n_bytes").distinct().groupBy("shard").agg(n_parts)
+        crowded = workspace.stage(sizes.where(F.col("n_parts") > 1))
         if crowded.isEmpty():
             break
-        marked = join_lookup(passages, crowded, ["shard"], "left")
-        settled.append(marked.where(F.col("load").isNull()).drop("load"))
-        too_many = marked.where(F.col("load").isNotNull()).select("doc_id", "start", "content")
-        finer = too_many.mapInArrow(partial(_cut_again, length, seed_length), _PASSAGES)
+        marked = join_lookup(passages, crowded, ["shard"], "left").fillna({"n_parts": 1})
+        found, still_open = scan(marked.withColumn("part", F.pmod(F.xxhash64("digest"), "n_parts")))
+        findings.append(found)
+        finer = still_open.mapInArrow(partial(_cut_again, length, seed_length), _PASSAGES)
         passages = workspace.stage(_identified(finer))
-    return reduce(DataFrame.unionByName, settled, passages)
+    found, _ = scan(passages.withColumns({"n_parts": F.lit(1), "part": F.lit(0)}))
+    return reduce(DataFrame.union, findings, found)
+
+
+def _seed_length(length: int) -> int:
+    return 2 * length // 3
 
 
 def _cut_again(length: int, seed_length: int, batches: Batches) -> Batches:
@@ -115,20 +125,20 @@ def _cut_again(length: int, seed_length: int, batches: Batches) -> Batches:
 def _by_first_holder(docs: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     with Workspace(docs.sparkSession) as counting:
         blocks = Blocks.measured(counting.stage(text_blocks(docs)))
-        n_minimizers = blocks.size // (length // 4 + 1)
+        n_minimizers = 2 * blocks.size // (length - _seed_length(length) + 2)
         # Minimizers go by short keys. Two that share one only bring along a passage in which nothing repeats.
         key_mask = (1 << n_minimizers.bit_length() + _SPARE_KEY_BITS) - 1
 
         def entries_of(block: Columns) -> Columns:
             doc_ids, texts = open_block(block)
-            runs = _minimizer_runs(texts, length, length // 2)
+            runs = _minimizer_runs(texts, length, _seed_length(length))
             holders = doc_ids[_owners(texts, runs)]
             return [runs.keys & key_mask, holders, holders]
 
         def cut_out(_: int, block: Columns, values: Sequence[Columns]) -> Batches:
             doc_ids, texts = open_block(block)
             [[first_holders, is_shared]] = values
-            runs = _minimizer_runs(texts, length, length // 2)._replace(keys=first_holders)
+            runs = _minimizer_runs(texts, length, _seed_length(length))._replace(keys=first_holders)
             runs = _merged(_Runs(*(column[is_shared > 0] for column in runs)))
             return _as_passages(texts, doc_ids, np.zeros_like(doc_ids), runs, length)
 

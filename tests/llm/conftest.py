@@ -13,7 +13,7 @@ def tiny_tasks(monkeypatch):
         (sharded, "KEYS_PER_SHARD", 1_000),
         (tiles, "WEIGHT_PER_PART", 4_000),
         (signature_tree, "SETS_PER_LEAF", 3),
-        (passages, "BYTES_PER_SHARD", 400),
+        (passages, "BYTES_PER_PART", 400),
         (joins, "BROADCAST_BYTES", 0),
         (joins, "ROWS_PER_SALT", 20),
     ]:

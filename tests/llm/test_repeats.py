@@ -81,13 +81,15 @@ def test_removal_equals_comparing_all_windows(spark, tiny_tasks):
 
 
 def test_a_passage_of_many_documents_is_spread_over_small_shards(spark, tiny_tasks):
+    def pass_on_divided_shards(found):
+        return found.where("n_parts = 1").select("shard", "content"), found.where("n_parts > 1")
+
+    contents, docs = defaultdict(set), unique_documents(documents(spark, crowded_corpus()))
     with Workspace(spark) as workspace:
-        found = passages.sharded_passages(unique_documents(documents(spark, crowded_corpus())), 50, workspace).collect()
-    contents = defaultdict(set)
-    for passage in found:
-        if len(set(passage.content)) > 1:
-            contents[passage.shard].add(passage.content)
-    assert max(sum(map(len, own)) for own in contents.values()) <= passages.BYTES_PER_SHARD
+        for shard, content in passages.scan_in_rounds(docs, 50, pass_on_divided_shards, workspace).collect():
+            if len(set(content)) > 1:
+                contents[shard].add(content)
+    assert max(sum(map(len, own)) for own in contents.values()) <= passages.BYTES_PER_PART
 
 
 def test_repeat_groups_list_every_occurrence(spark):
