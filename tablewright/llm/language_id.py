@@ -28,6 +28,7 @@ MAX_LANGUAGES = 1_000
 MAX_ORDER = 6
 
 _BITS_PER_BYTE = 8
+_TEXTS_PER_SHARE = 8
 _PREDICTIONS = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
 
 
@@ -113,8 +114,10 @@ class LanguageIdentifier:
             raise ValueError(f"Found {n_languages} different values of lang; at most {MAX_LANGUAGES} can be learned")
         sample = hash_sample_per_group(labelled.where(F.col("text") != ""), ["lang"], "doc_id", documents_per_language)
         size = F.octet_length("text")
-        bytes_before = F.sum(size).over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")) - size
-        sample = sample.withColumn("bytes_before", bytes_before)
+        # A text that alone would fill much of its language's share comes last.
+        is_bulky = size > training_bytes / max(n_languages, 1) / _TEXTS_PER_SHARE
+        in_turn = Window.partitionBy("lang").orderBy(is_bulky, F.xxhash64("doc_id"), "doc_id")
+        sample = sample.withColumn("bytes_before", F.sum(size).over(in_turn) - size)
         sample = sample.where(F.col("bytes_before") * n_languages < training_bytes)
 
         def count_grams(batches: Batches) -> Batches:

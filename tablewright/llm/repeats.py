@@ -1,6 +1,6 @@
 """Find and remove the byte strings that documents share, with suffix arrays and their common-prefix interval trees.
 
-``scan_in_rounds`` brings all copies of a string into one shard. Equal passages enter the shard's suffix array once
+``scan_passages`` brings all copies of a string into one shard. Equal passages enter the shard's suffix array once
 for their first document and once for all others, however many those are. The tree's findings then go back to every
 document that holds the passage. Where a shard is scanned in parts, a window with an earlier copy in its own part is
 settled, so a string in a third of all documents leaves each part only once.
@@ -22,7 +22,7 @@ from tablewright.llm.support.arrays import Ragged
 from tablewright.llm.support.documents import unique_documents
 from tablewright.llm.support.hashing import starts_window, text_bytes
 from tablewright.llm.support.parcels import Batches, bounded_batches, python_rows
-from tablewright.llm.support.passages import scan_in_rounds
+from tablewright.llm.support.passages import scan_passages
 from tablewright.llm.support.suffix_array import IntervalTree
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.partitioning import shuffle_width
@@ -174,7 +174,7 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         return found, passages.where(~is_whole).select("doc_id", "start", "content")
 
     with Workspace(docs.sparkSession) as workspace:
-        return lasting_table(scan_in_rounds(unique_documents(docs), min_bytes, scan, workspace))
+        return lasting_table(scan_passages(unique_documents(docs), min_bytes, scan, workspace))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -202,7 +202,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     docs = unique_documents(docs)
     with Workspace(docs.sparkSession) as workspace:
-        spans = scan_in_rounds(docs, min_bytes, scan, workspace)
+        spans = scan_passages(docs, min_bytes, scan, workspace)
         spans = lasting_table(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, _DEDUPLICATED)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.support.arrays import Columns, Ragged, starts_run
+from tablewright.llm.support.arrays import Columns, Ragged, places_in_runs, starts_run
 from tablewright.llm.support.hashing import scramble, starts_window, text_bytes, window_hashes
 from tablewright.llm.support.parcels import Batches, bounded_batches, open_block, text_blocks
 from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
@@ -29,6 +29,7 @@ from tablewright.operators.joins import join_lookup
 from tablewright.sources.scratch import Workspace
 
 BYTES_PER_PART = 2**20
+WINDOWS_PER_PASSAGE = 2**17
 
 Scan = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -71,8 +72,17 @@ def _owners(texts: Ragged, runs: _Runs) -> np.ndarray:
     return Ragged(runs.starts, np.searchsorted(runs.starts, texts.offsets)).owners()
 
 
+def _shortened(runs: _Runs) -> _Runs:
+    """Cut runs into lengths of ``WINDOWS_PER_PASSAGE``, so that no single passage overfills a part."""
+    n_pieces = (runs.ends - runs.starts - 1) // WINDOWS_PER_PASSAGE + 1
+    starts, ends, keys = (np.repeat(values, n_pieces) for values in runs)
+    starts += places_in_runs(n_pieces) * WINDOWS_PER_PASSAGE
+    return _Runs(starts, np.minimum(starts + WINDOWS_PER_PASSAGE, ends), keys)
+
+
 def _as_passages(texts: Ragged, doc_ids: np.ndarray, origins: np.ndarray, runs: _Runs, length: int) -> Batches:
     """Make a row of each run; text ``i`` begins at byte ``origins[i]`` of its document."""
+    runs = _shortened(runs)
     content, owners = texts.values.tobytes(), _owners(texts, runs)
     for first in range(0, len(owners), _ROWS_PER_BATCH):
         owner, starts, ends, keys = (values[first : first + _ROWS_PER_BATCH] for values in (owners, *runs))
@@ -88,7 +98,7 @@ def _identified(passages: DataFrame) -> DataFrame:
     return passages.withColumns({"digest": F.unhex(F.md5("content")), "n_bytes": F.octet_length("content")})
 
 
-def scan_in_rounds(docs: DataFrame, length: int, scan: Scan, workspace: Workspace) -> DataFrame:
+def scan_passages(docs: DataFrame, length: int, scan: Scan, workspace: Workspace) -> DataFrame:
     """Hand ``scan`` all windows of ``length`` bytes that unique documents may share, and gather what it finds.
 
     It gets passages with ``doc_id``, ``start``, ``content``, its ``digest`` and ``n_bytes``, their ``shard``, its

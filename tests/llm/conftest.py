@@ -14,6 +14,7 @@ def tiny_tasks(monkeypatch):
         (tiles, "WEIGHT_PER_PART", 4_000),
         (signature_tree, "SETS_PER_LEAF", 3),
         (passages, "BYTES_PER_PART", 400),
+        (passages, "WINDOWS_PER_PASSAGE", 200),
         (joins, "BROADCAST_BYTES", 0),
         (joins, "ROWS_PER_SALT", 20),
     ]:

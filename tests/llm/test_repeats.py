@@ -86,7 +86,7 @@ def test_a_passage_of_many_documents_is_spread_over_small_shards(spark, tiny_tas
 
     contents, docs = defaultdict(set), unique_documents(documents(spark, crowded_corpus()))
     with Workspace(spark) as workspace:
-        for shard, content in passages.scan_in_rounds(docs, 50, pass_on_divided_shards, workspace).collect():
+        for shard, content in passages.scan_passages(docs, 50, pass_on_divided_shards, workspace).collect():
             if len(set(content)) > 1:
                 contents[shard].add(content)
     assert max(sum(map(len, own)) for own in contents.values()) <= passages.BYTES_PER_PART
