@@ -162,15 +162,15 @@ class KernelFeatures:
 def fit_kernel_features(
     training: TrainingSet, kernel: Kernel, tolerance: float = KERNEL_TOLERANCE, seed: int = 42
 ) -> KernelFeatures:
-    """Draw landmarks from all training rows, round by round, until the kernel's error is within ``tolerance``.
+    """Draw landmarks from all training rows, batch by batch, until the kernel's error is within ``tolerance``.
 
     A row is drawn in proportion to what is unexplained of it (Chen, Epperly, Tropp and Webber, 2022), by a hash of its
     id, so the result does not depend on partitioning. Raises ``ConvergenceError`` if the tolerance is out of reach.
     """
     mapping = KernelFeatures(kernel, training.sample[:0], np.zeros((0, 0)))
-    for round_seed in count(seed << 16):
+    for batch_seed in count(seed << 16):
         size_before = mapping.size
-        mapping = mapping.extended(_draw(training, mapping, max(_SMALLEST_DRAW, size_before // 4), round_seed))
+        mapping = mapping.extended(_draw(training, mapping, max(_SMALLEST_DRAW, size_before // 4), batch_seed))
         has_grown = mapping.size > size_before
         error = _relative_error(training, mapping)
         if error <= tolerance and (error <= NEGLIGIBLE_ERROR or mapping.size >= CHEAP_LANDMARKS or not has_grown):
