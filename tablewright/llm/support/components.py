@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import join_lookup
 from tablewright.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Given edges as two id columns, return ``node`` and ``root``, the smallest id that the node can reach.
 
-    Roots get no row. The rounds grow with the logarithm of a component's size, and each ends in a stored table.
-    A node's edges are only ever reduced to their minimum and joined, so Spark can split those of a hub.
+    Roots get no row. The steps grow with the logarithm of a component's size, and each ends in a stored table.
+    A node's edges are only ever reduced to their minimum and looked up, so those of a hub stay spread out.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = workspace.stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = workspace.stage(_small_star(workspace.stage(_large_star(edges))))
+        edges = workspace.stage(_small_star(_large_star(edges, workspace), workspace))
     return edges
 
 
@@ -27,18 +28,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return not tangled.agg(F.bool_or("is_tangled")).first()[0]
 
 
-def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root")).toDF(name, "smallest")
+def _smallest_neighbours(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    return workspace.stage(edges.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Hand the larger neighbours of each node over to its smallest one."""
-    moved = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
+    moved = join_lookup(edges, _smallest_neighbours(edges, workspace).toDF("root", "smallest"), ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    smallest = _smallest_neighbours(edges, "node")
-    neighbours = edges.join(smallest, "node").where(F.col("root") != F.col("smallest")).select("root", "smallest")
-    return smallest.union(neighbours).toDF("node", "root").distinct()
+    smallest = _smallest_neighbours(edges, workspace)
+    neighbours = join_lookup(edges, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
+    return smallest.union(neighbours.select("root", "smallest")).toDF("node", "root").distinct()
