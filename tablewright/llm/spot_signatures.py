@@ -5,7 +5,7 @@ together with the chain of content words after it, so a fingerprint describes th
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import quoted
 from tablewright.llm.support.arrays import Ragged, places_in_runs
 from tablewright.llm.support.hashing import WHITESPACE, hash_rows, text_bytes, word_hashes
 from tablewright.llm.support.parcels import bounded_batches
@@ -76,58 +77,80 @@ def _hashed(words: Sequence[str]) -> np.ndarray:
     return word_hashes(text_bytes(pa.array(words, pa.string())), _SEPARATORS).values
 
 
-def fingerprint(text: Column, recipe: SpotSignatures = SpotSignatures()) -> Column:
-    """Return the distinct signatures of a whole text, as 16 hex digits each. Equal texts give equal strings."""
+def _hex_digits(sets: Ragged) -> pa.Array:
+    return pa.array(map(bytes.hex, Ragged(sets.values.astype(_SIGNATURE), sets.offsets).to_buffers()), pa.string())
 
-    @F.arrow_udf("string")
-    def spot_fingerprint(texts: pa.Array) -> pa.Array:
-        parts = []
-        for batch in bounded_batches([pa.record_batch({"text": texts})], "text"):
-            sets = recipe.sets_of(text_bytes(batch["text"]))
-            buffers = Ragged(sets.values.astype(_SIGNATURE), sets.offsets).to_buffers()
-            parts.append(pa.array(map(bytes.hex, buffers), pa.string()))
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
 
-    return spot_fingerprint(text)
+def _pruned_jaccard(one: np.ndarray, other: np.ndarray, at_least: float = 0.0) -> float:
+    """Return the similarity of two sets, or 0 if it is below ``at_least``, which their lengths alone may show."""
+    shorter, longer = sorted((len(one), len(other)))
+    if longer == 0:
+        return 1.0
+    if shorter / longer < at_least:
+        return 0.0
+    overlap = len(np.intersect1d(one, other, assume_unique=True))
+    similarity = overlap / (shorter + longer - overlap)
+    return similarity if similarity >= at_least else 0.0
 
 
-def near_duplicates(
-    docs: DataFrame, recipe: SpotSignatures = SpotSignatures(), similarity: float = 0.8, count_links: bool = True
-) -> DataFrame:
-    """Link every two documents whose signature sets have a Jaccard similarity of at least ``similarity``.
+def compared_fingerprints(texts: Mapping[str, Column], recipe: SpotSignatures = SpotSignatures()) -> Column:
+    """Fingerprint several texts of a row in one step, and compare each with the first.
 
-    Returns ``doc_id``, ``n_signatures``, ``component_id`` (the smallest id that links lead to) and, with
-    ``count_links``, ``n_links``. A document without signatures links with nothing. Rows count as in
-    ``unique_documents``, and an empty table gives an empty result.
+    Returns a struct with, per name, the text's ``fingerprint`` and its ``likeness``.
     """
-    linked = link_sets(docs, recipe.sets_of, link_by_length_partitions, similarity, count_links)
-    return linked.withColumnRenamed("set_size", "n_signatures")
+    names = list(texts)
+    fields = ", ".join(f"{quoted(name)}: struct<fingerprint: string, likeness: double>" for name in names)
+
+    def describe(first: Ragged, sets: Ragged) -> pa.Array:
+        alike = [_pruned_jaccard(first[place], sets[place]) for place in range(len(sets))]
+        return pa.StructArray.from_arrays([_hex_digits(sets), alike], ["fingerprint", "likeness"])
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def spot_fingerprints(*columns: pa.Array) -> pa.Array:
+        parts = []
+        for batch in bounded_batches([pa.record_batch(list(columns), names)], *names):
+            sets = [recipe.sets_of(text_bytes(values)) for values in batch.columns]
+            parts.append(pa.StructArray.from_arrays([describe(sets[0], own) for own in sets], names))
+        return pa.concat_arrays(parts)
+
+    return spot_fingerprints(*texts.values())
+
+
+def fingerprint(text: Column, recipe: SpotSignatures = SpotSignatures()) -> Column:
+    """Return the distinct signatures of a whole text, as 16 hex digits each. Equal texts give equal strings."""
+    return compared_fingerprints({"text": text}, recipe)["text"]["fingerprint"]
 
 
 def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
-    """Return the Jaccard similarity of two fingerprints, or 0 if it is below ``at_least``.
+    """Return the Jaccard similarity of two stored fingerprints, or 0 if it is below ``at_least``.
 
     Pairs whose lengths alone rule that out are not compared. Two empty fingerprints have likeness 1; null is empty.
     """
 
-    def compare(*fingerprints: str | None) -> float:
-        shorter, longer = sorted((fingerprint or "" for fingerprint in fingerprints), key=len)
-        if shorter == longer:
-            return 1.0
-        if len(shorter) / len(longer) < at_least:
-            return 0.0
-        signatures = np.sort(np.frombuffer(bytes.fromhex(shorter + longer), np.int64))
-        overlap = np.count_nonzero(signatures[1:] == signatures[:-1])
-        similarity = overlap / (len(signatures) - overlap)
-        return similarity if similarity >= at_least else 0.0
+    def signatures(digits: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(bytes.fromhex(digits.as_py() or ""), np.int64)
 
     @F.arrow_udf("double")
     def fingerprint_likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(ones, others, strict=True)], pa.float64())
+        pairs = zip(map(signatures, ones), map(signatures, others), strict=True)
+        return pa.array([_pruned_jaccard(*pair, at_least) for pair in pairs], pa.float64())
 
     return fingerprint_likeness(one, other)
 
 
+def near_duplicates(
+    docs: DataFrame, recipe: SpotSignatures = SpotSignatures(), similarity: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """Link every two documents whose signature sets have a Jaccard similarity of at least ``similarity``.
+
+    Returns ``doc_id``, ``n_signatures``, ``component_id`` (the smallest id that links lead to) and, with
+    ``count_links``, ``n_links``. A document without signatures links with nothing. Rows count as in
+    ``unique_documents``, and an empty table gives an empty result.
+    """
+    linked = link_sets(docs, recipe.sets_of, link_by_length_partitions, similarity, count_links)
+    return linked.withColumnRenamed("set_size", "n_signatures")
+
+
 def link_by_length_partitions(sets: Ragged, undecided: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Mark those of the ``undecided`` pairs of non-empty sets that reach the Jaccard ``threshold``.
 
