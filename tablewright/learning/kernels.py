@@ -32,6 +32,7 @@ FEASIBLE_LANDMARKS = 8_192
 
 _SMALLEST_DRAW = 64
 _ERROR_PROBES = 1_024
+_STANDARD_ERRORS = 3
 # A row of which no more than this share is unexplained would add only rounding noise.
 _NOISE_SHARE = 1e-8
 
@@ -203,20 +204,24 @@ def _draw(training: TrainingSet, mapping: KernelFeatures, n_draws: int, seed: in
 
 
 def _relative_error(training: TrainingSet, mapping: KernelFeatures) -> float:
-    """Estimate the error from all rows of the kernel matrix and a uniform sample of its columns."""
+    """Estimate the error from all rows of the kernel matrix and a uniform sample of its columns, on the safe side."""
     probes = training.sample[:_ERROR_PROBES]
     mapped = mapping(probes)
     to_probes = mapping.whitening @ mapped.T
     kernel, landmarks = mapping.kernel, mapping.landmarks
 
     def squared_sums(rows: np.ndarray, *_: np.ndarray) -> np.ndarray:
-        sums = np.zeros(2)
+        sums = np.zeros((2, len(probes)))
         for part in cache_sized_parts(len(rows)):
             exact = kernel(rows[part], probes)
             missed = exact - kernel(rows[part], landmarks) @ to_probes
-            sums += np.vdot(missed, missed), np.vdot(exact, exact)
+            sums += [np.einsum("ij,ij->j", entries, entries) for entries in (missed, exact)]
         return sums
 
-    missed, whole = training.blocks.sum(squared_sums, (2,))
-    off_diagonal = max(missed - np.square(mapping.unexplained(probes, mapped)).sum(), 0.0)
-    return math.sqrt(off_diagonal / whole) if whole else 0.0
+    missed, whole = training.blocks.sum(squared_sums, (2, len(probes)))
+    if not whole.any():
+        return 0.0
+    off_diagonal = np.maximum(missed - np.square(mapping.unexplained(probes, mapped)), 0)
+    share = off_diagonal.sum() / whole.sum()
+    doubt = np.linalg.norm(off_diagonal - share * whole) / whole.sum() * math.sqrt(1 - len(probes) / training.n_rows)
+    return math.sqrt(share + _STANDARD_ERRORS * doubt)

@@ -43,6 +43,7 @@ def test_landmarks_are_drawn_from_all_rows_until_the_tolerance_is_met(spark, mon
     np.fill_diagonal(approximate, 1)
     assert mapping.size > 300 and mapping.error <= 0.02 and np.array_equal(mapping.landmarks, again.landmarks)
     assert mapping.error == pytest.approx(np.linalg.norm(exact - approximate) / np.linalg.norm(exact), rel=0.15)
+    assert np.linalg.norm(exact - approximate) <= 0.02 * np.linalg.norm(exact)
 
 
 def test_a_kernel_beyond_reach_is_refused(spark, monkeypatch):

@@ -110,7 +110,7 @@ def test_the_report_folder_holds_the_charts_and_maps(spark, data_dir, database,
         "strong_correlations": sql.STRONG_CORRELATIONS,
         "histograms": sql.HISTOGRAMS,
         "scatter_points": sql.SCATTER_PAIRS,
-        "box_statistics": sql.BOX_STATS,
+        "box_statistics": f"SELECT 'electric_range' AS column_name, * FROM ({sql.BOX_STATS})",
     }
     for name, statement in statements.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), database, statement)
