@@ -23,7 +23,7 @@ from tablewright.learning.trees import scramble
 from tablewright.sources.frames import small_frame
 
 # The error allowed in the training rows' kernel matrix, as a share of its Frobenius norm.
-KERNEL_TOLERANCE = 0.15
+KERNEL_TOLERANCE = 0.2
 # Fewer landmarks than this cost little, so they are accepted only if their error is negligible.
 CHEAP_LANDMARKS = 384
 NEGLIGIBLE_ERROR = 1e-5
