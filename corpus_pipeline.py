@@ -23,9 +23,10 @@ from tablewright.session import build_session
 from tablewright.sources.scratch import Workspace, lasting_table
 
 METADATA = ("lang", "source", "n_chars")
-# A language is accepted if it is likelier than all others together, and its model makes the text shorter.
-MIN_LANGUAGE_SCORE = 0.5
-MAX_BITS_PER_BYTE = 8.0
+# A language is accepted if it is about twice as likely as all others together, and its model fits the text.
+# Prose takes two to three bits per byte; strings of digits and symbols take five or more.
+MIN_LANGUAGE_SCORE = 0.65
+MAX_BITS_PER_BYTE = 5.0
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
