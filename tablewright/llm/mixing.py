@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.support.documents import join_by_document, unique_documents
+from tablewright.llm.support.documents import unique_documents
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.ordered import OrderedRows
 from tablewright.operators.partitioning import shuffle_width
@@ -63,7 +63,8 @@ class Mix:
         words = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0)
         stretch = F.slice("words", F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
         return (
-            join_by_document(unique_documents(docs, "source"), per_document)
+            unique_documents(docs, "source")
+            .join(per_document, "doc_id")
             .withColumn("words", words)
             .select("doc_id", "source", "words", F.inline("pieces"))
             .select(*self.pieces.columns, F.array_join(stretch, "").alias("text"))
