@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.support.arrays import Grouping, Ragged, find_sorted
 from tablewright.llm.support.documents import unique_documents
 from tablewright.llm.support.hashing import lanes, starts_window, text_bytes
-from tablewright.llm.support.parcels import Batches, bounded_batches
+from tablewright.llm.support.parcels import Batches, bounded_batches, map_batches
 from tablewright.operators.sampling import hash_sample_per_group
 from tablewright.sources.outputs import load_parameters, save_parameters
 
@@ -129,7 +129,7 @@ class LanguageIdentifier:
 
         counts = (
             sample.select(F.col("lang").cast("string"), "text")
-            .mapInArrow(count_grams, "lang string, gram bigint, n bigint")
+            .transform(map_batches, count_grams, "lang string, gram bigint, n bigint")
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
             .toArrow()
@@ -170,7 +170,7 @@ class LanguageIdentifier:
             return (_predictions(trees, batch) for batch in bounded_batches(batches, "text"))
 
         with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-        return unique_documents(docs).select("doc_id", with_letters.alias("text")).mapInArrow(run, _PREDICTIONS)
+        return map_batches(unique_documents(docs).select("doc_id", with_letters.alias("text")), run, _PREDICTIONS)
 
 
 def text_code_lengths(trees: Sequence[ContextTree], texts: Ragged) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import with_columns_once
 from tablewright.llm.support.documents import join_by_document, unique_documents
-from tablewright.llm.support.parcels import Batches, python_rows
+from tablewright.llm.support.parcels import Batches, map_batches, python_rows
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import Workspace, lasting_table
@@ -138,7 +138,7 @@ def _mined(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .repartition(shuffle_width(distinct_lines.sparkSession, distinct_lines.count(), 50_000), "leaf", "part")
         .sortWithinPartitions("leaf", "part", F.desc("count"), "line_id")
         .select("leaf", "part", "line_id", "line")
-        .mapInArrow(mine, "line_id bigint, template string")
+        .transform(map_batches, mine, "line_id bigint, template string")
         .withColumn("template_id", F.xxhash64("template"))
     )
 

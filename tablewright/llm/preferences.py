@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tablewright.functions.columns import require_columns
-from tablewright.llm.support.parcels import Batches
+from tablewright.llm.support.parcels import Batches, map_batches
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import checkpoint
@@ -115,7 +115,7 @@ def format_preferences(
         yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    return _sections(turns, checkpoint(_divergences(turns, template))).mapInArrow(render, _PAIRS)
+    return _sections(turns, checkpoint(_divergences(turns, template))).transform(map_batches, render, _PAIRS)
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:

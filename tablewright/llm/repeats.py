@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.support.arrays import Ragged
 from tablewright.llm.support.documents import unique_documents
 from tablewright.llm.support.hashing import starts_window, text_bytes
-from tablewright.llm.support.parcels import Batches, bounded_batches, python_rows
+from tablewright.llm.support.parcels import Batches, bounded_batches, map_batches, python_rows
 from tablewright.llm.support.passages import scan_passages
 from tablewright.llm.support.suffix_array import IntervalTree
 from tablewright.operators.joins import join_lookup
@@ -146,7 +146,7 @@ def _reports(
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
         .repartition(shuffle_width(passages.sparkSession, n_bytes, _BYTES_PER_TASK), "shard", "part")
         .sortWithinPartitions("shard", "part")
-        .mapInArrow(partial(_scan_shards, report, min_bytes), schema)
+        .transform(map_batches, partial(_scan_shards, report, min_bytes), schema)
     )
     return join_lookup(passages, reported, ["digest"])
 
@@ -204,7 +204,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         spans = scan_passages(docs, min_bytes, scan, workspace)
         spans = lasting_table(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, _DEDUPLICATED)
+    return docs.join(spans, "doc_id", "left").transform(map_batches, _cut_spans, _DEDUPLICATED)
 
 
 def _cut_spans(batches: Batches) -> Batches:

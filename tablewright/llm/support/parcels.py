@@ -5,7 +5,9 @@ entries as compressed columns, at a few bytes each. A table of parcels has the c
 Spark partitions, sorts and spills it like any other.
 """
 
+import ctypes
 import struct
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -99,6 +101,21 @@ def in_portions(parcels: Iterable[Columns]) -> Iterator[list[np.ndarray]]:
         yield joined(waiting)
 
 
+def map_batches(df: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, but each task ends by giving its free memory back.
+
+    Python workers stay alive between tasks, and would keep their peak size beside whatever the executor does next.
+    """
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    return df.mapInArrow(run_and_release, schema)
+
+
 def python_rows(batches: Batches) -> Iterator[tuple]:
     """Go through Arrow batches row by row; meant for rows that each stand for much work."""
     for batch in batches:
@@ -112,7 +129,7 @@ def map_parcels(parcels: DataFrame, work: Callable[[int, Columns], Batches], sch
         for address, parcel in python_rows(batches):
             yield from work(address, unpack(parcel))
 
-    return parcels.select("address", "parcel").mapInArrow(run, schema)
+    return map_batches(parcels.select("address", "parcel"), run, schema)
 
 
 def per_address(
@@ -129,7 +146,7 @@ def per_address(
 
     numbered = (table.select("address", F.lit(no).alias("table_no"), "parcel") for no, table in enumerate(tables))
     together = reduce(DataFrame.union, numbered).repartition(n_partitions, "address")
-    return together.sortWithinPartitions("address", "table_no").mapInArrow(run, schema)
+    return together.sortWithinPartitions("address", "table_no").transform(map_batches, run, schema)
 
 
 @dataclass(frozen=True)
@@ -205,7 +222,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             doc_ids, texts = batch["doc_id"].to_numpy(), text_bytes(batch["text"])
             yield parcel_row(doc_ids[0], [doc_ids, texts.values, texts.offsets], size=len(texts.values))
 
-    return docs.select("doc_id", "text").mapInArrow(run, BLOCKS)
+    return map_batches(docs.select("doc_id", "text"), run, BLOCKS)
 
 
 def open_block(block: Columns) -> tuple[np.ndarray, Ragged]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Columns, Ragged, places_in_runs, starts_run
 from tablewright.llm.support.hashing import scramble, starts_window, text_bytes, window_hashes
-from tablewright.llm.support.parcels import Batches, bounded_batches, open_block, text_blocks
+from tablewright.llm.support.parcels import Batches, bounded_batches, map_batches, open_block, text_blocks
 from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
 from tablewright.operators.joins import join_lookup
 from tablewright.sources.scratch import Workspace
@@ -115,7 +115,7 @@ def scan_passages(docs: DataFrame, length: int, scan: Scan, workspace: Workspace
         marked = join_lookup(passages, crowded, ["shard"], "left").fillna({"n_parts": 1})
         found, still_open = scan(marked.withColumn("part", F.pmod(F.xxhash64("digest"), "n_parts")))
         findings.append(found)
-        finer = still_open.mapInArrow(partial(_cut_again, length, seed_length), _PASSAGES)
+        finer = map_batches(still_open, partial(_cut_again, length, seed_length), _PASSAGES)
         passages = workspace.stage(_identified(finer))
     found, _ = scan(passages.withColumns({"n_parts": F.lit(1), "part": F.lit(0)}))
     return reduce(DataFrame.union, findings, found)

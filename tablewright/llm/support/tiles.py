@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.support.arrays import Grouping, Ragged
 from tablewright.llm.support.documents import join_by_document
 from tablewright.llm.support.hashing import text_bytes
-from tablewright.llm.support.parcels import Batches, bounded_batches, python_rows
+from tablewright.llm.support.parcels import Batches, bounded_batches, map_batches, python_rows
 from tablewright.llm.support.prefixes import SetMaker
 from tablewright.operators.joins import join_lookup
 from tablewright.operators.partitioning import shuffle_width
@@ -134,7 +134,7 @@ def link_in_tiles(
     tile_key = _Member._fields[:3]
     travellers = join_by_document(docs, itineraries.drop("traffic"))
     return workspace.stage(
-        travellers.mapInArrow(with_tokens, f"{travellers.drop('text').schema.toDDL()}, tokens binary")
+        map_batches(travellers, with_tokens, f"{travellers.drop('text').schema.toDDL()}, tokens binary")
         .select("*", F.inline("visits"))
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({
@@ -146,7 +146,7 @@ def link_in_tiles(
         .select(*_Member._fields)
         .repartition(shuffle_width(docs.sparkSession, traffic), *tile_key)
         .sortWithinPartitions(*tile_key, "class_id")
-        .mapInArrow(link_tiles, _LINKS)
+        .transform(map_batches, link_tiles, _LINKS)
     )
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.support.arrays import Columns, Grouping
 from tablewright.llm.support.hashing import text_bytes, word_hashes
-from tablewright.llm.support.parcels import BLOCKS, PARCELS, Batches, bounded_batches, map_parcels, parcel_row
+from tablewright.llm.support.parcels import (
+    BLOCKS,
+    PARCELS,
+    Batches,
+    bounded_batches,
+    map_batches,
+    map_parcels,
+    parcel_row,
+)
 from tablewright.llm.support.sharded import Blocks, Layout, Lookup, ShardedTable
 from tablewright.operators.ordered import OrderedRows
 from tablewright.sources.outputs import load_parameters, save_parameters
@@ -39,7 +47,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
             block = [doc_ids, equal.group_numbers(), offsets, *equal.one_of_each([tokens])]
             yield parcel_row(doc_ids[0], block, size=len(tokens))
 
-    return docs.select("doc_id", "text").mapInArrow(run, BLOCKS)
+    return map_batches(docs.select("doc_id", "text"), run, BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -101,7 +109,7 @@ class Vocabulary:
             by_frequency = OrderedRows.by_sorting(words, ["count", "word"], descending=True)
             ranked = workspace.stage(by_frequency.with_row_numbers("word_id").result())
             steps = ranked.groupBy("count").agg(F.max("word_id").alias("last_id")).toArrow().sort_by("last_id")
-            ids = lasting_table(layout.combine(ranked.mapInArrow(as_contributions, PARCELS)))
+            ids = lasting_table(layout.combine(map_batches(ranked, as_contributions, PARCELS)))
         last_ids, counts = np.append(UNKNOWN, steps["last_id"].to_numpy()), np.append(0, steps["count"].to_numpy())
         return cls(ShardedTable(layout, ids, n_values=1), _word_counts(spark, last_ids, counts))
 
