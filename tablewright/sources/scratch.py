@@ -15,7 +15,9 @@ from tablewright.session import is_local, temporary_setting
 from tablewright.sources.paths import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+# Both the JVM and the Python worker keep the buffers of the largest batch that they have exchanged.
+_SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "16000000"
 _first_use = threading.Lock()
 
 
@@ -88,6 +90,7 @@ def lasting_table(df: DataFrame) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    with temporary_setting(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+    spark = df.sparkSession
+    with temporary_setting(spark, *_SHUFFLE_CLEANUP), temporary_setting(spark, *_SMALL_ARROW_BATCHES):
         df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
