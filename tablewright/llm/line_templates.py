@@ -29,6 +29,7 @@ LINES_PER_PART = 4_096
 _VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 _ROWS_PER_BATCH = 10_000
 _ANY = -1
+_FOUND = "doc_id", "line_no", "template", "n_documents", "first_doc_id"
 
 
 def _masked(line: Column) -> Column:
@@ -44,20 +45,29 @@ class TemplateTree:
     """How lines are parsed.
 
     A line joins a template when at least the share ``similarity`` of its tokens equal the template's. A template must
-    keep ``min_words`` plain words, and ``min_characters`` beside its wildcards, since shorter lines recur by chance.
+    keep ``min_words`` plain words, and ``min_characters`` beside its wildcards, or it would match unrelated lines.
+    A line with less is *terse*: it is its own template, word for word. Since such lines also recur by chance, it must
+    be in ``times_chance`` times as many texts as the frequencies of its words explain.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_words: int = 2
     min_characters: int = 15
+    times_chance: float = 10.0
 
     def leaf(self, tokens: Column) -> Column:
         """Identify the path of a line through the tree."""
         return F.xxhash64(F.size(tokens), _masked(F.array_join(F.slice(tokens, 1, self.leading_tokens), " ")))
 
+    def is_terse(self, masked: Column) -> Column:
+        """Tell whether a masked line says too little to stand for other lines."""
+        fixed = F.array_remove(F.split(masked, " "), WILDCARD)
+        n_words, n_characters = F.size(F.array_remove(fixed, FIELD)), F.length(F.array_join(fixed, " "))
+        return (n_words < self.min_words) | (n_characters < self.min_characters)
+
     def templates(self, lines: Sequence[str]) -> list[str | None]:
-        """Return the template of each masked line of a leaf, or None where it would say too little."""
+        """Return the template of each masked line of a leaf, or None for a terse line."""
         numbers = {}
         coded = np.array([[numbers.setdefault(token, len(numbers)) for token in line.split(" ")] for line in lines])
         names = [*numbers, WILDCARD]
@@ -86,6 +96,7 @@ class TemplateTree:
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), min_documents: int = 5) -> DataFrame:
     """List the lines whose template occurs in at least ``min_documents`` different texts.
 
+    Every line that is not blank is counted; a terse one must also recur far above chance, as ``TemplateTree`` says.
     Returns ``doc_id``, ``line_no`` (from 0), ``template``, its ``n_documents`` and the ``first_doc_id`` that holds it.
     """
     return _template_lines(unique_documents(docs), tree, min_documents)
@@ -94,28 +105,71 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), min_doc
 def _template_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.withColumn("text_id", F.xxhash64("text")).select("doc_id", "text_id", numbered)
-    lines = with_columns_once(lines, {"tokens": _tokens(F.col("line"))}).where(F.size("tokens") >= tree.min_words)
+    lines = with_columns_once(lines, {"tokens": _tokens(F.col("line"))}).where(F.size("tokens") > 0)
     with Workspace(docs.sparkSession) as workspace:
-        parsed = {"leaf": tree.leaf(F.col("tokens")), "line": F.array_join("tokens", " ")}
+        parsed = {"leaf": tree.leaf(F.col("tokens")), "line": F.array_join("tokens", " "), "n_tokens": F.size("tokens")}
         lines = workspace.stage(lines.withColumns(parsed).drop("tokens"))
         # Most lines of prose are nearly alone in their leaf, and need not be shuffled to learn that they stay.
         busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
         suspects = workspace.stage(
             join_lookup(lines, workspace.stage(busy_leaves), ["leaf"])
-            .withColumn("line", _masked(F.col("line")))
+            .withColumnRenamed("line", "wording")
+            .transform(with_columns_once, {"line": _masked(F.col("wording"))})
+            .withColumn("wording", F.when(tree.is_terse(F.col("line")), F.col("wording")))
             .withColumn("line_id", F.xxhash64("line"))
         )
         mined = workspace.stage(_mined(workspace.stage(suspects.groupBy("leaf", "line_id", "line").count()), tree))
         holders = suspects.select("doc_id", "text_id", "line_no", "line_id")
         holders = workspace.stage(join_lookup(holders, mined.drop("template"), ["line_id"]))
-        recurring = workspace.stage(
-            holders.groupBy("template_id")
-            .agg(F.count_distinct("text_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
-            .where(F.col("n_documents") >= min_documents)
-        )
+        recurring = workspace.stage(_recurring(holders, "template_id", min_documents))
         named = workspace.stage(join_lookup(mined.drop("line_id"), recurring, ["template_id"]).distinct())
-        found = join_lookup(holders, named, ["template_id"])
-        return lasting_table(found.select("doc_id", "line_no", "template", "n_documents", "first_doc_id"))
+        found = join_lookup(holders, named, ["template_id"]).select(*_FOUND)
+        terse = suspects.withColumnRenamed("wording", "template").where(F.col("template").isNotNull())
+        repeated = workspace.stage(_recurring(terse, "template", min_documents))
+        if not repeated.isEmpty():
+            unlikely = workspace.stage(_above_chance(repeated, lines, tree.times_chance, workspace))
+            found = found.union(join_lookup(terse, unlikely, ["template"]).select(*_FOUND))
+        return lasting_table(found)
+
+
+def _recurring(holders: DataFrame, key: str, min_documents: int) -> DataFrame:
+    return (
+        holders.groupBy(key)
+        .agg(F.count_distinct("text_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+        .where(F.col("n_documents") >= min_documents)
+    )
+
+
+def _above_chance(repeated: DataFrame, lines: DataFrame, times_chance: float, workspace: Workspace) -> DataFrame:
+    """Keep the ``repeated`` templates that are in at least ``times_chance`` times as many texts as expected.
+
+    The expectation is that all lines of a template's length draw their words from the rest of the corpus, regardless
+    of case and punctuation. Equal texts count once.
+    """
+
+    def words_of(line: str) -> Column:
+        return F.explode(F.split(F.regexp_replace(F.lower(line), r"\p{Punct}", ""), " ")).alias("word")
+
+    def counted(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+        keys = workspace.stage(wanted.select(key).distinct())
+        return workspace.stage(join_lookup(rows, keys, [key]).groupBy(key).agg(F.count("*").alias(name)))
+
+    originals = workspace.stage(lines.groupBy("text_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    lines = join_by_document(lines, originals).select(F.col("line").alias("template"), "n_tokens")
+    lengths = workspace.stage(lines.groupBy("n_tokens").agg(F.count("*").alias("n_lines")))
+    n_words = lengths.agg(F.sum(F.col("n_tokens") * F.col("n_lines"))).first()[0]
+    own = counted(lines, repeated, "template", "n_own").withColumn("n_tokens", F.size(F.split("template", " ")))
+    words = own.select("*", words_of("template")).groupBy(*own.columns, "word").count()
+    uses = counted(lines.select(words_of("template")), words, "word", "n_uses")
+    n_other_words = F.greatest(n_words - F.col("n_own") * F.col("n_tokens"), F.lit(1))
+    share = (F.col("n_uses") - F.col("n_own") * F.col("count")) / n_other_words
+    chances = workspace.stage(
+        join_lookup(join_lookup(words, uses, ["word"]), lengths, ["n_tokens"])
+        .groupBy("template")
+        .agg((F.max("n_lines") * F.product(F.pow(share, "count"))).alias("n_expected"))
+    )
+    judged = join_lookup(repeated, chances, ["template"])
+    return judged.where(F.col("n_documents") >= times_chance * F.col("n_expected")).drop("n_expected")
 
 
 def _mined(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:

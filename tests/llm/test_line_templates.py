@@ -7,7 +7,7 @@ from tests.llm.corpora import by_document, documents, numbered, prose
 
 
 def page(seed):
-    """A page made up for the test: prose on lines 1 and 4, boilerplate on lines 0, 3 and 5."""
+    """A page made up for the test: prose on lines 1 and 4, boilerplate on lines 0, 3, 5 and 6."""
     return "\n".join([
         f"Posted by {prose(seed, 1)} in the forum on {seed}.5.2020",
         prose(seed, 12),
@@ -37,7 +37,7 @@ def test_recurring_templates_go_and_everything_else_stays(spark, tiny_tasks, mon
     found = by_document(drop_template_lines(documents(spark, texts), other_columns=["lang"]))
     for no, text in texts.items():
         lines = text.split("\n") if text is not None else []
-        dropped = [0, 3, 5] if text in pages else [0] if text == "All rights reserved." else []
+        dropped = [0, 3, 5, 6] if text in pages else [0] if text == "All rights reserved." else []
         remaining = "\n".join(line for line_no, line in enumerate(lines) if line_no not in dropped)
         assert tuple(found.pop(no)) == (no, text and remaining, None, len(lines), dropped)
     assert not found
@@ -49,9 +49,20 @@ def test_templates_are_reported_from_the_least_number_of_texts_on(spark):
         (0, "Posted by <*> in the forum on <#>", 5, 3),
         (3, "Write to <#> for more", 5, 3),
         (5, "All rights reserved.", 5, 3),
+        (6, "Thank you.", 5, 3),
     }
 
 
+def test_terse_lines_go_unless_chance_explains_them(spark):
+    # Texts made up for the test: "de" is a third of the prose, and every text has a number of its own.
+    footer = ["Les.", "And ornd.", "Of, edti oner.", "Advertisement", "---", "2020"]
+    texts = {no: "\n".join([f"{prose(no, 200)} les and of{' de' * 100}", "De.", f"{no}", *footer]) for no in range(6)}
+    texts |= dict.fromkeys(range(10, 20), "Copied") | {no: prose(no, 8) for no in range(100, 200)}
+    found = by_document(drop_template_lines(documents(spark, texts)))
+    dropped = {no: row.dropped_lines for no, row in found.items() if row.dropped_lines}
+    assert dropped == dict.fromkeys(range(1, 6), [3, 4, 5, 6, 7, 8])
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, {}), keep_first=False).collect() == []
 
