@@ -5,9 +5,12 @@ template, whose tokens turn into wildcards where the line differs. Tokens with a
 variable from the start. So "Posted by Ann on 3 May" and "Posted by Bo on 12 May" are both "Posted by <*> on <#> May".
 """
 
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import with_columns_once
+from tablewright.llm.support.components import connected_components
 from tablewright.llm.support.documents import join_by_document, unique_documents
 from tablewright.llm.support.parcels import Batches, map_batches, python_rows
 from tablewright.operators.joins import join_lookup
@@ -23,12 +27,14 @@ from tablewright.operators.partitioning import shuffle_width
 from tablewright.sources.scratch import Workspace, lasting_table
 
 WILDCARD, FIELD = "<*>", "<#>"
-# A leaf with more different lines is mined in parts, whose equal templates are then merged.
+# A leaf with more different lines is split into parts that cannot share a template, which changes no result.
 LINES_PER_PART = 4_096
 
 _VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 _ROWS_PER_BATCH = 10_000
 _ANY = -1
+# Keeps a rounding error from raising the number of tokens that similar lines must share.
+_SLACK = 1e-6
 _FOUND = "doc_id", "line_no", "template", "n_documents", "first_doc_id"
 
 
@@ -72,15 +78,24 @@ class TemplateTree:
         coded = np.array([[numbers.setdefault(token, len(numbers)) for token in line.split(" ")] for line in lines])
         names = [*numbers, WILDCARD]
         templates, n_templates, chosen = np.empty_like(coded), 0, []
+        # A similar template differs in fewer places than this, so it holds one of that many rarest tokens of the line.
+        n_probes = coded.shape[1] - ceil(self.similarity * coded.shape[1] - _SLACK) + 1
+        index = defaultdict(lambda: array("i"))
         for line in coded:
-            n_equal = np.count_nonzero(templates[:n_templates] == line, axis=1)
-            best = n_equal.argmax() if n_templates else None
-            if best is not None and n_equal[best] / len(line) >= self.similarity:
+            keys = list(enumerate(line.tolist()))
+            known = sorted((key for key in keys if key in index), key=lambda key: len(index[key]))
+            probes = known[: max(0, n_probes - len(keys) + len(known))]
+            if probes and self._says_enough([names[number] for _, number in known]):
+                candidates = np.unique(np.concatenate([index[key] for key in probes]))
+                n_equal = np.count_nonzero(templates[candidates] == line, axis=1)
+                best, is_similar = candidates[n_equal.argmax()], n_equal.max() / len(line) >= self.similarity
                 merged = np.where(templates[best] == line, line, _ANY)
-                if self._says_enough([names[number] for number in merged]):
+                if is_similar and self._says_enough([names[number] for number in merged]):
                     templates[best] = merged
                     chosen.append(best)
                     continue
+            for key in keys:
+                index[key].append(n_templates)
             templates[n_templates] = line
             chosen.append(n_templates)
             n_templates += 1
@@ -118,7 +133,8 @@ def _template_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) ->
             .withColumn("wording", F.when(tree.is_terse(F.col("line")), F.col("wording")))
             .withColumn("line_id", F.xxhash64("line"))
         )
-        mined = workspace.stage(_mined(workspace.stage(suspects.groupBy("leaf", "line_id", "line").count()), tree))
+        distinct_lines = workspace.stage(suspects.groupBy("leaf", "n_tokens", "line_id", "line").count())
+        mined = workspace.stage(_mined(distinct_lines, tree, workspace))
         holders = suspects.select("doc_id", "text_id", "line_no", "line_id")
         holders = workspace.stage(join_lookup(holders, mined.drop("template"), ["line_id"]))
         recurring = workspace.stage(_recurring(holders, "template_id", min_documents))
@@ -172,7 +188,35 @@ def _above_chance(repeated: DataFrame, lines: DataFrame, times_chance: float, wo
     return judged.where(F.col("n_documents") >= times_chance * F.col("n_expected")).drop("n_expected")
 
 
-def _mined(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _with_parts(distinct_lines: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
+    """Add the ``part`` of each line within its leaf, so that mining the parts apart equals mining the leaf whole.
+
+    A line can only join a template if it is similar to the template's first line. Two similar lines still share a
+    token at some position after each has set aside its most common ones, one fewer than they must share. A part is
+    all lines that the remaining tokens connect, however many they are.
+    """
+    crowded = distinct_lines.groupBy("leaf").count().where(F.col("count") > LINES_PER_PART)
+    crowded = workspace.stage(crowded.select("leaf", F.lit(True).alias("is_crowded")))
+    if crowded.isEmpty():
+        return distinct_lines.withColumn("part", F.lit(0))
+    lines = join_lookup(distinct_lines, crowded, ["leaf"], "left")
+    tokens = lines.where("is_crowded").select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
+    tokens = tokens.select("line_id", "n_tokens", F.xxhash64("leaf", "position", "token").alias("key"))
+    shared = workspace.stage(tokens.groupBy("key").count().where(F.col("count") > 1))
+    n_rare = F.size("keys") - F.ceil(tree.similarity * F.col("n_tokens") - _SLACK).cast("int") + 1
+    rare = workspace.stage(
+        join_lookup(tokens, shared, ["key"])
+        .groupBy("line_id", "n_tokens")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("keys"))
+        .select("line_id", F.explode(F.slice("keys.key", 1, F.greatest(n_rare, F.lit(0)))).alias("key"))
+    )
+    first_holders = workspace.stage(rare.groupBy("key").agg(F.min("line_id").alias("first_line_id")))
+    roots = connected_components(join_lookup(rare, first_holders, ["key"]).drop("key"), workspace)
+    part = F.when(F.col("is_crowded"), F.coalesce("root", "line_id")).otherwise(0)
+    return join_lookup(lines, roots.toDF("line_id", "root"), ["line_id"], "left").withColumn("part", part)
+
+
+def _mined(distinct_lines: DataFrame, tree: TemplateTree, workspace: Workspace) -> DataFrame:
     """Map each ``line_id`` to its template. Lines enter a leaf by frequency, so the order of rows does not matter."""
 
     def assignments(batches: Batches) -> Iterator[tuple[int, str]]:
@@ -184,11 +228,8 @@ def _mined(distinct_lines: DataFrame, tree: TemplateTree) -> DataFrame:
         for rows in batched(assignments(batches), _ROWS_PER_BATCH):
             yield pa.record_batch([list(values) for values in zip(*rows, strict=True)], ["line_id", "template"])
 
-    n_parts = F.ceil(F.count("*") / LINES_PER_PART).alias("n_parts")
-    crowded = distinct_lines.groupBy("leaf").agg(n_parts).where(F.col("n_parts") > 1)
     return (
-        join_lookup(distinct_lines, crowded, ["leaf"], "left")
-        .withColumn("part", F.pmod("line_id", F.coalesce("n_parts", F.lit(1))))
+        _with_parts(distinct_lines, tree, workspace)
         .repartition(shuffle_width(distinct_lines.sparkSession, distinct_lines.count(), 50_000), "leaf", "part")
         .sortWithinPartitions("leaf", "part", F.desc("count"), "line_id")
         .select("leaf", "part", "line_id", "line")

@@ -63,6 +63,16 @@ def test_terse_lines_go_unless_chance_explains_them(spark):
     assert dropped == dict.fromkeys(range(1, 6), [3, 4, 5, 6, 7, 8])
 
 
+def test_splitting_a_crowded_leaf_changes_no_template(spark, monkeypatch):
+    # Bylines made up for the test, in one leaf with 200 lines of prose.
+    bylines = [f"Posted by {name} in the forum" for name in ("Ann", "Bo", "Cy", "Di", "Ed")]
+    docs = documents(spark, dict(enumerate([*bylines, *(f"Posted by {prose(seed, 4)}" for seed in range(200))])))
+    whole = sorted(template_lines(docs).collect())
+    monkeypatch.setattr(line_templates, "LINES_PER_PART", 4)
+    assert whole == [(no, 0, "Posted by <*> in the forum", 5, 0) for no in range(5)]
+    assert sorted(template_lines(docs).collect()) == whole
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, {}), keep_first=False).collect() == []
 
