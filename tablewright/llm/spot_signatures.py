@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
 from tablewright.llm.support.arrays import Ragged, places_in_runs
-from tablewright.llm.support.hashing import WHITESPACE, hash_rows, text_bytes, word_hashes
+from tablewright.llm.support.hashing import WHITESPACE, hash_rows, starts_window, text_bytes, word_hashes
 from tablewright.llm.support.parcels import bounded_batches
 from tablewright.llm.support.prefixes import are_alike, prefix_length
 from tablewright.llm.support.set_join import link_sets
@@ -45,23 +45,27 @@ class SpotSignatures:
     """The recipe for signatures: after each anchor, take every ``distance``-th content word, ``chain_length`` times.
 
     Words end at ASCII white space and punctuation, and A to Z are lower-cased. The end of a text cuts a chain short.
-    In a text without anchors every word serves as one, so only texts that are null or wordless have no signature.
+    Among any ``window`` consecutive words without an anchor, the first with the smallest hash serves as one, so such a
+    stretch keeps its signatures whatever changes elsewhere. In a text with neither an anchor nor a whole window every
+    word serves as one, so only texts that are null or wordless have no signature.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     stop_words: Sequence[str] = tuple(STOP_WORDS)
     chain_length: int = 3
     distance: int = 1
+    window: int = 20
 
     def __post_init__(self):
-        if min(self.chain_length, self.distance) < 1:
-            raise ValueError("The chain length and the distance must be at least 1")
+        if min(self.chain_length, self.distance, self.window) < 1:
+            raise ValueError("The chain length, the distance and the window must be at least 1")
 
     def sets_of(self, texts: Ragged) -> Ragged:
         """Return the sorted, distinct 64-bit signatures of each text."""
         words = word_hashes(texts, _SEPARATORS)
         is_anchor = np.isin(words.values, _hashed(self.anchors))
         is_content = ~is_anchor & ~np.isin(words.values, _hashed(self.stop_words))
+        is_anchor[_stand_ins(words, is_anchor, self.window)] = True
         is_anchor |= np.repeat(words.where(is_anchor).sizes == 0, words.sizes)
         spots, content = words.where(is_anchor), words.where(is_content)
         n_passed, ends = np.cumsum(is_content)[is_anchor], np.repeat(content.offsets[1:], spots.sizes)
@@ -73,6 +77,16 @@ class SpotSignatures:
         return Ragged(hash_rows(chain), spots.offsets).as_sets()
 
 
+def _stand_ins(words: Ragged, is_anchor: np.ndarray, window: int) -> np.ndarray:
+    """Return the place of the smallest hash in each run of ``window`` words of one text that holds no anchor."""
+    starts, n_before = np.flatnonzero(starts_window(words, window)), np.append(0, np.cumsum(is_anchor))
+    starts = starts[n_before[starts + window] == n_before[starts]]
+    smallest = starts
+    for step in range(1, window):
+        smallest = np.where(words.values[starts + step] < words.values[smallest], starts + step, smallest)
+    return smallest
+
+
 def _hashed(words: Sequence[str]) -> np.ndarray:
     return word_hashes(text_bytes(pa.array(words, pa.string())), _SEPARATORS).values
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.spot_signatures import ANCHORS, STOP_WORDS, SpotSignatures, fingerprint, likeness, near_duplicates
-from tablewright.llm.support.hashing import text_bytes
+from tablewright.llm.support.hashing import text_bytes, word_hashes
 from tests.llm.corpora import ODD_TEXTS, by_document, documents, edited, linked_by_brute_force, numbered, prose, words
 from tests.support import frame, rows_of
 
@@ -17,9 +17,13 @@ def article(seed, n_words):
     return " ".join(generator.choice([word, word, word, "the", "is", "of"]) for word in prose(seed, n_words).split())
 
 
-def signatures(text, chain_length=3, distance=1):
+def signatures(text, chain_length=3, distance=1, window=20):
     parts = words(text, f"[^ \t-\r{re.escape(string.punctuation)}]+")
-    spots = [place for place, word in enumerate(parts) if word in ANCHORS] or range(len(parts))
+    anchors = {place for place, word in enumerate(parts) if word in ANCHORS}
+    hashes = word_hashes(text_bytes(pa.array([" ".join(parts)]))).values
+    runs = (range(start, start + window) for start in range(len(parts) - window + 1))
+    stand_ins = {min(run, key=hashes.item) for run in runs if anchors.isdisjoint(run)}
+    spots = sorted(anchors | stand_ins) or range(len(parts))
     chains = ([word for word in parts[spot + 1 :] if word not in ANCHORS + STOP_WORDS] for spot in spots)
     return {(parts[spot], *chain[distance - 1 :: distance][:chain_length]) for spot, chain in zip(spots, chains)}
 
@@ -44,6 +48,16 @@ def test_signatures_match_a_plain_reading(chain_length, distance):
     assert [[len(a & b) for a in ours] for b in ours] == [[len(a & b) for a in theirs] for b in theirs]
 
 
+@pytest.mark.parametrize("n_words", [50, 300])
+def test_a_stretch_without_anchors_keeps_its_signatures_when_an_anchor_comes_in(n_words):
+    text = prose(3, n_words)
+    texts = [text, f"{text} the {prose(4, 5)}"]
+    found = SpotSignatures().sets_of(text_bytes(pa.array(texts)))
+    before, after = set(found[0].tolist()), set(found[1].tolist())
+    assert len(before & after) >= 0.6 * len(before | after)
+    assert [len(before), len(after)] == [len(signatures(own)) for own in texts]
+
+
 def test_likeness_ignores_menus_and_follows_the_prose(spark):
     text, other = article(1, 3_000), article(2, 3_000)
     mixed = text[:10_000] + other[:5_000]
