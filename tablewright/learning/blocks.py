@@ -97,6 +97,18 @@ class RowBlocks:
         plainly_named = df.toDF(*(f"column_{no}" for no in range(len(df.columns))))
         return cls(plainly_named, lambda batches: (tuple(map(to_numpy, batch.columns)) for batch in batches))
 
+    @classmethod
+    def of_partitions(cls, df: DataFrame, n_tasks: int) -> "RowBlocks":
+        """Like ``of``, but make one block of each partition, and share the blocks among at most ``n_tasks`` tasks."""
+        pieces = cls.of(df)
+        read = pieces._read
+
+        def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = tuple(map(np.concatenate, zip(*read(batches))))
+            return _pack([block] if block else [])
+
+        return cls(pieces._df.mapInArrow(joined, _PACKED).coalesce(n_tasks), _unpack)
+
     def map(self, convert: Callable[..., Block]) -> "RowBlocks":
         """Replace the arrays of every block."""
         read = self._read
@@ -115,12 +127,13 @@ class RowBlocks:
             yield RowBlocks(packed, _unpack)
 
     @cached_property
-    def _n_partitions(self) -> int:
+    def n_partitions(self) -> int:
+        """The number of tasks in a pass."""
         return self._df.rdd.getNumPartitions()
 
     def merged(self, factor: int) -> "RowBlocks":
         """Let each task read ``factor`` partitions."""
-        return RowBlocks(self._df.coalesce(math.ceil(max(1, self._n_partitions) / factor)), self._read)
+        return RowBlocks(self._df.coalesce(math.ceil(max(1, self.n_partitions) / factor)), self._read)
 
     def sum(self, statistic: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Add up an array of fixed ``shape`` that ``statistic`` computes from the arrays of each block."""
@@ -131,7 +144,7 @@ class RowBlocks:
         self, statistic: Callable[..., Summary], combine: Callable[[Summary, Summary], Summary], n_bytes: int
     ) -> Summary | None:
         """Combine a summary of about ``n_bytes`` per block; without blocks there is none."""
-        read, n_parts, combined = self._read, self._n_partitions, partial(_combined, combine)
+        read, n_parts, combined = self._read, self.n_partitions, partial(_combined, combine)
         parts = self._df.mapInArrow(lambda batches: _pack(combined(starmap(statistic, read(batches)))), _PACKED)
         n_collectable = max(1, min(COLLECTED_PARTS, COLLECTED_BYTES // max(1, n_bytes)))
         while n_parts > n_collectable:

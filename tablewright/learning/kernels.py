@@ -7,8 +7,9 @@ isolated row needs no landmark.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import count
 from typing import Any, Self
 
@@ -35,6 +36,8 @@ _ERROR_PROBES = 1_024
 _STANDARD_ERRORS = 3
 # A row of which no more than this share is unexplained would add only rounding noise.
 _NOISE_SHARE = 1e-8
+# This keeps out subnormal numbers, which slow matrix products down a hundredfold.
+_LEAST_EXPONENT = -80.0
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,20 @@ class RadialKernel:
         exponents = rows @ (2 * others.T)
         exponents -= np.square(rows).sum(axis=1)[:, None]
         exponents -= np.square(others).sum(axis=1)
-        # The lower limit keeps out subnormal numbers, which slow matrix products down a hundredfold.
-        return np.exp(np.clip(exponents, -80.0, 0.0, out=exponents), out=exponents)
+        return np.exp(np.clip(exponents, _LEAST_EXPONENT, 0.0, out=exponents), out=exponents)
+
+    def towards(self, others: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
+        """Return a function that writes the kernel of some rows with ``others`` into a matrix, for repeated use."""
+        centre, scale = others.mean(axis=0), np.sqrt(self.gamma)
+        others = (others - centre) * scale
+        factors = np.vstack([2 * others.T, -np.ones(len(others)), -np.square(others).sum(axis=1)])
+
+        def write(rows: np.ndarray, out: np.ndarray) -> None:
+            rows = (rows - centre) * scale
+            np.matmul(np.column_stack([rows, np.square(rows).sum(axis=1), np.ones(len(rows))]), factors, out=out)
+            np.exp(np.clip(out, _LEAST_EXPONENT, 0.0, out=out), out=out)
+
+        return write
 
     def diagonal(self, rows: np.ndarray) -> np.ndarray:
         """Return the kernel of each row with itself."""
@@ -67,6 +82,10 @@ class CubicKernel:
         products = rows @ (self.gamma * others.T)
         return products * products * products
 
+    def towards(self, others: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
+        """Return a function that writes the kernel of some rows with ``others`` into a matrix, for repeated use."""
+        return lambda rows, out: np.copyto(out, self(rows, others))
+
     def diagonal(self, rows: np.ndarray) -> np.ndarray:
         """Return the kernel of each row with itself."""
         return (self.gamma * np.square(rows).sum(axis=1)) ** 3
@@ -173,10 +192,15 @@ def fit_kernel_features(
         size_before = mapping.size
         mapping = mapping.extended(_draw(training, mapping, max(_SMALLEST_DRAW, size_before // 4), batch_seed))
         has_grown = mapping.size > size_before
+        may_grow = has_grown and mapping.size <= FEASIBLE_LANDMARKS
+        allowed = min(tolerance, NEGLIGIBLE_ERROR) if has_grown and mapping.size < CHEAP_LANDMARKS else tolerance
+        # Landmarks are accepted only by a pass over all rows, but that pass is wasted where they clearly fall short.
+        if may_grow and _least_error(training, mapping) > allowed:
+            continue
         error = _relative_error(training, mapping)
-        if error <= tolerance and (error <= NEGLIGIBLE_ERROR or mapping.size >= CHEAP_LANDMARKS or not has_grown):
+        if error <= allowed:
             return replace(mapping, error=error)
-        if not has_grown or mapping.size > FEASIBLE_LANDMARKS:
+        if not may_grow:
             raise ConvergenceError(f"{mapping.size} landmarks leave {kernel} an error of {error:.2g}, not {tolerance}")
 
 
@@ -190,38 +214,64 @@ def _draw(training: TrainingSet, mapping: KernelFeatures, n_draws: int, seed: in
     """Give each row an exponential clock that runs as fast as the row is unexplained, and take the first to ring."""
 
     def first_to_ring(rows: np.ndarray, *others: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rates = [mapping.unexplained(rows[part], mapping(rows[part])) for part in cache_sized_parts(len(rows))]
-        rates = np.concatenate(rates)
-        running = np.flatnonzero(rates > _NOISE_SHARE * mapping.kernel.diagonal(rows))
-        chances = (scramble(scramble(others[-1][running].astype(np.uint64)) + seed) + 0.5) / 2.0**64
-        times = -np.log(chances) / rates[running]
-        first = np.argsort(times)[:n_draws]
-        drawn = to_lists(rows[running[first]].ravel(), np.full(len(first), rows.shape[1]))
+        waits = -np.log((scramble(scramble(others[-1].astype(np.uint64)) + seed) + 0.5) / 2.0**64)
+        own, times = mapping.kernel.diagonal(rows), np.full(len(rows), np.inf)
+        # No clock rings sooner than if its row were wholly unexplained, so the late ones need not be mapped.
+        earliest = np.divide(waits, own, out=times.copy(), where=own > 0)
+        queue, first = np.argsort(earliest), np.zeros(0, np.intp)
+        for part in cache_sized_parts(len(rows)):
+            chosen = queue[part]
+            if len(first) == n_draws and earliest[chosen[0]] > times[first[-1]]:
+                break
+            rates = mapping.unexplained(rows[chosen], mapping(rows[chosen]))
+            runs = rates > _NOISE_SHARE * own[chosen]
+            times[chosen[runs]] = waits[chosen[runs]] / rates[runs]
+            first = np.append(first, chosen[runs])
+            first = first[np.argsort(times[first])[:n_draws]]
+        drawn = to_lists(rows[first].ravel(), np.full(len(first), rows.shape[1]))
         yield pa.record_batch({"time": times[first], "features": drawn})
 
     clocks = training.blocks.to_frame(first_to_ring, "time double, features array<double>")
     return to_numpy(clocks.orderBy("time").limit(n_draws).toArrow()["features"]).reshape(-1, training.n_features)
 
 
+def _squared_sums(
+    kernel: Kernel, landmarks: np.ndarray, to_probes: np.ndarray, probes: np.ndarray, rows: np.ndarray, *_: np.ndarray
+) -> np.ndarray:
+    """Per probe, sum the squares of what the landmarks miss of its kernel with ``rows``, and of that kernel."""
+    sums = np.zeros((2, len(probes)))
+    for part in cache_sized_parts(len(rows)):
+        exact = kernel(rows[part], probes)
+        missed = kernel(rows[part], landmarks) @ to_probes
+        missed -= exact
+        sums += [np.einsum("ij,ij->j", entries, entries) for entries in (missed, exact)]
+    return sums
+
+
+def _share_and_doubt(missed: np.ndarray, whole: np.ndarray) -> tuple[float, float]:
+    """Return the ratio of two sums over the probes, and its standard error."""
+    if not whole.any():
+        return 0.0, 0.0
+    share = missed.sum() / whole.sum()
+    return share, np.linalg.norm(missed - share * whole) / whole.sum()
+
+
+def _least_error(training: TrainingSet, mapping: KernelFeatures) -> float:
+    """Return a figure that ``_relative_error`` almost surely exceeds, from the pairs of sampled rows."""
+    mapped, probes = mapping(training.sample), training.sample[:_ERROR_PROBES]
+    exact = mapping.kernel(training.sample, probes)
+    squares = np.square([exact - mapped @ mapped[:_ERROR_PROBES].T, exact])
+    squares[:, *np.diag_indices(len(probes))] = 0
+    missed, whole = squares.sum(axis=1) * (training.n_rows - 1) / max(1, len(mapped) - 1)
+    share, doubt = _share_and_doubt(missed, whole + np.square(mapping.kernel.diagonal(probes)))
+    return math.sqrt(max(0.0, share - _STANDARD_ERRORS * doubt))
+
+
 def _relative_error(training: TrainingSet, mapping: KernelFeatures) -> float:
     """Estimate the error from all rows of the kernel matrix and a uniform sample of its columns, on the safe side."""
     probes = training.sample[:_ERROR_PROBES]
     mapped = mapping(probes)
-    to_probes = mapping.whitening @ mapped.T
-    kernel, landmarks = mapping.kernel, mapping.landmarks
-
-    def squared_sums(rows: np.ndarray, *_: np.ndarray) -> np.ndarray:
-        sums = np.zeros((2, len(probes)))
-        for part in cache_sized_parts(len(rows)):
-            exact = kernel(rows[part], probes)
-            missed = exact - kernel(rows[part], landmarks) @ to_probes
-            sums += [np.einsum("ij,ij->j", entries, entries) for entries in (missed, exact)]
-        return sums
-
+    squared_sums = partial(_squared_sums, mapping.kernel, mapping.landmarks, mapping.whitening @ mapped.T, probes)
     missed, whole = training.blocks.sum(squared_sums, (2, len(probes)))
-    if not whole.any():
-        return 0.0
-    off_diagonal = np.maximum(missed - np.square(mapping.unexplained(probes, mapped)), 0)
-    share = off_diagonal.sum() / whole.sum()
-    doubt = np.linalg.norm(off_diagonal - share * whole) / whole.sum() * math.sqrt(1 - len(probes) / training.n_rows)
-    return math.sqrt(share + _STANDARD_ERRORS * doubt)
+    share, doubt = _share_and_doubt(np.maximum(missed - np.square(mapping.unexplained(probes, mapped)), 0), whole)
+    return math.sqrt(share + _STANDARD_ERRORS * doubt * math.sqrt(1 - len(probes) / training.n_rows))

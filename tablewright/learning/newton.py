@@ -8,15 +8,18 @@ from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from typing import Self
 
 import numpy as np
 
 from tablewright.errors import ConvergenceError
-from tablewright.learning.blocks import cache_sized_parts
+from tablewright.learning.blocks import Block, cache_sized_parts
+from tablewright.learning.bundles import MAX_ROWS_PER_BUNDLE, BundledSet
 from tablewright.learning.kernels import KernelFeatures
 from tablewright.learning.losses import Loss, Path
 from tablewright.learning.quadratics import balanced_solution, l1_solution
 from tablewright.learning.training import NO_FOLD, TrainingSet
+from tablewright.learning.trees import scramble
 
 MAX_PASSES = 300
 _WIDTH_SHRINK = 3.0
@@ -27,6 +30,8 @@ _SMALLEST_OBJECTIVE = 1e-3
 _LAST_STEP_SHARE = 0.1
 # A wide Hessian is summed from more rows at a time, or adding it up would cost as much as computing it.
 _ROWS_PER_WEIGHT = 4
+_KERNEL_VALUES_IN_CACHE = 2**16
+_BUNDLES_AT_ONCE = 1_024
 
 
 class Penalty(Enum):
@@ -120,31 +125,102 @@ def _hessian(inputs: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     return weighted.T @ weighted
 
 
-def _run_pass(training: TrainingSet, mapping: KernelFeatures | None, loss: Loss, searches: Sequence[_Search]) -> None:
-    """Sum loss, excess, gradient and Hessian at every search's trial point, and advance the searches."""
-    points = list(zip(*(search.path for search in searches)))
-    weights = [np.array([own for own, _ in point]) for point in points]
-    widths = [np.array([[own] for _, own in point]) for point in points]
-    costs, held_out = np.array([[[search.problem.cost, search.problem.held_out_fold] for search in searches]]).T
-    n_models, n_weights = weights[0].shape
+def _write_bundles(factors: np.ndarray, rows: np.ndarray, size: int, out: np.ndarray) -> int:
+    """Per model, sum the first ``rows`` times their ``factors``, ``size`` at a time and each led by a 1.
+
+    Returns the number of sums. ``rows`` must be long enough to fill the last.
+    """
+    filled = np.hstack([factors, np.zeros((len(factors), -factors.shape[1] % size))])
+    by_bundle = filled.reshape(len(factors), -1, size).swapaxes(0, 1)
+    sums = out[: len(by_bundle)]
+    sums[..., 0] = by_bundle.sum(axis=2)
+    np.matmul(by_bundle, rows[: filled.shape[1]].reshape(len(sums), size, -1), out=sums[..., 1:])
+    return len(sums)
 
-    def statistic(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
+
+@dataclass(frozen=True)
+class _Pass:
+    """What a task needs to sum loss, excess, gradient and Hessian. ``weights`` is indexed by (point, model, weight)."""
+
+    loss: Loss
+    mapping: KernelFeatures | None
+    weights: np.ndarray
+    widths: np.ndarray
+    costs: np.ndarray
+    held_out: np.ndarray
+    number: int
+
+    @classmethod
+    def of(cls, searches: Sequence[_Search], loss: Loss, mapping: KernelFeatures | None, number: int) -> Self:
+        points = list(zip(*(search.path for search in searches)))
+        weights = np.array([[own for own, _ in point] for point in points])
+        widths = np.array([[[own] for _, own in point] for point in points])
+        costs, held_out = np.array([[[search.problem.cost, search.problem.held_out_fold] for search in searches]]).T
+        return cls(loss, mapping, weights, widths, costs, held_out, number)
+
+    def _terms(self, scores: np.ndarray, give: np.ndarray | float, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        return np.multiply(self.loss(Path(scores, self.widths, give), labels), folds != self.held_out)
+
+    def over_rows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        features, labels, folds, _ = block
+        mapping, (_, n_models, n_weights) = self.mapping, self.weights.shape
         sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((n_models, n_weights, n_weights))
         for part in cache_sized_parts(len(labels), _ROWS_PER_WEIGHT * n_weights):
             mapped = mapping(features[part]) if mapping else features[part]
-            give = costs * mapping.own_squares(features[part], mapped) if mapping else 0.0
+            give = self.costs * mapping.own_squares(features[part], mapped) if mapping else 0.0
             inputs = np.column_stack([np.ones(len(mapped)), mapped])
-            terms = loss(Path([point @ inputs.T for point in weights], widths, give), labels[part])
-            losses, excesses, slopes, curvatures = np.multiply(terms, folds[part] != held_out)
+            losses, excesses, slopes, curvatures = self._terms(self.weights @ inputs.T, give, labels[part], folds[part])
             sums += np.column_stack([losses.sum(axis=1), excesses.sum(axis=1), slopes @ inputs])
             for hessian, curvature in zip(hessians, curvatures):
                 hessian += _hessian(inputs, curvature)
+        return sums, hessians
+
+    def over_bundles(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Work on the bundled rows' kernel with the landmarks, and map only the weights and the sums."""
+        features, labels, folds, ids, own_squares, runs = block
+        n_single = runs[0, 0] if len(runs) else len(ids)
+        sums, hessians = self.over_rows(tuple(values[:n_single] for values in (features, labels, folds, ids)))
+
+        whitening, write_kernel = self.mapping.whitening, self.mapping.kernel.towards(self.mapping.landmarks)
+        n_points, n_models, n_weights = self.weights.shape
+        by_landmark = whitening @ self.weights.reshape(-1, n_weights)[:, 1:].T
+        signs = np.where(scramble(scramble(ids.astype(np.uint64)) + self.number) & 1, 1.0, -1.0)
+        kernel, scores = (np.zeros((MAX_ROWS_PER_BUNDLE, width)) for width in by_landmark.shape)
+        pulls, at_once = np.zeros((n_models, n_weights - 1)), _KERNEL_VALUES_IN_CACHE // n_weights + 1
+        bundles, n_waiting = np.empty((_BUNDLES_AT_ONCE + MAX_ROWS_PER_BUNDLE, n_models, n_weights)), 0
+        for start, stop, size in runs.tolist():
+            run, n_rows = slice(start, stop), stop - start
+            for first in range(0, n_rows, at_once):
+                rows = slice(first, min(first + at_once, n_rows))
+                write_kernel(features[run][rows], kernel[rows])
+                np.matmul(kernel[rows], by_landmark, out=scores[rows])
+            path = np.ascontiguousarray(scores[:n_rows].T).reshape(n_points, n_models, -1) + self.weights[..., :1]
+            terms = self._terms(path, self.costs * own_squares[run], labels[run], folds[run])
+            _, _, slopes, curvatures = terms
+            sums[:, :3] += terms[:3].sum(axis=2).T
+            pulls += slopes @ kernel[:n_rows]
+            n_waiting += _write_bundles(signs[run] * np.sqrt(curvatures), kernel, size, bundles[n_waiting:])
+            if n_waiting >= _BUNDLES_AT_ONCE or stop == len(ids):
+                for hessian, inputs in zip(hessians, bundles[:n_waiting].swapaxes(0, 1)):
+                    inputs[:, 1:] = inputs[:, 1:] @ whitening
+                    hessian += inputs.T @ inputs
+                n_waiting = 0
+        sums[:, 3:] += pulls @ whitening
+        return sums, hessians
+
+
+def _run_pass(training: TrainingSet, plan: _Pass, searches: Sequence[_Search]) -> None:
+    """Sum loss, excess, gradient and Hessian at every search's trial point, and advance the searches."""
+    _, n_models, n_weights = plan.weights.shape
+    summarise = plan.over_bundles if isinstance(training, BundledSet) else plan.over_rows
+
+    def statistic(*block: np.ndarray) -> np.ndarray:
         lower = np.tri(n_weights, dtype=bool)
-        return np.array([np.concatenate([own, hessian[lower]]) for own, hessian in zip(sums, hessians)])
+        return np.array([np.concatenate([own, hessian[lower]]) for own, hessian in zip(*summarise(block))])
 
     totals = training.blocks.sum(statistic, (n_models, 2 + n_weights * (n_weights + 3) // 2))
     lower_half = np.tri(n_weights, dtype=bool)
-    for search, own in zip(searches, totals * costs):
+    for search, own in zip(searches, totals * plan.costs):
         hessian = np.zeros((n_weights, n_weights))
         hessian[lower_half] = hessian.T[lower_half] = own[2 + n_weights :]
         search.advance(own[0], own[1], own[2 : 2 + n_weights], hessian)
@@ -159,12 +235,14 @@ def minimise(
 ) -> list[Fit]:
     """Minimise penalty + cost * summed loss for each problem, on the features or on a kernel's ``mapping`` of them.
 
+    A ``BundledSet`` needs the mapping that it was prepared for.
     Raises ``ConvergenceError`` rather than return a model that is still improving after ``MAX_PASSES``.
     """
     n_weights = 1 + (mapping.size if mapping else training.n_features)
     searches = [_Search(problem, n_weights, loss, penalty) for problem in problems]
-    for _ in range(MAX_PASSES):
-        _run_pass(training, mapping, loss, [search for search in searches if not search.is_done])
+    for number in range(MAX_PASSES):
+        running = [search for search in searches if not search.is_done]
+        _run_pass(training, _Pass.of(running, loss, mapping, number), running)
         if all(search.is_done for search in searches):
             return [search.best for search in searches]
     raise ConvergenceError(f"Newton's method was still improving after {MAX_PASSES} passes")

@@ -1,13 +1,15 @@
 """Support vector regression with a radial kernel, tuned by cross-validation."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
 
-from tablewright.learning.blocks import map_vectors
+from tablewright.learning.blocks import cache_sized_parts, map_vectors
+from tablewright.learning.bundles import bundled
 from tablewright.learning.kernels import KERNEL_TOLERANCE, KernelFeatures, RadialKernel, fit_kernel_features
 from tablewright.learning.losses import TubeLoss
 from tablewright.learning.newton import Penalty, Problem, minimise
@@ -52,8 +54,10 @@ def _cross_validate(training: TrainingSet, mapping: KernelFeatures, cost: float,
     problems = [Problem(cost, fold, np.append(mean, np.zeros(mapping.size))) for fold in range(n_folds)]
     weights = np.array([fit.weights for fit in minimise(training, loss, Penalty.L2, problems, mapping)])
 
-    def squared_errors(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        estimates = mapping.weighted_sums(features, weights[:, 1:].T) + weights[:, 0]
+    def squared_errors(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        parts = cache_sized_parts(len(labels))
+        estimates = np.vstack([mapping.weighted_sums(features[part], weights[:, 1:].T) for part in parts])
+        estimates += weights[:, 0]
         errors = estimates[np.arange(len(folds)), folds] - labels
         return np.array([np.bincount(folds, errors**2, n_folds), np.bincount(folds, minlength=n_folds)])
 
@@ -79,16 +83,18 @@ def tune_svr(
     drawing = {gamma: partial(fit_kernel_features, training, RadialKernel(gamma), kernel_tolerance) for gamma in gammas}
     mappings = run_concurrently(training.spark, drawing)
 
-    # Every task returns Hessians, so trials that run side by side each take fewer tasks. The widest start first.
-    shared = replace(training, blocks=training.blocks.merged(len(costs)))
-    jobs = {
-        (cost, gamma): partial(_cross_validate, shared, mappings[gamma], cost, loss, label_mean)
-        for gamma in sorted(gammas, reverse=True)
-        for cost in costs
-    }
-    trials = dict(sorted(run_concurrently(training.spark, jobs).items()))
-    cv_errors = {pair: trial.cv_error for pair, trial in trials.items()}
-    cost, gamma = min(cv_errors, key=cv_errors.get)
-    refit = Problem(cost, start=trials[cost, gamma].mean_weights)
-    [fit] = minimise(training, loss, Penalty.L2, [refit], mappings[gamma])
+    with ExitStack() as caches:
+        prepared = {gamma: caches.enter_context(bundled(training, mapping)) for gamma, mapping in mappings.items()}
+        # Every task returns Hessians, so trials that run side by side each take fewer tasks. The widest start first.
+        shared = {gamma: replace(rows, blocks=rows.blocks.merged(len(costs))) for gamma, rows in prepared.items()}
+        jobs = {
+            (cost, gamma): partial(_cross_validate, shared[gamma], mappings[gamma], cost, loss, label_mean)
+            for gamma in sorted(gammas, reverse=True)
+            for cost in costs
+        }
+        trials = dict(sorted(run_concurrently(training.spark, jobs).items()))
+        cv_errors = {pair: trial.cv_error for pair, trial in trials.items()}
+        cost, gamma = min(cv_errors, key=cv_errors.get)
+        refit = Problem(cost, start=trials[cost, gamma].mean_weights)
+        [fit] = minimise(prepared[gamma], loss, Penalty.L2, [refit], mappings[gamma])
     return TunedSvr(cv_errors, cost, gamma, mappings, fit.weights)
