@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.learning.blocks import map_vectors
-from tablewright.learning.neighbours import Residents, candidate_sample, closest_finds, without_surplus_copies
+from tablewright.learning.neighbours import Residents, candidate_sample, without_surplus_copies
 from tablewright.sources.scratch import staged_table
 
 MAX_CELLS = 4_096
@@ -80,4 +80,4 @@ def approximate_neighbours(queries: DataFrame, candidates: DataFrame, k: int, re
     homes = in_nearest_cells(without_surplus_copies(candidates, k), 1)
     residents = Residents.of(homes.withColumn("cell", F.col("cells")[0]).drop("cells"), n_candidates)
     visitors = in_nearest_cells(queries, fan_out(centres, sample, trial_queries, k, recall))
-    return closest_finds(visitors, [residents.search(visitors.withColumn("radius", F.lit(math.inf)), k)], k)
+    return residents.search(visitors.withColumns({"cell": F.col("cells")[0], "radius": F.lit(math.inf)}), k)

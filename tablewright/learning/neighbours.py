@@ -1,21 +1,23 @@
 """An exact k-nearest-neighbour join that only brings together points that can be neighbours.
 
-The space is cut into cells, and the join is two equi-joins on the cell. In the first, a query meets its
-own cell and learns a radius within which it has k neighbours. In the second, it meets every cell whose
-candidates may lie within that radius. No other cell can hold a closer point, so merging the finds is exact.
+The space is cut into cells, and the join is three equi-joins on the cell. In the first, a query meets its
+own cell and learns a radius within which it has k neighbours. In the second, it meets every other cell whose
+candidates may lie within that radius. In the third, it searches its own cell and merges in the finds from the
+others. No further cell can hold a closer point, so the result is exact.
 
 If the vectors fill many dimensions evenly, that is nearly every cell, as for any exact method; then use
 ``approximate_neighbours``. Both sides are tables of ``labelled_points``: (features, label, fold, id).
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +26,10 @@ from tablewright.learning.blocks import RowBlocks, map_vectors, to_lists, to_num
 from tablewright.learning.cells import SAMPLES_PER_CELL, Cells
 from tablewright.learning.distances import METRICS
 from tablewright.learning.tiles import Tile
-from tablewright.operators.joins import cogroup_in_shards
 from tablewright.operators.partitioning import shuffle_width
 from tablewright.operators.sampling import hash_sample
 from tablewright.session import run_concurrently
-from tablewright.sources.scratch import staged_table
+from tablewright.sources.scratch import checkpoint, staged_table
 
 # A cell has about this many rows per cell that there is, so cells grow in size as they grow in number.
 ROWS_PER_CELL_AND_CELL = 128
@@ -44,6 +45,8 @@ _RESERVE_PER_FOLD = 256
 _QUERY = ["metric", "id", "label", "fold"]
 _CELL = ["metric", "cell"]
 _BLOCK = [*_CELL, "block"]
+_SHARD = [*_BLOCK, "shard"]
+_NEIGHBOUR = ["distance", "neighbour_id", "neighbour_label"]
 _QUERY_TYPES = "metric string, id bigint, label int, fold int"
 _NEIGHBOURS_TYPE = "array<struct<distance: double, neighbour_id: bigint, neighbour_label: int>>"
 
@@ -64,18 +67,65 @@ def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return _first_of_each(candidates, [F.xxhash64("features"), "features", "fold"], "id", k)
 
 
-def _closest_in_tile(k: int, key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _finds_in_tile(k: int, metric: str, queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, pa.StructArray]:
+    """Return each query's k closest within its radius, as ascending row numbers of queries and their neighbours."""
     candidates = candidates.sort_by("id")
     rows, partners, distances = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
     if queries.num_rows and candidates.num_rows:
-        tile, radius = Tile(METRICS[key[0].as_py()], queries, candidates), to_numpy(queries["radius"])
+        tile, radius = Tile(METRICS[metric], queries, candidates), to_numpy(queries["radius"])
         rows, partners, distances = tile.closest(k, tile.radius(k) if np.isinf(radius).all() else radius)
-    neighbours = pa.StructArray.from_arrays(
-        [distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]],
-        ["distance", "neighbour_id", "neighbour_label"],
-    )
+    fields = distances, to_numpy(candidates["id"])[partners], to_numpy(candidates["label"])[partners]
+    return rows, pa.StructArray.from_arrays(fields, _NEIGHBOUR)
+
+
+def _search_away(k: int, key: tuple[pa.Scalar, ...], queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    rows, neighbours = _finds_in_tile(k, key[0].as_py(), queries, candidates)
     n_found = np.bincount(rows, minlength=queries.num_rows)
-    return queries.select(_QUERY).append_column("neighbours", to_lists(neighbours, n_found)).filter(n_found > 0)
+    found = queries.select([*_QUERY, "home"]).append_column("neighbours", to_lists(neighbours, n_found))
+    return found.filter(n_found > 0)
+
+
+def _search_at_home(k: int, key: tuple[pa.Scalar, ...], arrivals: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Search for the arrivals that are queries, and merge in the others, which are their finds from elsewhere."""
+    numbered = arrivals.select(_QUERY).append_column("row", [np.arange(arrivals.num_rows)])
+    queries = numbered.group_by(_QUERY, use_threads=False).aggregate([("row", "list")])
+    owners, members = np.empty(arrivals.num_rows, np.int32), queries["row_list"].combine_chunks()
+    owners[to_numpy(members.flatten())] = to_numpy(members.value_parent_indices())
+
+    returned = arrivals["neighbours"].combine_chunks()
+    searching = np.flatnonzero(to_numpy(returned.is_null()))
+    rows, neighbours = _finds_in_tile(k, key[0].as_py(), arrivals.take(searching), candidates)
+    finders = owners[np.concatenate([searching[rows], to_numpy(returned.value_parent_indices())])]
+    neighbours = pa.concat_arrays([neighbours, returned.flatten().cast(neighbours.type)])
+    ranked = pa.record_batch([finders, *neighbours.flatten()], ["finder", *_NEIGHBOUR])
+    order = to_numpy(pc.sort_indices(ranked, [(name, "ascending") for name in ranked.column_names]))
+    finders = finders[order]
+    closest = neighbours.take(np.delete(order, k + np.flatnonzero(finders[k:] == finders[:-k])))
+    n_found = np.minimum(k, np.bincount(finders, minlength=queries.num_rows))
+    return queries.select(_QUERY).append_column("neighbours", to_lists(closest, n_found))
+
+
+def _rows_per_shard(n_candidates: Column) -> Column:
+    """Every shard gets a copy of its block, so shards grow with their block, lest the copies outgrow the input."""
+    return F.greatest(F.lit(QUERIES_PER_SHARD), F.least(_VISITS_PER_QUERY * n_candidates, F.lit(ROWS_PER_BLOCK)))
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """The ``counts`` of shards per visited block, and a copy of the block's ``candidates`` for each shard.
+
+    Several meetings in one plan share a single shuffle of the candidates.
+    """
+
+    counts: DataFrame
+    candidates: DataFrame
+    n_tasks: int
+
+    def meet(self, visits: DataFrame, in_tile: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Apply a function of key, visits and candidates per shard. A block's visits of one id share a shard."""
+        dealt = visits.join(self.counts, _BLOCK).withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
+        ours, theirs = (side.repartition(self.n_tasks, *_SHARD).groupBy(*_SHARD) for side in (dealt, self.candidates))
+        return ours.cogroup(theirs).applyInArrow(lambda key, left, right: in_tile(key, left, right), schema)
 
 
 @dataclass(frozen=True)
@@ -83,37 +133,54 @@ class Residents:
     """The candidates of every metric and cell, cut into ``blocks`` of bounded size."""
 
     blocks: DataFrame
-    n_blocks: DataFrame
+    sizes: DataFrame
     n_tasks: int
 
     @classmethod
     def of(cls, placed: DataFrame, n_rows: int) -> Self:
         """Take about ``n_rows`` stored candidates with their ``metric`` and ``cell``."""
         # This has one row per metric and cell, and the cells are bounded in number.
-        n_blocks = F.broadcast(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("n_blocks")))
-        blocks = placed.join(n_blocks, _CELL).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).drop("n_blocks")
-        return cls(blocks, n_blocks, shuffle_width(placed.sparkSession, _VISITS_PER_QUERY * n_rows, VISITS_PER_TASK))
+        counted = checkpoint(placed.groupBy(*_CELL).agg(F.count("*").alias("n_candidates")))
+        sizes = F.broadcast(counted.withColumn("n_blocks", F.ceil(F.col("n_candidates") / ROWS_PER_BLOCK)))
+        blocks = placed.join(sizes, _CELL).select(*placed.columns, F.pmod(F.xxhash64("id"), "n_blocks").alias("block"))
+        return cls(blocks, sizes, shuffle_width(placed.sparkSession, _VISITS_PER_QUERY * n_rows, VISITS_PER_TASK))
+
+    def shards(self, visits: DataFrame, load: Column) -> _Shards:
+        """Give every visited block enough shards for its ``load``, an aggregate of its visits."""
+        loads = visits.groupBy(*_BLOCK).agg(load.alias("load")).join(self.sizes, _CELL, "left")
+        n_shards = F.ceil(F.col("load") / _rows_per_shard(F.zeroifnull("n_candidates")))
+        counts = F.broadcast(checkpoint(loads.select(*_BLOCK, n_shards.alias("n_shards"))))
+        shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+        return _Shards(counts, self.blocks.join(counts, _BLOCK).select(*self.blocks.columns, shard), self.n_tasks)
 
     def search(self, visitors: DataFrame, k: int) -> DataFrame:
-        """Return, for each block of a visitor's ``cells``, its k closest within its ``radius`` as ``neighbours``."""
-        visits = (
-            visitors.withColumn("cell", F.explode("cells"))
-            .join(self.n_blocks, _CELL)
+        """Return as ``neighbours`` each visitor's k closest within its ``radius``, from its ``cell`` and ``cells``.
+
+        Most neighbours are in its own ``cell``. The other finds are merged there, so that only they are shuffled.
+        """
+        at_home = _at_first_block(visitors.select(*_QUERY, "features", "radius", "cell"))
+        away = (
+            visitors.withColumnRenamed("cell", "home")
+            .select(*_QUERY, "features", "radius", "home", F.explode("cells").alias("cell"))
+            .join(self.sizes, _CELL)
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .drop("cells", "n_blocks")
-        )
-        tiles = cogroup_in_shards(visits, self.blocks, _BLOCK, QUERIES_PER_SHARD, self.n_tasks)
-        return tiles.applyInArrow(
-            lambda key, queries, candidates: _closest_in_tile(k, key, queries, candidates),
-            f"{_QUERY_TYPES}, neighbours {_NEIGHBOURS_TYPE}",
+            .where("cell != home OR block > 0")
+            .drop("n_candidates", "n_blocks")
         )
+        # A block is loaded first by its guests, and then by its own queries and by what each of their visits found.
+        own = at_home.select(*_BLOCK).union(_at_first_block(away.select("metric", "home")))
+        arrivals = own.withColumn("is_own", F.lit(True)).union(away.select(*_BLOCK, F.lit(False)))
+        shards = self.shards(arrivals, F.greatest(F.count_if("is_own"), F.count_if(~F.col("is_own"))))
+
+        found_type = f"neighbours {_NEIGHBOURS_TYPE}"
+        found = shards.meet(away, partial(_search_away, k), f"{_QUERY_TYPES}, home int, {found_type}")
+        returned = _at_first_block(found.withColumnRenamed("home", "cell"))
+        gathered = at_home.unionByName(returned, allowMissingColumns=True)
+        return shards.meet(gathered, partial(_search_at_home, k), f"{_QUERY_TYPES}, {found_type}")
 
 
-def closest_finds(visitors: DataFrame, finds: Sequence[DataFrame], k: int) -> DataFrame:
-    """Merge the finds of each visitor; one that has found nothing stays, with no ``neighbours``."""
-    nothing = visitors.select(*_QUERY, F.array().cast(_NEIGHBOURS_TYPE).alias("neighbours"))
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-    return reduce(DataFrame.union, finds, nothing).groupBy(*_QUERY).agg(closest.alias("neighbours"))
+def _at_first_block(visitors: DataFrame) -> DataFrame:
+    return visitors.withColumn("block", F.lit(0).cast("bigint"))
 
 
 def _fit_cells(candidates: DataFrame, n_rows: int, metrics: Sequence[str]) -> Broadcast:
@@ -170,13 +237,12 @@ def _scout(
         if queries.num_rows and boxes.value:
             points, limits = metric.embed(to_numpy(queries["features"])), metric.separation(radius)
             rows, reached = Cells(**cells.value[name]).occupied_within(points, limits, metric.power, boxes.value[name])
-        scouted = queries.select([*_QUERY, "features"]).append_column("radius", [radius])
+        scouted = queries.select([*_QUERY, "features", "cell"]).append_column("radius", [radius])
         return scouted.append_column("cells", to_lists(reached, np.bincount(rows, minlength=queries.num_rows)))
 
-    at_first_block = visitors.withColumn("block", F.lit(0).cast("bigint"))
-    first_blocks = residents.blocks.where(F.col("block") == 0)
-    tiles = cogroup_in_shards(at_first_block, first_blocks, _BLOCK, QUERIES_PER_SHARD, residents.n_tasks)
-    return tiles.applyInArrow(in_tile, f"{_QUERY_TYPES}, features array<double>, radius double, cells array<int>")
+    at_home = _at_first_block(visitors)
+    schema = f"{_QUERY_TYPES}, features array<double>, cell int, radius double, cells array<int>"
+    return residents.shards(at_home, F.count("*")).meet(at_home, in_tile, schema)
 
 
 def _neighbours_of_zero(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -184,7 +250,8 @@ def _neighbours_of_zero(queries: DataFrame, candidates: DataFrame, k: int) -> Da
     firsts = _first_of_each(candidates.select("id", "label", "fold"), ["fold"], "id", k).collect()
     entries = [f"IF(fold != {row.fold}, struct(1D, {row.id}L, {row.label}), NULL)" for row in firsts]
     neighbours = F.array_compact(F.expr(f"array({', '.join(entries)})").cast(_NEIGHBOURS_TYPE))
-    return queries.select(*_QUERY, neighbours.alias("neighbours"))
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list(neighbours))), 1, k)
+    return queries.groupBy(*_QUERY).agg(closest.alias("neighbours"))
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str]) -> DataFrame:
@@ -207,7 +274,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, metric
 
     has_no_direction = (F.col("metric") == "cosine") & (F.array_min("features") == 0) & (F.array_max("features") == 0)
     scouted = staged_table(_scout(visitors.where(~has_no_direction), residents, reserve, cells, boxes, k))
-    finds = [residents.search(scouted, k)]
+    found = residents.search(scouted, k)
     if "cosine" in metrics and not visitors.where(has_no_direction).isEmpty():
-        finds.append(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
-    return closest_finds(visitors, finds, k)
+        return found.union(_neighbours_of_zero(visitors.where(has_no_direction), candidates, k))
+    return found

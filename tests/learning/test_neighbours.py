@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.learning import neighbours, tiles
 from tablewright.learning.approximate_neighbours import approximate_neighbours, fan_out, fit_centres
@@ -75,6 +76,28 @@ def test_a_query_alone_in_its_cell_still_gets_a_finite_radius(spark, monkeypatch
     assert len(radii) == 64 and np.isfinite(radii).all()
 
 
+def test_a_growing_cell_is_not_copied_ever_more_often(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_SHARD", 50)
+    points = spark.range(4_400).selectExpr("id", "'euclidean' AS metric", "int(id < 400) AS cell")
+    residents = neighbours.Residents.of(points, 4_400)
+    assert residents.shards(residents.blocks, 3 * F.count("*")).candidates.count() == 4_400
+    assert residents.shards(residents.blocks, 40 * F.count("*")).candidates.count() == 44_000
+
+
+def test_only_neighbours_from_other_cells_are_shuffled(spark, monkeypatch):
+    n_shuffled, search_away = spark.sparkContext.accumulator(0), neighbours._search_away
+
+    def count_finds(*arguments):
+        found = search_away(*arguments)
+        n_shuffled.add(len(found["neighbours"].combine_chunks().flatten()))
+        return found
+
+    monkeypatch.setattr(neighbours, "_search_away", count_finds)
+    points = frame(spark, [([float(no)], 0, no % 2, no) for no in range(400)], POINTS)
+    found = neighbours.nearest_neighbours(points, points, 4, ["euclidean"]).collect()
+    assert [len(row.neighbours) for row in found] == [4] * 400 and 0 < n_shuffled.value < 20
+
+
 def test_the_approximate_fan_out_grows_much_slower_than_the_cells():
     points = np.random.default_rng(4).normal(size=(17_000, 30))
 
