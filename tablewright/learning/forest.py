@@ -45,7 +45,9 @@ PARCELS_PER_SHARD = 1_024
 
 # Shares travel as integers, which add up alike in any order, so equal vectors get equal probabilities.
 _WHOLE_SHARE = 2**44
-_PARCELS = "node int, rows binary"
+_PARCELS = "node int, n_rows bigint, rows binary"
+# A bin fills only part of its byte, which Spark's default codec cannot make use of.
+_CODEC = "zstd"
 # The Poisson(1) distribution function on the scale of a 64-bit hash: how often a bootstrap draws a row.
 _DRAW_LIMITS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]) * 2.0**64
 
@@ -62,13 +64,15 @@ def _parcels(places: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(places, kind="stable")
     places, rows = places[order], rows.take(order, axis=0)
     starts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.arange(len(places)) % ROWS_PER_PARCEL == 0))
-    offsets = (np.append(starts, len(rows)) * rows.shape[1]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
-    return pa.record_batch({"node": places[starts], "rows": pa.Array.from_buffers(pa.binary(), len(starts), buffers)})
+    sizes, codec = np.diff(starts, append=len(rows)), pa.Codec(_CODEC)
+    packed = [codec.compress(rows[start : start + size].tobytes(), asbytes=True) for start, size in zip(starts, sizes)]
+    return pa.record_batch({"node": places[starts], "n_rows": sizes, "rows": pa.array(packed, pa.binary())})
 
 
 def _unpacked(parcels: pa.Table, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["rows"].to_pylist()), np.uint8).reshape(-1, width)
+    sizes = (n_rows * width for n_rows in parcels["n_rows"].to_pylist())
+    rows = map(pa.Codec(_CODEC).decompress, parcels["rows"].to_pylist(), sizes)
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, width)
 
 
 def _top_weights(

@@ -47,6 +47,14 @@ def test_a_tree_grows_until_its_leaves_are_pure():
     assert Growth(n_features=4, features_per_split=4, n_bins=64, max_depth=3).grow(root, rows)["depth"].max() == 3
 
 
+@pytest.mark.parametrize("n_rows", [0, 5_000])
+def test_rows_travel_to_their_nodes_whole_in_less_than_a_byte_per_bin(n_rows):
+    rows = np.random.default_rng(2).integers(0, 64, (n_rows, 32), np.uint8)
+    parcels = forest._parcels(np.arange(n_rows, dtype=np.int32) // 2_000, rows)
+    np.testing.assert_array_equal(forest._unpacked(parcels, 32), rows)
+    assert sum(map(len, parcels["rows"].to_pylist())) <= 0.8 * rows.size
+
+
 @pytest.mark.parametrize("task_rows", [forest.MIN_TASK_ROWS, 200], ids=["in tasks", "across tasks"])
 def test_a_forest_finds_the_only_feature_that_varies(spark, monkeypatch, task_rows):
     monkeypatch.setattr(forest, "MIN_TASK_ROWS", task_rows)
