@@ -23,7 +23,7 @@ Summary = TypeVar("Summary")
 FAN_IN = 64
 COLLECTED_BYTES = 128 * 2**20
 COLLECTED_PARTS = 1_024
-_ROWS_IN_CACHE = 1_024
+ROWS_IN_CACHE = 1_024
 _UNUSABLE_ROWS = "Models need vectors of the same length and no missing values; impute or drop such rows first"
 _PACKED = StructType([StructField("packed", BinaryType())])
 
@@ -49,7 +49,7 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 
 def cache_sized_parts(n_rows: int, at_least: int = 1) -> Iterator[slice]:
     """Cut a block into parts whose wide intermediate results stay in the processor's cache."""
-    size = max(at_least, _ROWS_IN_CACHE)
+    size = max(at_least, ROWS_IN_CACHE)
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 

@@ -3,20 +3,23 @@
 Two things cost that square. A row's own feature never changes, so it is computed once and cached. For the Hessian,
 the rows of a *bundle* are added up with random signs before they are multiplied out (Pilanci and Wainwright, 2017).
 Every row takes part, and the products of different rows cancel on average. The Hessian only proposes steps: the
-objective that judges them and its gradient stay exact sums over all rows, so the minimum is the same.
+objective that judges them and its gradient stay plain sums over all rows, so the minimum is the same.
+
+Rows that lie close together share a *tile*, one of a block's ``cache_sized_parts``. A narrow kernel takes many
+landmarks, but only few of them reach any one tile.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablewright.learning.blocks import Block, RowBlocks, cache_sized_parts, to_lists
-from tablewright.learning.kernels import KernelFeatures
+from tablewright.learning.blocks import ROWS_IN_CACHE, Block, RowBlocks, cache_sized_parts, to_lists
+from tablewright.learning.kernels import KernelFeatures, rounded
 from tablewright.learning.training import TrainingSet
 from tablewright.learning.trees import scramble
 
@@ -24,9 +27,8 @@ from tablewright.learning.trees import scramble
 # A bundle holds about this much of it, which is also about the share of its gain that a step loses.
 LEVERAGE_PER_BUNDLE = 1 / 32
 MIN_BUNDLES = 8_192
-# Each model maps its bundles itself, whereas all models share a mapped row, so smaller bundles would save nothing.
+# Each model maps its bundles itself, while all models share a mapped row, so smaller bundles throughout save nothing.
 MIN_ROWS_PER_BUNDLE = 4
-MAX_ROWS_PER_BUNDLE = 1_024
 # Every block gives a Hessian per model, so blocks are large.
 ROWS_PER_BLOCK = 131_072
 MIN_BLOCKS = 24
@@ -37,11 +39,13 @@ _LEVERAGE_RIDGE = 1e-2
 
 
 @dataclass(frozen=True)
-class BundledSet(TrainingSet):
-    """Blocks of (features, labels, folds, ids, own squares, runs).
+class TiledSet(TrainingSet):
+    """Large blocks whose rows are in the order of their tiles."""
 
-    A run is a start, a stop and the size of the bundles between them. The rows before the first run stay single.
-    """
+
+@dataclass(frozen=True)
+class BundledSet(TrainingSet):
+    """Blocks of (features, labels, folds, ids, own squares, the size of each tile's bundles)."""
 
 
 def _blocks_by_id(training: TrainingSet) -> RowBlocks:
@@ -56,44 +60,80 @@ def _blocks_by_id(training: TrainingSet) -> RowBlocks:
     return RowBlocks.of_partitions(rows.repartition(n_blocks, F.xxhash64("id")), training.blocks.n_partitions)
 
 
+def _in_tiles(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, ids: np.ndarray) -> Block:
+    """Order a block by halving it, again and again, along the feature that varies most."""
+
+    def ordered(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= ROWS_IN_CACHE:
+            return rows
+        rows = rows[np.argsort(features[rows, features[rows].var(axis=0).argmax()], kind="stable")]
+        half = math.ceil(len(rows) / ROWS_IN_CACHE) // 2 * ROWS_IN_CACHE
+        return np.append(ordered(rows[:half]), ordered(rows[half:]))
+
+    order = ordered(np.argsort(scramble(ids.astype(np.uint64))))
+    return tuple(values[order] for values in (features, labels, folds, ids))
+
+
+@contextmanager
+def tiled(training: TrainingSet) -> Iterator[TrainingSet]:
+    """Lay the rows out in tiles within a ``with`` block, for any kernel. Rows too few to bundle stay as they are."""
+    if isinstance(training, TiledSet) or training.n_rows <= MIN_BUNDLES * MIN_ROWS_PER_BUNDLE:
+        yield training
+        return
+    with _blocks_by_id(training).map(_in_tiles).cached() as blocks:
+        yield TiledSet(training.spark, blocks, training.sample, _count_rows(blocks), training.n_folds)
+
+
+def _count_rows(blocks: RowBlocks) -> int:
+    """Counting fills the cache, which jobs that start side by side would otherwise each do."""
+    return int(blocks.sum(lambda features, *_: np.array([len(features)]), (1,))[0])
+
+
 def _principal_axes(training: TrainingSet, mapping: KernelFeatures) -> tuple[np.ndarray, np.ndarray]:
     """Gauge the axes of the mapped rows and the sums of squares along them. This decides only the bundles' sizes."""
     share = min(1.0, max(_LEAST_GAUGING_SHARE, _GAUGING_ROWS_PER_LANDMARK * mapping.size / training.n_rows))
 
     def products(features: np.ndarray, _labels: np.ndarray, _folds: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        mapped = mapping(features[scramble(ids.astype(np.uint64)) <= share * 2.0**64])
-        return mapped.T @ mapped
+        gauging = features[scramble(ids.astype(np.uint64)) <= share * 2.0**64]
+        total = np.zeros((mapping.size, mapping.size))
+        for _, near, values in mapping.kernel_by_part(gauging):
+            mapped = values @ mapping.whitening[near]
+            total += mapped.T @ mapped
+        return total
 
     return np.linalg.eigh(training.blocks.sum(products, (mapping.size, mapping.size)) / share)
 
 
-@contextmanager
-def bundled(training: TrainingSet, mapping: KernelFeatures) -> Iterator[TrainingSet]:
-    """Prepare the rows for fits on ``mapping`` within a ``with`` block. Rows too few to bundle stay as they are."""
-    if training.n_rows <= MIN_BUNDLES * MIN_ROWS_PER_BUNDLE:
-        yield training
-        return
+def _in_bundles(training: TiledSet, mapping: KernelFeatures) -> RowBlocks:
+    """Give each tile as many bundles as its leverage asks for, and order its rows bundle by bundle."""
     squares, axes = _principal_axes(training, mapping)
-    turned, rarity = replace(mapping, whitening=mapping.whitening @ axes), 1 / (np.abs(squares) + _LEVERAGE_RIDGE)
+    turned = rounded(mapping.whitening @ axes, mapping.precision)
+    rarity = (1 / (np.abs(squares) + _LEVERAGE_RIDGE)).astype(turned.dtype)
     least_load = MIN_BUNDLES / training.n_rows
 
     def arrange(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, ids: np.ndarray) -> Block:
-        own_squares, leverages = np.empty((2, len(ids)))
-        for part in cache_sized_parts(len(ids)):
-            mapped = turned(features[part])
-            own_squares[part], leverages[part] = turned.own_squares(features[part], mapped), np.square(mapped) @ rarity
-        wanted = np.minimum(1 / (leverages / LEVERAGE_PER_BUNDLE + least_load), MAX_ROWS_PER_BUNDLE)
-        sizes = np.where(wanted < MIN_ROWS_PER_BUNDLE, 1, np.exp2(np.rint(np.log2(wanted)))).astype(int)
-        order = np.lexsort((scramble(ids.astype(np.uint64)), sizes))
-        runs = [
-            (start, min(start + MAX_ROWS_PER_BUNDLE, first + n_rows), size)
-            for size, first, n_rows in zip(*np.unique(sizes[order], return_index=True, return_counts=True))
-            if size > 1
-            for start in range(first, first + n_rows, MAX_ROWS_PER_BUNDLE)
-        ]
-        return *(values[order] for values in (features, labels, folds, ids, own_squares)), np.array(runs, int)
-
-    with _blocks_by_id(training).map(arrange).cached() as blocks:
-        # Counting fills the cache, which fits that start side by side would otherwise each do.
-        [n_rows] = blocks.sum(lambda features, *_: np.array([len(features)]), (1,))
-        yield BundledSet(training.spark, blocks, training.sample, int(n_rows), training.n_folds)
+        own_squares, order, sizes = np.empty(len(ids)), np.empty(len(ids), np.intp), []
+        buffer = np.empty((ROWS_IN_CACHE, mapping.size), turned.dtype)
+        for tile, near, values in mapping.kernel_by_part(features, turned.dtype):
+            mapped = np.matmul(values, turned[near], out=buffer[: len(values)])
+            own_squares[tile] = mapping.own_squares(features[tile], mapped)
+            leverages = np.square(mapped, out=mapped) @ rarity
+            wanted = np.clip(1 / (leverages.mean() / LEVERAGE_PER_BUNDLE + least_load), 1, ROWS_IN_CACHE)
+            sizes.append(2 ** round(math.log2(wanted)))
+            # The rows are dealt out like cards, so that those of most leverage land in different bundles.
+            places = np.argsort(np.arange(len(values)) % sizes[-1], kind="stable")
+            order[tile.start + places] = tile.start + np.argsort(-leverages.astype(np.float16), kind="stable")
+        return *(values[order] for values in (features, labels, folds, ids, own_squares)), np.array(sizes)
+
+    return training.blocks.map(arrange)
+
+
+@contextmanager
+def bundled(training: TrainingSet, mapping: KernelFeatures) -> Iterator[TrainingSet]:
+    """Prepare the rows for fits on ``mapping`` within a ``with`` block. Rows too few to bundle stay as they are."""
+    with tiled(training) as rows:
+        if not isinstance(rows, TiledSet):
+            yield rows
+            return
+        with _in_bundles(rows, mapping).cached() as blocks:
+            yield BundledSet(rows.spark, blocks, rows.sample, _count_rows(blocks), rows.n_folds)

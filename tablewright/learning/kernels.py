@@ -7,7 +7,7 @@ isolated row needs no landmark.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
@@ -15,10 +15,11 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConvergenceError
-from tablewright.learning.blocks import cache_sized_parts, to_lists, to_numpy
+from tablewright.learning.blocks import ROWS_IN_CACHE, cache_sized_parts, to_lists, to_numpy
 from tablewright.learning.training import TrainingSet
 from tablewright.learning.trees import scramble
 from tablewright.sources.frames import small_frame
@@ -36,8 +37,17 @@ _ERROR_PROBES = 1_024
 _STANDARD_ERRORS = 3
 # A row of which no more than this share is unexplained would add only rounding noise.
 _NOISE_SHARE = 1e-8
-# This keeps out subnormal numbers, which slow matrix products down a hundredfold.
+# These keep out subnormal numbers, which slow matrix products down a hundredfold.
 _LEAST_EXPONENT = -80.0
+_LEAST_SINGLE_EXPONENT = -25.0
+# A kernel value counts as 0 where it would move no coordinate of a mapped row by this much.
+_NEGLIGIBLE_COORDINATE = 1e-8
+_VALUES_IN_CACHE = 2**15
+# Single precision is used only where its rounding errors are at most this share of what the landmarks miss anyway.
+_ROUNDING_SHARE = 1e-3
+# A draw waits until about this many times the clocks that it needs have rung.
+_CLOCKS_TO_SPARE = 4
+_FIRST_SIEVE = 16
 
 
 @dataclass(frozen=True)
@@ -54,18 +64,22 @@ class RadialKernel:
         exponents -= np.square(others).sum(axis=1)
         return np.exp(np.clip(exponents, _LEAST_EXPONENT, 0.0, out=exponents), out=exponents)
 
-    def towards(self, others: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
-        """Return a function that writes the kernel of some rows with ``others`` into a matrix, for repeated use."""
+    def write(self, rows: np.ndarray, others: np.ndarray, out: np.ndarray) -> None:
+        """Fill ``out`` with the kernel of ``rows`` with ``others``, without intermediate results of that size."""
         centre, scale = others.mean(axis=0), np.sqrt(self.gamma)
-        others = (others - centre) * scale
-        factors = np.vstack([2 * others.T, -np.ones(len(others)), -np.square(others).sum(axis=1)])
-
-        def write(rows: np.ndarray, out: np.ndarray) -> None:
-            rows = (rows - centre) * scale
-            np.matmul(np.column_stack([rows, np.square(rows).sum(axis=1), np.ones(len(rows))]), factors, out=out)
-            np.exp(np.clip(out, _LEAST_EXPONENT, 0.0, out=out), out=out)
-
-        return write
+        rows, others = (rows - centre) * scale, (others - centre) * scale
+        terms = np.column_stack([rows, np.square(rows).sum(axis=1), np.ones(len(rows))])
+        factors = np.vstack([2 * others.T, -np.ones(len(others)), -np.square(others).sum(axis=1)]).copy()
+        at_once = _VALUES_IN_CACHE // len(others) + 1
+        least = _LEAST_SINGLE_EXPONENT if out.dtype == np.float32 else _LEAST_EXPONENT
+        for first in range(0, len(rows), at_once):
+            values = np.matmul(terms[first : first + at_once], factors, out=out[first : first + at_once])
+            np.exp(values.clip(least, 0.0, out=values), out=values)
+
+    def reaches(self, rows: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+        """Mark the ``others`` whose kernel is ``least`` or more somewhere in the box around ``rows``."""
+        gaps = others - others.clip(rows.min(axis=0), rows.max(axis=0))
+        return self.gamma * np.einsum("ij,ij->i", gaps, gaps) <= -math.log(least)
 
     def diagonal(self, rows: np.ndarray) -> np.ndarray:
         """Return the kernel of each row with itself."""
@@ -82,9 +96,13 @@ class CubicKernel:
         products = rows @ (self.gamma * others.T)
         return products * products * products
 
-    def towards(self, others: np.ndarray) -> Callable[[np.ndarray, np.ndarray], None]:
-        """Return a function that writes the kernel of some rows with ``others`` into a matrix, for repeated use."""
-        return lambda rows, out: np.copyto(out, self(rows, others))
+    def write(self, rows: np.ndarray, others: np.ndarray, out: np.ndarray) -> None:
+        """Fill ``out`` with the kernel of ``rows`` with ``others``."""
+        np.copyto(out, self(rows, others))
+
+    def reaches(self, _rows: np.ndarray, others: np.ndarray, _least: float) -> np.ndarray:
+        """Mark all ``others``, since this kernel does not fade with distance."""
+        return np.ones(len(others), bool)
 
     def diagonal(self, rows: np.ndarray) -> np.ndarray:
         """Return the kernel of each row with itself."""
@@ -92,9 +110,31 @@ class CubicKernel:
 
 
 Kernel = CubicKernel | RadialKernel
+KernelPart = tuple[slice, np.ndarray | slice, np.ndarray]
 KERNELS = {"polynomial": CubicKernel, "rbf": RadialKernel}
 
 
+def rounded(factors: np.ndarray, precision: DTypeLike) -> np.ndarray:
+    """Convert what kernel values will be multiplied by, so that no product is subnormal."""
+    if precision == np.float64:
+        return factors
+    least = math.exp(_LEAST_SINGLE_EXPONENT)
+    return np.where(np.abs(factors) < least, least, factors).astype(precision)
+
+
+def _kernel_by_part(
+    kernel: Kernel, rows: np.ndarray, others: np.ndarray, least: float, precision: DTypeLike
+) -> Iterator[KernelPart]:
+    """Yield each part of ``rows``, the ``others`` that it reaches, and their kernel, which the next part overwrites."""
+    buffer = np.empty(ROWS_IN_CACHE * len(others), precision)
+    for part in cache_sized_parts(len(rows)):
+        own, near = rows[part], np.flatnonzero(kernel.reaches(rows[part], others, least))
+        values = buffer[: len(own) * len(near)].reshape(len(own), len(near))
+        if len(near):
+            kernel.write(own, others[near], values)
+        yield part, near if len(near) < len(others) else slice(None), values
+
+
 def default_gamma(training: TrainingSet) -> float:
     """Return 1 / (number of features * variance of all training values pooled), or 1 if they are constant."""
     origin = float(np.median(training.sample))
@@ -145,12 +185,35 @@ class KernelFeatures:
         """The number of features that a row is mapped to."""
         return len(self.landmarks)
 
+    @property
+    def precision(self) -> DTypeLike:
+        """The narrowest type whose rounding errors, once whitened, vanish beside the map's own ``error``."""
+        rounding = np.finfo(np.float32).eps * np.abs(self.whitening).max(initial=1.0)
+        is_bounded = isinstance(self.kernel, RadialKernel)
+        return np.float32 if is_bounded and rounding <= _ROUNDING_SHARE * self.error < math.inf else np.float64
+
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         return self.kernel(rows, self.landmarks) @ self.whitening
 
+    def kernel_by_part(self, rows: np.ndarray, precision: DTypeLike = np.float64) -> Iterator[KernelPart]:
+        """Yield each part of ``rows``, the landmarks that it reaches, and their kernel, valid until the next part.
+
+        The closer together consecutive rows lie, and the narrower the kernel, the fewer landmarks a part reaches.
+        """
+        least = _NEGLIGIBLE_COORDINATE / np.abs(self.whitening).max(initial=1.0)
+        return _kernel_by_part(self.kernel, rows, self.landmarks, least, precision)
+
     def weighted_sums(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Return ``self(rows) @ weights`` without mapping the rows, which would cost the landmarks squared."""
-        return self.kernel(rows, self.landmarks) @ (self.whitening @ weights)
+        by_landmark = self.whitening @ weights
+        sums = np.empty((len(rows), *by_landmark.shape[1:]))
+        for part, near, values in self.kernel_by_part(rows):
+            sums[part] = values @ by_landmark[near]
+        return sums
+
+    def leading(self, size: int) -> Self:
+        """Return the map of the first landmarks, whose coordinates are the first of this map's."""
+        return type(self)(self.kernel, self.landmarks[:size], self.whitening[:size, :size])
 
     def unexplained(self, rows: np.ndarray, mapped: np.ndarray) -> np.ndarray:
         """Return what the ``mapped`` rows lack of their kernel with themselves."""
@@ -210,41 +273,64 @@ def kernel_errors(spark: SparkSession, mappings: Iterable[KernelFeatures]) -> Da
     return small_frame(spark, rows, "kernel string, gamma double, n_landmarks int, relative_error double")
 
 
+def _clock_rates(mapping: KernelFeatures, rows: np.ndarray) -> np.ndarray:
+    """Return what is unexplained of each row, or 0 where that is only noise."""
+    rates = np.empty(len(rows))
+    for part in cache_sized_parts(len(rows)):
+        rates[part] = mapping.unexplained(rows[part], mapping(rows[part]))
+    return np.where(rates > _NOISE_SHARE * mapping.kernel.diagonal(rows), rates, 0.0)
+
+
 def _draw(training: TrainingSet, mapping: KernelFeatures, n_draws: int, seed: int) -> np.ndarray:
-    """Give each row an exponential clock that runs as fast as the row is unexplained, and take the first to ring."""
+    """Give each row an exponential clock that runs as fast as the row is unexplained, and take the first to ring.
+
+    The sample suggests by when enough will have rung. If too few have, the draw waits for all.
+    """
 
-    def first_to_ring(rows: np.ndarray, *others: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def first_to_ring(deadline: float, rows: np.ndarray, *others: np.ndarray) -> Iterator[pa.RecordBatch]:
         waits = -np.log((scramble(scramble(others[-1].astype(np.uint64)) + seed) + 0.5) / 2.0**64)
-        own, times = mapping.kernel.diagonal(rows), np.full(len(rows), np.inf)
-        # No clock rings sooner than if its row were wholly unexplained, so the late ones need not be mapped.
-        earliest = np.divide(waits, own, out=times.copy(), where=own > 0)
-        queue, first = np.argsort(earliest), np.zeros(0, np.intp)
-        for part in cache_sized_parts(len(rows)):
-            chosen = queue[part]
-            if len(first) == n_draws and earliest[chosen[0]] > times[first[-1]]:
+        # Further landmarks only slow a clock down, so a row that is late by the first few need not be mapped by all.
+        rates, size = mapping.kernel.diagonal(rows), 0
+        while True:
+            in_time = rates > waits / deadline
+            rows, waits, rates = rows[in_time], waits[in_time], rates[in_time]
+            if size >= mapping.size:
                 break
-            rates = mapping.unexplained(rows[chosen], mapping(rows[chosen]))
-            runs = rates > _NOISE_SHARE * own[chosen]
-            times[chosen[runs]] = waits[chosen[runs]] / rates[runs]
-            first = np.append(first, chosen[runs])
-            first = first[np.argsort(times[first])[:n_draws]]
+            size = max(_FIRST_SIEVE, 2 * size)
+            rates = _clock_rates(mapping.leading(size), rows)
+        times = waits / rates
+        first = np.argsort(times)[:n_draws]
         drawn = to_lists(rows[first].ravel(), np.full(len(first), rows.shape[1]))
         yield pa.record_batch({"time": times[first], "features": drawn})
 
-    clocks = training.blocks.to_frame(first_to_ring, "time double, features array<double>")
-    return to_numpy(clocks.orderBy("time").limit(n_draws).toArrow()["features"]).reshape(-1, training.n_features)
+    def rung_by(deadline: float) -> np.ndarray:
+        clocks = training.blocks.to_frame(partial(first_to_ring, deadline), "time double, features array<double>")
+        return to_numpy(clocks.orderBy("time").limit(n_draws).toArrow()["features"]).reshape(-1, training.n_features)
+
+    # The sample's fastest clocks may stand for no other rows, and would set the deadline too early.
+    usual_rates = np.sort(_clock_rates(mapping, training.sample))[:-_CLOCKS_TO_SPARE]
+    total_rate = usual_rates.sum() * training.n_rows / len(training.sample)
+    if total_rate and len(drawn := rung_by(_CLOCKS_TO_SPARE * n_draws / total_rate)) == n_draws:
+        return drawn
+    return rung_by(math.inf)
 
 
 def _squared_sums(
     kernel: Kernel, landmarks: np.ndarray, to_probes: np.ndarray, probes: np.ndarray, rows: np.ndarray, *_: np.ndarray
 ) -> np.ndarray:
     """Per probe, sum the squares of what the landmarks miss of its kernel with ``rows``, and of that kernel."""
-    sums = np.zeros((2, len(probes)))
-    for part in cache_sized_parts(len(rows)):
-        exact = kernel(rows[part], probes)
-        missed = kernel(rows[part], landmarks) @ to_probes
-        missed -= exact
-        sums += [np.einsum("ij,ij->j", entries, entries) for entries in (missed, exact)]
+    sums, least = np.zeros((2, len(probes))), _NEGLIGIBLE_COORDINATE / float(np.abs(to_probes).max(initial=1.0))
+    by_part = (_kernel_by_part(kernel, rows, others, least, to_probes.dtype) for others in (landmarks, probes))
+    buffer = np.empty((ROWS_IN_CACHE, len(probes)), to_probes.dtype)
+    for (_, near, values), (_, reached, exact) in zip(*by_part):
+        # The probes within reach come first, so that their kernel lines up with what the landmarks make of it.
+        places = np.arange(len(probes))
+        places = np.append(places[reached], np.delete(places, reached))
+        factors = to_probes[near] if exact.shape[1] == len(probes) else to_probes[near].take(places, axis=1)
+        missed = np.matmul(values, factors, out=buffer[: len(values)])
+        missed[:, : exact.shape[1]] -= exact
+        sums[0, places] += np.einsum("ij,ij->j", missed, missed)
+        sums[1, reached] += np.einsum("ij,ij->j", exact, exact)
     return sums
 
 
@@ -271,7 +357,9 @@ def _relative_error(training: TrainingSet, mapping: KernelFeatures) -> float:
     """Estimate the error from all rows of the kernel matrix and a uniform sample of its columns, on the safe side."""
     probes = training.sample[:_ERROR_PROBES]
     mapped = mapping(probes)
-    squared_sums = partial(_squared_sums, mapping.kernel, mapping.landmarks, mapping.whitening @ mapped.T, probes)
+    precision = replace(mapping, error=_least_error(training, mapping)).precision
+    to_probes = rounded(mapping.whitening @ mapped.T, precision)
+    squared_sums = partial(_squared_sums, mapping.kernel, mapping.landmarks, to_probes, probes)
     missed, whole = training.blocks.sum(squared_sums, (2, len(probes)))
     share, doubt = _share_and_doubt(np.maximum(missed - np.square(mapping.unexplained(probes, mapped)), 0), whole)
     return math.sqrt(share + _STANDARD_ERRORS * doubt * math.sqrt(1 - len(probes) / training.n_rows))

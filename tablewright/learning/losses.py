@@ -11,7 +11,6 @@ Using it best turns the kink into its own average over the shifts from 0 to that
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -52,27 +51,39 @@ class Loss(Protocol):
     def __call__(self, path: Path, labels: np.ndarray) -> LossTerms: ...
 
 
-def _rounding(shortfall: np.ndarray, width: np.ndarray, give: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the distance from the middle of the kink, its smooth absolute value, and the slope of that."""
-    near, far = np.sqrt(shortfall**2 + width**2), np.sqrt((shortfall - give) ** 2 + width**2)
-    return shortfall - give / 2, (near + far) / 2, (shortfall / near + (shortfall - give) / far) / 2
+def _rounding(shortfall: np.ndarray, width: np.ndarray, give: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the smooth absolute value of the distance from the middle of the kink, and its slope."""
+    beyond, squared_width = shortfall - give, width**2
+    near, far = np.square(shortfall), np.square(beyond)
+    for squares in (near, far):
+        squares += squared_width
+        np.sqrt(squares, out=squares)
+    rise = np.divide(beyond, far, out=beyond)
+    rise += shortfall / near
+    rise *= 0.5
+    radius = np.add(near, far, out=far)
+    radius *= 0.5
+    return radius, rise
 
 
 def _kink(shortfalls: Sequence[np.ndarray], path: Path) -> LossTerms:
     """Return the terms of max(0, shortfall), replaying the dual variable so that rows need no stored state."""
     shortfall, width = shortfalls[-1], path.widths[-1]
     give = np.maximum(path.give, _LEAST_GIVE * width)
-    points = [_rounding(*point, give) for point in zip(shortfalls, path.widths, strict=True)]
-    dual = 0.0
-    for (before, radius, rise), (after, _, _) in pairwise(points):
-        linearised = (before + (1 - dual * rise) * (after - before)) / radius
-        dual = np.clip(linearised, dual - _DUAL_REACH * (1 + dual), dual + _DUAL_REACH * (1 - dual))
-    middle, radius, rise = points[-1]
-    sign = middle / radius
-    loss = np.clip(shortfall, 0, give) ** 2 / (2 * give) + np.maximum(shortfall - give, 0)
-    bend = np.arcsinh(shortfall / width) - np.arcsinh((shortfall - give) / width)
-    smoothed = middle / 2 + (radius + middle * sign + bend * width**2 / give) / 4
-    return LossTerms(loss, smoothed - loss, (1 + sign) / 2, (1 - dual * rise) / (2 * radius))
+    half_give, dual = 0.5 * give, 0.0
+    middles = [own - half_give for own in shortfalls]
+    for past, past_width, before, after in zip(shortfalls, path.widths, middles, middles[1:]):
+        if np.isfinite(past_width).any():
+            radius, rise = _rounding(past, past_width, give)
+            linearised = (before + (1 - dual * rise) * (after - before)) / radius
+            kept = (1 - _DUAL_REACH) * dual
+            dual = kept + (linearised - kept).clip(-_DUAL_REACH, _DUAL_REACH)
+    middle, (radius, rise) = middles[-1], _rounding(shortfall, width, give)
+    sign, beyond, per_give = middle / radius, shortfall - give, 1 / give
+    loss = 0.5 * per_give * np.minimum(shortfall, give).clip(0, np.inf) ** 2 + beyond.clip(0, np.inf)
+    bend = np.arcsinh(shortfall * (1 / width)) - np.arcsinh(beyond * (1 / width))
+    smoothed = 0.5 * middle + 0.25 * (radius + middle * sign + bend * width**2 * per_give)
+    return LossTerms(loss, smoothed - loss, 0.5 * (1 + sign), 0.5 * (1 - dual * rise) / radius)
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,10 @@ from typing import Self
 import numpy as np
 
 from tablewright.errors import ConvergenceError
-from tablewright.learning.blocks import Block, cache_sized_parts
-from tablewright.learning.bundles import MAX_ROWS_PER_BUNDLE, BundledSet
-from tablewright.learning.kernels import KernelFeatures
-from tablewright.learning.losses import Loss, Path
+from tablewright.learning.blocks import ROWS_IN_CACHE, Block, cache_sized_parts
+from tablewright.learning.bundles import BundledSet
+from tablewright.learning.kernels import KernelFeatures, rounded
+from tablewright.learning.losses import Loss, LossTerms, Path
 from tablewright.learning.quadratics import balanced_solution, l1_solution
 from tablewright.learning.training import NO_FOLD, TrainingSet
 from tablewright.learning.trees import scramble
@@ -30,8 +30,8 @@ _SMALLEST_OBJECTIVE = 1e-3
 _LAST_STEP_SHARE = 0.1
 # A wide Hessian is summed from more rows at a time, or adding it up would cost as much as computing it.
 _ROWS_PER_WEIGHT = 4
-_KERNEL_VALUES_IN_CACHE = 2**16
-_BUNDLES_AT_ONCE = 1_024
+_BUNDLES_AT_ONCE = ROWS_IN_CACHE
+_MODELS_IN_CACHE = 5
 
 
 class Penalty(Enum):
@@ -125,17 +125,36 @@ def _hessian(inputs: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     return weighted.T @ weighted
 
 
-def _write_bundles(factors: np.ndarray, rows: np.ndarray, size: int, out: np.ndarray) -> int:
-    """Per model, sum the first ``rows`` times their ``factors``, ``size`` at a time and each led by a 1.
-
-    Returns the number of sums. ``rows`` must be long enough to fill the last.
-    """
-    filled = np.hstack([factors, np.zeros((len(factors), -factors.shape[1] % size))])
-    by_bundle = filled.reshape(len(factors), -1, size).swapaxes(0, 1)
-    sums = out[: len(by_bundle)]
-    sums[..., 0] = by_bundle.sum(axis=2)
-    np.matmul(by_bundle, rows[: filled.shape[1]].reshape(len(sums), size, -1), out=sums[..., 1:])
-    return len(sums)
+class _BundledHessians:
+    """One Hessian per model, to which bundles are added once enough are waiting for a large matrix product."""
+
+    def __init__(self, mapping: KernelFeatures, n_models: int):
+        self._whitening = rounded(mapping.whitening, mapping.precision)
+        self._hessians = np.zeros((n_models, 1 + mapping.size, 1 + mapping.size), self._whitening.dtype)
+        self._bundles = np.empty((_BUNDLES_AT_ONCE, n_models, 1 + mapping.size), self._whitening.dtype)
+        self._n_waiting = 0
+
+    def add(self, factors: np.ndarray, kernel: np.ndarray, near: np.ndarray | slice, size: int) -> None:
+        """Per model, sum a tile's ``kernel`` rows times their ``factors``, ``size`` at a time and each led by a 1."""
+        if lacking := -len(kernel) % size:
+            factors, kernel = np.pad(factors, ((0, 0), (0, lacking))), np.pad(kernel, ((0, lacking), (0, 0)))
+        n_bundles, n_models, n_near = len(kernel) // size, len(factors), kernel.shape[1]
+        if self._n_waiting + n_bundles > _BUNDLES_AT_ONCE:
+            self.total()
+        by_bundle = factors.astype(kernel.dtype).reshape(n_models, n_bundles, size).swapaxes(0, 1)
+        sums = (by_bundle @ kernel.reshape(n_bundles, size, n_near)).reshape(n_bundles * n_models, n_near)
+        inputs = self._bundles[self._n_waiting : self._n_waiting + n_bundles].reshape(len(sums), -1)
+        inputs[:, 0] = by_bundle.sum(axis=2).ravel()
+        np.matmul(sums, self._whitening[near], out=inputs[:, 1:])
+        self._n_waiting += n_bundles
+
+    def total(self) -> np.ndarray:
+        """Multiply out the waiting bundles, and return the Hessians so far."""
+        product = np.empty_like(self._hessians[0])
+        for hessian, inputs in zip(self._hessians, self._bundles[: self._n_waiting].swapaxes(0, 1)):
+            hessian += np.matmul(inputs.T, inputs, out=product)
+        self._n_waiting = 0
+        return self._hessians
 
 
 @dataclass(frozen=True)
@@ -158,8 +177,17 @@ class _Pass:
         costs, held_out = np.array([[[search.problem.cost, search.problem.held_out_fold] for search in searches]]).T
         return cls(loss, mapping, weights, widths, costs, held_out, number)
 
-    def _terms(self, scores: np.ndarray, give: np.ndarray | float, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        return np.multiply(self.loss(Path(scores, self.widths, give), labels), folds != self.held_out)
+    def _terms(
+        self, scores: np.ndarray, own_squares: np.ndarray | float, labels: np.ndarray, folds: np.ndarray
+    ) -> np.ndarray:
+        terms = np.empty((len(LossTerms._fields), *scores.shape[1:]))
+        for first in range(0, len(self.costs), _MODELS_IN_CACHE):
+            own = slice(first, first + _MODELS_IN_CACHE)
+            path = Path(scores[:, own], self.widths[:, own], self.costs[own] * own_squares)
+            is_trained_on = (folds != self.held_out[own]).astype(np.float64)
+            for term, out in zip(self.loss(path, labels), terms[:, own]):
+                np.multiply(term, is_trained_on, out=out)
+        return terms
 
     def over_rows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         features, labels, folds, _ = block
@@ -167,9 +195,9 @@ class _Pass:
         sums, hessians = np.zeros((n_models, 2 + n_weights)), np.zeros((n_models, n_weights, n_weights))
         for part in cache_sized_parts(len(labels), _ROWS_PER_WEIGHT * n_weights):
             mapped = mapping(features[part]) if mapping else features[part]
-            give = self.costs * mapping.own_squares(features[part], mapped) if mapping else 0.0
+            own = mapping.own_squares(features[part], mapped) if mapping else 0.0
             inputs = np.column_stack([np.ones(len(mapped)), mapped])
-            losses, excesses, slopes, curvatures = self._terms(self.weights @ inputs.T, give, labels[part], folds[part])
+            losses, excesses, slopes, curvatures = self._terms(self.weights @ inputs.T, own, labels[part], folds[part])
             sums += np.column_stack([losses.sum(axis=1), excesses.sum(axis=1), slopes @ inputs])
             for hessian, curvature in zip(hessians, curvatures):
                 hessian += _hessian(inputs, curvature)
@@ -177,36 +205,27 @@ class _Pass:
 
     def over_bundles(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Work on the bundled rows' kernel with the landmarks, and map only the weights and the sums."""
-        features, labels, folds, ids, own_squares, runs = block
-        n_single = runs[0, 0] if len(runs) else len(ids)
-        sums, hessians = self.over_rows(tuple(values[:n_single] for values in (features, labels, folds, ids)))
-
-        whitening, write_kernel = self.mapping.whitening, self.mapping.kernel.towards(self.mapping.landmarks)
-        n_points, n_models, n_weights = self.weights.shape
-        by_landmark = whitening @ self.weights.reshape(-1, n_weights)[:, 1:].T
+        features, labels, folds, ids, own_squares, sizes = block
+        mapping, precision, (n_points, n_models, n_weights) = self.mapping, self.mapping.precision, self.weights.shape
+        sums, hessians = np.zeros((n_models, 3)), _BundledHessians(mapping, n_models)
+        by_landmark = rounded(mapping.whitening @ self.weights.reshape(-1, n_weights)[:, 1:].T, precision)
         signs = np.where(scramble(scramble(ids.astype(np.uint64)) + self.number) & 1, 1.0, -1.0)
-        kernel, scores = (np.zeros((MAX_ROWS_PER_BUNDLE, width)) for width in by_landmark.shape)
-        pulls, at_once = np.zeros((n_models, n_weights - 1)), _KERNEL_VALUES_IN_CACHE // n_weights + 1
-        bundles, n_waiting = np.empty((_BUNDLES_AT_ONCE + MAX_ROWS_PER_BUNDLE, n_models, n_weights)), 0
-        for start, stop, size in runs.tolist():
-            run, n_rows = slice(start, stop), stop - start
-            for first in range(0, n_rows, at_once):
-                rows = slice(first, min(first + at_once, n_rows))
-                write_kernel(features[run][rows], kernel[rows])
-                np.matmul(kernel[rows], by_landmark, out=scores[rows])
-            path = np.ascontiguousarray(scores[:n_rows].T).reshape(n_points, n_models, -1) + self.weights[..., :1]
-            terms = self._terms(path, self.costs * own_squares[run], labels[run], folds[run])
+        pulls = np.zeros((n_models, mapping.size))
+        for (tile, near, kernel), size in zip(mapping.kernel_by_part(features, precision), sizes, strict=True):
+            scores = (by_landmark[near].T @ kernel.T).reshape(n_points, n_models, -1) + self.weights[..., :1]
+            terms = self._terms(scores, own_squares[tile], labels[tile], folds[tile])
             _, _, slopes, curvatures = terms
-            sums[:, :3] += terms[:3].sum(axis=2).T
-            pulls += slopes @ kernel[:n_rows]
-            n_waiting += _write_bundles(signs[run] * np.sqrt(curvatures), kernel, size, bundles[n_waiting:])
-            if n_waiting >= _BUNDLES_AT_ONCE or stop == len(ids):
-                for hessian, inputs in zip(hessians, bundles[:n_waiting].swapaxes(0, 1)):
-                    inputs[:, 1:] = inputs[:, 1:] @ whitening
-                    hessian += inputs.T @ inputs
-                n_waiting = 0
-        sums[:, 3:] += pulls @ whitening
-        return sums, hessians
+            sums += terms[:3].sum(axis=2).T
+            pulls[:, near] += slopes.astype(precision) @ kernel
+            hessians.add(signs[tile] * np.sqrt(curvatures), kernel, near, size)
+        return np.hstack([sums, pulls @ mapping.whitening]), hessians.total()
+
+
+def hessian_bytes(training: TrainingSet, mapping: KernelFeatures | None) -> int:
+    """Return the size of the lower half of a Hessian, which every task of a pass returns for every model."""
+    n_weights = 1 + (mapping.size if mapping else training.n_features)
+    precision = mapping.precision if isinstance(training, BundledSet) else np.float64
+    return n_weights * (n_weights + 1) // 2 * np.dtype(precision).itemsize
 
 
 def _run_pass(training: TrainingSet, plan: _Pass, searches: Sequence[_Search]) -> None:
@@ -214,16 +233,18 @@ def _run_pass(training: TrainingSet, plan: _Pass, searches: Sequence[_Search]) -
     _, n_models, n_weights = plan.weights.shape
     summarise = plan.over_bundles if isinstance(training, BundledSet) else plan.over_rows
 
-    def statistic(*block: np.ndarray) -> np.ndarray:
-        lower = np.tri(n_weights, dtype=bool)
-        return np.array([np.concatenate([own, hessian[lower]]) for own, hessian in zip(*summarise(block))])
+    def statistic(*block: np.ndarray) -> Block:
+        (sums, hessians), lower = summarise(block), np.tri(n_weights, dtype=bool)
+        return sums, np.array([hessian[lower] for hessian in hessians])
 
-    totals = training.blocks.sum(statistic, (n_models, 2 + n_weights * (n_weights + 3) // 2))
+    n_bytes = n_models * hessian_bytes(training, plan.mapping)
+    totals = training.blocks.reduce(statistic, lambda *both: tuple(map(np.add, *both)), n_bytes)
+    sums, halves = totals or (np.zeros((n_models, 2 + n_weights)), np.zeros(n_models))
     lower_half = np.tri(n_weights, dtype=bool)
-    for search, own in zip(searches, totals * plan.costs):
+    for search, own, half in zip(searches, sums * plan.costs, halves):
         hessian = np.zeros((n_weights, n_weights))
-        hessian[lower_half] = hessian.T[lower_half] = own[2 + n_weights :]
-        search.advance(own[0], own[1], own[2 : 2 + n_weights], hessian)
+        hessian[lower_half] = hessian.T[lower_half] = half
+        search.advance(own[0], own[1], own[2:], hessian * search.problem.cost)
 
 
 def minimise(

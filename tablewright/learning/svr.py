@@ -4,20 +4,23 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import Column
 
-from tablewright.learning.blocks import cache_sized_parts, map_vectors
-from tablewright.learning.bundles import bundled
+from tablewright.learning.blocks import map_vectors
+from tablewright.learning.bundles import bundled, tiled
 from tablewright.learning.kernels import KERNEL_TOLERANCE, KernelFeatures, RadialKernel, fit_kernel_features
 from tablewright.learning.losses import TubeLoss
-from tablewright.learning.newton import Penalty, Problem, minimise
+from tablewright.learning.newton import Penalty, Problem, hessian_bytes, minimise
 from tablewright.learning.training import TrainingSet
 from tablewright.session import run_concurrently
 
 COST_GRID = (0.1, 1.0, 10.0, 100.0)
 GAMMA_GRID = (0.01, 0.1, 1.0, 10.0)
+# Costs share their passes as long as a task returns no more than this.
+HESSIAN_BYTES_PER_TASK = 20 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,27 +45,48 @@ class _Trial:
     mean_weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class _KernelTrials:
+    rows: TrainingSet
+    mapping: KernelFeatures
+    by_cost: Mapping[float, _Trial]
+
+
 def _label_mean_and_spread(training: TrainingSet) -> tuple[float, float]:
     sums = training.blocks.sum(lambda _features, labels, *_: np.array([labels.sum(), labels @ labels]), (2,))
     mean, mean_square = sums / training.n_rows
     return mean, np.sqrt(max(mean_square - mean**2, 0.0))
 
 
-def _cross_validate(training: TrainingSet, mapping: KernelFeatures, cost: float, loss: TubeLoss, mean: float) -> _Trial:
-    """Fit one model per fold in shared passes, from the labels' ``mean``, and score each on the fold it left out."""
-    n_folds = training.n_folds
-    problems = [Problem(cost, fold, np.append(mean, np.zeros(mapping.size))) for fold in range(n_folds)]
-    weights = np.array([fit.weights for fit in minimise(training, loss, Penalty.L2, problems, mapping)])
+def _held_out_errors(training: TrainingSet, mapping: KernelFeatures, weights: np.ndarray) -> list[float]:
+    """Per cost, average the folds' mean squared errors. ``weights`` is indexed by (cost, held-out fold, weight)."""
+    n_costs, n_folds, n_weights = weights.shape
 
     def squared_errors(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, *_: np.ndarray) -> np.ndarray:
-        parts = cache_sized_parts(len(labels))
-        estimates = np.vstack([mapping.weighted_sums(features[part], weights[:, 1:].T) for part in parts])
-        estimates += weights[:, 0]
-        errors = estimates[np.arange(len(folds)), folds] - labels
-        return np.array([np.bincount(folds, errors**2, n_folds), np.bincount(folds, minlength=n_folds)])
+        sums = mapping.weighted_sums(features, weights.reshape(-1, n_weights)[:, 1:].T).reshape(-1, n_costs, n_folds)
+        errors = sums[np.arange(len(folds)), :, folds].T + weights[:, folds, 0] - labels
+        return np.array([np.bincount(folds, own, n_folds) for own in (*errors**2, None)])
+
+    *totals, sizes = training.blocks.sum(squared_errors, (n_costs + 1, n_folds))
+    return [float(np.mean(own[sizes > 0] / sizes[sizes > 0])) for own in totals]
+
 
-    totals, sizes = training.blocks.sum(squared_errors, (2, n_folds))
-    return _Trial(float(np.mean(totals[sizes > 0] / sizes[sizes > 0])), weights.mean(axis=0))
+def _cross_validate(
+    training: TrainingSet, mapping: KernelFeatures, costs: Sequence[float], loss: TubeLoss, mean: float
+) -> dict[float, _Trial]:
+    """Fit a model per cost and fold in shared passes, from the labels' ``mean``, and score each on its own fold."""
+    start, folds = np.append(mean, np.zeros(mapping.size)), range(training.n_folds)
+    groups = list(batched(costs, max(1, HESSIAN_BYTES_PER_TASK // (len(folds) * hessian_bytes(training, mapping)))))
+    # Every task returns Hessians, so groups that run side by side each take fewer tasks.
+    shared = replace(training, blocks=training.blocks.merged(len(groups)))
+
+    def fit_group(group: Sequence[float]) -> list[np.ndarray]:
+        problems = [Problem(cost, fold, start) for cost, fold in product(group, folds)]
+        return [fit.weights for fit in minimise(shared, loss, Penalty.L2, problems, mapping)]
+
+    fitted = run_concurrently(training.spark, {no: partial(fit_group, group) for no, group in enumerate(groups)})
+    weights = np.concatenate(list(fitted.values())).reshape(len(costs), len(folds), -1)
+    return dict(zip(costs, map(_Trial, _held_out_errors(training, mapping, weights), weights.mean(axis=1))))
 
 
 def tune_svr(
@@ -80,21 +104,20 @@ def tune_svr(
         raise ValueError("Tuning needs a split with at least two folds")
     label_mean, label_spread = _label_mean_and_spread(training)
     loss = TubeLoss(epsilon, first_width=max(label_spread, epsilon) / 3 or 1.0)
-    drawing = {gamma: partial(fit_kernel_features, training, RadialKernel(gamma), kernel_tolerance) for gamma in gammas}
-    mappings = run_concurrently(training.spark, drawing)
-
-    with ExitStack() as caches:
-        prepared = {gamma: caches.enter_context(bundled(training, mapping)) for gamma, mapping in mappings.items()}
-        # Every task returns Hessians, so trials that run side by side each take fewer tasks. The widest start first.
-        shared = {gamma: replace(rows, blocks=rows.blocks.merged(len(costs))) for gamma, rows in prepared.items()}
-        jobs = {
-            (cost, gamma): partial(_cross_validate, shared[gamma], mappings[gamma], cost, loss, label_mean)
-            for gamma in sorted(gammas, reverse=True)
-            for cost in costs
-        }
-        trials = dict(sorted(run_concurrently(training.spark, jobs).items()))
-        cv_errors = {pair: trial.cv_error for pair, trial in trials.items()}
+
+    with tiled(training) as tiles, ExitStack() as caches:
+
+        def try_kernel(gamma: float) -> _KernelTrials:
+            mapping = fit_kernel_features(tiles, RadialKernel(gamma), kernel_tolerance)
+            rows = caches.enter_context(bundled(tiles, mapping))
+            return _KernelTrials(rows, mapping, _cross_validate(rows, mapping, costs, loss, label_mean))
+
+        tried = run_concurrently(training.spark, {gamma: partial(try_kernel, gamma) for gamma in gammas})
+        pairs = sorted(product(costs, gammas))
+        cv_errors = {(cost, gamma): tried[gamma].by_cost[cost].cv_error for cost, gamma in pairs}
         cost, gamma = min(cv_errors, key=cv_errors.get)
-        refit = Problem(cost, start=trials[cost, gamma].mean_weights)
-        [fit] = minimise(prepared[gamma], loss, Penalty.L2, [refit], mappings[gamma])
+        best = tried[gamma]
+        refit = Problem(cost, start=best.by_cost[cost].mean_weights)
+        [fit] = minimise(best.rows, loss, Penalty.L2, [refit], best.mapping)
+    mappings = {own: trials.mapping for own, trials in tried.items()}
     return TunedSvr(cv_errors, cost, gamma, mappings, fit.weights)
